@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 _MANTISSA_BITS = 53
 
 
-def row_hash(columns: Iterable[str]) -> Column:
+def row_hash(columns: Iterable[Column | str]) -> Column:
     """A 64-bit hash of the columns. ``xxhash64`` skips nulls, so flags keep ``(null, 5)`` apart from ``(5, null)``."""
-    return F.xxhash64(*[part for name in columns for part in (F.col(name), F.isnull(name))])
+    return F.xxhash64(*[part for column in columns for part in (column, F.isnull(column))])
 
 
 def uniform_draw(columns: Iterable[str], seed: int) -> Column:
     """A number in [0, 1) that depends only on the seed and the columns, so a retried task draws the same one."""
     bits = F.xxhash64(F.lit(seed).cast("long"), row_hash(columns))
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+
+def shard(columns: Iterable[str], shards: int = 4) -> Column:
+    """A stable number below ``shards``, to partition a table whose keys have no coarse part such as a month."""
+    return F.pmod(F.hash(*columns), F.lit(shards))

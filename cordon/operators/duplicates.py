@@ -1,0 +1,110 @@
+"""Rides that were reported more than once, exactly or with slightly different times."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from cordon import schemas
+from cordon.functions.clock import MICROS_PER_SECOND, micros_between, midnight
+from cordon.operators.graph import connected_components
+from cordon.session import materialize
+
+# What stays the same when a meter sends a ride again.
+UNCHANGED = ["taxi_type", "vendor_id", "pickup_loc", "dropoff_loc", "trip_distance", "fare"]
+
+_TIME_ORIGIN = date(1970, 1, 1)
+_CELLS_PER_BLOCK = 240
+# Steps in (pickup, drop-off) cells that reach every adjoining cell from one of its two sides.
+_ADJOINING = ((1, 0), (0, 1), (1, 1), (1, -1))
+
+
+def duplicate_trips(trips: DataFrame) -> DataFrame:
+    """The trips that occur more than once, with their ``copies``, the number of files that hold them and the first."""
+    files = F.collect_set("source_file")
+    return (
+        trips.groupBy(*schemas.TRIP)
+        .agg(
+            F.count("*").alias("copies"),
+            F.size(files).cast("long").alias("file_count"),
+            F.array_min(files).alias("first_file"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
+def resent_trip_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """Groups of rows that differ only in their times, each within the tolerance of another, by chains of any length.
+
+    A row is a point (pickup, drop-off) on a grid whose cells are one tolerance wide. Points in one cell are always
+    linked, and points further apart than adjoining cells never are. So only cells are connected, never pairs of
+    rows, and a ride that was sent a million times costs no more than a million rides.
+    """
+    width = tolerance_seconds * MICROS_PER_SECOND
+    times = ["pickup_time", "dropoff_time"]
+    x, y = (micros_between(midnight(_TIME_ORIGIN), F.col(time)) for time in times)
+    points = trips.dropna(subset=[*UNCHANGED, *times]).groupBy(*UNCHANGED, *times).count().withColumns({"x": x, "y": y})
+    points = materialize(_without_loners(points, width), "resent-candidates")
+
+    cell = _cell(_floor(F.col("x"), width), _floor(F.col("y"), width))
+    return (
+        points.withColumn("node", cell)
+        .join(connected_components(_linked_cells(points, width)), "node", "left")
+        .groupBy(*UNCHANGED, F.coalesce("component", "node").alias("cluster"))
+        .agg(
+            F.min("pickup_time").alias("first_pickup"),
+            F.max("pickup_time").alias("last_pickup"),
+            F.sum("count").alias("row_count"),
+        )
+        .where(F.col("row_count") > 1)
+        .drop("cluster")
+    )
+
+
+def _floor(value: Column, width: int) -> Column:
+    return value - F.pmod(value, F.lit(width))
+
+
+def _cell(left: Column, bottom: Column) -> Column:
+    return F.struct(*UNCHANGED, left.alias("left"), bottom.alias("bottom"))
+
+
+def _without_loners(points: DataFrame, width: int) -> DataFrame:
+    """Drop single rows that have no other pickup nearby, which is nearly all of them.
+
+    Pickups are ordered within blocks of a few hours, and those at a block's edge are kept to be safe.
+    """
+    block_width, x = _CELLS_PER_BLOCK * width, F.col("x")
+    in_block = Window.partitionBy(*UNCHANGED, _floor(x, block_width)).orderBy(x)
+    earlier = F.coalesce(F.lag(x).over(in_block), _floor(x, block_width))
+    later = F.coalesce(F.lead(x).over(in_block), _floor(x, block_width) + block_width)
+    nearest = F.least(x - earlier, later - x)
+    return points.withColumn("nearest", nearest).where((F.col("count") > 1) | (F.col("nearest") <= width))
+
+
+def _linked_cells(points: DataFrame, width: int) -> DataFrame:
+    """The adjoining cells that hold two points within the tolerance of each other.
+
+    Measure a point's offsets (u, v) in its own cell along the step from the near cell to the far one. Two points are
+    then close enough if neither offset of the far one exceeds the near one's, and a sweep over u finds such a pair.
+    """
+    sides = [
+        F.struct(F.lit(dx * width).alias("dx"), F.lit(dy * width).alias("dy"), F.lit(far).alias("far"))
+        for dx, dy in _ADJOINING
+        for far in (False, True)
+    ]
+    x, y, dx, dy, far = map(F.col, ("x", "y", "dx", "dy", "far"))
+    u, v = (F.pmod(time, F.lit(width)) * F.sign(step) for time, step in ((x, dx), (y, dy)))
+    left, bottom = (_floor(F.when(far, time - step).otherwise(time), width) for time, step in ((x, dx), (y, dy)))
+    sweep = Window.partitionBy(*UNCHANGED, "left", "bottom", "dx", "dy").orderBy("u")
+    return (
+        points.select(*UNCHANGED, x, y, F.inline(F.array(*sides)))
+        .groupBy(*UNCHANGED, left.alias("left"), bottom.alias("bottom"), dx, dy, u.alias("u"))
+        .agg(F.max(F.when(~far, v)).alias("near_v"), F.min(F.when(far, v)).alias("far_v"))
+        .withColumn("linked", F.min("far_v").over(sweep) <= F.col("near_v"))
+        .where("linked")
+        .select(
+            _cell(F.col("left"), F.col("bottom")).alias("src"),
+            _cell(F.col("left") + dx, F.col("bottom") + dy).alias("dst"),
+        )
+    )

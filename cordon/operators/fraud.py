@@ -24,20 +24,33 @@ class FraudRule(NamedTuple):
         return F.coalesce(self.test, F.lit(False))
 
 
+def impossible_speed(max_mph: float) -> FraudRule:
+    return FraudRule("Impossible Speed", F.col("speed_mph") > max_mph)
+
+
+def short_duration(min_minutes: float) -> FraudRule:
+    """Zero and negative durations are short too."""
+    return FraudRule("Short Duration", F.col("duration_minutes") < min_minutes)
+
+
+def stationary_ride() -> FraudRule:
+    return FraudRule("Stationary Ride", (F.col("trip_distance") == 0) & (F.col("fare") > 0))
+
+
+def high_fare(max_fare: float) -> FraudRule:
+    return FraudRule("High Fare", F.col("fare") > max_fare)
+
+
 def fraud_rules(limits: FraudLimits = FraudLimits()) -> list[FraudRule]:
     """The audit's four rules, in the order in which they name a trip's reason."""
     return [
-        FraudRule("Impossible Speed", F.col("speed_mph") > limits.max_speed_mph),
-        FraudRule("Short Duration", F.col("duration_minutes") < limits.min_duration_minutes),
-        FraudRule("Stationary Ride", (F.col("trip_distance") == 0) & (F.col("fare") > 0)),
-        FraudRule("High Fare", F.col("fare") > limits.max_fare),
+        impossible_speed(limits.max_speed_mph),
+        short_duration(limits.min_duration_minutes),
+        stationary_ride(),
+        high_fare(limits.max_fare),
     ]
 
 
-def any_rule_fires(rules: Sequence[FraudRule]) -> Column:
-    return reduce(or_, (rule.fires() for rule in rules))
-
-
 def trip_metrics(trips: DataFrame) -> DataFrame:
     """Add ``duration_minutes`` and ``speed_mph``. No duration means speed 0; nulls and negatives flow through."""
     timed = with_column_once(trips, "_seconds", seconds_between(F.col("pickup_time"), F.col("dropoff_time")))
@@ -59,7 +72,7 @@ def classify_trips(trips: DataFrame, limits: FraudLimits = FraudLimits()) -> Dat
 
 def fraud_audit(metrics: DataFrame, rules: Sequence[FraudRule] | None = None) -> DataFrame:
     """The measured trips on which any rule fires."""
-    return metrics.where(any_rule_fires(rules or fraud_rules()))
+    return metrics.where(reduce(or_, (rule.test for rule in rules or fraud_rules())))
 
 
 def flagged() -> Column:

@@ -14,6 +14,11 @@ from cordon.operators.rows import number_copies
 from cordon.settings import SEED
 
 
+def with_draw(df: DataFrame, seed: int = SEED) -> DataFrame:
+    """Give every row, and every copy of it, its own ``draw`` in [0, 1)."""
+    return number_copies(df).select(*df.columns, uniform_draw([*df.columns, "copy"], seed).alias("draw"))
+
+
 def sample_fraction(
     df: DataFrame, fraction: float, seed: int = SEED, key_columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -25,7 +30,7 @@ def sample_fraction(
         raise ValueError(f"A fraction lies between 0 and 1, not at {fraction}.")
     if key_columns:
         return df.where(uniform_draw(key_columns, seed) < fraction)
-    return sample_fraction(number_copies(df), fraction, seed, [*df.columns, "copy"]).drop("copy")
+    return with_draw(df, seed).where(F.col("draw") < fraction).drop("draw")
 
 
 def sample_per_stratum(df: DataFrame, strata: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
@@ -33,13 +38,8 @@ def sample_per_stratum(df: DataFrame, strata: Sequence[str], size: int, seed: in
 
     Spark applies the rank limit inside every task first, so a large stratum sends only ``size`` rows per task on.
     """
-    by_draw = Window.partitionBy(*strata).orderBy("_draw", *df.columns)
-    drawn = (
-        number_copies(df)
-        .withColumn("_draw", uniform_draw([*df.columns, "copy"], seed))
-        .withColumn("_rank", F.row_number().over(by_draw))
-        .where(F.col("_rank") <= size)
-    )
+    by_draw = Window.partitionBy(*strata).orderBy("draw", *df.columns)
+    drawn = with_draw(df, seed).withColumn("_rank", F.row_number().over(by_draw)).where(F.col("_rank") <= size)
     stratum = F.struct(*strata).alias("_stratum")
     weight = F.col("count") / F.least("count", F.lit(size))
     weights = df.groupBy(*strata).count().select(stratum, weight.alias("weight"))

@@ -14,7 +14,7 @@ _NUMBER_ARRAY = r"\AARRAY<(?:VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>\z"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``payload`` by a ``verdict`` and, if that is ``usable``, the parallel arrays ``dates`` and ``readings``.
+    """Add a ``verdict`` and, if that is ``usable``, the parallel arrays ``dates`` and ``readings``.
 
     Any other verdict names the first fault: ``http_error``, ``bad_json``, ``missing_series``, ``uneven_series`` or
     ``bad_value``. One bad entry spoils the response, and no payload can fail the job.
@@ -42,7 +42,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .otherwise("bad_value")
     )
     return with_column_once(parsed, "verdict", verdict).select(
-        *[name for name in responses.columns if name != "payload"],
+        *responses.columns,
         "verdict",
         F.when(usable(), F.col("_dates")).alias("dates"),
         F.when(usable(), readings).alias("readings"),
@@ -70,10 +70,10 @@ def usable() -> Column:
     return F.col("verdict") == USABLE
 
 
-def response_verdicts(responses: DataFrame) -> DataFrame:
-    """Each response's verdict and, if it is usable, its numbers of days and of null readings."""
+def with_verdict(responses: DataFrame) -> DataFrame:
+    """Add each response's verdict and, if it is usable, its numbers of days and of null readings."""
     return parse_responses(responses).select(
-        "response_id",
+        *responses.columns,
         "verdict",
         F.array_size("dates").alias("day_count"),
         (F.array_size("readings") - F.array_size(F.array_compact("readings"))).alias("null_readings"),
@@ -85,7 +85,7 @@ def readings_of(parsed: DataFrame) -> DataFrame:
     return (
         parsed.select("*", F.posexplode("dates").alias("pos", "date"))
         .withColumn("precipitation", F.get("readings", "pos"))
-        .drop("verdict", "dates", "readings")
+        .drop("payload", "verdict", "dates", "readings")
     )
 
 
@@ -102,7 +102,7 @@ def latest_responses(responses: DataFrame, *years: int) -> DataFrame:
     asked = responses.where(F.col("request_year").isin(*years) & _succeeded())
     newest_first = Window.partitionBy("site", "request_year").orderBy(F.desc("fetched_at"), F.desc("response_id"))
     ranked = parse_responses(asked).where(usable()).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return ranked.where(F.col("_rank") == 1).drop("_rank", "payload")
 
 
 def site_response(responses: DataFrame, site: str = WEATHER_SITE, year: int = AUDIT_YEAR) -> DataFrame:

@@ -5,7 +5,7 @@ Joins with the lookup carry no hint: Spark broadcasts it after checking its size
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon.settings import TOLL_ZONE_IDS
@@ -29,9 +29,14 @@ def with_zone_flags(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return with_both_ends(trips, zones, "in_toll_zone", "in_zone")
 
 
+def touches_zone() -> Column:
+    """On trips with zone flags: the trip starts or ends in the toll zone, and so owes the surcharge."""
+    return F.col("pickup_in_zone") | F.col("dropoff_in_zone")
+
+
 def touching_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips that start or end in the toll zone, and so owe the surcharge."""
-    return with_zone_flags(trips, zones).where(F.col("pickup_in_zone") | F.col("dropoff_in_zone"))
+    """The trips that start or end in the toll zone."""
+    return with_zone_flags(trips, zones).where(touches_zone())
 
 
 def inside_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:

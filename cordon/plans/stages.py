@@ -74,8 +74,7 @@ def weather_table(settings: AuditSettings) -> str:
 
 def imputed_table(settings: AuditSettings) -> str:
     """Kept apart from the landed files, so that the real file can still arrive and take over."""
-    name = schemas.monthly_file_name(settings.imputed_service, settings.year, settings.imputed_month)
-    return f"imputed/{name.removesuffix('.parquet')}"
+    return f"imputed/{settings.imputed_file.removesuffix('.parquet')}"
 
 
 def check_sources(

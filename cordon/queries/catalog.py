@@ -5,9 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cordon.queries import inputs, reports, runs, trips
+from cordon.queries import (
+    demand,
+    estimates,
+    fraud,
+    impact,
+    inputs,
+    live,
+    models,
+    quality,
+    reports,
+    revenue,
+    runs,
+    traffic,
+    trips,
+    upkeep,
+)
 
-MODULES = (runs, inputs, trips, reports)
+MODULES = (runs, inputs, trips, reports, upkeep, quality, fraud, revenue, impact, demand, traffic, estimates, models, live)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from cordon.schemas import monthly_file_name
+
 AUDIT_YEAR = 2025
 SERVICES = ("yellow", "green")
 WEATHER_SITE = "central"
@@ -81,5 +83,9 @@ class AuditSettings:
     def comparison(self) -> Comparison:
         return Comparison(before=self.year - 1, after=self.year)
 
+    @property
+    def imputed_file(self) -> str:
+        return monthly_file_name(self.imputed_service, self.year, self.imputed_month)
+
     def donor_year(self, donor: Donor) -> int:
         return self.year - donor.years_back

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cordon import schemas
 from cordon.operators.fraud import classify_trips, clean_trips
 from cordon.operators.trips import union_services
+from cordon.operators.zones import touching_zone
 from cordon.session import new_work_folder, run_side_by_side
 from cordon.settings import SERVICES
 from cordon.sources.landing import LandingFolder
@@ -58,6 +59,10 @@ class Archive:
         """The trips that no fraud rule flags."""
         return clean_trips(self.classified_trips(*keep))
 
+    def clean_zone_trips(self, *keep: str) -> DataFrame:
+        """The clean trips that start or end at a location which the lookup places in the toll zone."""
+        return touching_zone(self.clean_trips(*keep), self.zones())
+
     def unpack(self, raw_dir: str | None = None) -> LandingFolder:
         """Restore the monthly files as they first landed, by default in a new folder under ``spark.checkpoint.dir``."""
         landing = LandingFolder(self.spark, raw_dir or new_work_folder(self.spark, "landing"))
