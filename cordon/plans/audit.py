@@ -8,7 +8,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon import schemas
 from cordon.operators.rows import literal_rows, union_all
 from cordon.plans import stages
 from cordon.session import run_side_by_side
@@ -38,10 +37,8 @@ def run_audit(
     """
     settings = settings if year is None else replace(settings, year=year)
     landing, outputs = LandingFolder(spark, raw_dir), OutputFolder(spark, out_dir)
-    if pages is None:
-        pages = landing.table("listing_pages", schemas.LISTING_PAGE)
-    if responses is None:
-        responses = landing.table("weather_responses", schemas.WEATHER_RESPONSE)
+    pages = landing.listing_pages() if pages is None else pages
+    responses = landing.weather_responses() if responses is None else responses
 
     preparation = [lambda: prepare_trips(landing, outputs, settings, resume)]
     if pages is not None:

@@ -48,12 +48,13 @@ class LandingFolder:
         """One ``filename`` per file that has landed."""
         return literal_rows(self.spark, [(name,) for name in self.folder.names()], {"filename": "string"})
 
-    def table(self, table: str, layout: Mapping[str, str]) -> DataFrame | None:
-        """A Parquet table that has landed beside the trips, if it has."""
-        name = f"{table}.parquet"
-        if not self.folder.exists(name):
-            return None
-        return self.spark.read.schema(schemas.ddl(layout)).parquet(self.folder.path(name))
+    def listing_pages(self) -> DataFrame | None:
+        """The publisher's pages, if they have landed beside the trips."""
+        return self._table("listing_pages.parquet", schemas.LISTING_PAGE)
+
+    def weather_responses(self) -> DataFrame | None:
+        """The weather responses, if they have landed beside the trips."""
+        return self._table("weather_responses.parquet", schemas.WEATHER_RESPONSE)
 
     def land(self, rows: DataFrame) -> None:
         """Lay out archived rows of one service as the monthly files that their ``source_file`` names.
@@ -66,6 +67,11 @@ class LandingFolder:
         for partition in self.folder.names(staging):
             self.folder.rename(f"{staging}/{partition}", partition.removeprefix("source_file="))
 
+    def _table(self, name: str, layout: Mapping[str, str]) -> DataFrame | None:
+        if not self.folder.exists(name):
+            return None
+        return self.spark.read.schema(schemas.ddl(layout)).parquet(self.folder.path(name))
+
 
 def _source_file(service: str) -> Column:
     file = F.col("_metadata.file_name")

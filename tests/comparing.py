@@ -58,3 +58,8 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"{columns[0]} instead of {columns[1]}"
     assert_same_rows(tuples(actual), tuples(expected))
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    """Every file below a folder. Spark names its parts uniquely, so equal sets mean that nothing was rewritten."""
+    return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,5 +1,5 @@
 """Fixtures shared by all tests."""
 
-from tests.fixtures import data_dir, spark, tiny_dir
+from tests.fixtures import any_dir, data_dir, empty_dir, odd_dir, spark
 
-__all__ = ["data_dir", "spark", "tiny_dir"]
+__all__ = ["any_dir", "data_dir", "empty_dir", "odd_dir", "spark"]

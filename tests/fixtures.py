@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cordon.session import build_session
+from tests.building import ODD_PLACES, write_archive, write_odd_archive
 
 
 @pytest.fixture(scope="session")
@@ -31,5 +32,16 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """An archive with locations and nothing else."""
+    return write_archive(tmp_path_factory.mktemp("empty"), places=ODD_PLACES)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)

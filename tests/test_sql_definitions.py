@@ -6,7 +6,26 @@ from cordon.queries import sql
 from cordon.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
+# These return rows even if there are no trips.
+ALWAYS_ANSWERED = [
+    "border_ring_effect",
+    "daily_demand_trend",
+    "fraud_threshold_sweep",
+    "imputation_backtest",
+    "rain_elasticity_by_location",
+    "read_stored_results",
+    "report_suite_run",
+    "toll_speed_effect",
+    "zone_entry_decline",
+    "zone_speed_change",
+]
+
 
 @pytest.mark.parametrize("name", sql.defined_names())
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.definition(name))
+def test_query_matches_its_definition(spark, any_dir, name):
+    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, sql.definition(name))
+
+
+@pytest.mark.parametrize("name", [*ALWAYS_ANSWERED, "rain_elasticity_run", "partitioned_trip_store", "stream_dedup_trips"])
+def test_query_matches_its_definition_without_input(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql.definition(name))
