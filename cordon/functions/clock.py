@@ -37,6 +37,11 @@ def minutes(count: Column | int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def microseconds(count: Column) -> Column:
+    """An interval to add to or subtract from a timestamp."""
+    return F.expr("INTERVAL 1 MICROSECOND") * count
+
+
 def slot_start(time: Column, slot_minutes: int) -> Column:
     """The start of the slot that holds ``time`` when each day is cut into slots of equal length."""
     if slot_minutes <= 0 or 24 * 60 % slot_minutes:
@@ -55,6 +60,10 @@ def weekday(time: Column) -> Column:
     return F.dayofweek(time.cast("date")) - 1
 
 
+def is_weekend(time: Column) -> Column:
+    return weekday(time).isin(0, 6)
+
+
 def within_months(time: Column, year: int, first_month: int = 1, last_month: int = 12) -> Column:
     """Whether ``time`` lies in a run of months. It is a plain range, so no calendar is consulted per row."""
     end = date(year + last_month // 12, last_month % 12 + 1, 1)

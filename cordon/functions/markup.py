@@ -21,12 +21,12 @@ _MARKUP = "(?is)<(?:{})".format(
             rf"a(?=[\s/])(?:[\s/]++|(?!{_HREF}){_ATTRIBUTE})*+({_HREF}{_VALUE}){_ATTRIBUTES}>",
             r"!--(?:-?>|.*?(?:--!?>|\z))",
             rf"({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])|\z)",
-            rf"/?[a-z][^\s/>]*+{_ATTRIBUTES}",
+            rf"/?[a-z][^\s/>]*+(?!>){_ATTRIBUTES}",
             r"[!?/][^>]*+",
         ]
     )
 )
-_HREF_VALUE = r"""(?is)\Ahref\s*+=?\s*+(?:"(.*)"|'(.*)'|(.*))\z"""
+_HREF_VALUE = r"""(?is)\Ahref\s*+=?\s*+(["']?+)(.*)\1\z"""
 
 _ESCAPE = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++(?:;|(?!=)))"
 _LAST_CODE_POINT = 0x10FFFF
@@ -40,7 +40,7 @@ def href_attributes(html: Column) -> Column:
 
 def href_value(attribute: Column) -> Column:
     """The value of a raw href attribute: without quotes, with escapes such as ``&amp;`` decoded, and untrimmed."""
-    value = F.regexp_replace(attribute, _HREF_VALUE, "$1$2$3")
+    value = F.regexp_extract(attribute, _HREF_VALUE, 2)
     decoded = F.array_join(F.transform(F.split(value, "(?=&)"), _decode_leading_escape), "")
     return F.when(attribute.contains("&"), decoded).otherwise(value)
 

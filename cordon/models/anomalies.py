@@ -19,6 +19,8 @@ SOURCE_COLUMNS = ("ratecodeid", "payment_type", *FURTHER_CHARGES)
 # In a normal distribution, these quantiles lie one standard deviation below the mean, on it and one above.
 _QUANTILES = (0.1587, 0.5, 0.8413)
 _BINS_PER_LEAST_SPREAD = 5
+# Trips in one class of length differ by under a fifth.
+_LENGTH_CLASSES_PER_LOG_MILE = 6
 
 
 class Signal(NamedTuple):
@@ -30,15 +32,20 @@ class Signal(NamedTuple):
     least_spread: float
 
 
+def _log(column: str, least: float) -> Column:
+    """A logarithm, which makes twice the usual as odd as half of it. Zero and less count as ``least``."""
+    return F.log(F.when(F.col(column) < least, least).otherwise(F.col(column)))
+
+
 def signals() -> list[Signal]:
-    """What is looked at. Logarithms make twice the usual as odd as half of it."""
-    miles, fare = F.col("trip_distance"), F.col("fare")
-    length = F.floor(4 * F.log2(miles))
+    """What is looked at. Refunds have no fare or tip to judge."""
+    miles, fare = _log("trip_distance", least=0.01), F.col("fare")
+    length = F.floor(_LENGTH_CLASSES_PER_LOG_MILE * miles)
     return [
         Signal("fare_for_distance", F.log(fare), [F.col("ratecodeid"), length], 0.1),
-        Signal("time_for_distance", F.log("duration_minutes"), [length], 0.1),
-        Signal("distance_for_route", F.log(miles), list(map(F.col, ROUTE)), 0.25),
-        Signal("distance", F.log(miles), [F.col("taxi_type")], 0.25),
+        Signal("time_for_distance", _log("duration_minutes", least=0.01), [length], 0.1),
+        Signal("distance_for_route", miles, list(map(F.col, ROUTE)), 0.25),
+        Signal("distance", miles, [F.col("taxi_type")], 0.25),
         Signal("tip_share", F.when(fare > 0, F.asinh(F.col("tip_amount") / fare)), [F.col("payment_type")], 0.1),
         Signal("unexplained_total", F.asinh(unexplained_cents() / 100), [F.col("taxi_type")], 0.5),
     ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordon.functions import terms
-from cordon.functions.clock import each_day, month_start, weekday
+from cordon.functions.clock import each_day, is_weekend, month_start
 from cordon.functions.stats import Z_95, percent_change
 from cordon.operators.zones import border_locations
 from cordon.session import materialize
@@ -55,7 +55,7 @@ def toll_counterfactual_demand(
         .join(controls, ["pool", "taxi_type", "date"], "left")
         .join(rain, ["site", "date"], "left")
         .fillna(0, ["trips", "control_trips", "precipitation"])
-        .withColumns({"weekend": weekday(F.col("date")).isin(0, 6), "wet": F.col("precipitation") >= WET_DAY_MM})
+        .withColumns({"weekend": is_weekend(F.col("date")), "wet": F.col("precipitation") >= WET_DAY_MM})
     )
     return _project(days, toll_year)
 

@@ -1,24 +1,42 @@
-"""Models that are fitted on earlier trips, stored, and applied to later ones."""
+"""Models that are fitted on earlier trips, stored, and applied to later ones.
 
+Trips are read once, into one weighted row per combination of factors, and the solver iterates over those rows.
+A null or unseen value of a factor has no effect on a prediction.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordon.functions import terms
+from cordon.functions.clock import is_weekend
 from cordon.operators.rows import literal_rows
 from cordon.session import materialize
 
+RISK_FACTORS = (
+    "taxi_type",
+    "vendor_id",
+    "ratecodeid",
+    "payment_type",
+    "pickup_loc",
+    "pickup_in_zone",
+    "dropoff_in_zone",
+    "time_of_day",
+    "length_class",
+)
+DURATION_FACTORS = ("taxi_type", "pickup_loc", "dropoff_loc", "time_of_day", "weekend", "length_class")
 # Longer durations come from meters that were left running.
 MAX_PLAUSIBLE_MINUTES = 180
-# The logarithm of the minutes that a mile is assumed to take where there is nothing to learn from: about five.
-_PRIOR_LOG_MINUTES_PER_MILE = 1.6
-_MISSING = "missing"
+_ASSUMED_MINUTES_PER_MILE = 5
+# Far more than the factors have values, so that few of them share a slot.
+_FEATURES = 2**15
 
 
 def plausibly_timed(clean: DataFrame) -> DataFrame:
@@ -35,77 +53,68 @@ def store_model(model: PipelineModel, path: str) -> PipelineModel:
 def fit_unpaid_risk(zone_trips: DataFrame) -> PipelineModel:
     """A logistic regression of whether the surcharge went unpaid, on trips with zone flags where that is known.
 
-    It sees no dollar amount, as any of them would give the answer away. All its inputs are categories, so it
-    iterates over one weighted row per combination instead of the trips.
+    It sees no dollar amount, as any of them would give the answer away.
     """
-    categories = _risk_categories()
     labelled = zone_trips.where(~terms.payment_unknown()).withColumn("label", terms.unpaid().cast("double"))
-    cells = labelled.withColumns(categories).groupBy(*categories, "label").agg(F.count("*").cast("double").alias("weight"))
-    # One imagined trip of each outcome keeps the fit defined when the history is empty or all of one kind.
-    cells = _with_prior(cells, [{"label": 0.0, "weight": 1.0}, {"label": 1.0, "weight": 1.0}])
-    regression = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, tol=1e-4)
-    return _pipeline(list(categories), [], regression).fit(materialize(cells, "risk-cells"))
+    cells = _with_derived_inputs(labelled).groupBy(*RISK_FACTORS, "label").count()
+    one_of_each = [{"label": 0.0}, {"label": 1.0}]
+    return _fit(LogisticRegression(regParam=0.01, tol=1e-4), cells, RISK_FACTORS, one_of_each)
 
 
 def score_unpaid_risk(model: PipelineModel, zone_trips: DataFrame) -> DataFrame:
     """Add ``risk``, the predicted chance that the surcharge goes unpaid."""
-    scored = model.transform(zone_trips.withColumns(_risk_categories()))
+    scored = model.transform(_with_derived_inputs(zone_trips))
     return scored.select(*zone_trips.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def fit_trip_duration(timed: DataFrame) -> PipelineModel:
-    """A regression of log duration on log distance, with factors for service, hour, weekday and both locations.
+    """A regression of log duration on log distance, with factors for service, time and place.
 
-    Logarithms make slow traffic a multiple of the usual time, and the prediction a median rather than a mean. Up to
-    a few thousand locations, Spark solves it from the normal equations in one pass and without caching the trips.
+    Logarithms make slow traffic a multiple of the usual time, and the prediction a median rather than a mean.
     """
-    categories = _duration_categories()
-    examples = _with_duration_inputs(timed).select(*categories, "log_miles", F.log("duration_minutes").alias("label"))
-    examples = _with_prior(examples, [{"log_miles": 0.0, "label": _PRIOR_LOG_MINUTES_PER_MILE}])
-    return _pipeline(list(categories), ["log_miles"], LinearRegression(regParam=0.001)).fit(examples)
+    cells = (
+        _with_derived_inputs(timed)
+        .groupBy(*DURATION_FACTORS)
+        .agg(
+            F.avg("log_miles").alias("log_miles"),
+            F.avg(F.log("duration_minutes")).alias("label"),
+            F.count("*").alias("count"),
+        )
+    )
+    one_mile = [{"log_miles": 0.0, "label": math.log(_ASSUMED_MINUTES_PER_MILE)}]
+    return _fit(LinearRegression(regParam=0.001, tol=1e-4), cells, DURATION_FACTORS, one_mile)
 
 
 def predict_trip_duration(model: PipelineModel, timed: DataFrame) -> DataFrame:
-    """Add ``predicted_minutes``. An unseen location counts as an average one."""
-    scored = model.transform(_with_duration_inputs(timed))
+    """Add ``predicted_minutes``, which is always positive."""
+    scored = model.transform(_with_derived_inputs(timed))
     return scored.select(*timed.columns, F.exp("prediction").alias("predicted_minutes"))
 
 
-def _risk_categories() -> dict[str, Column]:
-    columns = ("taxi_type", "vendor_id", "ratecodeid", "payment_type", "pickup_loc", "pickup_in_zone", "dropoff_in_zone")
-    return _categories({name: F.col(name) for name in columns} | {"hour": terms.pickup_hour(), "length": _length()})
-
-
-def _duration_categories() -> dict[str, Column]:
-    derived = {"hour": terms.pickup_hour(), "weekday": terms.pickup_weekday(), "length": _length()}
-    return _categories({name: F.col(name) for name in ("taxi_type", *terms.ROUTE)} | derived)
-
-
-def _with_duration_inputs(timed: DataFrame) -> DataFrame:
-    return timed.withColumns(_duration_categories() | {"log_miles": F.log("trip_distance")})
-
-
-def _length() -> Column:
-    """A class for each doubling of the distance."""
-    return F.floor(F.log2("trip_distance"))
-
-
-def _categories(values: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"{name}_category": F.coalesce(value.cast("string"), F.lit(_MISSING)) for name, value in values.items()}
-
+def _with_derived_inputs(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(
+        {
+            "time_of_day": F.floor(terms.pickup_hour() / 2),
+            "weekend": is_weekend(F.col("pickup_time")),
+            "length_class": F.floor(F.log2("trip_distance")),
+            "log_miles": F.log("trip_distance"),
+        }
+    )
 
-def _with_prior(examples: DataFrame, imagined: Sequence[Mapping[str, float]]) -> DataFrame:
-    rows = [[values.get(name, _MISSING) for name in examples.columns] for values in imagined]
-    return examples.unionByName(literal_rows(examples.sparkSession, rows, dict(examples.dtypes)))
 
+def _fit(
+    regression: LinearRegression | LogisticRegression,
+    cells: DataFrame,
+    factors: Sequence[str],
+    imagined: Sequence[Mapping[str, float]],
+) -> PipelineModel:
+    """Fit on cells that stand for ``count`` trips each.
 
-def _pipeline(categories: list[str], numbers: list[str], estimator: Estimator) -> Pipeline:
-    indexes, indicators = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "indicators"))
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-            VectorAssembler(inputCols=indicators + numbers, outputCol="features"),
-            estimator,
-        ]
-    )
+    The ``imagined`` trips act as a prior: they keep the fit defined if the history is empty or all of one kind.
+    """
+    prior = [[{"count": 1, **trip}.get(name) for name in cells.columns] for trip in imagined]
+    cells = cells.unionByName(literal_rows(cells.sparkSession, prior, dict(cells.dtypes)))
+    cells = materialize(cells, "training-cells")
+    inputs = [name for name in cells.columns if name not in ("label", "count")]
+    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=inputs, categoricalCols=list(factors), outputCol="features")
+    return Pipeline(stages=[hasher, regression.setWeightCol("count")]).fit(cells)

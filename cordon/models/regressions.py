@@ -23,7 +23,8 @@ def fare_model(clean: DataFrame, years: tuple[int, ...] = Comparison().years) ->
     """
     miles, minutes, fare = F.col("trip_distance"), F.col("duration_minutes"), F.col("fare")
     var_miles, var_minutes, var_fare = F.var_pop(miles), F.var_pop(minutes), F.var_pop(fare)
-    together, fare_miles, fare_minutes = F.covar_pop(miles, minutes), F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
+    together = F.covar_pop(miles, minutes)
+    fare_miles, fare_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
     determinant = var_miles * var_minutes - together * together
     unique = varies(miles) & varies(minutes) & (determinant > _NOISE * var_miles * var_minutes)
 

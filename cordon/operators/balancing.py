@@ -47,8 +47,9 @@ def _route_counts(trips: DataFrame) -> DataFrame:
 
 
 def _target_grid(routes: DataFrame) -> DataFrame:
-    """The result's rows with both of their targets. Destinations are split into blocks, and each block gets all origins."""
+    """The result's rows with both of their targets, built block by block so that no task holds the whole table."""
     origins, destinations = (routes.groupBy(end).agg(F.sum("count").alias(f"{end}_target")) for end in ROUTE)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_GRID_BLOCKS - 1)))
     own_block = F.pmod(F.hash("dropoff_loc"), F.lit(_GRID_BLOCKS))
-    return origins.withColumn("block", every_block).join(destinations.withColumn("block", own_block), "block").drop("block")
+    blocks = destinations.withColumn("block", own_block)
+    return origins.withColumn("block", every_block).join(blocks, "block").drop("block")

@@ -49,7 +49,7 @@ def rain_elasticity_by_location(clean: DataFrame, zones: DataFrame, readings: Da
 
 
 def wet_dry_hourly_demand(clean: DataFrame, rain: DataFrame) -> DataFrame:
-    """Trips per day and mean speed for each hour of dry, lightly wet and heavily wet days, from one reading per date."""
+    """Trips per day and mean speed for each hour of dry, lightly wet and heavily wet days, given a reading per date."""
     amount = F.col("precipitation")
     band = F.when(amount >= HEAVY_RAIN_MM, "heavy").when(amount > 0, "light").otherwise("dry")
     bands = rain.where(amount.isNotNull()).select("date", band.alias("rain_band"))

@@ -51,7 +51,7 @@ def _edges(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Both directions of every route, and a weightless loop that ties each node to its own district."""
     routes = clean.where(F.col("pickup_loc") != F.col("dropoff_loc")).groupBy(ROUTE).count()
     pairs = [
-        F.struct(F.col(a).alias("node"), F.col(b).alias("other"), (F.col("count") if a != b else F.lit(0)).alias("weight"))
+        F.struct(F.col(a).alias("node"), F.col(b).alias("other"), (F.col("count") * int(a != b)).alias("weight"))
         for a in ROUTE
         for b in ROUTE
     ]

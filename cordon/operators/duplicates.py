@@ -41,15 +41,11 @@ def resent_trip_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataF
     rows, and a ride that was sent a million times costs no more than a million rides.
     """
     width = tolerance_seconds * MICROS_PER_SECOND
-    times = ["pickup_time", "dropoff_time"]
-    x, y = (micros_between(midnight(_TIME_ORIGIN), F.col(time)) for time in times)
-    points = trips.dropna(subset=[*UNCHANGED, *times]).groupBy(*UNCHANGED, *times).count().withColumns({"x": x, "y": y})
-    points = materialize(_without_loners(points, width), "resent-candidates")
-
-    cell = _cell(_floor(F.col("x"), width), _floor(F.col("y"), width))
+    points = materialize(_candidate_points(trips, width), "resent-candidates")
+    components = connected_components(_linked_cells(points.where("has_neighbor"), width))
     return (
-        points.withColumn("node", cell)
-        .join(connected_components(_linked_cells(points, width)), "node", "left")
+        points.withColumn("node", _cell(F.col("left"), F.col("bottom")))
+        .join(components, "node", "left")
         .groupBy(*UNCHANGED, F.coalesce("component", "node").alias("cluster"))
         .agg(
             F.min("pickup_time").alias("first_pickup"),
@@ -61,50 +57,55 @@ def resent_trip_clusters(trips: DataFrame, tolerance_seconds: int = 60) -> DataF
     )
 
 
-def _floor(value: Column, width: int) -> Column:
-    return value - F.pmod(value, F.lit(width))
-
-
 def _cell(left: Column, bottom: Column) -> Column:
-    return F.struct(*UNCHANGED, left.alias("left"), bottom.alias("bottom"))
+    return F.struct(left.alias("left"), bottom.alias("bottom"), *UNCHANGED)
 
 
-def _without_loners(points: DataFrame, width: int) -> DataFrame:
-    """Drop single rows that have no other pickup nearby, which is nearly all of them.
+def _candidate_points(trips: DataFrame, width: int) -> DataFrame:
+    """The points that occur twice or may have another pickup nearby, which few do.
 
-    Pickups are ordered within blocks of a few hours, and those at a block's edge are kept to be safe.
+    Each has its cell's corner (``left``, ``bottom``) and its offsets (``x``, ``y``) from that. Pickups are ordered
+    within blocks of a few hours, and those at a block's edge are kept to be safe.
     """
-    block_width, x = _CELLS_PER_BLOCK * width, F.col("x")
-    in_block = Window.partitionBy(*UNCHANGED, _floor(x, block_width)).orderBy(x)
-    earlier = F.coalesce(F.lag(x).over(in_block), _floor(x, block_width))
-    later = F.coalesce(F.lead(x).over(in_block), _floor(x, block_width) + block_width)
-    nearest = F.least(x - earlier, later - x)
-    return points.withColumn("nearest", nearest).where((F.col("count") > 1) | (F.col("nearest") <= width))
+    times = ["pickup_time", "dropoff_time"]
+    start, end = (micros_between(midnight(_TIME_ORIGIN), F.col(time)) for time in times)
+    points = trips.dropna(subset=[*UNCHANGED, *times]).groupBy(*UNCHANGED, *times).count().withColumn("start", start)
+
+    start, block_width = F.col("start"), _CELLS_PER_BLOCK * width
+    block_start = start - F.pmod(start, block_width)
+    in_block = Window.partitionBy(block_start, *UNCHANGED).orderBy(start)
+    earlier = F.coalesce(F.lag(start).over(in_block), block_start)
+    later = F.coalesce(F.lead(start).over(in_block), block_start + block_width)
+    return (
+        points.withColumn("has_neighbor", F.least(start - earlier, later - start) <= width)
+        .where(F.col("has_neighbor") | (F.col("count") > 1))
+        .withColumns({"x": F.pmod(start, width), "y": F.pmod(end, width)})
+        .withColumns({"left": start - F.col("x"), "bottom": end - F.col("y")})
+    )
 
 
 def _linked_cells(points: DataFrame, width: int) -> DataFrame:
     """The adjoining cells that hold two points within the tolerance of each other.
 
-    Measure a point's offsets (u, v) in its own cell along the step from the near cell to the far one. Two points are
+    Measure a point's offsets (u, v) in the direction of the step from the near cell to the far one. Two points are
     then close enough if neither offset of the far one exceeds the near one's, and a sweep over u finds such a pair.
     """
     sides = [
-        F.struct(F.lit(dx * width).alias("dx"), F.lit(dy * width).alias("dy"), F.lit(far).alias("far"))
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(steps).alias("steps"))
         for dx, dy in _ADJOINING
-        for far in (False, True)
+        for steps in (0, 1)
     ]
-    x, y, dx, dy, far = map(F.col, ("x", "y", "dx", "dy", "far"))
-    u, v = (F.pmod(time, F.lit(width)) * F.sign(step) for time, step in ((x, dx), (y, dy)))
-    left, bottom = (_floor(F.when(far, time - step).otherwise(time), width) for time, step in ((x, dx), (y, dy)))
-    sweep = Window.partitionBy(*UNCHANGED, "left", "bottom", "dx", "dy").orderBy("u")
+    left, bottom, dx, dy, steps = map(F.col, ("left", "bottom", "dx", "dy", "steps"))
+    across, up = dx.cast("long") * width, dy.cast("long") * width
+    u, vs = dx * F.col("x"), [dy * F.col("min_y"), dy * F.col("max_y")]
+    near_v, far_v = F.when(steps == 0, F.greatest(*vs)), F.when(steps == 1, F.least(*vs))
+    sweep = Window.partitionBy(left, bottom, dx, dy, *UNCHANGED).orderBy(u)
     return (
-        points.select(*UNCHANGED, x, y, F.inline(F.array(*sides)))
-        .groupBy(*UNCHANGED, left.alias("left"), bottom.alias("bottom"), dx, dy, u.alias("u"))
-        .agg(F.max(F.when(~far, v)).alias("near_v"), F.min(F.when(far, v)).alias("far_v"))
-        .withColumn("linked", F.min("far_v").over(sweep) <= F.col("near_v"))
+        points.groupBy(left, bottom, "x", *UNCHANGED)
+        .agg(F.min("y").alias("min_y"), F.max("y").alias("max_y"))
+        .select("*", F.inline(F.array(*sides)))
+        .withColumns({"left": left - steps * across, "bottom": bottom - steps * up})
+        .withColumn("linked", F.min(far_v).over(sweep) <= near_v)
         .where("linked")
-        .select(
-            _cell(F.col("left"), F.col("bottom")).alias("src"),
-            _cell(F.col("left") + dx, F.col("bottom") + dy).alias("dst"),
-        )
+        .select(_cell(left, bottom).alias("src"), _cell(left + across, bottom + up).alias("dst"))
     )

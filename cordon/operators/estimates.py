@@ -1,15 +1,16 @@
 """Approximate answers in bounded memory, from Spark's mergeable sketches and from samples."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.functions import terms
-from cordon.functions.hashing import row_hash
+from cordon.functions.hashing import row_hash, uniform_draw
 from cordon.functions.stats import Z_95, percent
-from cordon.operators.sampling import with_draw
+from cordon.operators.rows import with_column_once
 from cordon.settings import SEED
 
 # An estimated quantile is off by at most one part in this many of the ranks.
@@ -36,9 +37,8 @@ def speed_quantiles(clean: DataFrame) -> DataFrame:
 
 def file_sketches(trips: DataFrame) -> DataFrame:
     """Per file, its row count and a HyperLogLog ``sketch`` of its different trips."""
-    return trips.groupBy("source_file", "taxi_type").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(row_hash(schemas.TRIP), SKETCH_LOG2_REGISTERS).alias("sketch")
-    )
+    files = with_column_once(trips, "trip", row_hash(schemas.TRIP)).groupBy("source_file", "taxi_type")
+    return files.agg(F.count("*").alias("row_count"), F.hll_sketch_agg("trip", SKETCH_LOG2_REGISTERS).alias("sketch"))
 
 
 def distinct_trips(sketches: DataFrame) -> DataFrame:
@@ -69,17 +69,18 @@ def heavy_unpaid_routes(zone_trips: DataFrame, min_share: float = 0.002) -> Data
     )
 
 
-def sampled_compliance(zone_trips: DataFrame, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
+def sampled_compliance(
+    zone_trips: DataFrame, key_columns: Sequence[str], fraction: float = 0.1, seed: int = SEED
+) -> DataFrame:
     """Each service's compliance rate in a repeatable sample, with its 95% margin of error.
 
-    Trips are cut down to a hash and their outcome before they are drawn, which keeps the shuffle narrow.
+    Trips are drawn by ``key_columns``, which should tell copies apart. That needs no shuffle of the trips.
     """
-    outcomes = zone_trips.select("taxi_type", terms.paid().alias("paid"), row_hash(schemas.TRIP).alias("trip"))
     sampled = F.col("draw") < fraction
     size = F.count_if(sampled)
-    rate = percent(F.count_if(sampled & F.col("paid")), size)
+    rate = percent(F.count_if(sampled & terms.paid()), size)
     return (
-        with_draw(outcomes, seed)
+        zone_trips.withColumn("draw", uniform_draw(key_columns, seed))
         .groupBy("taxi_type")
         .agg(
             size.alias("sample_trips"),

@@ -49,46 +49,52 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, by: Sequence[str] = ())
     return paths.drop("improved")
 
 
-def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The weighted PageRank of every ``node``, as ``rank``, in each of the graphs that the columns ``by`` tell apart.
 
-    Random jumps, and all moves from nodes without a way out, pass through one extra hub node. That makes a step
-    of the walk a plain join and sum, with no total to feed back. The walk ends when a pass moves less than
-    ``tolerance`` of its mass.
+    The random walk is followed until the mass that it has yet to move, judged by how fast its passes shrink, is
+    below ``tolerance``.
+    """
+    moves = materialize(_walk_moves(materialize(edges, "edges"), by, damping), "moves")
+    node, hub = [*by, "node"], F.col("node") == _HUB
+    mass = moves.where(hub).select(*by, F.col("dst").alias("node"), F.col("chance").alias("mass"))
+    moved_before = 0.0
+    while True:
+        previous = mass.withColumnRenamed("mass", "previous")
+        for _ in range(_WALK_STEPS_PER_PASS):
+            arriving = mass.join(moves, node).groupBy(*by, F.col("dst").alias("node"))
+            mass = arriving.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
+        mass = materialize(mass, "walk")
+        moved = mass.join(previous, node).agg(F.sum(F.abs(F.col("mass") - F.col("previous")))).first()[0] or 0.0
+        if moved < tolerance or moved**2 < tolerance * (moved_before - moved):
+            break
+        moved_before = moved
+
+    ranks = mass.where(~hub).join(mass.where(hub).select(*by, (1 - F.col("mass")).alias("total")), list(by))
+    return ranks.select(*node, (F.col("mass") / F.col("total")).alias("rank"))
+
+
+def _walk_moves(edges: DataFrame, by: Sequence[str], damping: float) -> DataFrame:
+    """The ``chance`` of each move from a ``node`` to a ``dst``.
+
+    Random jumps, and all moves from nodes without a way out, pass through one extra hub node. That makes a step of
+    the walk a plain join and sum, with no total to feed back.
     """
-    edges = materialize(edges, "edges")
-    hub = F.lit(_HUB)
     ends = F.array(
         F.struct(F.col("src").alias("node"), "weight"), F.struct(F.col("dst").alias("node"), F.lit(0).alias("weight"))
     )
     nodes = edges.select(*by, F.inline(ends)).groupBy(*by, "node").agg(F.sum("weight").alias("outflow"))
     sizes = nodes.groupBy(*by).agg(F.count("*").alias("size"))
-    outflow = F.col("outflow")
-    follow = edges.withColumnRenamed("src", "node").join(nodes, [*by, "node"])
-    moves = union_all(
+    hub, outflow = F.lit(_HUB), F.col("outflow")
+    along_edges = edges.withColumnRenamed("src", "node").join(nodes, [*by, "node"])
+    return union_all(
         move.toDF(*by, "node", "dst", "chance")
         for move in (
-            follow.select(*by, "node", "dst", damping * F.col("weight") / outflow),
+            along_edges.select(*by, "node", "dst", damping * F.col("weight") / outflow),
             nodes.select(*by, "node", hub, F.when(outflow > 0, 1 - damping).otherwise(1.0)),
             nodes.join(sizes, list(by)).select(*by, hub, "node", 1 / F.col("size")),
         )
     )
-    moves = materialize(moves, "moves")
-
-    mass = moves.where(F.col("node") == hub).select(*by, F.col("dst").alias("node"), F.col("chance").alias("mass"))
-    while True:
-        previous = mass.withColumnRenamed("mass", "previous")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            arriving = mass.join(moves, [*by, "node"]).groupBy(*by, F.col("dst").alias("node"))
-            mass = arriving.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-        mass = materialize(mass, "walk")
-        moved = mass.join(previous, [*by, "node"]).agg(F.sum(F.abs(F.col("mass") - F.col("previous")))).first()[0]
-        if not moved or moved < tolerance:
-            break
-
-    on_nodes = mass.where(F.col("node") == hub).select(*by, (1 - F.col("mass")).alias("total"))
-    ranks = mass.where(F.col("node") != hub).join(on_nodes, list(by))
-    return ranks.select(*by, "node", (F.col("mass") / F.col("total")).alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

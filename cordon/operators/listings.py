@@ -80,7 +80,9 @@ def missing_source_files(resolved: DataFrame, settings: AuditSettings = AuditSet
 def source_status(resolved: DataFrame, landed: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """Add a ``status``: a linked file is ``present`` or still to ``download``, any other is missing in some way."""
     status = (
-        F.when(F.col("link").isNull(), _missing_status(settings)).when(F.col("_landed"), "present").otherwise("download")
+        F.when(F.col("link").isNull(), _missing_status(settings))
+        .when(F.col("_landed"), "present")
+        .otherwise("download")
     )
     marked = landed.select("filename", F.lit(True).alias("_landed"))
     return resolved.join(marked, "filename", "left").select(*resolved.columns, status.alias("status"))

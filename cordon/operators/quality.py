@@ -48,7 +48,9 @@ def column_profile(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
         # A double can't tell large ids apart, so integers also keep their exact value.
         exact = F.col(name) if isinstance(trips.schema[name].dataType, IntegralType) else F.lit(None)
         return F.struct(
-            F.lit(name).alias("column_name"), F.col(name).cast("double").alias("value"), exact.cast("long").alias("exact")
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("double").alias("value"),
+            exact.cast("long").alias("exact"),
         )
 
     cells = trips.select("source_file", F.inline(F.array(*map(cell, columns))))

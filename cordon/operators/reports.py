@@ -11,7 +11,7 @@ from cordon.settings import BORDER_IDS, Comparison
 
 
 def leakage_stats(zone_trips: DataFrame) -> DataFrame:
-    """One row: the trips that owed the surcharge, those that paid it, and their share. No trips give (0, null, null)."""
+    """The trips that owed the surcharge, those that paid it, and their share. No trips give (0, null, null)."""
     total, compliant = F.count("*"), F.sum(F.when(terms.paid(), 1).otherwise(0))
     return zone_trips.agg(
         total.alias("total_zone_trips"),

@@ -20,7 +20,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], layout: Mapping[str, str]) -> DataFrame:
     """A short list as a DataFrame. Unlike ``createDataFrame``, it has a known size and starts no Python workers."""
     records = json.dumps([dict(zip(layout, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{ddl(layout)}>>")))
+    table = F.from_json(F.lit(records), f"array<struct<{ddl(layout)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

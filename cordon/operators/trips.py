@@ -18,8 +18,9 @@ def normalize_trips(
     """
     mapping = mapping or schemas.column_mapping(service)
     schemas.require_columns(source, [*mapping.values(), *keep], f"{service} trips")
-    values = {name: F.col(column) for name, column in mapping.items()} | {"taxi_type": F.lit(service)}
-    return source.select(*[values[name].cast(sql_type).alias(name) for name, sql_type in schemas.TRIP.items()], *keep)
+    values = {name: f"`{column}`" for name, column in mapping.items()} | {"taxi_type": repr(service)}
+    common = [f"CAST({values[name]} AS {sql_type}) AS {name}" for name, sql_type in schemas.TRIP.items()]
+    return source.selectExpr(*common, *keep)
 
 
 def union_services(sources: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:

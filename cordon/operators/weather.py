@@ -9,83 +9,82 @@ from cordon.operators.rows import with_column_once
 from cordon.settings import AUDIT_YEAR, WEATHER_SITE
 
 USABLE = "usable"
-_ISO_DATES = r"\A(?:(?!0000)\d{4}-\d{2}-\d{2}(?:,|\z))*+\z"
-_NUMBER_ARRAY = r"\AARRAY<(?:VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))>\z"
+_SERIES = "daily: struct<time: array<string>, precipitation_sum: array<double>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ISO_DATES = r"\A(?:(?!0000)\d\d\d\d-\d\d-\d\d(?:,|\z))*+\z"
+_SEAL = "payload_hash"
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add a ``verdict`` and, if that is ``usable``, the parallel arrays ``dates`` and ``readings``.
-
-    Any other verdict names the first fault: ``http_error``, ``bad_json``, ``missing_series``, ``uneven_series`` or
-    ``bad_value``. One bad entry spoils the response, and no payload can fail the job.
-    """
-    parsed = _with_json_object(responses, F.when(_succeeded(), F.col("payload")), "_body")
-    series = F.struct(
-        F.try_variant_get("_body", "$.daily.time", "array<string>").alias("days"),
-        F.try_variant_get("_body", "$.daily.precipitation_sum", "array<double>").alias("readings"),
-        F.schema_of_variant(F.try_variant_get("_body", "$.daily.precipitation_sum", "variant")).alias("kind"),
-    )
-    parsed = with_column_once(parsed, "_series", series)
-    days, readings = F.col("_series.days"), F.col("_series.readings")
-    parsed = with_column_once(parsed, "_dates", days.try_cast("array<date>"))
-    well_formed = (
-        F.array_join(days, ",").rlike(_ISO_DATES)
-        & (F.size(F.array_compact("_dates")) == F.size(days))
-        & F.col("_series.kind").rlike(_NUMBER_ARRAY)
-    )
-    verdict = (
-        F.when(~_succeeded(), "http_error")
-        .when(F.col("_body").isNull(), "bad_json")
-        .when(days.isNull() | readings.isNull(), "missing_series")
-        .when(F.size(days) != F.size(readings), "uneven_series")
-        .when(well_formed, USABLE)
-        .otherwise("bad_value")
-    )
-    return with_column_once(parsed, "verdict", verdict).select(
-        *responses.columns,
-        "verdict",
-        F.when(usable(), F.col("_dates")).alias("dates"),
-        F.when(usable(), readings).alias("readings"),
-    )
+def _succeeded() -> Column:
+    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
 
 
-def _with_json_object(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add ``text`` as a variant if it is exactly one JSON object, and null otherwise.
+def _sealed_payload() -> Column:
+    """A JSON array of the payload and an object that holds the payload's hash.
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an array, followed
-    by its own hash: that comes out as the second element only if nothing stood in between.
+    Spark's JSON parsers ignore whatever follows the first value. The hash comes out as the second element only if
+    the payload is exactly one complete value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = text.rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
-    body = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_column_once(with_column_once(df, "_sealed", sealed), name, body).drop("_sealed")
+    return F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), F.xxhash64("payload").cast("string"), F.lit("}]"))
 
 
-def _succeeded() -> Column:
-    return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
-
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add ``series``, a struct of the parallel arrays ``dates`` and ``readings``, or null if the response is unusable.
 
-def usable() -> Column:
-    return F.col("verdict") == USABLE
+    A usable response has status 200 and is one JSON object with equally long arrays of real dates and of numbers or
+    nulls. One bad entry spoils it, and no payload can fail the job.
+    """
+    text = F.when(_succeeded(), _sealed_payload())
+    values = F.from_json(text, f"array<struct<{_SERIES}, {_SEAL}: bigint>>", _STRICT_JSON)
+    daily, seal = F.get("_values", 0)["daily"], F.get("_values", 1)[_SEAL]
+    days, readings = daily["time"], daily["precipitation_sum"]
+    parsed = with_column_once(with_column_once(responses, "_values", values), "_dates", days.try_cast("array<date>"))
+    usable = (
+        (seal == F.xxhash64("payload"))
+        & (F.array_size(days) == F.array_size(readings))
+        & (F.array_size(days) == F.array_size(F.array_compact("_dates")))
+        & F.array_join(days, ",").rlike(_ISO_DATES)
+    )
+    series = F.when(usable, F.struct(F.col("_dates").alias("dates"), readings.alias("readings")))
+    return with_column_once(parsed, "series", series).drop("_values", "_dates")
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add each response's verdict and, if it is usable, its numbers of days and of null readings."""
-    return parse_responses(responses).select(
+    """Add each response's ``verdict`` and, if that is ``usable``, its ``day_count`` and ``null_readings``.
+
+    Any other verdict names the first fault: ``http_error``, ``bad_json``, ``missing_series``, ``uneven_series`` or
+    ``bad_value``. Only unusable payloads are parsed a second time, without a schema, to tell these apart.
+    """
+    usable, readings = F.col("series").isNotNull(), F.col("series.readings")
+    untyped = F.try_parse_json(F.when(_succeeded() & ~usable, _sealed_payload()))
+    is_object = F.col("payload").rlike(r"\A\s*\{")
+    is_whole = F.try_variant_get("_untyped", f"$[1].{_SEAL}", "bigint") == F.xxhash64("payload")
+    day_count, reading_count = (
+        F.array_size(F.try_variant_get("_untyped", f"$[0].daily.{name}", "array<variant>"))
+        for name in ("time", "precipitation_sum")
+    )
+    verdict = (
+        F.when(usable, USABLE)
+        .when(~_succeeded(), "http_error")
+        .when(~(is_object & is_whole).eqNullSafe(True), "bad_json")
+        .when(day_count.isNull() | reading_count.isNull(), "missing_series")
+        .when(day_count != reading_count, "uneven_series")
+        .otherwise("bad_value")
+    )
+    return with_column_once(parse_responses(responses), "_untyped", untyped).select(
         *responses.columns,
-        "verdict",
-        F.array_size("dates").alias("day_count"),
-        (F.array_size("readings") - F.array_size(F.array_compact("readings"))).alias("null_readings"),
+        verdict.alias("verdict"),
+        F.array_size(readings).alias("day_count"),
+        (F.array_size(readings) - F.array_size(F.array_compact(readings))).alias("null_readings"),
     )
 
 
 def readings_of(parsed: DataFrame) -> DataFrame:
     """One row of ``pos``, ``date`` and ``precipitation`` per entry of a parsed response, beside its other columns."""
     return (
-        parsed.select("*", F.posexplode("dates").alias("pos", "date"))
-        .withColumn("precipitation", F.get("readings", "pos"))
-        .drop("payload", "verdict", "dates", "readings")
+        parsed.select("*", F.posexplode("series.dates").alias("pos", "date"))
+        .withColumn("precipitation", F.get("series.readings", "pos"))
+        .drop("payload", "series")
     )
 
 
@@ -100,9 +99,9 @@ def latest_responses(responses: DataFrame, *years: int) -> DataFrame:
     Spark applies the rank limit inside every task first, so one response per site, year and task is shuffled.
     """
     asked = responses.where(F.col("request_year").isin(*years) & _succeeded())
+    usable = parse_responses(asked).where(F.col("series").isNotNull()).drop("payload")
     newest_first = Window.partitionBy("site", "request_year").orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    ranked = parse_responses(asked).where(usable()).withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank", "payload")
+    return usable.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def site_response(responses: DataFrame, site: str = WEATHER_SITE, year: int = AUDIT_YEAR) -> DataFrame:

@@ -45,7 +45,7 @@ def inside_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def neighbor_pairs(zones: DataFrame) -> DataFrame:
-    """One ``locationid`` and ``neighbor`` per listed neighbor that is itself in the lookup, with ``neighbor_in_zone``."""
+    """A ``locationid``, ``neighbor`` and ``neighbor_in_zone`` per listed neighbor that is itself in the lookup."""
     known = zones.select(F.col("locationid").alias("neighbor"), F.col("in_toll_zone").alias("neighbor_in_zone"))
     return zones.select("locationid", F.explode("neighbors").alias("neighbor")).join(known, "neighbor")
 

@@ -24,10 +24,8 @@ def quarantine_responses(responses: DataFrame, outputs: OutputFolder) -> DataFra
 
     One pass fills both folders of ``validated_responses``. Only ``outcome=quarantine`` keeps the payloads.
     """
+    usable = F.col("verdict") == weather.USABLE
     judged = weather.with_verdict(responses).withColumns(
-        {
-            "payload": F.when(~weather.usable(), F.col("payload")),
-            "outcome": F.when(weather.usable(), "accepted").otherwise("quarantine"),
-        }
+        {"payload": F.when(~usable, F.col("payload")), "outcome": F.when(usable, "accepted").otherwise("quarantine")}
     )
     return outputs.write_parquet("validated_responses", judged, partition_by=["outcome"])

@@ -178,5 +178,5 @@ def score_rain(outputs: OutputFolder, settings: AuditSettings = AuditSettings())
 
 
 def load_result(outputs: OutputFolder, name: str) -> DataFrame | None:
-    """A stored result by its file name, such as ``tip_stats.parquet``, with its column types; ``None`` if unavailable."""
+    """A stored result by its name, such as ``tip_stats.parquet``, with its column types; ``None`` if unavailable."""
     return outputs.read_result(name, schemas.ddl(schemas.CLASSIFIED_TRIP) if name == FRAUD_LOG else None)

@@ -22,11 +22,13 @@ from cordon.queries import (
     upkeep,
 )
 
-MODULES = (runs, inputs, trips, reports, upkeep, quality, fraud, revenue, impact, demand, traffic, estimates, models, live)
+AUDIT = (runs, inputs, trips, reports)
+OPERATIONS = (upkeep, quality, live)
+ANALYSES = (fraud, revenue, impact, demand, traffic, estimates, models)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in MODULES
+    for module in AUDIT + OPERATIONS + ANALYSES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

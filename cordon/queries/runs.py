@@ -52,7 +52,8 @@ def impute_december(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Fill in the unpublished yellow December from the two before it; no rows if it has landed or they haven't."""
     imputed = stages.impute_missing_month(Archive(spark, data_dir), OutputFolder(spark, out_dir))
     if imputed is None:
-        return literal_rows(spark, [], {"donor_file": "string", **schemas.service_layout(AuditSettings.imputed_service)})
+        layout = schemas.service_layout(AuditSettings.imputed_service)
+        return literal_rows(spark, [], {"donor_file": "string", **layout})
     return imputed
 
 

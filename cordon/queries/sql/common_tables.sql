@@ -63,7 +63,8 @@ WITH trips AS (
          CAST(unnest(days) ->> '$' AS DATE) AS date,
          CAST(unnest(amounts) ->> '$' AS DOUBLE) AS precipitation
   FROM (
-    SELECT *, row_number() OVER (PARTITION BY site, request_year ORDER BY fetched_at DESC, response_id DESC) = 1 AS newest
+    SELECT *, (fetched_at, response_id) = max((fetched_at, response_id)) OVER (PARTITION BY site, request_year)
+                AS newest
     FROM judged WHERE verdict = 'usable'
   )
 ), site_rain AS (

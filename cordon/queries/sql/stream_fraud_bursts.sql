@@ -1,6 +1,6 @@
 WITH suspicious AS (
   SELECT vendor_id, pickup_loc, pickup_time,
-         pickup_time - INTERVAL 30 MINUTE > lag(pickup_time) OVER (PARTITION BY vendor_id, pickup_loc ORDER BY pickup_time)
+         pickup_time - to_minutes(30) > lag(pickup_time) OVER (PARTITION BY vendor_id, pickup_loc ORDER BY pickup_time)
            AS after_pause
   FROM classified
   WHERE fraud_reason IS NOT NULL AND vendor_id IS NOT NULL AND pickup_loc IS NOT NULL AND pickup_time IS NOT NULL

@@ -1,5 +1,5 @@
 SELECT pickup_month,
-       CAST(row_number() OVER (PARTITION BY pickup_month ORDER BY missing_count DESC, pickup_loc, dropoff_loc) AS INTEGER)
+       row_number() OVER (PARTITION BY pickup_month ORDER BY missing_count DESC, pickup_loc, dropoff_loc)::INTEGER
          AS route_rank,
        pickup_loc, dropoff_loc, zone_trips, missing_count
 FROM (

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARALLEL_JOBS = 8
+# Recording the call site of every column operation would double the time that it takes to build a plan.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,7 +20,7 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library needs no special settings and changes none on a session it is given."""
-    builder = SparkSession.builder.appName("cordon").config(map={"spark.ui.enabled": "false", **(config or {})})
+    builder = SparkSession.builder.appName("cordon").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -13,6 +13,9 @@ from cordon.session import new_work_folder, run_side_by_side
 from cordon.settings import SERVICES
 from cordon.sources.landing import LandingFolder
 
+# A row's position in its Parquet file, which can be kept like a source column.
+ROW_INDEX = "row_index"
+
 
 class Archive:
     """Reads the archive's tables. Trip tables hold all monthly files of a service and name them in ``source_file``.
@@ -49,7 +52,10 @@ class Archive:
 
     def trips(self, *keep: str) -> DataFrame:
         """All services' trips in the common schema, followed by the source columns in ``keep``."""
-        return union_services({service: self.service_rows(service) for service in SERVICES}, keep)
+        sources = {service: self.service_rows(service) for service in SERVICES}
+        if ROW_INDEX in keep:
+            sources = {service: rows.select("*", f"_metadata.{ROW_INDEX}") for service, rows in sources.items()}
+        return union_services(sources, keep)
 
     def classified_trips(self, *keep: str) -> DataFrame:
         """All trips with duration, speed, fraud flag and reason."""

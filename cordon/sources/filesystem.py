@@ -36,7 +36,7 @@ class Folder:
         return self._fs.isFile(self._at(name))
 
     def entries(self, name: str = "") -> list[Entry]:
-        """What lies directly in the folder or in its subfolder ``name``, sorted, without what Spark treats as hidden."""
+        """What lies directly in the folder or its subfolder ``name``, sorted, without what Spark treats as hidden."""
         if not self.exists(name):
             return []
         found = (

@@ -66,7 +66,9 @@ def zone_speed_job(
     return _upserting(steps, root, ["step_start"], F.year("step_start"), present=windows)
 
 
-def rain_demand_job(clean: DataFrame, zones: DataFrame, rain: DataFrame, root: str, year: int = AUDIT_YEAR) -> StreamJob:
+def rain_demand_job(
+    clean: DataFrame, zones: DataFrame, rain: DataFrame, root: str, year: int = AUDIT_YEAR
+) -> StreamJob:
     """Trips per weather site and day. ``rain`` is joined on reading, so a revised reading shows without new trips."""
     keys = ["site", "date"]
     counts = daily_trips_by_site(clean, zones, year)
@@ -77,6 +79,8 @@ def file_discovery_job(pages: DataFrame, root: str) -> StreamJob:
     """A catalog of the trip files that listing pages link: when each was first and last offered, and on how many."""
     files = offered_files(pages).groupBy("filename")
     catalog = files.agg(
-        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count("*").alias("page_count")
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.count("*").alias("page_count"),
     )
     return _upserting(catalog, root, ["filename"], shard(["filename"]))

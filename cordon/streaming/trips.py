@@ -9,6 +9,7 @@ from cordon.operators.fraud import classify_trips, flagged_trips
 from cordon.operators.revenue import RIDE
 from cordon.operators.rows import repeat_rows, without_keys
 from cordon.operators.trips import union_services
+from cordon.session import materialize
 from cordon.settings import SERVICES, FraudLimits
 from cordon.sources.landing import LandingFolder
 from cordon.sources.versioned import VersionedTable
@@ -49,37 +50,41 @@ def dedup_job(trips: DataFrame, root: str) -> StreamJob:
 def refund_match_job(trips: DataFrame, root: str) -> StreamJob:
     """One row per charge and refund of the same ride with opposite totals, whichever comes first and by any delay.
 
-    Identical rows enter the ledger once with their number of copies. Matching joins those entries and multiplies
-    the numbers, and the rows are spelled out only on reading.
+    Payments go to a ledger by pickup month. Each batch then adds the matches that it completes, in the months that
+    it touches. Identical matches are stored once with their number, and are spelled out only on reading.
     """
-    ride = {"pickup_month": "date"} | {name: schemas.TRIP[name] for name in RIDE}
-    amounts = {"total_amount": "double", "congestion_surcharge": "double"}
-    entry = {**ride, **amounts, "source_file": "string"}
-    match = {**ride, **amounts, "charge_file": "string", "refund_file": "string", "pairs": "bigint"}
-    spark = trips.sparkSession
-    ledger = VersionedTable(spark, f"{root}/ledger", {**entry, "copies": "bigint", "batch": "bigint"}, "pickup_month")
-    matches = VersionedTable(spark, f"{root}/matches", {**match, "batch": "bigint"}, "batch", cluster_rows=False)
-    total = F.col("total_amount")
+    payment = {name: schemas.TRIP[name] for name in (*RIDE, "total_amount", "congestion_surcharge")}
+    entry = {**payment, "source_file": "string", "pickup_month": "date"}
+    match = {**payment, "charge_file": "string", "refund_file": "string", "pairs": "bigint"}
+    spark, numbered = trips.sparkSession, {"batch": "bigint"}
+    ledger = VersionedTable(spark, f"{root}/ledger", entry | numbered, "pickup_month", cluster_rows=False)
+    matches = VersionedTable(spark, f"{root}/matches", match | numbered, "batch", cluster_rows=False)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        ledger.append(arrived.groupBy(*entry).agg(F.count("*").alias("copies"), F.lit(batch).alias("batch")), batch)
-        entries = ledger.partitions_of(arrived)
-        refunds = entries.where(total < 0).select(
-            *ride, (-total).alias("total_amount"), F.struct("source_file", "copies", "batch").alias("refund")
-        )
-        pairs = entries.where(total > 0).join(refunds, [*ride, "total_amount"])
-        completed = pairs.where(F.greatest("batch", "refund.batch") == batch).withColumns(
-            {
-                "charge_file": F.col("source_file"),
-                "refund_file": F.col("refund.source_file"),
-                "pairs": F.col("copies") * F.col("refund.copies"),
-                "batch": F.lit(batch),
-            }
-        )
-        matches.append(completed, batch)
+        ledger.append(arrived.withColumn("batch", F.lit(batch)), batch)
+        matches.append(_completed_matches(ledger.partitions_of(arrived), batch), batch)
 
     def read() -> DataFrame:
-        return repeat_rows(matches.read().drop("pickup_month", "batch"), "pairs").drop("copy")
+        return repeat_rows(matches.read().drop("batch"), "pairs").drop("copy")
+
+    payments = trips.dropna(subset=RIDE).where(F.col("total_amount") != 0)
+    return StreamJob(payments.withColumn("pickup_month", terms.pickup_month()).select(*entry), root, apply_batch, read)
 
-    payments = trips.dropna(subset=RIDE).where(total != 0).withColumn("pickup_month", terms.pickup_month())
-    return StreamJob(payments.select(*entry), root, apply_batch, read)
+
+def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
+    """The matches whose later side came in ``batch``. Refunds are few, so the charges usually needn't move."""
+    total = F.col("total_amount")
+    refunds = (
+        ledger.where(total < 0)
+        .groupBy(*RIDE, -total, "source_file", "batch")
+        .count()
+        .toDF(*RIDE, "total_amount", "refund_file", "refund_batch", "refunds")
+    )
+    return (
+        ledger.where(total > 0)
+        .join(materialize(refunds, "refunds"), [*RIDE, "total_amount"])
+        .withColumns({"charge_file": F.col("source_file"), "batch": F.greatest("batch", "refund_batch")})
+        .where(F.col("batch") == batch)
+        .groupBy(*RIDE, "total_amount", "congestion_surcharge", "charge_file", "refund_file", "batch")
+        .agg(F.sum("refunds").alias("pairs"))
+    )

@@ -156,7 +156,7 @@ ODD_PLACES = [
 
 
 def odd_trips(count: int = 1500, seed: int = 1) -> list[dict]:
-    """Deliberately damaged trips: nulls, boundary values, clock changes, strays, refunds, resends and a heap of copies."""
+    """Deliberately damaged trips: nulls, boundary values, clock changes, strays, refunds, resends and many copies."""
     pick = random.Random(seed).choice
     days = [
         *(datetime(*day) for day in [(2023, 12, 31), (2024, 2, 29), (2024, 3, 10), (2024, 12, 5), (2024, 12, 31)]),
@@ -206,7 +206,7 @@ def write_odd_archive(archive: Path) -> str:
             for row in december[2 - day :]
         ),
     ]
-    days = [date(2025, 1, 1), date(2025, 3, 9), date(2025, 3, 9), date(2025, 3, 10), date(2025, 3, 31), date(2025, 5, 5)]
+    days = [date(2025, *day) for day in [(1, 1), (3, 9), (3, 9), (3, 10), (3, 31), (5, 5)]]
     responses = [
         response(1, payload(days[:2], [3, 3])),
         response(2, payload(days, [0, 10, 0.5, None, 2.25, 7])),
@@ -217,5 +217,6 @@ def write_odd_archive(archive: Path) -> str:
         response(7, payload(days, [None, 4, 4, 0, 1, None]), site="north", fetched_at=datetime(2026, 1, 1)),
         response(8, payload([date(2024, 12, 5)], [12]), request_year=2024),
     ]
-    pages = [page(1, '<a href="/yellow_tripdata_2025-03.parquet"><a href=green_tripdata_2025-06.parquet>'), page(2, None)]
+    links = '<a href="/yellow_tripdata_2025-03.parquet"><a href=green_tripdata_2025-06.parquet>'
+    pages = [page(1, links), page(2, None)]
     return write_archive(archive, rows, redelivered, pages, responses, ODD_PLACES)

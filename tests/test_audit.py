@@ -99,7 +99,7 @@ def test_a_half_written_imputed_month_is_built_again(landing, outputs):
     assert stages.impute_missing_month(landing, outputs).count() > 70
 
 
-def test_a_run_that_fails_while_classifying_resumes_from_the_loaded_trips(spark, tmp_path, landing, outputs, monkeypatch):
+def test_a_run_that_fails_while_classifying_keeps_the_loaded_trips(spark, tmp_path, landing, outputs, monkeypatch):
     classify = fraud.classify_trips
     with monkeypatch.context() as patch:
         lost = F.assert_true(F.col("taxi_type") == "yellow", "executor lost").isNull()
@@ -127,10 +127,12 @@ def test_the_fraud_log_has_a_header_and_keeps_microseconds_and_nulls(landing, ou
     stages.load_trips(landing, outputs)
     assert stages.check_fraud(outputs) == 1
     assert outputs.table("fraud_audit").columns == list(schemas.MEASURED_TRIP)
-    lines = {line for part in Path(outputs.path("fraud_audit.csv")).glob("part-*") for line in part.read_text().splitlines()}
+    parts = Path(outputs.path("fraud_audit.csv")).glob("part-*")
+    lines = {line for part in parts for line in part.read_text().splitlines()}
     assert lines == {
         ",".join(schemas.CLASSIFIED_TRIP),
-        "2025-01-02 02:30:00.123456,2025-01-02 03:00:00.123456,161,162,5.0,2000.0,25.5,2.5,,green,30.0,10.0,1,High Fare",
+        "2025-01-02 02:30:00.123456,2025-01-02 03:00:00.123456,"
+        "161,162,5.0,2000.0,25.5,2.5,,green,30.0,10.0,1,High Fare",
     }
 
 
@@ -166,7 +168,8 @@ def test_loading_keeps_every_real_trip_and_imputes_the_donors_shares(spark, any_
 
 def test_imputed_trips_reach_every_stage_of_the_full_run(spark, data_dir, outputs):
     counts = dict(rows_of(runs.full_audit_run(spark, data_dir, outputs.folder.root)))
-    [(real, flagged)] = select(data_dir, "SELECT count(*), count(fraud_reason) FROM classified WHERE year(file_month) = 2025")
+    audited = "SELECT count(*), count(fraud_reason) FROM classified WHERE year(file_month) = 2025"
+    [(real, flagged)] = select(data_dir, audited)
     imputed = outputs.table("processed_trips").where("source_file IS NULL")
     assert imputed.count() == runs.impute_december(spark, data_dir).count()
     assert counts["raw_trips"] == counts["processed_trips"] == real + imputed.count()

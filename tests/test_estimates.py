@@ -12,7 +12,8 @@ from tests.comparing import rows_of, select
 
 
 def test_speed_quantiles_are_within_one_percent_of_the_ranks(spark, any_dir):
-    statement = "SELECT pickup_loc, list(speed_mph ORDER BY speed_mph) FROM clean WHERE speed_mph IS NOT NULL GROUP BY ALL"
+    in_order = "list(speed_mph ORDER BY speed_mph)"
+    statement = f"SELECT pickup_loc, {in_order} FROM clean WHERE speed_mph IS NOT NULL GROUP BY ALL"
     speeds = dict(select(any_dir, statement))
     result = rows_of(estimates.approx_speed_quantiles(spark, any_dir))
     assert {row[0]: row[1] for row in result} == {location: len(values) for location, values in speeds.items()}
@@ -47,7 +48,8 @@ def assert_heavy_hitters(result, counts):
 
 def test_heavy_routes_are_all_found(spark, any_dir):
     exact = select(
-        any_dir, "SELECT vendor_id, pickup_loc, dropoff_loc, count(*) FROM tolled WHERE congestion_surcharge <= 0 GROUP BY ALL"
+        any_dir,
+        "SELECT vendor_id, pickup_loc, dropoff_loc, count(*) FROM tolled WHERE congestion_surcharge <= 0 GROUP BY ALL",
     )
     counts = {row[:3]: row[3] for row in exact if None not in row}
     assert_heavy_hitters(rows_of(estimates.approx_heavy_unpaid_routes(spark, any_dir)), counts)
@@ -55,7 +57,7 @@ def test_heavy_routes_are_all_found(spark, any_dir):
 
 def test_heavy_routes_are_found_among_far_more_routes_than_the_sketch_has_counters(spark):
     route = F.when(F.col("id") % 5 == 0, -F.floor(F.sqrt(F.col("id") / 5))).otherwise(F.col("id"))
-    rows = spark.range(150_000).select(F.lit(2).alias("vendor_id"), F.lit(161).alias("pickup_loc"), route.alias("dropoff_loc"))
+    rows = spark.range(150_000).select(F.lit(2), F.lit(161), route).toDF("vendor_id", "pickup_loc", "dropoff_loc")
     counts = {row[:3]: row[3] for row in rows_of(rows.groupBy(rows.columns).count())}
     result = rows_of(heavy_unpaid_routes(rows.withColumn("congestion_surcharge", F.lit(0.0))))
     assert result
@@ -63,7 +65,7 @@ def test_heavy_routes_are_found_among_far_more_routes_than_the_sketch_has_counte
 
 
 def test_the_sampled_rate_is_near_the_true_one(spark, any_dir):
-    exact = select(any_dir, "SELECT taxi_type, count(*), count(*) FILTER (congestion_surcharge > 0) FROM tolled GROUP BY ALL")
+    exact = select(any_dir, "SELECT taxi_type, count(*), sum(congestion_surcharge > 0)::INT FROM tolled GROUP BY ALL")
     result = rows_of(estimates.sampled_compliance_estimate(spark, any_dir))
     for (service, size, rate, margin), (exact_service, total, paid) in zip(result, sorted(exact), strict=True):
         assert service == exact_service

@@ -35,7 +35,8 @@ def ends(routes) -> list[int]:
 def test_travel_times_match_floyd_warshall(spark, any_dir):
     in_zone = dict(select(any_dir, "SELECT locationid, in_toll_zone FROM taxi_zones"))
     legs = select(
-        any_dir, "SELECT pickup_loc, dropoff_loc, avg(duration_minutes) FROM clean GROUP BY ALL HAVING count(seconds) >= 3"
+        any_dir,
+        "SELECT pickup_loc, dropoff_loc, avg(duration_minutes) FROM clean GROUP BY ALL HAVING count(seconds) >= 3",
     )
 
     def fastest(places: list[int]) -> dict:
@@ -171,7 +172,12 @@ def test_a_ride_resent_a_hundred_thousand_times_is_one_cluster(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [traffic.toll_free_travel_times, traffic.location_flow_rank, traffic.balance_december_flows, traffic.travel_districts],
+    [
+        traffic.toll_free_travel_times,
+        traffic.location_flow_rank,
+        traffic.balance_december_flows,
+        traffic.travel_districts,
+    ],
 )
 def test_no_trips_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.models import anomalies, counterfactual, forecast, predictors, regressions, rhythms
+from cordon.operators.zones import with_zone_flags
 from cordon.queries import models
 from cordon.sources.archive import Archive
 from tests.building import NOON, classified, frame, trip, trips, zone, zones
@@ -35,7 +36,8 @@ def test_durations_beat_the_median_by_far(spark, data_dir):
     later = f"""SELECT taxi_type, pickup_time, pickup_loc, dropoff_loc, trip_distance, duration_minutes
                 FROM clean WHERE {TIMED} AND pickup_time >= '2025-09-01'"""
     assert_same_rows([row[:-1] for row in result], select(data_dir, later))
-    [(median,)] = select(data_dir, f"SELECT median(duration_minutes) FROM clean WHERE {TIMED} AND pickup_time < '2025-09-01'")
+    earlier = f"SELECT median(duration_minutes) FROM clean WHERE {TIMED} AND pickup_time < '2025-09-01'"
+    [(median,)] = select(data_dir, earlier)
     actual, predicted = np.array([row[-2:] for row in result]).T
     assert predicted.min() > 0
     assert np.abs(actual - predicted).mean() <= 0.65 * np.abs(actual - median).mean()
@@ -43,7 +45,7 @@ def test_durations_beat_the_median_by_far(spark, data_dir):
 
 def test_predictors_answer_for_unseen_and_null_values_without_any_history(spark):
     rows = [trip(), trip(pickup_loc=None, dropoff_loc=-7, vendor_id=None, trip_distance=1e-9)]
-    flagged = classified(spark, rows).withColumns({"pickup_in_zone": F.lit(True), "dropoff_in_zone": F.lit(None)})
+    flagged = with_zone_flags(classified(spark, rows), zones(spark, [zone(161), zone(162)]))
     risks = predictors.score_unpaid_risk(predictors.fit_unpaid_risk(flagged.limit(0)), flagged)
     assert [row.risk for row in risks.collect()] == pytest.approx([0.5, 0.5])
     durations = predictors.predict_trip_duration(predictors.fit_trip_duration(flagged.limit(0)), flagged)

@@ -34,7 +34,8 @@ def test_every_file_vendor_and_location_gives_its_share(spark, any_dir):
 
 def test_the_imputed_month_is_a_shifted_sample_of_each_donor(spark, any_dir):
     imputed = rows_of(runs.impute_december(spark, any_dir))
-    for name, years, fraction in [("yellow_tripdata_2023-12.parquet", 2, 0.3), ("yellow_tripdata_2024-12.parquet", 1, 0.7)]:
+    for years, fraction in [(2, 0.3), (1, 0.7)]:
+        name = f"yellow_tripdata_{2025 - years}-12.parquet"
         moved = ", ".join(f"{time} + to_years({years}) AS {time}" for time in schemas.TIME_COLUMNS["yellow"])
         donor = select(any_dir, f"SELECT * REPLACE ({moved}) FROM yellow_trips WHERE source_file = '{name}'")
         taken = [row for row in imputed if row[0] == name]
@@ -75,7 +76,7 @@ def test_each_vendor_and_reason_gives_twenty_weighted_trips(spark, any_dir):
 
 
 def test_each_copy_has_the_same_chance_as_a_unique_row(spark):
-    half_copies = spark.range(40_000).select((F.col("id") % 100).alias("stratum"), F.least("id", F.lit(20_000)).alias("id"))
+    half_copies = spark.range(40_000).selectExpr("id % 100 AS stratum", "least(id, 20000) AS id")
     copies = sample_per_stratum(half_copies, ["stratum"], 20).where("id = 20000").count()
     assert abs(copies - 1000) < 5 * math.sqrt(500)
 
@@ -84,7 +85,7 @@ def test_a_heap_of_copies_is_spelled_out_by_many_tasks(spark):
     counts = {"single": 1, "full chunk": 10, "one more": 11, "heap": 1005}
     rows = repeat_rows(frame(spark, counts.items(), {"name": "string", "times": "bigint"}), "times", chunk=10)
     assert rows_of(rows) == sorted((name, copy + 1) for name, times in counts.items() for copy in range(times))
-    per_task = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect() if row.name == "heap")
+    per_task = rows.withColumn("task", F.spark_partition_id()).where("name = 'heap'").groupBy("task").count().collect()
     assert len(per_task) > 1 or spark.sparkContext.defaultParallelism == 1
 
 

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cordon import schemas
-from cordon.queries import quality
 from cordon.queries import trips as trip_queries
+from cordon.queries import quality
 from cordon.session import materialize, shared_folder
 from cordon.sources.archive import Archive
 from cordon.sources.landing import LandingFolder
@@ -19,7 +19,8 @@ from tests.comparing import rows_of
 
 def test_files_are_chosen_by_name_alone(spark, tmp_path):
     stray = trip(datetime(2009, 1, 1), source_file="yellow_tripdata_2025-02.parquet")
-    rows = [trip(), stray, trip(source_file="late_yellow_2025.parquet"), trip(datetime(2024, 1, 1)), trip(taxi_type="green")]
+    renamed = trip(source_file="late_yellow_2025.parquet")
+    rows = [trip(), stray, renamed, trip(datetime(2024, 1, 1)), trip(taxi_type="green")]
     landing = LandingFolder(spark, land_files(tmp_path / "raw 2024", rows))
 
     def files(*selection):
@@ -35,7 +36,8 @@ def test_files_are_chosen_by_name_alone(spark, tmp_path):
 def test_files_may_differ_in_id_width_case_and_further_columns(spark, tmp_path):
     land_files(tmp_path, [trip()])
     narrow = arrow([as_published(trip(pickup_loc=4))], {"pulocationid": "int", "vendorid": "int", "fare": "double"})
-    pq.write_table(narrow.rename_columns(["PULocationID", "VendorID", "fee"]), tmp_path / "yellow_tripdata_2025-02.parquet")
+    narrow = narrow.rename_columns(["PULocationID", "VendorID", "airport_fee"])
+    pq.write_table(narrow, tmp_path / "yellow_tripdata_2025-02.parquet")
     scanned = LandingFolder(spark, str(tmp_path)).scan("yellow", 2025)
     assert rows_of(scanned.select("pulocationid", "vendorid", "fare_amount")) == [(4, 2, None), (161, 2, 20.0)]
 
@@ -56,7 +58,8 @@ def test_results_are_loaded_by_their_extension(spark, tmp_path):
     (tmp_path / "single.csv").write_text("id\n7\n")
     (tmp_path / "numbers.xlsx").write_text("")
     (tmp_path / "unfinished.parquet").mkdir()
-    assert rows_of(outputs.read_result("numbers.parquet")) == rows_of(outputs.read_result("numbers.csv")) == rows_of(numbers)
+    assert rows_of(outputs.read_result("numbers.parquet")) == rows_of(numbers)
+    assert rows_of(outputs.read_result("numbers.csv")) == rows_of(numbers)
     assert rows_of(outputs.read_result("numbers.txt")) == [("0",), ("1",), ("2",)]
     assert rows_of(outputs.read_result("single.csv", "id double")) == [(7.0,)]
     assert [outputs.read_result(name) for name in ("numbers.xlsx", "unfinished.parquet", "absent.csv")] == [None] * 3
@@ -94,12 +97,14 @@ def test_validation_refuses_an_input_that_lacks_a_column(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3), "ids").inputFiles())
+    files = materialize(spark.range(3), "ids").inputFiles()
+    assert {shared_folder(spark).removeprefix("file:") in path for path in files} == {True}
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

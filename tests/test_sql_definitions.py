@@ -19,6 +19,8 @@ ALWAYS_ANSWERED = [
     "zone_entry_decline",
     "zone_speed_change",
 ]
+# These read back a table to which nothing was written.
+STORE_NOTHING = ["partitioned_trip_store", "rain_elasticity_run", "stream_dedup_trips"]
 
 
 @pytest.mark.parametrize("name", sql.defined_names())
@@ -26,6 +28,6 @@ def test_query_matches_its_definition(spark, any_dir, name):
     assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, sql.definition(name))
 
 
-@pytest.mark.parametrize("name", [*ALWAYS_ANSWERED, "rain_elasticity_run", "partitioned_trip_store", "stream_dedup_trips"])
+@pytest.mark.parametrize("name", ALWAYS_ANSWERED + STORE_NOTHING)
 def test_query_matches_its_definition_without_input(spark, empty_dir, name):
     assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql.definition(name))

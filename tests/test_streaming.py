@@ -46,7 +46,8 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     rows = odd_trips()
     random.Random(0).shuffle(rows)
     archive, out_dir = tmp_path / "archive", str(tmp_path / "out")
-    data_dir = write_archive(archive, rows[:700], responses=[response(1, payload(["2025-03-09"], [4]))], places=ODD_PLACES)
+    rain = response(1, payload(["2025-03-09"], [4]))
+    data_dir = write_archive(archive, rows[:700], responses=[rain], places=ODD_PLACES)
     QUERIES[name](spark, data_dir, out_dir)
     add_trips(archive, rows[700:1400])
     with stop_at_update(updates_before_stop, published=True):
