@@ -1,7 +1,5 @@
 """Clusters of pickup locations with a like daily rhythm, as comparable places inside and outside the toll zone."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from cordon.settings import SEED
 
 _SHARES = [f"share_{hour}" for hour in range(24)]
 _STARTS = 3
+_MAX_STARTS = 30
 _MAX_ITERATIONS = 1000
 
 
@@ -55,8 +54,9 @@ def _best_split(points: DataFrame, k: int, seed: int) -> KMeansModel:
     def fit(start: int) -> KMeansModel:
         return KMeans(k=k, seed=start, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
 
-    for first in count(seed, _STARTS):
+    for first in range(seed, seed + _MAX_STARTS, _STARTS):
         models = run_side_by_side(points.sparkSession, fit, range(first, first + _STARTS))
         complete = [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == k]
         if complete:
             return min(complete, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError(f"None of {_MAX_STARTS} k-means runs found {k} non-empty clusters.")

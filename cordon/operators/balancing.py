@@ -1,5 +1,6 @@
 """Updating an old table of trips per route to newer totals per location, by iterative proportional fitting."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,7 @@ from cordon.settings import Donor
 # Every route gets this much on top of its history. No route is then ruled out, and the fit always converges.
 SMOOTHING_TRIPS = 0.01
 _SWEEPS_PER_PASS = 6
+_MAX_POWER = 1.8
 _GRID_BLOCKS = 16
 
 
@@ -32,14 +34,38 @@ def balance_flows(donors: Mapping[Donor, DataFrame], recent: DataFrame, toleranc
         .withColumns({"prior_trips": prior, "balanced_trips": prior})
         .drop("history")
     )
+    return _fit_to_targets(cells, tolerance).select(*ROUTE, "prior_trips", "balanced_trips")
+
+
+def _fit_to_targets(cells: DataFrame, tolerance: float) -> DataFrame:
+    """Rescale origins and destinations in turn, until no factor differs from 1 by more than ``tolerance``.
+
+    One dominant route makes this crawl, so factors are raised to a ``power`` that suits the progress seen so far.
+    Every setback lowers the ceiling on that power towards 1, at which convergence is certain.
+    """
+    power, ceiling, last_error = 1.0, _MAX_POWER, math.inf
     while True:
         for end in ROUTE * _SWEEPS_PER_PASS:
-            factor = F.col(f"{end}_target") / F.sum("balanced_trips").over(Window.partitionBy(end))
-            cells = cells.withColumn("factor", factor)
-            cells = cells.withColumn("balanced_trips", F.col("balanced_trips") * F.col("factor"))
+            total = F.sum("balanced_trips").over(Window.partitionBy(end))
+            cells = cells.withColumn("factor", F.col(f"{end}_target") / total)
+            cells = cells.withColumn("balanced_trips", F.col("balanced_trips") * F.pow("factor", power))
         cells = materialize(cells, "balanced-flows")
-        if cells.where(F.abs(F.col("factor") - 1) > tolerance).isEmpty():
-            return cells.select(*ROUTE, "prior_trips", "balanced_trips")
+        error = cells.agg(F.max(F.abs(F.log("factor")))).first()[0] or 0.0
+        if error <= tolerance:
+            return cells
+        rate, last_error = (error / last_error) ** (1 / _SWEEPS_PER_PASS), error
+        if rate >= 1:
+            power, ceiling = 1.0, (1 + ceiling) / 2
+        else:
+            power = min(_best_power(power, rate), ceiling)
+
+
+def _best_power(power: float, rate: float) -> float:
+    """The adaptive over-relaxation rule of Hageman and Young, for errors that shrink by ``rate`` per sweep."""
+    if rate <= (power - 1) ** 0.75:
+        return power
+    plain_rate = (rate + power - 1) ** 2 / (rate * power**2)
+    return 2 / (1 + math.sqrt(max(1 - plain_rate, 0)))
 
 
 def _route_counts(trips: DataFrame) -> DataFrame:

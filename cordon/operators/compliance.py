@@ -1,10 +1,12 @@
-"""Who fails to collect the surcharge, where, and what it costs. Every input is clean trips that owe it."""
+"""Who fails to collect the surcharge, where, and what it costs. ``zone_trips`` are clean trips that owe it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cordon import schemas
 from cordon.functions import terms
 from cordon.functions.stats import percent, sum_if
+from cordon.operators.zones import touches_zone, with_zone_flags
 
 
 def daily_compliance(zone_trips: DataFrame, by: str) -> DataFrame:
@@ -93,3 +95,46 @@ def compliance_drop_alerts(
         percent(F.col("paid_before"), F.col("trips_before")).alias("baseline_rate"),
         F.coalesce((trips >= min_trips) & fell, F.lit(False)).alias("alert"),
     )
+
+
+def overcollection(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per service, vendor and month: trips between two places known to lie outside the zone, and those charged anyway.
+
+    Records show only a trip's ends, so a ride through the zone is among them and the dollars are an upper bound.
+    """
+    outside, charged = F.count("*"), F.count_if(terms.paid())
+    return (
+        with_zone_flags(clean, zones)
+        .where(~touches_zone())
+        .groupBy("taxi_type", "vendor_id", terms.pickup_month().alias("pickup_month"))
+        .agg(
+            outside.alias("outside_trips"),
+            charged.alias("charged_trips"),
+            percent(charged, outside).alias("charged_pct"),
+            sum_if(terms.paid(), F.col("congestion_surcharge")).alias("overcollected"),
+        )
+    )
+
+
+def adjusted_compliance(zone_trips: DataFrame) -> DataFrame:
+    """Per service and month, the reported compliance rate beside one that leaves out artefacts of the feed.
+
+    Repeated rows, refund rows and rows without a recorded surcharge all count in the reported rate, though none is a
+    ride that is known to have gone unpaid. They are set aside in that order; ``rides`` is what remains.
+    """
+    copies, refund = F.col("count"), (F.col("total_amount") < 0).eqNullSafe(True)
+    rides = F.count_if(~refund & ~terms.payment_unknown())
+    return (
+        zone_trips.groupBy(*schemas.TRIP)
+        .count()
+        .groupBy("taxi_type", terms.pickup_month().alias("pickup_month"))
+        .agg(
+            F.sum(copies).alias("zone_trips"),
+            percent(sum_if(terms.paid(), copies), F.sum(copies)).alias("reported_rate"),
+            F.sum(copies - 1).alias("repeated_rows"),
+            F.count_if(refund).alias("refund_rows"),
+            F.count_if(~refund & terms.payment_unknown()).alias("unknown_rows"),
+            rides.alias("rides"),
+            percent(F.count_if(~refund & terms.paid()), rides).alias("adjusted_rate"),
+        )
+    )

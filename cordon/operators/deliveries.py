@@ -27,10 +27,11 @@ def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """How many rows each delivery kept, added and removed against the previous version of its file.
 
     Rows are compared on all trip columns, and repeats count. Each row goes to the comparison of its own delivery
-    and to that of the next one, so one aggregation covers all versions. Files that never came again are skipped.
+    and to that of the next one, so one aggregation covers all versions. Files that never came again aren't read.
     """
     trip = [name for name in landed.columns if name != "source_file"]
     delivered = materialize(deliveries.select(DELIVERY).distinct(), "deliveries")
+    files = delivered.agg(F.collect_set("source_file")).first()[0]
     in_time = Window.partitionBy("source_file").orderBy(F.asc_nulls_first("delivered_at"))
     versions = delivered.unionByName(as_first_delivery(delivered).distinct())
     roles = F.array(
@@ -44,7 +45,7 @@ def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
         .dropna(subset="compared_at")
     )
     copies = (
-        deliveries.unionByName(as_first_delivery(landed))
+        deliveries.unionByName(as_first_delivery(landed.where(F.col("source_file").isin(files))))
         .select(version, "source_file", *trip)
         .join(comparisons, "version")
         .groupBy("source_file", F.col("compared_at").alias("delivered_at"), *trip)

@@ -56,7 +56,8 @@ def prepare_trips(
     landing: LandingFolder, outputs: OutputFolder, settings: AuditSettings = AuditSettings(), resume: bool = False
 ) -> DataFrame:
     """Impute, load and classify, and return ``processed_trips``. These stages write every trip, so they can resume."""
-    stamp = hashlib.sha256(repr((landing.folder.entries(), settings)).encode()).hexdigest()
+    inputs = [landing.versions(service) for service in settings.services]
+    stamp = hashlib.sha256(repr((inputs, settings)).encode()).hexdigest()
 
     def ensure(table: str, stage: Callable[[], object]) -> None:
         if resume and outputs.stamp(table) == stamp:

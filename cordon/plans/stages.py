@@ -1,7 +1,7 @@
 """The stages of an audit. They hand over through stored tables, so each also runs on its own."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -155,6 +155,27 @@ def build_reports(outputs: OutputFolder, settings: AuditSettings = AuditSettings
     return dict(zip(REPORTS, stored, strict=True))
 
 
+def report_cells(built: Mapping[str, DataFrame]) -> DataFrame:
+    """Standing reports by name as one table of ``report``, ``row_key``, ``measure`` and ``value``."""
+    return union_all(reports.long_form(report, name, REPORTS[name].keys) for name, report in built.items())
+
+
+def imputation_sensitivity(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Every cell of the standing reports as ``reported``, from the ``real_only`` trips, and the ``shift`` between them.
+
+    A side is null where it has no such cell, as when a location makes only one side's top three.
+    """
+    clean = fraud.clean_trips(outputs.table(PROCESSED_TRIPS))
+
+    def cells(trips: DataFrame, side: str) -> DataFrame:
+        built = {name: report.build(trips, settings) for name, report in REPORTS.items()}
+        return report_cells(built).withColumnRenamed("value", side)
+
+    real = cells(clean.where(F.col("source_file").isNotNull()), "real_only")
+    both = cells(clean, "reported").join(real, ["report", "row_key", "measure"], "full")
+    return both.withColumn("shift", F.col("reported") - F.col("real_only"))
+
+
 def refresh_weather(responses: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> None:
     """Replace the daily weather table from the newest usable response. Without one, the earlier table stays."""
     chosen = materialize(weather.site_response(responses, settings.weather_site, settings.year), "weather-response")

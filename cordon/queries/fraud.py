@@ -6,6 +6,7 @@ from cordon import schemas
 from cordon.operators import fraud_patterns
 from cordon.operators.fraud import flagged_trips
 from cordon.operators.sampling import sample_per_stratum
+from cordon.session import materialize
 from cordon.settings import SEED
 from cordon.sources.archive import Archive
 
@@ -29,4 +30,4 @@ def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_review_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = SEED) -> DataFrame:
     """A weighted random sample of equal size for each vendor and fraud reason, to be checked by hand."""
     suspicious = flagged_trips(Archive(spark, data_dir).classified_trips()).select(*schemas.TRIP, "fraud_reason")
-    return sample_per_stratum(suspicious, ["vendor_id", "fraud_reason"], size, seed)
+    return sample_per_stratum(materialize(suspicious, "suspicious"), ["vendor_id", "fraud_reason"], size, seed)

@@ -44,3 +44,14 @@ def lost_surcharge_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def compliance_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's daily compliance, with an alert where it falls well below its own previous four weeks."""
     return compliance.compliance_drop_alerts(Archive(spark, data_dir).clean_zone_trips())
+
+
+def surcharge_overcollection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other side of leakage: trips that were charged the surcharge although neither end lies in the toll zone."""
+    archive = Archive(spark, data_dir)
+    return compliance.overcollection(archive.clean_trips(), archive.zones())
+
+
+def adjusted_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the reported leakage is only repeated rows, refunds and unrecorded surcharges."""
+    return compliance.adjusted_compliance(Archive(spark, data_dir).clean_zone_trips())

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cordon import schemas
 from cordon.operators import control_totals, fraud
-from cordon.operators.reports import long_form
-from cordon.operators.rows import literal_rows, union_all
+from cordon.operators.rows import literal_rows
 from cordon.operators.trips import union_services
 from cordon.plans import stages
 from cordon.plans.audit import describe_results, run_audit
@@ -75,8 +74,15 @@ def report_suite_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the six standing reports on the audited year's real trips, and return every cell of them."""
     outputs = OutputFolder(spark, out_dir)
     outputs.write_parquet(stages.PROCESSED_TRIPS, fraud.classify_trips(_audited_trips(Archive(spark, data_dir))))
-    stored = stages.build_reports(outputs)
-    return union_all(long_form(report, name, stages.REPORTS[name].keys) for name, report in stored.items())
+    return stages.report_cells(stages.build_reports(outputs))
+
+
+def imputation_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far the imputed December moves each figure of the standing reports."""
+    outputs = OutputFolder(spark, out_dir)
+    stages.load_trips(Archive(spark, data_dir), outputs)
+    stages.check_fraud(outputs)
+    return stages.imputation_sensitivity(outputs)
 
 
 def rain_elasticity_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

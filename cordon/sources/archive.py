@@ -12,6 +12,7 @@ from cordon.operators.zones import touching_zone
 from cordon.session import new_work_folder, run_side_by_side
 from cordon.settings import SERVICES
 from cordon.sources.landing import LandingFolder
+from cordon.sources.readers import read_files, stream_files
 
 # A row's position in its Parquet file, which can be kept like a source column.
 ROW_INDEX = "row_index"
@@ -92,5 +93,5 @@ class Archive:
     def _read(self, table: str, layout: Mapping[str, str], streaming: bool = False) -> DataFrame:
         if streaming:
             # A stream refuses the plain path of a single file; as a glob, the name matches a file or a folder.
-            return self.spark.readStream.schema(schemas.ddl(layout)).parquet(f"{self.root}/{{{table}}}.parquet")
-        return self.spark.read.schema(schemas.ddl(layout)).parquet(f"{self.root}/{table}.parquet")
+            return stream_files(self.spark, layout, f"{self.root}/{{{table}}}.parquet")
+        return read_files(self.spark, layout, f"{self.root}/{table}.parquet")

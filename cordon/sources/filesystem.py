@@ -1,18 +1,8 @@
 """File operations through the session's Hadoop file systems, so that any path Spark can read will do."""
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    size: int
-    modified_millis: int
-
-
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet; names are relative to it."""
 
@@ -35,18 +25,17 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._at(name))
 
-    def entries(self, name: str = "") -> list[Entry]:
+    def names(self, name: str = "") -> list[str]:
         """What lies directly in the folder or its subfolder ``name``, sorted, without what Spark treats as hidden."""
         if not self.exists(name):
             return []
-        found = (
-            Entry(status.getPath().getName(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._at(name))
-        )
-        return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
-    def names(self, name: str = "") -> list[str]:
-        return [entry.name for entry in self.entries(name)]
+    def size_and_time(self, name: str) -> tuple[int, int]:
+        """The bytes of a file or of all that a folder holds, and when it was last modified."""
+        path = self._at(name)
+        return self._fs.getContentSummary(path).getLength(), self._fs.getFileStatus(path).getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))

@@ -1,7 +1,7 @@
 """The landing folder, in which monthly trip files arrive under their published names."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from cordon import schemas
 from cordon.operators.rows import literal_rows
 from cordon.sources.filesystem import Folder
+from cordon.sources.readers import read_files, stream_files
 
 
 class LandingFolder:
     """Monthly files of all services side by side. A month is one Parquet file, or a folder of parts if it is large.
 
-    Each service is read with its own declared schema, so id widths may differ between files and further columns
-    are ignored. Every row gets the name of its month as ``source_file``.
+    Each service is read with its own declared schema, so id widths may differ between files. Other columns are
+    ignored unless ``further_columns`` gives their types. Every row gets the name of its month as ``source_file``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, further_columns: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.further_columns = dict(further_columns or {})
 
     def scan(self, service: str, year: int, month: int | None = None) -> DataFrame:
         """The rows of the files named ``*<service>*<year>*.parquet``, or of one month. No file gives no rows.
@@ -29,17 +31,13 @@ class LandingFolder:
         Files are chosen by name alone, so rows with stray timestamps stay and other files are never opened.
         """
         pattern = f"*{service}*{year}*.parquet" if month is None else schemas.monthly_file_name(service, year, month)
-        return self.read(service, [name for name in self.folder.names() if fnmatchcase(name, pattern)])
-
-    def read(self, service: str, names: Sequence[str]) -> DataFrame:
-        """The rows of the named files of one service."""
-        reader = self.spark.read.schema(schemas.ddl(schemas.service_layout(service)))
-        return reader.parquet(*map(self.folder.path, names)).select(_source_file(service), "*")
+        paths = [self.folder.path(name) for name in self.folder.names() if fnmatchcase(name, pattern)]
+        return read_files(self.spark, self._layout(service), *paths).select(_source_file(service), "*")
 
     def stream(self, service: str) -> DataFrame:
         """The rows of all of a service's files, as they land."""
-        reader = self.spark.readStream.schema(schemas.ddl(schemas.service_layout(service)))
-        return reader.parquet(self.folder.path(f"*{service}*.parquet")).select(_source_file(service), "*")
+        rows = stream_files(self.spark, self._layout(service), self.folder.path(f"*{service}*.parquet"))
+        return rows.select(_source_file(service), "*")
 
     def has_month(self, service: str, year: int, month: int) -> bool:
         return self.folder.exists(schemas.monthly_file_name(service, year, month))
@@ -48,6 +46,10 @@ class LandingFolder:
         """One ``filename`` per file that has landed."""
         return literal_rows(self.spark, [(name,) for name in self.folder.names()], {"filename": "string"})
 
+    def versions(self, service: str) -> dict[str, tuple[int, int]]:
+        """The size and modification time of each of a service's files, to tell later whether any has changed."""
+        return {name: self.folder.size_and_time(name) for name in self.folder.names() if service in name}
+
     def listing_pages(self) -> DataFrame | None:
         """The publisher's pages, if they have landed beside the trips."""
         return self._table("listing_pages.parquet", schemas.LISTING_PAGE)
@@ -68,9 +70,10 @@ class LandingFolder:
             self.folder.rename(f"{staging}/{partition}", partition.removeprefix("source_file="))
 
     def _table(self, name: str, layout: Mapping[str, str]) -> DataFrame | None:
-        if not self.folder.exists(name):
-            return None
-        return self.spark.read.schema(schemas.ddl(layout)).parquet(self.folder.path(name))
+        return read_files(self.spark, layout, self.folder.path(name)) if self.folder.exists(name) else None
+
+    def _layout(self, service: str) -> dict[str, str]:
+        return schemas.service_layout(service) | self.further_columns
 
 
 def _source_file(service: str) -> Column:

@@ -72,6 +72,12 @@ class VersionedTable:
         finally:
             rows.unpersist()
 
+    def unused_folders(self) -> list[str]:
+        """Replaced partitions and those of failed updates. They may be removed while nothing reads or writes."""
+        updates = [f"data/{update}" for update in self.folder.names("data")]
+        stored = {f"{update}/{partition}" for update in updates for partition in self.folder.names(update)}
+        return [self.folder.path(folder) for folder in sorted(stored - set(self._manifest().folders))]
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.layout))
         if folders:

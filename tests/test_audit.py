@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from cordon import AuditSettings, FraudLimits, run_audit, schemas
 from cordon.cli import main
 from cordon.operators import fraud
+from cordon.operators.zones import zone_trips
 from cordon.plans import stages
 from cordon.plans.audit import prepare_trips
-from cordon.queries import runs
+from cordon.queries import runs, sql
 from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
 from tests.building import arrow, frame, land_files, page, payload, response, trip
-from tests.comparing import assert_same_rows, files_in, rows_of, select
+from tests.comparing import assert_same_rows, files_in, rows_of, run_sql, select, tuples
 
 DONOR_TRIPS = [trip(datetime(year, 12, 1 + at % 31, at % 24)) for year in (2023, 2024) for at in range(100)]
 YEAR_TRIPS = [
@@ -179,6 +180,17 @@ def test_imputed_trips_reach_every_stage_of_the_full_run(spark, data_dir, output
     assert daily_total == counts["raw_trips"] - counts["fraud_audit"]
 
 
+def test_the_sensitivity_shows_what_imputed_trips_add_to_each_figure(spark, odd_dir, outputs):
+    cells = runs.imputation_sensitivity(spark, odd_dir, outputs.folder.root).collect()
+    published = rows_of(stages.report_cells(stages.build_reports(outputs)))
+    real = tuples(run_sql(odd_dir, sql.definition("report_suite_run")))
+    for side, expected in [("reported", published), ("real_only", real)]:
+        values = [(*cell[:3], cell[side]) for cell in cells if cell[side] is not None]
+        assert_same_rows(values, [cell for cell in expected if cell[3] is not None])
+    imputed = zone_trips(fraud.clean_trips(outputs.table("processed_trips"))).where("source_file IS NULL")
+    assert [cell.shift for cell in cells if cell.measure == "total_zone_trips"] == [imputed.count()]
+
+
 def test_each_stage_runs_on_its_own_from_the_command_line(landing, outputs, capsys):
     raw, out = landing.folder.root, outputs.folder.root
     for arguments, printed in [

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cordon.operators import districts, duplicates, graph
+from cordon.operators.balancing import balance_flows
 from cordon.operators.impact import zone_rings
 from cordon.queries import traffic
+from cordon.settings import Donor
 from tests.building import frame, trip, trips, zone, zones
 from tests.comparing import assert_same_rows, rows_of, select
 
@@ -94,6 +96,15 @@ def test_balanced_flows_match_a_dense_fit(spark, any_dir):
     assert_same_rows(rows_of(traffic.balance_december_flows(spark, any_dir)), expected)
 
 
+def test_balancing_meets_its_targets_when_one_route_dominates_the_history(spark):
+    recent = [trip(pickup_loc=a, dropoff_loc=b) for a in (1, 2, 3) for b in (1, 2, 3)]
+    history = [trip(pickup_loc=1, dropoff_loc=1)] * 5000 + recent
+    result = balance_flows({Donor(1, 1.0): trips(spark, history)}, trips(spark, recent))
+    prior, fitted = np.array([row[2:] for row in rows_of(result)]).T.reshape(2, 3, 3)
+    assert [*fitted.sum(axis=0), *fitted.sum(axis=1)] == pytest.approx([3] * 6, rel=1e-9)
+    assert np.linalg.matrix_rank(fitted / prior, tol=1e-12) == 1
+
+
 def test_no_move_and_no_union_improves_the_districts(spark, any_dir):
     known = "pickup_loc <> dropoff_loc AND pickup_in_zone IS NOT NULL AND dropoff_in_zone IS NOT NULL"
     routes = route_counts(any_dir, "placed", known)

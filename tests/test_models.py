@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.models import anomalies, counterfactual, forecast, predictors, regressions, rhythms

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cordon import schemas
-from cordon.queries import trips as trip_queries
 from cordon.queries import quality
+from cordon.queries import trips as trip_queries
 from cordon.session import materialize, shared_folder
 from cordon.sources.archive import Archive
 from cordon.sources.landing import LandingFolder
@@ -40,6 +40,8 @@ def test_files_may_differ_in_id_width_case_and_further_columns(spark, tmp_path):
     pq.write_table(narrow, tmp_path / "yellow_tripdata_2025-02.parquet")
     scanned = LandingFolder(spark, str(tmp_path)).scan("yellow", 2025)
     assert rows_of(scanned.select("pulocationid", "vendorid", "fare_amount")) == [(4, 2, None), (161, 2, 20.0)]
+    wider = LandingFolder(spark, str(tmp_path), further_columns={"airport_fee": "double"}).scan("yellow", 2025)
+    assert rows_of(wider.select("airport_fee")) == [(None,), (20.0,)]
 
 
 def test_unpacking_restores_every_row_and_overwrites_no_month(spark, odd_dir, tmp_path):

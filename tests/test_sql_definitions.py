@@ -1,4 +1,6 @@
-"""Every query that has a statement in SQL returns what that statement does."""
+"""Every query that has a statement in SQL returns what that statement does, on sample, odd and empty archives."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,28 +8,24 @@ from cordon.queries import sql
 from cordon.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
-# These return rows even if there are no trips.
-ALWAYS_ANSWERED = [
-    "border_ring_effect",
-    "daily_demand_trend",
-    "fraud_threshold_sweep",
-    "imputation_backtest",
-    "rain_elasticity_by_location",
-    "read_stored_results",
-    "report_suite_run",
-    "toll_speed_effect",
-    "zone_entry_decline",
-    "zone_speed_change",
-]
-# These read back a table to which nothing was written.
-STORE_NOTHING = ["partitioned_trip_store", "rain_elasticity_run", "stream_dedup_trips"]
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected cases side by side, since one small query leaves most cores idle."""
 
-@pytest.mark.parametrize("name", sql.defined_names())
-def test_query_matches_its_definition(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, sql.definition(name))
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql.definition(name))
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["archive"]): pool.submit(compare, case["name"], request.getfixturevalue(case["archive"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", ALWAYS_ANSWERED + STORE_NOTHING)
-def test_query_matches_its_definition_without_input(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql.definition(name))
+
+@pytest.mark.parametrize("name", sql.defined_names())
+@pytest.mark.parametrize("archive", ["data_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_definition(comparisons, archive, name):
+    comparisons[name, archive].result()

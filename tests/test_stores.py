@@ -25,6 +25,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert rows_of(table.read()) == [(None, 3, 1), (None, 5, 2), ("a/b: *", None, 2), ("a/b: *", 1, 1), ("c", 4, 1)]
     assert ["part=c" in path for path in set(before.inputFiles()) & set(table.read().inputFiles())] == [True]
     assert {row.value for row in before.collect()} == {1}
+    assert ["update=v1-" in path and "part=c" not in path for path in table.unused_folders()] == [True, True]
 
 
 def test_a_table_takes_each_batch_once(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streaming jobs give the same result when rows come in shuffled waves and the job is stopped in the middle of one."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -91,6 +92,8 @@ def test_ingest_appends_each_row_once_to_the_table_and_to_the_fraud_log(spark, t
     finally:
         running.stop()
     land_files(raw, [row for row in rows if row["taxi_type"] == "green"])
+    for restored_from_backup in raw.glob("green*"):
+        os.utime(restored_from_backup, (0, 0))
     processed = ingest_job(landing, root).catch_up()
     assert rows_of(processed) == rows_of(classified(spark, rows).select(processed.columns))
     assert rows_of(ingested_table(spark, root, "fraud_log").read().drop("batch")) == rows_of(flagged_trips(processed))
