@@ -27,7 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("cordon").setLevel(logging.INFO)
-    result = args.run(build_session(args.master), args)
+    try:
+        result = args.run(build_session(args.master), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
     if result is not None:
         result.show(args.rows, truncate=False)
 

@@ -14,14 +14,15 @@ _HREF = r"href(?=[\s/>=])"
 # Elements whose content HTML reads as plain text.
 _TEXT_ONLY = "script|style|title|textarea|xmp|iframe|noembed|noframes"
 
-# Only the first alternative captures. The others consume the places in which an anchor is just a look-alike.
+# The first alternative captures an anchor's href. The others consume the places in which an anchor is just a
+# look-alike: comments, text-only elements, the attributes of other tags, and declarations.
 _MARKUP = "(?is)<(?:{})".format(
     "|".join(
         [
             rf"a(?=[\s/])(?:[\s/]++|(?!{_HREF}){_ATTRIBUTE})*+({_HREF}{_VALUE}){_ATTRIBUTES}>",
             r"!--(?:-?>|.*?(?:--!?>|\z))",
             rf"({_TEXT_ONLY})(?=[\s/>]){_ATTRIBUTES}.*?(?:</\2(?=[\s/>])|\z)",
-            rf"/?[a-z][^\s/>]*+(?!>){_ATTRIBUTES}",
+            rf"/?(?!\w++>)[a-z][^\s/>]*+{_ATTRIBUTES}",
             r"[!?/][^>]*+",
         ]
     )

@@ -37,6 +37,11 @@ def _log(column: str, least: float) -> Column:
     return F.log(F.when(F.col(column) < least, least).otherwise(F.col(column)))
 
 
+def _signed_log(value: Column) -> Column:
+    """Nearly the value itself around zero, and a logarithm far from it."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def signals() -> list[Signal]:
     """What is looked at. Refunds have no fare or tip to judge."""
     miles, fare = _log("trip_distance", least=0.01), F.col("fare")
@@ -46,8 +51,8 @@ def signals() -> list[Signal]:
         Signal("time_for_distance", _log("duration_minutes", least=0.01), [length], 0.1),
         Signal("distance_for_route", miles, list(map(F.col, ROUTE)), 0.25),
         Signal("distance", miles, [F.col("taxi_type")], 0.25),
-        Signal("tip_share", F.when(fare > 0, F.asinh(F.col("tip_amount") / fare)), [F.col("payment_type")], 0.1),
-        Signal("unexplained_total", F.asinh(unexplained_cents() / 100), [F.col("taxi_type")], 0.5),
+        Signal("tip_share", F.when(fare > 0, _signed_log(F.col("tip_amount") / fare)), [F.col("payment_type")], 0.1),
+        Signal("unexplained_total", _signed_log(unexplained_cents() / 100), [F.col("taxi_type")], 0.5),
     ]
 
 

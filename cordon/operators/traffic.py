@@ -1,23 +1,16 @@
-"""How trips move through the city: between which places, how fast, and how many at once."""
+"""How trips move through the city: between which places, and how fast."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordon.functions import terms
-from cordon.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, microseconds, midnight
 from cordon.operators.graph import page_rank, shortest_paths
-from cordon.operators.rows import with_column_once
 from cordon.operators.zones import touches_zone, with_both_ends, with_zone_flags
 from cordon.session import materialize
 from cordon.settings import Comparison
 
-_HOUR_MICROS = SECONDS_PER_HOUR * MICROS_PER_SECOND
-_DAY_MICROS = 24 * _HOUR_MICROS
-_BLOCK_MICROS = 120 * MICROS_PER_SECOND
-
 
 def route_flow_matrix(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Per route: its boroughs, its trips, their share of the pickup location's trips, and their exact median minutes.
@@ -25,99 +18,52 @@ def route_flow_matrix(clean: DataFrame, zones: DataFrame) -> DataFrame:
     No route's trips are ever sorted. A first pass counts them per whole minute, which shows in which minutes the
     middle ranks lie, and a second counts the exact durations within just those minutes.
     """
-    minutes, count = F.col("duration_minutes"), F.col("count")
-    routed = clean.dropna(subset=terms.ROUTE).withColumn("minute", F.floor(minutes))
-    route = Window.partitionBy(terms.ROUTE)
+    routed = clean.dropna(subset=terms.ROUTE).withColumn("minute", F.floor("duration_minutes"))
+    medians = _exact_medians(routed, materialize(_middle_minutes(routed), "routes"))
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("pickup_loc"))
+    return with_both_ends(medians, zones, "borough", "borough").select(
+        *terms.ROUTE, "pickup_borough", "dropoff_borough", "trip_count", share.alias("pickup_share"), "median_minutes"
+    )
 
-    def middle_two(value: Column) -> tuple[Column, Column]:
-        past_half = 2 * F.col("up_to") - F.col("timed")
-        return F.min(F.when(past_half >= 0, value)), F.min(F.when(past_half > 0, value))
 
-    timed = F.when(F.col("minute").isNotNull(), count)
-    first_minute, last_minute = middle_two(F.col("minute"))
-    routes = (
-        routed.groupBy(*terms.ROUTE, "minute")
+def _at_lower_middle(value: Column) -> Column:
+    """Aggregate over a histogram whose counts run ``up_to`` a total of ``timed``."""
+    return F.min(F.when(2 * F.col("up_to") >= F.col("timed"), value))
+
+
+def _at_upper_middle(value: Column) -> Column:
+    return F.min(F.when(2 * F.col("up_to") > F.col("timed"), value))
+
+
+def _middle_minutes(routed: DataFrame) -> DataFrame:
+    """Per route: its trips, the ``timed`` ones, the minutes of the middle two, and the trips ``shorter`` than those."""
+    minute, count = F.col("minute"), F.col("count")
+    route, timed = Window.partitionBy(terms.ROUTE), F.sum(F.when(minute.isNotNull(), count))
+    return (
+        routed.groupBy(*terms.ROUTE, minute)
         .count()
-        .withColumns({"timed": F.sum(timed).over(route), "up_to": F.sum(timed).over(route.orderBy("minute"))})
+        .withColumns({"timed": timed.over(route), "up_to": timed.over(route.orderBy(minute))})
         .groupBy(*terms.ROUTE, "timed")
         .agg(
             F.sum(count).alias("trip_count"),
-            first_minute.alias("first_minute"),
-            last_minute.alias("last_minute"),
-            middle_two(F.col("up_to") - count)[0].alias("shorter"),
+            _at_lower_middle(minute).alias("first_minute"),
+            _at_upper_middle(minute).alias("last_minute"),
+            _at_lower_middle(F.col("up_to") - count).alias("shorter"),
         )
     )
-    routes = materialize(routes, "routes")
-    lower, upper = middle_two(minutes)
-    medians = (
+
+
+def _exact_medians(routed: DataFrame, routes: DataFrame) -> DataFrame:
+    minutes = F.col("duration_minutes")
+    up_to = F.col("shorter") + F.sum("count").over(Window.partitionBy(terms.ROUTE).orderBy(minutes))
+    return (
         routed.join(routes, terms.ROUTE)
         .where(F.col("minute").between(F.col("first_minute"), F.col("last_minute")) | F.isnull("timed"))
         .groupBy(*terms.ROUTE, "trip_count", "timed", "shorter", minutes)
         .count()
-        .withColumn("up_to", F.col("shorter") + F.sum(count).over(route.orderBy(minutes)))
+        .withColumn("up_to", up_to)
         .groupBy(*terms.ROUTE, "trip_count")
-        .agg(((lower + upper) / 2).alias("median_minutes"))
-    )
-    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("pickup_loc"))
-    return with_both_ends(medians, zones, "borough", "borough").select(
-        *terms.ROUTE, "pickup_borough", "dropoff_borough", "trip_count", share.alias("pickup_share"), "median_minutes"
-    )
-
-
-def occupancy(trips: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Per date: the most trips under way at once, when that was first reached, and the hours spent on the road.
-
-    A trip is under way from its pickup up to, but not at, its drop-off. Starts and ends are netted per instant and
-    summed within short blocks of time. Only one summary per block is then summed along the day.
-    """
-    offset, change, level = F.col("offset"), F.col("change"), F.col("level")
-    day, block = Window.partitionBy("date"), Window.partitionBy("date", "block")
-
-    def summarize(steps: DataFrame, span: WindowSpec, *keys: str) -> DataFrame:
-        return (
-            steps.withColumn("is_peak", level == F.max(level).over(span))
-            .groupBy(*keys)
-            .agg(
-                F.sum(change).alias("change"),
-                F.max(level).alias("level"),
-                F.min(F.when(F.col("is_peak"), offset)).alias("offset"),
-                F.sum("hours").alias("hours"),
-            )
-        )
-
-    instants = (
-        _daily_changes(trips, date(first_year, 1, 1), date(last_year, 12, 31))
-        .withColumns({"block": F.floor(offset / _BLOCK_MICROS), "hours": -change * (offset / _HOUR_MICROS)})
-        .withColumn("level", F.sum(change).over(block.orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    carried_in = F.sum(change).over(day.orderBy("block")) - change
-    blocks = summarize(instants, block, "date", "block").withColumn("level", carried_in + level)
-    return summarize(blocks, day, "date").select(
-        "date",
-        level.alias("peak_trips"),
-        (midnight(F.col("date")) + microseconds(offset)).alias("peak_at"),
-        F.col("hours").alias("vehicle_hours"),
-    )
-
-
-def _daily_changes(trips: DataFrame, first: date, last: date) -> DataFrame:
-    """The net ``change`` in trips under way at each ``offset``, in microseconds, into each ``date``.
-
-    Trips are cut at midnight and start anew, so that every day begins empty and stands alone.
-    """
-    start, end = (micros_between(midnight(first), F.col(time)) for time in ("pickup_time", "dropoff_time"))
-    spans = with_column_once(trips.dropna(subset=["pickup_time", "dropoff_time"]), "start", F.greatest(start, F.lit(0)))
-    spans = with_column_once(spans, "end", F.least(end, F.lit(((last - first).days + 1) * _DAY_MICROS)))
-    start, end, day_start = F.col("start"), F.col("end"), F.col("day") * _DAY_MICROS
-    days = F.sequence(F.floor(start / _DAY_MICROS), F.floor((end - 1) / _DAY_MICROS))
-    ends = F.array(F.greatest(start - day_start, F.lit(0)), F.least(end - day_start, F.lit(_DAY_MICROS)))
-    return (
-        spans.where(start < end)
-        .withColumn("day", F.explode(days))
-        .withColumn("date", F.date_add(F.lit(first), F.col("day").cast("int")))
-        .select("date", F.posexplode(ends).alias("end", "offset"))
-        .groupBy("date", "offset")
-        .agg(F.sum(F.when(F.col("end") == 0, 1).otherwise(-1)).alias("change"))
+        .agg(((_at_lower_middle(minutes) + _at_upper_middle(minutes)) / 2).alias("median_minutes"))
     )
 
 

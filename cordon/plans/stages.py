@@ -135,12 +135,17 @@ def check_fraud(outputs: OutputFolder, settings: AuditSettings = AuditSettings()
     """
     processed = outputs.write_parquet(PROCESSED_TRIPS, fraud.classify_trips(outputs.table(RAW_TRIPS), settings.limits))
     suspicious = outputs.write_parquet(FRAUD_AUDIT, fraud.flagged_trips(processed).select(*schemas.MEASURED_TRIP))
-    outputs.write_csv(FRAUD_AUDIT, fraud.classify_fraud(suspicious, fraud.fraud_rules(settings.limits)))
+    write_fraud_csv(fraud.classify_fraud(suspicious, fraud.fraud_rules(settings.limits)), outputs)
     flagged = suspicious.count()
     log.info("%d trips are flagged.", flagged)
     return flagged
 
 
+def write_fraud_csv(classified: DataFrame, outputs: OutputFolder) -> None:
+    """Replace the fraud log with the flagged trips, their metrics and their reasons."""
+    outputs.write_csv(FRAUD_AUDIT, fraud.flagged_trips(classified).select(*schemas.CLASSIFIED_TRIP))
+
+
 def store_report(
     name: str, clean: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()
 ) -> DataFrame:
@@ -193,9 +198,14 @@ def score_rain(outputs: OutputFolder, settings: AuditSettings = AuditSettings())
     daily = outputs.write_parquet("daily_trips", reports.daily_trips(fraud.clean_trips(outputs.table(PROCESSED_TRIPS))))
     pairs = outputs.write_parquet("weather_trips", demand.weather_trips(daily, outputs.table(weather_table(settings))))
     score = demand.rain_elasticity(pairs)
+    write_score_text(score, outputs)
+    return score
+
+
+def write_score_text(score: DataFrame, outputs: OutputFolder) -> None:
+    """Replace the labelled line of text that holds the rain score, which reads ``None`` if the score is undefined."""
     value = F.coalesce(F.col("rain_elasticity").cast("string"), F.lit("None"))
     outputs.write_text(RAIN_SCORE, score.select(F.concat(F.lit(SCORE_LABEL), value)))
-    return score
 
 
 def load_result(outputs: OutputFolder, name: str) -> DataFrame | None:

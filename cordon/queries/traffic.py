@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cordon.operators import districts, traffic
 from cordon.operators.balancing import balance_flows
+from cordon.operators.occupancy import daily_occupancy
 from cordon.operators.trips import normalize_trips
 from cordon.plans.stages import donor_months
 from cordon.settings import AuditSettings, Comparison
@@ -18,7 +19,7 @@ def route_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's peak number of toll-zone trips under way at once, and the hours that they spent on the road."""
-    return traffic.occupancy(Archive(spark, data_dir).clean_zone_trips(), *Comparison().years)
+    return daily_occupancy(Archive(spark, data_dir).clean_zone_trips(), *Comparison().years)
 
 
 def toll_free_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

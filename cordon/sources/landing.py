@@ -28,8 +28,11 @@ class LandingFolder:
     def scan(self, service: str, year: int, month: int | None = None) -> DataFrame:
         """The rows of the files named ``*<service>*<year>*.parquet``, or of one month. No file gives no rows.
 
-        Files are chosen by name alone, so rows with stray timestamps stay and other files are never opened.
+        Files are chosen by name alone, so rows with stray timestamps stay and other files are never opened. An absent
+        folder is an error, lest a mistyped path replace every output with an empty one.
         """
+        if not self.folder.exists():
+            raise FileNotFoundError(f"The landing folder {self.folder.root} does not exist.")
         pattern = f"*{service}*{year}*.parquet" if month is None else schemas.monthly_file_name(service, year, month)
         paths = [self.folder.path(name) for name in self.folder.names() if fnmatchcase(name, pattern)]
         return read_files(self.spark, self._layout(service), *paths).select(_source_file(service), "*")

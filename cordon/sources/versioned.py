@@ -53,8 +53,9 @@ class VersionedTable:
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the other partitions aren't opened."""
         column = F.col(self.partition_by)
-        values, has_null = rows.agg(F.collect_set(column), F.bool_or(column.isNull())).first()
-        return self.read().where(column.isin(values) | (column.isNull() & F.lit(bool(has_null))))
+        # Values come back as text, because Python can't carry the dates of a wildly set clock.
+        values, has_null = rows.agg(F.collect_set(column).cast("array<string>"), F.bool_or(column.isNull())).first()
+        return self.read().where(column.cast("string").isin(values) | (column.isNull() & F.lit(bool(has_null))))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""

@@ -72,7 +72,7 @@ def refund_match_job(trips: DataFrame, root: str) -> StreamJob:
 
 
 def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
-    """The matches whose later side came in ``batch``. Refunds are few, so the charges usually needn't move."""
+    """The matches whose later side came in ``batch``. Refunds are counted first, so that no copies are paired up."""
     total = F.col("total_amount")
     refunds = (
         ledger.where(total < 0)

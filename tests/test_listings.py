@@ -32,6 +32,7 @@ MARKUP_CASES = {
         "?a&copy=1© &unknown; & &#; ���"
     ],
     "<p " + 'x="y" ' * 50_000 + "><!--" + "-" * 300_000 + "><a href=last>": ["last"],
+    "<a" * 150_000 + "><a href=last>": ["last"],
     "": [],
 }
 

@@ -10,6 +10,7 @@ from cordon import schemas
 from cordon.models import anomalies, counterfactual, forecast, predictors, regressions, rhythms
 from cordon.operators.zones import with_zone_flags
 from cordon.queries import models
+from cordon.session import materialize
 from cordon.sources.archive import Archive
 from tests.building import NOON, classified, frame, trip, trips, zone, zones
 from tests.comparing import assert_same_rows, rows_of, select
@@ -165,11 +166,14 @@ def test_planted_frauds_that_pass_the_rules_get_the_highest_scores(spark):
     }
     blank = dict.fromkeys(schemas.TRIP) | {"taxi_type": "yellow", "vendor_id": 16}
     rows = classified(spark, [*ordinary, *planted.values(), blank])
-    scored = anomalies.score_trips(rows, anomalies.learn_norms(rows)).collect()
+    norms = materialize(anomalies.learn_norms(rows), "norms")
+    scored = anomalies.score_trips(rows, norms).collect()
     found = {row.main_signal: (row.vendor_id, row.fraud_reason) for row in scored if row.is_anomaly}
     assert found == {signal: (row["vendor_id"], None) for signal, row in planted.items()}
     assert sum(row.is_anomaly for row in scored) == len(planted)
     assert [(row.anomaly_score, row.main_signal) for row in scored if row.vendor_id == 16] == [(0.0, None)]
+    absurd = anomalies.score_trips(classified(spark, [ride(3, 16, hidden=-1e12)]), norms)
+    assert np.isfinite(absurd.first().anomaly_score)
 
 
 def test_every_trip_is_scored_and_known_frauds_stand_out(spark, data_dir):

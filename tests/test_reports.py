@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cordon.operators import compliance, demand, fraud_patterns, quality, reports, revenue, traffic
+from cordon.operators.occupancy import daily_occupancy
 from tests.building import NOON, classified, frame, trip, trips, zone, zones
 from tests.comparing import assert_same_rows, rows_of
 
@@ -103,7 +104,7 @@ def test_occupancy_carries_over_midnight_and_excludes_the_dropoff(spark):
         trip(datetime(2025, 1, 2, 9), seconds=1800),
         trip(seconds=None),
     ]
-    assert rows_of(traffic.occupancy(trips(spark, rows), 2025, 2025)) == [
+    assert rows_of(daily_occupancy(trips(spark, rows), 2025, 2025)) == [
         (date(2025, 1, 1), 1, datetime(2025, 1, 1), 24.0),
         (date(2025, 1, 2), 2, datetime(2025, 1, 2, 8), 25.5),
     ]

@@ -30,7 +30,8 @@ def test_files_are_chosen_by_name_alone(spark, tmp_path):
     assert files("yellow", 2025, 2) == [stray["source_file"]]
     assert files("green", 2025) == ["green_tripdata_2025-01.parquet"]
     assert files("green", 2024) == files("yellow", 2025, 3) == []
-    assert LandingFolder(spark, str(tmp_path / "absent")).scan("yellow", 2025).isEmpty()
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        LandingFolder(spark, str(tmp_path / "mistyped")).scan("yellow", 2025)
 
 
 def test_files_may_differ_in_id_width_case_and_further_columns(spark, tmp_path):

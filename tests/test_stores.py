@@ -28,6 +28,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert ["update=v1-" in path and "part=c" not in path for path in table.unused_folders()] == [True, True]
 
 
+def test_other_partitions_are_not_opened(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"month": "date", "value": "bigint"}, "month")
+    rows = frame(spark, [(date(2025, 1, 1), 1), (date(2025, 2, 1), 2), (None, 3)], table.layout)
+    table.append(rows)
+    for file in tmp_path.glob("data/*/month=2025-02-01/*.parquet"):
+        # Made-up bytes: reading this partition would now fail.
+        file.write_bytes(b"not Parquet")
+    assert rows_of(table.partitions_of(rows.where("value <> 2")).select("value")) == [(1,), (3,)]
+
+
 def test_a_table_takes_each_batch_once(spark, tmp_path):
     table, rows = VersionedTable(spark, str(tmp_path), LAYOUT, "part"), frame(spark, [("a", 1, 1)], LAYOUT)
     with stop_at_update(1):

@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -57,6 +57,13 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, tmp_path,
     assert_matches_sql(QUERIES[name](spark, data_dir, out_dir), data_dir, sql.definition(name))
 
 
+def test_copies_are_recognized_however_wildly_their_clock_was_set(spark, tmp_path):
+    rows = [trip(datetime(1, 1, 1)), trip(datetime(1582, 10, 10)), trip(datetime(9999, 12, 31)), trip(None)]
+    for _ in range(2):
+        add_trips(tmp_path, rows)
+        assert live.stream_dedup_trips(spark, str(tmp_path), str(tmp_path / "out")).count() == len(rows)
+
+
 def test_a_late_trip_unites_two_bursts(spark, tmp_path):
     def bursts_after(*minutes: float) -> list[tuple]:
         add_trips(tmp_path, [trip(NOON + timedelta(minutes=offset), seconds=0) for offset in minutes])
