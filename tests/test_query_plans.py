@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cordon.operators import compliance, reports
+from cordon.operators import compliance, reports, weather
 from cordon.operators.zones import zone_trips
 from cordon.queries import sql
 from cordon.queries.catalog import QUERIES
@@ -47,6 +47,13 @@ def test_trips_are_not_shuffled_to_meet_the_lookup(spark, odd_dir, plan):
     assert (steps(text, "BroadcastHashJoin"), steps(text, "Exchange")) == (2, 1)
 
 
+def test_only_the_newest_response_of_each_task_is_shuffled(spark, odd_dir, plan):
+    text = plan(weather.site_response(Archive(spark, odd_dir).weather_responses()))
+    assert "row_number(), 1, Partial" in text
+    assert "EqualTo(site,central)" in text
+    assert text.count("from_json") == 1
+
+
 def test_a_stratum_is_cut_down_before_it_is_shuffled(spark, odd_dir, plan):
     assert "row_number(), 20, Partial" in plan(QUERIES["fraud_review_sample"](spark, odd_dir))
 

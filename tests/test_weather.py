@@ -1,5 +1,7 @@
 """Judging and flattening weather responses."""
 
+import json
+import random
 from datetime import date
 
 from cordon import schemas
@@ -71,6 +73,29 @@ def test_the_verdict_names_the_first_fault(spark):
     assert flattened == {at for at, (text, _, verdict) in enumerate(cases) if verdict == "usable" and "[]" not in text}
 
 
+def is_usable(text: str) -> bool:
+    try:
+        # ``int`` refuses NaN and Infinity, which are not JSON.
+        daily = json.loads(text, parse_constant=int)["daily"]
+        entries = list(zip(daily["time"], daily["precipitation_sum"], strict=True))
+        real_dates = all(date.fromisoformat(day).isoformat() == day for day, _ in entries)
+        return real_dates and all(reading is None or type(reading) in (int, float) for _, reading in entries)
+    except (KeyError, TypeError, ValueError):
+        return False
+
+
+def test_randomly_damaged_payloads_are_judged_as_the_standard_parser_judges_them(spark):
+    # A made-up payload, corrupted at random for this test.
+    whole = f'{{"units": {{"time": [1, null]}}, {payload([DAY, NEXT_DAY], [1.5, None])[1:-1]}, "site": "é"}}'
+    pick = random.Random(0).choice
+    texts = set()
+    for _ in range(5000):
+        at = pick(range(len(whole) + 1))
+        texts.add(whole[:at] + pick(["", "", "null", "NaN", "[]", *'{}[],:"\\ -.e019']) + whole[at + pick([0, 1, 4]) :])
+    judged = weather.with_verdict(responses(spark, [response(1, text) for text in texts]))
+    assert {row.payload for row in judged.where("verdict = 'usable'").collect()} == set(filter(is_usable, texts))
+
+
 def test_null_readings_and_repeated_dates_stay(spark):
     rows = responses(spark, [response(1, payload([DAY, DAY, NEXT_DAY], [1.5, 2, None]))])
     flattened = weather.flatten_daily_weather(rows).select("pos", "date", "precipitation")
