@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cordon.operators.control_totals import real_and_imputed, reasons_per_file
 from cordon.plans import stages
 from cordon.plans.audit import describe_results, run_audit
+from cordon.plans.stores import MonthlyReport
 from cordon.queries.catalog import QUERIES
 from cordon.session import build_session
 from cordon.settings import AuditSettings, FraudLimits
@@ -74,6 +75,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reasons_per_file(job.catch_up())
 
 
+def _monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    archive = Archive(spark, args.data_dir)
+    report = MonthlyReport(spark, args.out_dir, archive.zones(), _limits(args))
+    report.update(archive.trips("source_file"))
+    return report.read().orderBy("pickup_month", "taxi_type")
+
+
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Archive(spark, args.data_dir).unpack(args.raw_dir).file_names()
 
@@ -133,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     command("show", _show, session, "print a stored result, such as tip_stats.parquet", "out_dir", "name")
     ingest = command("ingest", _ingest, limits, "classify newly landed files as a stream", "raw_dir", "out_dir")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running and poll at this interval, as in '5 minutes'")
+    command("monthly", _monthly, limits, "add an archive's new files to the monthly report", "data_dir", "out_dir")
     command("unpack", _unpack, session, "restore an archive's monthly files", "data_dir", "raw_dir")
     query = command("query", _query, session, "run a named query over an archive")
     query.add_argument("name", choices=QUERIES, metavar="name")

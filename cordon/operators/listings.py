@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cordon.functions.markup import href_attributes, href_value
 from cordon.functions.urls import resolve_url
 from cordon.operators.rows import literal_rows, with_column_once
-from cordon.schemas import monthly_file_name, monthly_file_pattern
+from cordon.schemas import monthly_file_pattern
 from cordon.settings import SERVICES, AuditSettings
 
 _EXPECTED_FILE = {"filename": "string", "service": "string", "year": "int", "month": "int"}
@@ -52,10 +52,7 @@ def offered_files(pages: DataFrame) -> DataFrame:
 
 def expected_files(spark: SparkSession, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """The files that an audit needs: every month of its year and the donor months, for each service."""
-    months = [(settings.year, month) for month in range(1, 13)]
-    months += [(settings.donor_year(donor), settings.imputed_month) for donor in settings.donors]
-    rows = [(monthly_file_name(service, *month), service, *month) for service in settings.services for month in months]
-    return literal_rows(spark, rows, _EXPECTED_FILE)
+    return literal_rows(spark, [(name, *file) for name, file in settings.expected_files.items()], _EXPECTED_FILE)
 
 
 def resolve_source_files(expected: DataFrame, links: DataFrame, services: Sequence[str] = SERVICES) -> DataFrame:

@@ -134,7 +134,9 @@ def check_fraud(outputs: OutputFolder, settings: AuditSettings = AuditSettings()
     made from that small table instead of another pass over all trips.
     """
     processed = outputs.write_parquet(PROCESSED_TRIPS, fraud.classify_trips(outputs.table(RAW_TRIPS), settings.limits))
-    suspicious = outputs.write_parquet(FRAUD_AUDIT, fraud.flagged_trips(processed).select(*schemas.MEASURED_TRIP))
+    # Few trips are flagged. Without rebalancing, every task of the scan would write a tiny file of them.
+    suspicious = fraud.flagged_trips(processed).select(*schemas.MEASURED_TRIP).hint("rebalance")
+    suspicious = outputs.write_parquet(FRAUD_AUDIT, suspicious)
     write_fraud_csv(fraud.classify_fraud(suspicious, fraud.fraud_rules(settings.limits)), outputs)
     flagged = suspicious.count()
     log.info("%d trips are flagged.", flagged)

@@ -29,11 +29,11 @@ def _audited_trips(archive: Archive) -> DataFrame:
 
 
 def full_audit_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Restore the monthly files, run the whole audit on them, and count the rows of each stored output."""
+    """Restore the monthly files that the audit needs, run it on them, and count the rows of each stored output."""
     archive = Archive(spark, data_dir)
     return run_audit(
         spark,
-        archive.unpack().folder.root,
+        archive.unpack(only=AuditSettings().expected_files).folder.root,
         out_dir or new_work_folder(spark, "audit"),
         AUDIT_YEAR,
         pages=archive.listing_pages(),
@@ -58,8 +58,8 @@ def impute_december(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def trip_processing_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the audited year's monthly files into one table, and count its real and imputed trips per month."""
-    raw_trips = stages.load_trips(Archive(spark, data_dir).unpack(), OutputFolder(spark, out_dir))
-    return control_totals.real_and_imputed(raw_trips)
+    landing = Archive(spark, data_dir).unpack(only=AuditSettings().expected_files)
+    return control_totals.real_and_imputed(stages.load_trips(landing, OutputFolder(spark, out_dir)))
 
 
 def fraud_check_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

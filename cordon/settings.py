@@ -87,5 +87,12 @@ class AuditSettings:
     def imputed_file(self) -> str:
         return monthly_file_name(self.imputed_service, self.year, self.imputed_month)
 
+    @property
+    def expected_files(self) -> dict[str, tuple[str, int, int]]:
+        """By name, the service, year and month of every file of the audited year and of the donor months."""
+        months = [(self.year, month) for month in range(1, 13)]
+        months += [(self.donor_year(donor), self.imputed_month) for donor in self.donors]
+        return {monthly_file_name(service, *month): (service, *month) for service in self.services for month in months}
+
     def donor_year(self, donor: Donor) -> int:
         return self.year - donor.years_back

@@ -1,6 +1,6 @@
 """The archive: a folder with one Parquet table per kind of input, each a file or a folder named ``<table>.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +70,14 @@ class Archive:
         """The clean trips that start or end at a location which the lookup places in the toll zone."""
         return touching_zone(self.clean_trips(*keep), self.zones())
 
-    def unpack(self, raw_dir: str | None = None) -> LandingFolder:
-        """Restore the monthly files as they first landed, by default in a new folder under ``spark.checkpoint.dir``."""
+    def unpack(self, raw_dir: str | None = None, only: Iterable[str] | None = None) -> LandingFolder:
+        """Restore the monthly files as they first landed, or ``only`` the named ones.
+
+        By default they go to a new folder under ``spark.checkpoint.dir``.
+        """
+        wanted = F.lit(True) if only is None else F.col("source_file").isin(list(only))
         landing = LandingFolder(self.spark, raw_dir or new_work_folder(self.spark, "landing"))
-        run_side_by_side(self.spark, landing.land, map(self.service_rows, SERVICES))
+        run_side_by_side(self.spark, landing.land, [self.service_rows(service).where(wanted) for service in SERVICES])
         return landing
 
     def redeliveries(self, service: str) -> DataFrame:

@@ -209,11 +209,13 @@ def test_each_stage_runs_on_its_own_from_the_command_line(landing, outputs, caps
         main(["show", out, "absent.parquet"])
 
 
-def test_named_queries_run_from_the_command_line(spark, odd_dir, tmp_path, outputs, capsys):
+def test_jobs_over_an_archive_run_from_the_command_line(spark, odd_dir, tmp_path, outputs, capsys):
     main(["list"])
     assert "leakage_stats: The share of" in capsys.readouterr().out
     for name in ("leakage_stats", "fraud_count"):
         main(["query", name, odd_dir, "--out-dir", outputs.folder.root])
         assert outputs.table(f"answers/{name}").count() == 1
+    main(["monthly", odd_dir, str(tmp_path / "monthly")])
+    assert "2025-03-01" in capsys.readouterr().out
     main(["unpack", odd_dir, str(tmp_path / "raw")])
     assert "green_tripdata_2025-03.parquet" in capsys.readouterr().out
