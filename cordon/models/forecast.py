@@ -15,6 +15,7 @@ _LEVEL_SPAN = timedelta(weeks=8)
 _TRIPS_TO_TRUST = 500
 # Weeks with less than this share of the recent daily trips hold only stray timestamps.
 _STRAY_SHARE = 0.25
+_SPIKE_FACTOR = 10
 
 
 def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -27,14 +28,15 @@ def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days:
     counts = daily_trips(clean.withColumnRenamed("pickup_loc", "locationid"), "locationid")
     counts = materialize(counts.where(day.between(start - _YEAR - _LEVEL_SPAN, last)), "daily-pickups")
 
-    past_year = counts.where((day >= start - _YEAR) & (day < start)).withColumn("weekday", weekday(day))
+    history = materialize(_without_spikes(counts.where(day < start)), "history")
+    past_year = history.where(day >= start - _YEAR).withColumn("weekday", weekday(day))
     total = past_year.agg(F.sum("trip_count")).first()[0] or 1
     city = past_year.groupBy("weekday").agg((F.sum("trip_count") / total).alias("city_pattern"))
     own = past_year.groupBy("locationid", "weekday").agg(F.sum("trip_count").alias("own_trips"))
 
     all_week = F.sum("own_trips").over(Window.partitionBy("locationid"))
     pattern = (F.col("own_trips") + _TRIPS_TO_TRUST * F.col("city_pattern")) / (all_week + _TRIPS_TO_TRUST)
-    weekly_trips = 7 * _expected_city_day(counts.where(day < start), start, last)
+    weekly_trips = 7 * _expected_city_day(history, start, last)
     forecast = (
         zones.select("locationid", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
         .join(own, ["locationid", "weekday"], "left")
@@ -51,6 +53,16 @@ def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days:
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Treat a day far above a location's busy days as one of those: a record sent over and over is not demand."""
+    location, trips = Window.partitionBy("locationid"), F.col("trip_count")
+    # A location that is seldom seen has few days to judge by, and the spike may be one of them.
+    seen_share = F.count("*").over(location) / max(history.select("date").distinct().count(), 1)
+    busy_day = F.percentile(trips, 0.9).over(location) * seen_share
+    is_spike = trips > _SPIKE_FACTOR * (busy_day + 1)
+    return history.withColumn("trip_count", F.when(is_spike, busy_day).otherwise(trips))
+
+
 def _expected_city_day(history: DataFrame, start: date, last: date) -> float:
     """The mean of the recent weeks, moved by the step from those weeks to the forecast days a year earlier."""
     city_days = history.groupBy("date").agg(F.sum("trip_count").alias("trips"))

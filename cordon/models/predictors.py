@@ -37,6 +37,10 @@ MAX_PLAUSIBLE_MINUTES = 180
 _ASSUMED_MINUTES_PER_MILE = 5
 # Far more than the factors have values, so that few of them share a slot.
 _FEATURES = 2**15
+# No real combination of factors holds more than this share of the trips. One that does is a record sent over and
+# over, and at its full weight it would bend the whole fit. Cells of an ordinary size always count in full.
+_MAX_CELL_SHARE = 0.005
+_ORDINARY_CELL_TRIPS = 100
 
 
 def plausibly_timed(clean: DataFrame) -> DataFrame:
@@ -115,6 +119,8 @@ def _fit(
     prior = [[{"count": 1, **trip}.get(name) for name in cells.columns] for trip in imagined]
     cells = cells.unionByName(literal_rows(cells.sparkSession, prior, dict(cells.dtypes)))
     cells = materialize(cells, "training-cells")
+    max_weight = max(_MAX_CELL_SHARE * cells.agg(F.sum("count")).first()[0], _ORDINARY_CELL_TRIPS)
     inputs = [name for name in cells.columns if name not in ("label", "count")]
     hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=inputs, categoricalCols=list(factors), outputCol="features")
-    return Pipeline(stages=[hasher, regression.setWeightCol("count")]).fit(cells)
+    weighted = cells.withColumn("weight", F.least("count", F.lit(max_weight)))
+    return Pipeline(stages=[hasher, regression.setWeightCol("weight")]).fit(weighted)

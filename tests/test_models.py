@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.models import anomalies, counterfactual, forecast, predictors, regressions, rhythms
+from cordon.operators.rows import repeat_rows
 from cordon.operators.zones import with_zone_flags
 from cordon.queries import models
 from cordon.session import materialize
@@ -18,6 +20,12 @@ from tests.comparing import assert_same_rows, rows_of, select
 TIMED = "trip_distance > 0 AND duration_minutes <= 180"
 
 
+def area_under_curve(scored: list[tuple]) -> float:
+    """The chance that an unpaid trip outranks a paid one, for rows that end in outcome and risk."""
+    paid, unpaid = (np.array([risk for *_, label, risk in scored if label == outcome]) for outcome in (0, 1))
+    return (np.sign(unpaid[:, None] - paid).mean() + 1) / 2
+
+
 def test_risk_ranks_unpaid_trips_above_paid_ones(spark, data_dir, tmp_path):
     scored = models.unpaid_surcharge_risk(spark, data_dir, str(tmp_path))
     later = """SELECT taxi_type, vendor_id, pickup_time, pickup_loc, dropoff_loc, (congestion_surcharge <= 0)::INTEGER
@@ -25,12 +33,19 @@ def test_risk_ranks_unpaid_trips_above_paid_ones(spark, data_dir, tmp_path):
     result = rows_of(scored)
     assert_same_rows([row[:-1] for row in result], select(data_dir, later))
     assert all(0 <= row[-1] <= 1 for row in result)
-    paid, unpaid = (np.array([risk for *_, label, risk in result if label == outcome]) for outcome in (0, 1))
-    area_under_curve = (np.sign(unpaid[:, None] - paid).mean() + 1) / 2
-    assert area_under_curve >= 0.7
+    assert area_under_curve(result) >= 0.7
     assert (tmp_path / "models" / "unpaid_risk" / "metadata").exists()
 
 
+def test_a_heap_of_unpaid_copies_does_not_spoil_the_risk_model(spark, data_dir):
+    zone_trips = Archive(spark, data_dir).clean_zone_trips("ratecodeid", "payment_type")
+    earlier, later = zone_trips.where("pickup_time < '2025-09-01'"), zone_trips.where("pickup_time >= '2025-09-01'")
+    one = with_zone_flags(classified(spark, [trip(congestion_surcharge=0.0)]), Archive(spark, data_dir).zones())
+    heap = repeat_rows(one.withColumn("times", F.lit(12_000)), "times").select(earlier.columns)
+    scored = predictors.score_unpaid_risk(predictors.fit_unpaid_risk(earlier.union(heap)), later)
+    assert area_under_curve(rows_of(scored.selectExpr("congestion_surcharge <= 0", "risk"))) >= 0.75
+
+
 def test_durations_beat_the_median_by_far(spark, data_dir):
     result = rows_of(models.trip_duration_model(spark, data_dir))
     later = f"""SELECT taxi_type, pickup_time, pickup_loc, dropoff_loc, trip_distance, duration_minutes
@@ -115,6 +130,13 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, dat
     assert [row[3] for row in blind] == pytest.approx(predicted)
 
 
+def test_a_heap_of_copies_does_not_move_the_forecast(spark):
+    steady = [trip(datetime(2025, 8, 31) - timedelta(back)) for back in range(420)] * 3
+    heaps = [trip(datetime(2024, 9, 10)), trip(datetime(2025, 8, 12))] * 1000
+    result = forecast.daily_demand_forecast(trips(spark, steady + heaps), zones(spark, [zone(161)]), date(2025, 9, 1))
+    assert [row.forecast_trips for row in result.collect()] == pytest.approx([3.0] * 28)
+
+
 def test_without_history_the_forecast_is_zero(spark, empty_dir):
     assert {row.forecast_trips for row in models.daily_demand_forecast(spark, empty_dir).collect()} == {0.0}
 
