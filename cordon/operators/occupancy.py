@@ -21,16 +21,16 @@ def daily_occupancy(trips: DataFrame, first_year: int, last_year: int) -> DataFr
     summed within short blocks of time. Only one summary per block is then summed along the day.
     """
     offset, change = F.col("offset"), F.col("change")
-    in_block = Window.partitionBy("date", "block").orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("block", "date").orderBy(offset).rowsBetween(Window.unboundedPreceding, 0)
     instants = (
         _net_changes(_daily_pieces(trips, date(first_year, 1, 1), date(last_year, 12, 31)))
-        .withColumn("block", F.floor(offset / _BLOCK))
+        .withColumn("block", F.floor((F.unix_date("date") * _DAY + offset) / _BLOCK))
         .withColumn("level", F.sum(change).over(in_block))
         # Ends less starts add up to the time on the road.
         .withColumn("hours", -change * (offset / _HOUR))
     )
     carried_in = F.sum(change).over(Window.partitionBy("date").orderBy("block")) - change
-    blocks = _summarize(instants, "date", "block").withColumn("level", carried_in + F.col("level"))
+    blocks = _summarize(instants, "block", "date").withColumn("level", carried_in + F.col("level"))
     return _summarize(blocks, "date").select(
         "date",
         F.col("level").alias("peak_trips"),

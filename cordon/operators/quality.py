@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cordon import schemas
 from cordon.functions import terms
 from cordon.functions.clock import SECONDS_PER_HOUR, seconds_between
 from cordon.functions.stats import sum_if
@@ -71,6 +72,23 @@ def column_profile(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     )
 
 
+def duplicate_trips(trips: DataFrame) -> DataFrame:
+    """The trips that occur more than once, with their ``copies``, the number of files that hold them and the first.
+
+    However many copies a trip has, its set of files holds one name per month at most.
+    """
+    files = F.collect_set("source_file")
+    return (
+        trips.groupBy(*schemas.TRIP)
+        .agg(
+            F.count("*").alias("copies"),
+            F.size(files).cast("long").alias("file_count"),
+            F.array_min(files).alias("first_file"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def vendor_feed_gaps(trips: DataFrame) -> DataFrame:
     """Stretches of more than 24 hours between two pickups of a service and vendor, ignoring stray timestamps.
 

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cordon.schemas import ddl
+from cordon.session import materialize
 
-COPIES_PER_CHUNK = 100_000
+ROWS_PER_CHUNK = 100_000
+_KEY_BUCKETS = 2**16
+_CROWDED_FACTOR = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,7 +42,21 @@ def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return df.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
 
 
-def repeat_rows(df: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def split_crowded(df: DataFrame, keys: Sequence[str], min_rows: int = ROWS_PER_CHUNK) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those whose key is sure to fit into a task, and the rest.
+
+    Rows are counted in a fixed number of hash buckets, which needs no large shuffle. A bucket is crowded if it holds
+    over ``min_rows`` and several times its share, so small keys may land beside a large one.
+    """
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS)))
+    sizes = materialize(bucketed.groupBy("_bucket").count(), "bucket-sizes")
+    fair_share = (sizes.agg(F.sum("count")).first()[0] or 0) / _KEY_BUCKETS
+    crowded = sizes.where(F.col("count") > max(min_rows, _CROWDED_FACTOR * fair_share))
+    ordinary, rest = (bucketed.join(crowded, "_bucket", how).drop("_bucket") for how in ("left_anti", "left_semi"))
+    return ordinary, rest
+
+
+def repeat_rows(df: DataFrame, times: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Each row as often as its positive column ``times`` says, with that column replaced by a ``copy`` number from 1.
 
     Rows with very many copies are first cut into chunks that are spread over the cluster. The others don't move.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon.operators import deliveries, duplicates, imputation, quality
+from cordon.operators import deliveries, imputation, quality, resends
 from cordon.operators.trips import union_services
 from cordon.plans.quarantine import quarantine_responses, quarantine_trips
 from cordon.plans.stages import donor_months
@@ -43,12 +43,12 @@ def monthly_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that were delivered more than once, within a file or across files."""
-    return duplicates.duplicate_trips(Archive(spark, data_dir).trips("source_file"))
+    return quality.duplicate_trips(Archive(spark, data_dir).trips("source_file"))
 
 
 def resent_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of records that are one ride sent again with slightly different times."""
-    return duplicates.resent_trip_clusters(Archive(spark, data_dir).trips())
+    return resends.resent_trip_clusters(Archive(spark, data_dir).trips())
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str, settings: AuditSettings = AuditSettings()) -> DataFrame:

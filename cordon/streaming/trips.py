@@ -80,9 +80,11 @@ def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
         .count()
         .toDF(*RIDE, "total_amount", "refund_file", "refund_batch", "refunds")
     )
+    # The most selective key goes first, since the join's sort compares that one fastest.
+    keys = ["pickup_time", "total_amount", *(name for name in RIDE if name != "pickup_time")]
     return (
         ledger.where(total > 0)
-        .join(materialize(refunds, "refunds"), [*RIDE, "total_amount"])
+        .join(materialize(refunds, "refunds"), keys)
         .withColumns({"charge_file": F.col("source_file"), "batch": F.greatest("batch", "refund_batch")})
         .where(F.col("batch") == batch)
         .groupBy(*RIDE, "total_amount", "congestion_surcharge", "charge_file", "refund_file", "batch")

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cordon.operators import districts, duplicates, graph
+from cordon.operators import districts, graph, resends
 from cordon.operators.balancing import balance_flows
 from cordon.operators.impact import zone_rings
+from cordon.operators.rows import ROWS_PER_CHUNK
 from cordon.queries import traffic
 from cordon.settings import Donor
-from tests.building import frame, trip, trips, zone, zones
+from tests.building import NOON, frame, trip, trips, zone, zones
 from tests.comparing import assert_same_rows, rows_of, select
 
 
@@ -166,19 +167,31 @@ def test_resent_clusters_match_linking_every_pair(spark, start):
             if any(max(abs(point[0] - other[0]), abs(point[1] - other[1])) <= timedelta(minutes=1) for other in cluster)
         ]
         clusters = [cluster for cluster in clusters if cluster not in near] + [sum(near, [point])]
-    result = duplicates.resent_trip_clusters(trips(spark, [trip(pickup, dropoff_time=end) for pickup, end in points]))
+    result = resends.resent_trip_clusters(trips(spark, [trip(pickup, dropoff_time=end) for pickup, end in points]))
     assert_same_rows(
         rows_of(result.select("first_pickup", "last_pickup", "row_count")),
         [(min(cluster)[0], max(cluster)[0], len(cluster)) for cluster in clusters if len(cluster) > 1],
     )
 
 
-def test_a_ride_resent_a_hundred_thousand_times_is_one_cluster(spark):
+def test_rows_link_only_if_the_same_two_are_close_in_both_times(spark):
+    def ride(vendor: int, *points: tuple[float, float]) -> list[dict]:
+        times = [[NOON + timedelta(seconds=seconds) for seconds in point] for point in points]
+        return [trip(pickup, dropoff_time=dropoff, vendor_id=vendor) for pickup, dropoff in times]
+
+    shared = [(10, 50), (50, 10), (65, 115), (115, 65)]
+    further = {1: [], 2: [(70, 110)], 3: [(70.000001, 110)], 4: [(68, 108)]}
+    rows = [row for vendor, points in further.items() for row in ride(vendor, *shared, *points)]
+    clusters = resends.resent_trip_clusters(trips(spark, rows)).select("vendor_id", "row_count")
+    assert rows_of(clusters) == [(1, 2), (1, 2), (2, 5), (3, 2), (3, 3), (4, 5)]
+
+
+def test_a_ride_resent_too_often_for_one_task_is_one_cluster(spark):
     delay = F.make_dt_interval(secs=F.col("id") / 100)
-    ride = {name: F.lit(value) for name, value in trip().items() if name in duplicates.UNCHANGED}
+    ride = {name: F.lit(value) for name, value in trip().items() if name in resends.UNCHANGED}
     times = {name: F.lit("2025-01-06").cast("timestamp_ntz") + delay for name in ("pickup_time", "dropoff_time")}
-    result = duplicates.resent_trip_clusters(spark.range(100_000).withColumns(ride | times))
-    assert rows_of(result.select("row_count")) == [(100_000,)]
+    result = resends.resent_trip_clusters(spark.range(ROWS_PER_CHUNK + 1).withColumns(ride | times))
+    assert rows_of(result.select("row_count")) == [(ROWS_PER_CHUNK + 1,)]
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cordon import schemas
-from cordon.operators.rows import repeat_rows, running_totals
+from cordon.operators.rows import repeat_rows, running_totals, split_crowded
 from cordon.operators.sampling import sample_fraction, sample_per_stratum
 from cordon.queries import fraud, runs
 from cordon.queries import trips as trip_queries
@@ -89,6 +89,14 @@ def test_a_heap_of_copies_is_spelled_out_by_many_tasks(spark):
     assert len(per_task) > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+def test_a_crowded_key_is_set_apart_and_no_row_is_lost(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 1000, null, id) AS key")
+    ordinary, crowded = split_crowded(rows, ["key"], min_rows=10)
+    assert rows_of(ordinary.union(crowded)) == rows_of(rows)
+    assert ordinary.where("key IS NULL").isEmpty()
+    assert crowded.count() < 1010
+
+
 def test_running_totals_carry_over_from_block_to_block(spark):
     rows = spark.range(-50, 50).select("id", (F.col("id") % 2 == 0).alias("even"), (F.col("id") * 3).alias("amount"))
     totals = running_totals(rows, ["even"], "id", F.floor(F.col("id") / 7), {"total": "amount"})
