@@ -11,7 +11,8 @@ from cordon.operators.rows import with_column_once
 # Lengths of time in microseconds.
 _HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 _DAY = 24 * _HOUR
-_BLOCK = 120 * MICROS_PER_SECOND
+# Even with a trip in each of its microseconds, a block fits into one task.
+_BLOCK = 10 * MICROS_PER_SECOND
 
 
 def daily_occupancy(trips: DataFrame, first_year: int, last_year: int) -> DataFrame:

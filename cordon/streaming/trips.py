@@ -7,7 +7,7 @@ from cordon import schemas
 from cordon.functions import terms
 from cordon.operators.fraud import classify_trips, flagged_trips
 from cordon.operators.revenue import RIDE
-from cordon.operators.rows import repeat_rows, without_keys
+from cordon.operators.rows import repeat_rows, split_crowded, without_keys
 from cordon.operators.trips import union_services
 from cordon.session import materialize
 from cordon.settings import SERVICES, FraudLimits
@@ -51,7 +51,7 @@ def refund_match_job(trips: DataFrame, root: str) -> StreamJob:
     """One row per charge and refund of the same ride with opposite totals, whichever comes first and by any delay.
 
     Payments go to a ledger by pickup month. Each batch then adds the matches that it completes, in the months that
-    it touches. Identical matches are stored once with their number, and are spelled out only on reading.
+    it touches. A match is stored with its number of pairs, and these are spelled out only on reading.
     """
     payment = {name: schemas.TRIP[name] for name in (*RIDE, "total_amount", "congestion_surcharge")}
     entry = {**payment, "source_file": "string", "pickup_month": "date"}
@@ -72,7 +72,9 @@ def refund_match_job(trips: DataFrame, root: str) -> StreamJob:
 
 
 def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
-    """The matches whose later side came in ``batch``. Refunds are counted first, so that no copies are paired up."""
+    """The matches whose later side came in ``batch``. Refunds and heaps of charges are counted before the join."""
+    # The most selective key goes first, since the join's sort compares that one fastest.
+    keys = ["pickup_time", "total_amount", *(name for name in RIDE if name != "pickup_time")]
     total = F.col("total_amount")
     refunds = (
         ledger.where(total < 0)
@@ -80,13 +82,11 @@ def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
         .count()
         .toDF(*RIDE, "total_amount", "refund_file", "refund_batch", "refunds")
     )
-    # The most selective key goes first, since the join's sort compares that one fastest.
-    keys = ["pickup_time", "total_amount", *(name for name in RIDE if name != "pickup_time")]
+    ordinary, crowded = split_crowded(ledger.where(total > 0), keys)
+    charges = ordinary.withColumn("count", F.lit(1)).unionByName(crowded.groupBy(crowded.columns).count())
     return (
-        ledger.where(total > 0)
+        charges.withColumnRenamed("source_file", "charge_file")
         .join(materialize(refunds, "refunds"), keys)
-        .withColumns({"charge_file": F.col("source_file"), "batch": F.greatest("batch", "refund_batch")})
+        .withColumns({"pairs": F.col("count") * F.col("refunds"), "batch": F.greatest("batch", "refund_batch")})
         .where(F.col("batch") == batch)
-        .groupBy(*RIDE, "total_amount", "congestion_surcharge", "charge_file", "refund_file", "batch")
-        .agg(F.sum("refunds").alias("pairs"))
     )

@@ -8,6 +8,7 @@ import pytest
 
 from cordon import schemas
 from cordon.operators.fraud import flagged_trips
+from cordon.operators.rows import ROWS_PER_CHUNK
 from cordon.queries import live, sql
 from cordon.queries.catalog import QUERIES
 from cordon.sources.landing import LandingFolder
@@ -64,6 +65,11 @@ def test_copies_are_recognized_however_wildly_their_clock_was_set(spark, tmp_pat
         assert live.stream_dedup_trips(spark, str(tmp_path), str(tmp_path / "out")).count() == len(rows)
 
 
+def test_a_heap_of_charges_is_matched_copy_by_copy(spark, tmp_path):
+    add_trips(tmp_path, [trip()] * (ROWS_PER_CHUNK + 1) + [trip(total_amount=-25.5)] * 2)
+    assert live.stream_refund_match(spark, str(tmp_path)).count() == 2 * (ROWS_PER_CHUNK + 1)
+
+
 def test_a_late_trip_unites_two_bursts(spark, tmp_path):
     def bursts_after(*minutes: float) -> list[tuple]:
         add_trips(tmp_path, [trip(NOON + timedelta(minutes=offset), seconds=0) for offset in minutes])
