@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cordon.functions.stats import sum_if
 from cordon.operators.rows import union_all
 from cordon.session import materialize
 
@@ -49,54 +50,65 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, by: Sequence[str] = ())
     return paths.drop("improved")
 
 
-def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank of every ``node``, as ``rank``, in each of the graphs that the columns ``by`` tell apart.
 
-    The random walk is followed until the mass that it has yet to move, judged by how fast its passes shrink, is
-    below ``tolerance``.
+    A walk that goes around loops settles slowly. So only its moves to other nodes are followed, and a node's rank is
+    its arrivals times the steps that the walk then dwells there.
     """
-    moves = materialize(_walk_moves(materialize(edges, "edges"), by, damping), "moves")
-    node, hub = [*by, "node"], F.col("node") == _HUB
-    mass = moves.where(hub).select(*by, F.col("dst").alias("node"), F.col("chance").alias("mass"))
-    moved_before = 0.0
-    while True:
-        previous = mass.withColumnRenamed("mass", "previous")
-        for _ in range(_WALK_STEPS_PER_PASS):
-            arriving = mass.join(moves, node).groupBy(*by, F.col("dst").alias("node"))
-            mass = arriving.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
-        mass = materialize(mass, "walk")
-        moved = mass.join(previous, node).agg(F.sum(F.abs(F.col("mass") - F.col("previous")))).first()[0] or 0.0
-        if moved < tolerance or moved**2 < tolerance * (moved_before - moved):
-            break
-        moved_before = moved
+    edges = materialize(edges, "edges")
+    nodes = materialize(_walk_nodes(edges, by, damping), "nodes")
+    arrivals = _settled_mass(materialize(_walk_moves(edges, nodes, by, damping), "moves"), by, tolerance)
+    visits = arrivals.join(nodes, [*by, "node"]).withColumn("visits", F.col("mass") * F.col("dwell"))
+    totals = visits.groupBy(*by).agg(F.sum("visits").alias("total"))
+    return visits.join(totals, list(by)).select(*by, "node", (F.col("visits") / F.col("total")).alias("rank"))
 
-    ranks = mass.where(~hub).join(mass.where(hub).select(*by, (1 - F.col("mass")).alias("total")), list(by))
-    return ranks.select(*node, (F.col("mass") / F.col("total")).alias("rank"))
 
+def _walk_nodes(edges: DataFrame, by: Sequence[str], damping: float) -> DataFrame:
+    """Each node's ``outflow``, and the steps that its loop makes the walk ``dwell`` there on average."""
+    weight, leaves = F.col("weight"), F.col("node") == F.col("src")
+    outflow, loop = sum_if(leaves, weight), sum_if(F.col("src") == F.col("dst"), weight)
+    dwell = F.coalesce(F.try_divide(outflow, outflow - damping * loop), F.lit(1.0))
+    ends = edges.withColumn("node", F.explode(F.array_distinct(F.array("src", "dst"))))
+    return ends.groupBy(*by, "node").agg(outflow.alias("outflow"), dwell.alias("dwell"))
 
-def _walk_moves(edges: DataFrame, by: Sequence[str], damping: float) -> DataFrame:
-    """The ``chance`` of each move from a ``node`` to a ``dst``.
+
+def _walk_moves(edges: DataFrame, nodes: DataFrame, by: Sequence[str], damping: float) -> DataFrame:
+    """The ``chance`` that the walk goes to ``dst`` when it leaves a ``node``.
 
     Random jumps, and all moves from nodes without a way out, pass through one extra hub node. That makes a step of
-    the walk a plain join and sum, with no total to feed back.
+    the walk a plain join and sum, with no total to feed back. The hub holds half of its mass back, or a graph of
+    mostly dead ends would swing to and fro.
     """
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), "weight"), F.struct(F.col("dst").alias("node"), F.lit(0).alias("weight"))
-    )
-    nodes = edges.select(*by, F.inline(ends)).groupBy(*by, "node").agg(F.sum("weight").alias("outflow"))
     sizes = nodes.groupBy(*by).agg(F.count("*").alias("size"))
-    hub, outflow = F.lit(_HUB), F.col("outflow")
-    along_edges = edges.withColumnRenamed("src", "node").join(nodes, [*by, "node"])
+    hub, outflow, dwell = F.lit(_HUB), F.col("outflow"), F.col("dwell")
+    onwards = edges.where(F.col("src") != F.col("dst")).withColumnRenamed("src", "node").join(nodes, [*by, "node"])
     return union_all(
         move.toDF(*by, "node", "dst", "chance")
         for move in (
-            along_edges.select(*by, "node", "dst", damping * F.col("weight") / outflow),
-            nodes.select(*by, "node", hub, F.when(outflow > 0, 1 - damping).otherwise(1.0)),
-            nodes.join(sizes, list(by)).select(*by, hub, "node", 1 / F.col("size")),
+            onwards.select(*by, "node", "dst", dwell * damping * F.col("weight") / outflow),
+            nodes.select(*by, "node", hub, F.when(outflow > 0, dwell * (1 - damping)).otherwise(1.0)),
+            nodes.join(sizes, list(by)).select(*by, hub, "node", 0.5 / F.col("size")),
+            sizes.select(*by, hub, hub, F.lit(0.5)),
         )
     )
 
 
+def _settled_mass(moves: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
+    """Follow the walk from the hub until a whole pass shifts less than ``tolerance`` of its mass."""
+    node = [*by, "node"]
+    mass = moves.where(F.col("node") == _HUB).select(*by, F.col("dst").alias("node"), F.col("chance").alias("mass"))
+    while True:
+        previous = mass.withColumnRenamed("mass", "previous")
+        for _ in range(_WALK_STEPS_PER_PASS):
+            arriving = mass.join(moves, node).groupBy(*by, F.col("dst").alias("node"))
+            mass = arriving.agg(F.sum(F.col("mass") * F.col("chance")).alias("mass"))
+        mass = materialize(mass, "walk")
+        moved = mass.join(previous, node).agg(F.sum(F.abs(F.col("mass") - F.col("previous")))).first()[0] or 0.0
+        if moved < tolerance:
+            return mass
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` with an edge to another, and as its ``component`` the least node connected to it.
 

@@ -76,7 +76,11 @@ def test_flow_rank_solves_the_page_rank_equations(spark, any_dir):
 
 
 def test_page_rank_copes_with_dead_ends_traps_and_cycles(spark):
-    graphs = {1: [(1, 2, 3), (1, 3, 1), (1, 4, 1), (3, 3, 9), (4, 5, 1), (5, 4, 1)], 2: [(7, 7, 1)]}
+    graphs = {
+        1: [(1, 2, 3), (1, 3, 1), (1, 4, 1), (3, 3, 9), (4, 5, 1), (5, 4, 1)],
+        2: [(7, 7, 1)],
+        3: [(0, dead_end, dead_end) for dead_end in range(1, 300)],
+    }
     rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
     edges = frame(spark, rows, dict.fromkeys(["name", "src", "dst", "weight"], "bigint"))
     expected = [(name, *rank) for name, routes in graphs.items() for rank in exact_page_rank(routes)]
