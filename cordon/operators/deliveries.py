@@ -8,6 +8,11 @@ from cordon.session import materialize
 DELIVERY = ["source_file", "delivered_at"]
 
 
+def file_names(rows: DataFrame) -> set[str]:
+    """The monthly files that the rows come from: one name per service and month, however many rows there are."""
+    return set(rows.select("source_file").distinct().agg(F.collect_set("source_file")).first()[0])
+
+
 def as_first_delivery(landed: DataFrame) -> DataFrame:
     """Rows as first landed, marked by a null ``delivered_at`` as older than any later delivery."""
     return landed.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
@@ -31,7 +36,7 @@ def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     trip = [name for name in landed.columns if name != "source_file"]
     delivered = materialize(deliveries.select(DELIVERY).distinct(), "deliveries")
-    files = delivered.agg(F.collect_set("source_file")).first()[0]
+    originals = as_first_delivery(landed.where(F.col("source_file").isin(file_names(delivered))))
     in_time = Window.partitionBy("source_file").orderBy(F.asc_nulls_first("delivered_at"))
     versions = delivered.unionByName(as_first_delivery(delivered).distinct())
     roles = F.array(
@@ -45,7 +50,7 @@ def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
         .dropna(subset="compared_at")
     )
     copies = (
-        deliveries.unionByName(as_first_delivery(landed.where(F.col("source_file").isin(files))))
+        deliveries.unionByName(originals)
         .select(version, "source_file", *trip)
         .join(comparisons, "version")
         .groupBy("source_file", F.col("compared_at").alias("delivered_at"), *trip)

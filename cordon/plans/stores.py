@@ -98,11 +98,13 @@ class MonthlyReport:
 
     def done_files(self) -> set[str]:
         """The monthly files that the report already covers."""
-        return set(self.ledger.read().agg(F.collect_set("source_file")).first()[0])
+        return deliveries.file_names(self.ledger.read())
 
     def update(self, trips: DataFrame) -> None:
         """Take in whole files of trips in the common schema with ``source_file``, skipping those that are done."""
-        self.ledger.append(self._sums(trips.where(~F.col("source_file").isin(self.done_files()))))
+        # Naming the new files lets the scan skip the others; excluding the done ones would still read them.
+        new_files = deliveries.file_names(trips) - self.done_files()
+        self.ledger.append(self._sums(trips.where(F.col("source_file").isin(new_files))))
         months = self.ledger.read().groupBy(*self._MONTH).agg(
             *[F.sum(name).alias(name) for name in self._COUNTS],
             F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("avg_speed"),
