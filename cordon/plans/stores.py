@@ -17,11 +17,14 @@ from cordon.sources.versioned import VersionedTable
 def store_by_pickup_month(classified: DataFrame, outputs: OutputFolder, table: str = "trips_by_month") -> DataFrame:
     """Replace a store with one folder per ``taxi_type``, ``year`` and ``month`` of pickup, whichever file held a row.
 
-    Rebalancing gathers the late rows of a month into few files, and still splits a large month over many tasks.
+    Rows in their own file's month already lie together, and are written by the task that read them. Only the few
+    others are shuffled, or every task would leave a tiny file in dozens of months.
     """
     folders = ["taxi_type", "year", "month"]
     dated = classified.withColumns({"year": terms.pickup_year(), "month": F.month("pickup_time")})
-    return outputs.write_parquet(table, dated.hint("rebalance", *folders), partition_by=folders)
+    in_place = terms.in_file_month().eqNullSafe(True)
+    strays = dated.where(~in_place).hint("rebalance", *folders)
+    return outputs.write_parquet(table, dated.where(in_place).unionByName(strays), partition_by=folders)
 
 
 class MonthStore:
