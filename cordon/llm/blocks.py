@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordon.llm.arrays import offsets_of, run_heads, runs, slices
@@ -70,8 +70,8 @@ def map_blocks(blocks: DataFrame, compute: Callable[[dict], dict], schema: str)
     return blocks.mapInArrow(each_block, schema)
 
 
-def deal(blocks: DataFrame, ask: Ask) -> GroupedData:
-    """The ``parcel`` rows of all blocks, grouped by ``bucket``."""
+def deal(blocks: DataFrame, ask: Ask) -> DataFrame:
+    """The ``parcel`` that each ``block`` has for each ``bucket``."""
 
     def parcels_of(block: dict) -> dict:
         entries, buckets = ask(block)
@@ -83,7 +83,7 @@ def deal(blocks: DataFrame, ask: Ask) -> GroupedData:
             "parcel": _parcels(entries.take(order), sizes),
         }
 
-    return map_blocks(blocks, parcels_of, "bucket long, block long, parcel binary").groupBy("bucket")
+    return map_blocks(blocks, parcels_of, "bucket long, block long, parcel binary")
 
 
 def poll(
@@ -101,7 +101,7 @@ def poll(
         answers = answer(parcels["bucket"][0].as_py(), entries)
         return parcels.drop_columns("parcel").append_column("parcel", _parcels(answers, sizes))
 
-    replies = deal(blocks, ask).applyInArrow(reply, "bucket long, block long, parcel binary")
+    replies = deal(blocks, ask).groupBy("bucket").applyInArrow(reply, "bucket long, block long, parcel binary")
     return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel"))).parcel.alias(name))
 
 

@@ -4,9 +4,11 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 (doc_id, quality, toxic). Where an operator returns texts or token ids, its query returns a digest of them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cordon.llm.language_model import fit_and_score
+from cordon.llm.near_dedup import Similarity, near_duplicate_groups
 from cordon.llm.suffix_dedup import remove_repeated_bytes
 from cordon.llm.tables import read_documents
 from cordon.llm.window_dedup import remove_repeated_windows
@@ -23,3 +25,28 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 20-word window that has occurred before is cut out."""
     cut = remove_repeated_windows(read_documents(spark, data_dir), width=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every text under a trigram model of six sevenths of the corpus."""
+    model, scores = fit_and_score(read_documents(spark, data_dir), training=~_in_fold(2, of=7))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by word pairs, and whether it is the one to keep."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir), Similarity(width=2))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document belongs to one of so many folds. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
