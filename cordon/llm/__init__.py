@@ -8,9 +8,9 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text`
 * an empty table gives an empty result with the usual columns.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need NumPy and PyArrow but no copy of Cordon.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import cordon
+
+# Tasks carry the code that they use with them, so executors need this package's dependencies but no copy of it.
+cloudpickle.register_pickle_by_value(cordon)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cordon.session import new_work_folder
 LAST_ID = 2**63 - 1
 BROADCAST_ROWS = 1_000_000
 SLICE_BYTES = 2**20
-_ROW_BYTES = 64
+ROW_BYTES = 64
 # Rows may be megabytes wide, and a reader holds a whole row group.
 _WIDE_ROWS = {
     "parquet.block.size": str(8 * 2**20),
@@ -63,7 +64,7 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
 
 def text_weights(texts: pa.Array) -> np.ndarray:
     """The bytes that each row stands for. Even an empty text has some."""
-    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
 
 
 def text_udf(compute: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Callable:
@@ -77,6 +78,16 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str, slice_bytes: in
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
 
 
+def broadcast_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with the code of its classes. A Python worker keeps it from task to task."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast if it has at most ``BROADCAST_ROWS``; else joins shuffle."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -4,15 +4,55 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmar
 (doc_id, quality, toxic). Where an operator returns texts or token ids, its query returns a digest of them.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cordon.llm.decontamination import flag_contaminated
 from cordon.llm.language_model import fit_and_score
+from cordon.llm.licenses import scan_licenses
 from cordon.llm.near_dedup import Similarity, near_duplicate_groups
+from cordon.llm.packing import pack_documents
+from cordon.llm.quality import judge_quality
+from cordon.llm.secret_scan import BASIC_RULES, scan_secrets
 from cordon.llm.suffix_dedup import remove_repeated_bytes
-from cordon.llm.tables import read_documents
+from cordon.llm.tables import read_documents, read_table
+from cordon.llm.toxicity import score_texts, train_classifier
 from cordon.llm.window_dedup import remove_repeated_windows
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from the closest language, and whether it is kept."""
+    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, with the confidence of the strongest evidence."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    phrases, evidence = F.col("phrases"), F.concat("phrases", "detections")
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases.start).cast("long").alias("first_word"),
+        F.array_max(phrases.start).cast("long").alias("last_word"),
+        listed(phrases.label).alias("base_labels"),
+        listed(evidence.label).alias("labels"),
+        F.coalesce(F.array_max(evidence.confidence), F.lit(0.0)).alias("score"),
+    )
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 50-byte string that an earlier document has is cut out."""
@@ -21,12 +61,33 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", *digests)
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 512 to 4096 tokens."""
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(tokenizer_dir), END_ID)
+    place = ["sequence_id", "offset", "tier", "step_group", "rank"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *place)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 20-word window that has occurred before is cut out."""
     cut = remove_repeated_windows(read_documents(spark, data_dir), width=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with up to 15% of its words edited."""
+    return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model of the labels of four fifths of the corpus."""
+    documents, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = score_texts(documents, train_classifier(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every text under a trigram model of six sevenths of the corpus."""
     model, scores = fit_and_score(read_documents(spark, data_dir), training=~_in_fold(2, of=7))
@@ -47,6 +108,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a digest of the basic kinds in plain sight, and all spans."""
+    kinds = [rule.kind for rule in BASIC_RULES]
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(basic, lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    basic = F.filter("secrets", lambda one: one.kind.isin(kinds) & (F.size(one.encodings) == 0))
+    digests = [F.sha2(listed(basic), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")]
+    return scan_secrets(read_documents(spark, data_dir)).select("doc_id", *map(count, kinds), *digests)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document belongs to one of so many folds. One without an id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
