@@ -18,8 +18,14 @@ def percent_change(before: Column, after: Column) -> Column:
 
 
 def cents(dollars: Column) -> Column:
-    """An amount in whole cents, with halves going away from zero."""
-    return F.when(dollars < 0, F.ceil(dollars * 100 - 0.5)).otherwise(F.floor(dollars * 100 + 0.5))
+    """An amount in whole cents, with halves going away from zero; null if 64 bits can't hold it.
+
+    Near a half, and for huge amounts, binary arithmetic can't tell which way to go, so the decimal digits decide.
+    """
+    nearest = F.rint(dollars * 100)
+    is_clear = (F.abs(dollars * 100 - nearest) < 0.49) & (F.abs(nearest) < 1e13)
+    by_digits = (dollars.try_cast("decimal(20,2)") * 100).try_cast("long")
+    return F.when(is_clear, nearest.try_cast("long")).otherwise(by_digits)
 
 
 def sum_if(condition: Column, value: Column) -> Column:

@@ -14,6 +14,8 @@ from cordon.session import materialize
 RIDE = ["taxi_type", "vendor_id", "pickup_time", "dropoff_time", "pickup_loc", "dropoff_loc"]
 # What a total consists of besides fare and surcharge.
 FURTHER_CHARGES = ("extra", "tip_amount", "tolls_amount", "cbd_congestion_fee")
+_CHARGES = ("fare", "congestion_surcharge", *FURTHER_CHARGES)
+_MOST_CENTS = 2**63 - 1
 CARD_PAYMENT = 1
 FENCE_WIDTH_IN_QUARTILE_RANGES = 3
 
@@ -38,26 +40,33 @@ def refund_netting(trips: DataFrame) -> DataFrame:
     )
 
 
-def unexplained_cents() -> Column:
-    """A trip's total less the sum of its charges, each in whole cents. Null charges count 0."""
-    charges = [F.coalesce(cents(F.col(name)), F.lit(0)) for name in ("fare", "congestion_surcharge", *FURTHER_CHARGES)]
-    return cents(F.col("total_amount")) - reduce(add, charges)
+def unexplained_dollars() -> Column:
+    """A trip's total less the sum of its charges, without rounding. Null charges count 0."""
+    return F.col("total_amount") - reduce(add, [F.coalesce(name, F.lit(0.0)) for name in _CHARGES])
 
 
 def total_reconciliation(trips: DataFrame) -> DataFrame:
-    """Per service and vendor, how totals compare with the sum of their charges."""
-    gap = F.col("gap")
+    """Per service and vendor, how totals compare with the sum of their charges, each in whole cents.
+
+    A trip whose cents don't fit into 64 bits is judged on its dollars, and a ``gap_cents`` that doesn't is null.
+    """
+    amounts = {f"{name}_cents": cents(F.coalesce(name, F.lit(0.0))) for name in _CHARGES}
+    exact_gap = reduce(F.try_subtract, map(F.col, amounts), cents(F.col("total_amount")))
+    gap, rough_gap = F.col("gap"), F.coalesce("gap", 100 * unexplained_dollars())
+    surcharge = F.coalesce("congestion_surcharge_cents", 100 * F.col("congestion_surcharge"))
     verdict = (
-        F.when(gap.isNull(), "no_total")
-        .when(gap == 0, "balanced")
-        .when(gap == -cents(F.col("congestion_surcharge")), "surcharge_left_out")
-        .when(gap > 0, "over")
+        F.when(F.isnull("total_amount"), "no_total")
+        .when(rough_gap == 0, "balanced")
+        .when(rough_gap == -surcharge, "surcharge_left_out")
+        .when(rough_gap > 0, "over")
         .otherwise("under")
     )
+    gap_cents = F.when(F.count(gap) == F.count("*"), F.sum(gap.cast("decimal(19,0)")).try_cast("long"))
     return (
-        trips.withColumn("gap", unexplained_cents())
+        trips.withColumns(amounts)
+        .withColumn("gap", F.coalesce(exact_gap, cents(unexplained_dollars())))
         .groupBy("taxi_type", "vendor_id", verdict.alias("verdict"))
-        .agg(F.count("*").alias("trip_count"), F.sum(gap).alias("gap_cents"))
+        .agg(F.count("*").alias("trip_count"), gap_cents.alias("gap_cents"))
     )
 
 
@@ -67,19 +76,21 @@ def route_fare_outliers(clean: DataFrame, min_trips: int = 8) -> DataFrame:
     The quartiles are exact. They come from a count per route and cent, which the fare limit keeps short even for
     a route with most of the trips.
     """
-    priced = clean.dropna(subset=terms.ROUTE).where(F.col("fare") > 0).withColumn("cents", cents(F.col("fare")))
+    fare_cents = F.coalesce(cents(F.col("fare")), F.lit(_MOST_CENTS))
+    priced = clean.dropna(subset=terms.ROUTE).where(F.col("fare") > 0).withColumn("cents", fare_cents)
     route = Window.partitionBy(terms.ROUTE)
 
     def quartile(number: int) -> Column:
         return F.min(F.when(4 * F.col("up_to") >= number * F.col("trips"), F.col("cents")))
 
+    fence = F.try_add(quartile(3), F.try_multiply(quartile(3) - quartile(1), F.lit(FENCE_WIDTH_IN_QUARTILE_RANGES)))
     fences = (
         priced.groupBy(*terms.ROUTE, "cents")
         .count()
         .withColumns({"trips": F.sum("count").over(route), "up_to": F.sum("count").over(route.orderBy("cents"))})
         .where(F.col("trips") >= min_trips)
         .groupBy(terms.ROUTE)
-        .agg((quartile(3) + FENCE_WIDTH_IN_QUARTILE_RANGES * (quartile(3) - quartile(1))).alias("fence_cents"))
+        .agg(fence.alias("fence_cents"))
     )
     return (
         priced.join(materialize(fences, "fare-fences"), terms.ROUTE)

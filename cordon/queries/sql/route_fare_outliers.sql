@@ -1,5 +1,5 @@
 WITH priced AS (
-  SELECT *, CAST(round(100 * fare) AS BIGINT) AS cents FROM clean WHERE fare > 0
+  SELECT *, CAST(100 * fare::VARCHAR::DECIMAL(30, 2) AS BIGINT) AS cents FROM clean WHERE fare > 0
 ), routes AS (
   SELECT pickup_loc, dropoff_loc, list(cents ORDER BY cents) AS fares,
          fares[CAST(ceil(count(*) / 4) AS BIGINT)] AS q1, fares[CAST(ceil(3 * count(*) / 4) AS BIGINT)] AS q3
