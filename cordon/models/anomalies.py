@@ -2,9 +2,11 @@
 
 Each signal compares one measure of a trip with its peers, such as the fare with that of trips of the same length
 and tariff. What is ordinary is learnt as a median and a spread between quantiles, which the anomalies themselves
-can't drag along.
+can't drag along. A group's norm leans on that of the wider group around it, the more the fewer trips it has, and a
+group that was never seen takes the wider norm as it is.
 """
 
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,24 +15,35 @@ from pyspark.sql import functions as F
 
 from cordon.functions.hashing import row_hash
 from cordon.functions.terms import ROUTE
-from cordon.operators.revenue import FURTHER_CHARGES, unexplained_cents
+from cordon.operators.revenue import FURTHER_CHARGES, unexplained_dollars
+from cordon.operators.rows import union_all
+from cordon.session import materialize
 
+NORM_FOLDERS = ("signal", "depth")
 SOURCE_COLUMNS = ("ratecodeid", "payment_type", *FURTHER_CHARGES)
-# In a normal distribution, these quantiles lie one standard deviation below the mean, on it and one above.
-_QUANTILES = (0.1587, 0.5, 0.8413)
+# In a normal distribution, this share lies beyond one standard deviation on either side.
+_TAIL = 0.1587
 _BINS_PER_LEAST_SPREAD = 5
 # Trips in one class of length differ by under a fifth.
 _LENGTH_CLASSES_PER_LOG_MILE = 6
+# A group's own centre or spread counts as much as the wider one once it has this many trips.
+_TRIPS_TO_TRUST_CENTRE = 5
+_TRIPS_TO_TRUST_SPREAD = 20
+_BROADCAST_NORMS = 200_000
 
 
 class Signal(NamedTuple):
-    """A measure, the columns on which peers agree, and the smallest spread that is believed of it."""
+    """A measure, the columns that narrow down its peers one after the other, and its smallest believable spread."""
 
     name: str
     value: Column
     peers: Sequence[Column]
     least_spread: float
 
+    def groups(self) -> list[Column]:
+        """The keys of a trip's peer groups, from all trips to the narrowest."""
+        return [row_hash([F.lit(depth), *self.peers[:depth]]) for depth in range(len(self.peers) + 1)]
+
 
 def _log(column: str, least: float) -> Column:
     """A logarithm, which makes twice the usual as odd as half of it. Zero and less count as ``least``."""
@@ -39,66 +52,93 @@ def _log(column: str, least: float) -> Column:
 
 def _signed_log(value: Column) -> Column:
     """Nearly the value itself around zero, and a logarithm far from it."""
-    return F.signum(value) * F.log1p(F.abs(value))
+    return F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
 
 
 def signals() -> list[Signal]:
     """What is looked at. Refunds have no fare or tip to judge."""
     miles, fare = _log("trip_distance", least=0.01), F.col("fare")
     length = F.floor(_LENGTH_CLASSES_PER_LOG_MILE * miles)
+    # Fares and times are taken per mile, plus one for starting, so that trips of a rare length compare with all others.
+    per_mile = F.coalesce(F.log1p(F.exp(miles)), F.lit(0.0))
     return [
-        Signal("fare_for_distance", F.log(fare), [F.col("ratecodeid"), length], 0.1),
-        Signal("time_for_distance", _log("duration_minutes", least=0.01), [length], 0.1),
+        Signal("fare_for_distance", F.log(fare) - per_mile, [length, F.col("ratecodeid")], 0.1),
+        Signal("time_for_distance", _log("duration_minutes", least=0.01) - per_mile, [length], 0.1),
         Signal("distance_for_route", miles, list(map(F.col, ROUTE)), 0.25),
         Signal("distance", miles, [F.col("taxi_type")], 0.25),
         Signal("tip_share", F.when(fare > 0, _signed_log(F.col("tip_amount") / fare)), [F.col("payment_type")], 0.1),
-        Signal("unexplained_total", _signed_log(unexplained_cents() / 100), [F.col("taxi_type")], 0.5),
+        Signal("unexplained_total", _signed_log(unexplained_dollars()), [F.col("taxi_type")], 0.5),
     ]
 
 
-def learn_norms(clean: DataFrame, min_peers: int = 20) -> DataFrame:
-    """The ``centre`` and ``spread`` of each ``signal`` in each group of at least ``min_peers`` trips.
+def learn_norms(clean: DataFrame) -> DataFrame:
+    """The ``centre`` and ``spread`` of each ``signal`` in each group of ``peers``, at every ``depth`` of narrowing.
 
-    One pass counts the trips into fine histograms for all signals, and the quantiles are read from those.
+    One pass counts the trips into fine histograms of the narrowest groups. The wider groups are added up from those.
     """
     cells = [
         F.struct(
             F.lit(signal.name).alias("signal"),
             F.lit(signal.least_spread).alias("least_spread"),
-            row_hash(signal.peers).alias("peers"),
+            F.array(*signal.groups()).alias("groups"),
             F.rint(signal.value * (_BINS_PER_LEAST_SPREAD / signal.least_spread)).alias("bin"),
         )
         for signal in signals()
     ]
     binned = clean.select(F.inline(F.array(*cells))).dropna(subset="bin")
-    group = Window.partitionBy("signal", "peers")
+    keys = ["signal", "least_spread", "depth", "peers", "wider"]
+    group = Window.partitionBy(keys)
     value = F.col("bin") * F.col("least_spread") / _BINS_PER_LEAST_SPREAD
-    low, median, high = (F.min(F.when(F.col("up_to") >= share * F.col("trips"), value)) for share in _QUANTILES)
-    return (
+    # Ranks are rounded inwards, so that a single odd trip never sets the spread of a small group.
+    beyond = F.ceil(_TAIL * F.col("trips"))
+    ranks = (beyond + 1, F.col("trips") / 2, F.col("trips") - beyond)
+    low, median, high = (F.min(F.when(F.col("up_to") >= rank, value)) for rank in ranks)
+    own = (
         binned.groupBy(binned.columns)
         .count()
+        .select("*", F.posexplode("groups").alias("depth", "peers"))
+        .withColumn("wider", F.get("groups", F.col("depth") - 1))
+        .groupBy(*keys, "bin")
+        .agg(F.sum("count").alias("count"))
         .withColumns({"trips": F.sum("count").over(group), "up_to": F.sum("count").over(group.orderBy("bin"))})
-        .where(F.col("trips") >= min_peers)
-        .groupBy("signal", "peers", "least_spread")
+        .groupBy(*keys, "trips")
         .agg(median.alias("centre"), F.greatest((high - low) / 2, "least_spread").alias("spread"))
-        .drop("least_spread")
     )
+    return _leaning_on_wider_groups(materialize(own, "own-norms"))
+
+
+def _leaning_on_wider_groups(own: DataFrame) -> DataFrame:
+    def blend(mine: Column, wider: Column, trips_to_trust: int) -> Column:
+        return wider + (mine - wider) * F.col("trips") / (F.col("trips") + trips_to_trust)
+
+    columns = [*NORM_FOLDERS, "peers", "centre", "spread"]
+    centre = blend(F.col("centre"), F.col("wider_centre"), _TRIPS_TO_TRUST_CENTRE)
+    spread = F.exp(blend(F.log("spread"), F.log("wider_spread"), _TRIPS_TO_TRUST_SPREAD))
+    levels = [own.where(F.col("depth") == 0).select(columns)]
+    for _ in range(max(len(signal.peers) for signal in signals())):
+        wider = levels[-1].drop("depth").toDF("signal", "wider", "wider_centre", "wider_spread")
+        leaning = own.join(wider, ["signal", "wider"]).withColumns({"centre": centre, "spread": spread})
+        levels.append(leaning.select(columns))
+    return union_all(levels)
 
 
 def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6) -> DataFrame:
     """Add ``anomaly_score``, its ``main_signal``, and whether it makes the trip ``is_anomaly``.
 
-    The score is the trip's greatest distance from a norm, in spreads. It is 0 if no signal can be measured.
+    The score is the trip's greatest distance from its narrowest known norm, in spreads. It is 0 if no signal can be
+    measured. The wide groups are few and hold most trips, so their norms are counted and then broadcast.
     """
+    sizes = {(name, depth): count for name, depth, count in norms.groupBy(*NORM_FOLDERS).count().collect()}
     scored = trips
     for signal in signals():
-        norm = norms.where(F.col("signal") == signal.name).drop("signal")
-        deviation = F.abs(signal.value - F.col("centre")) / F.col("spread")
-        scored = (
-            scored.withColumn("peers", row_hash(signal.peers))
-            .join(norm, "peers", "left")
-            .select(*scored.columns, deviation.alias(signal.name))
-        )
+        matched, known = scored, []
+        for depth, group in enumerate(signal.groups()):
+            level = norms.where((F.col("signal") == signal.name) & (F.col("depth") == depth))
+            level = level.select("peers", F.struct("centre", "spread").alias(f"norm_{depth}"))
+            level = F.broadcast(level) if sizes.get((signal.name, depth), 0) <= _BROADCAST_NORMS else level
+            matched, known = matched.withColumn("peers", group).join(level, "peers", "left"), [f"norm_{depth}", *known]
+        norm = F.coalesce(*known)
+        scored = matched.select(*scored.columns, (F.abs(signal.value - norm.centre) / norm.spread).alias(signal.name))
     names = [signal.name for signal in signals()]
     score = F.col("anomaly_score")
     return scored.withColumn("anomaly_score", F.greatest(F.lit(0.0), *names)).select(

@@ -19,45 +19,53 @@ from cordon.settings import AUDIT_YEAR
 
 WET_DAY_MM = 1
 _HOURS_PER_DAYPART = 6
-_ALL_PLACES = -1
+# Matched places count as much as all outside places together once they had this many pickups before the toll.
+_TRIPS_TO_TRUST = 200
 
 
 def toll_counterfactual_demand(
-    clean: DataFrame, zones: DataFrame, rain: DataFrame, toll_year: int = AUDIT_YEAR, min_control_trips: int = 1000
+    clean: DataFrame, zones: DataFrame, rain: DataFrame, toll_year: int = AUDIT_YEAR
 ) -> DataFrame:
     """Per toll-zone location and month: actual pickups, those expected without the toll, a 95% band, and the effect.
 
-    ``clean`` carries ``source_file``, so that stray timestamps can be left out, and ``rain`` has one reading per site
-    and date. The band takes days as independent, with the scatter that they showed in the year before the toll.
+    A location's controls are the outside places with its daily rhythm, at a ``matched_weight`` that grows with their
+    pickups, and for the rest all outside places. Every trip counts in its pickup month, whichever file held it.
+    ``clean`` carries ``source_file`` only to tell which months have been delivered at all. ``rain`` has one reading
+    per site and date, and days without one are a kind of their own. The band takes days as independent, with the
+    scatter that they showed in the year before the toll.
     """
     daypart = F.floor(terms.pickup_hour() / _HOURS_PER_DAYPART).alias("daypart")
     pickups = (
-        clean.where(terms.in_file_month() & terms.pickup_year().isin(toll_year - 1, toll_year))
+        clean.where(terms.pickup_year().isin(toll_year - 1, toll_year))
         .groupBy(F.col("pickup_loc").alias("locationid"), "taxi_type", terms.pickup_date().alias("date"), daypart)
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_or(terms.in_file_month()).alias("delivered"))
     )
     pickups = materialize(pickups, "pickups")
     rhythms = materialize(_rhythms(pickups.where(F.year("date") < toll_year)), "rhythms")
-    controls = _control_series(pickups, zones, rhythms, toll_year, min_control_trips)
-
+    matched = _control_series(pickups, zones, rhythms)
+    citywide = matched.groupBy("taxi_type", "date").agg(F.sum("matched_trips").alias("city_trips"))
+    places = zones.where("in_toll_zone").join(rhythms, "locationid", "left")
+    places = places.join(_pool_weights(matched, toll_year), "pool", "left").fillna(0, ["matched_weight", "to_city"])
+    places = materialize(places, "zone-places")
+
+    weight = F.col("matched_weight")
+    control_trips = weight * F.col("to_city") * F.col("matched_trips") + (1 - weight) * F.col("city_trips")
+    weather = F.coalesce((F.col("precipitation") >= WET_DAY_MM).cast("string"), F.lit("unknown"))
     own = pickups.groupBy("locationid", "taxi_type", "date").agg(F.sum("count").alias("trips"))
     days = (
-        zones.where("in_toll_zone")
-        .join(rhythms.join(controls, "pool", "left_semi"), "locationid", "left")
-        .select(
-            "locationid",
-            F.coalesce("pool", F.lit(_ALL_PLACES)).alias("pool"),
-            F.col("weather_site").alias("site"),
-            each_day(date(toll_year - 1, 1, 1), date(toll_year, 12, 31)).alias("date"),
-        )
+        places.withColumnRenamed("weather_site", "site")
+        .withColumn("date", each_day(date(toll_year - 1, 1, 1), date(toll_year, 12, 31)))
         .join(pickups.select("date", "taxi_type").distinct(), "date")
         .join(own, ["locationid", "taxi_type", "date"], "left")
-        .join(controls, ["pool", "taxi_type", "date"], "left")
+        .join(matched, ["pool", "taxi_type", "date"], "left")
+        .join(citywide, ["taxi_type", "date"], "left")
         .join(rain, ["site", "date"], "left")
-        .fillna(0, ["trips", "control_trips", "precipitation"])
-        .withColumns({"weekend": is_weekend(F.col("date")), "wet": F.col("precipitation") >= WET_DAY_MM})
+        .fillna(0, ["trips", "matched_trips", "city_trips"])
+        .withColumns({"control_trips": control_trips, "weekend": is_weekend(F.col("date")), "wet": weather})
     )
-    return _project(days, toll_year)
+    delivered = pickups.where("delivered").select(month_start(F.col("date")).alias("month")).distinct()
+    months = _project(days, toll_year).join(delivered, "month", "left_semi")
+    return months.join(places.select("locationid", "matched_weight"), "locationid")
 
 
 def _rhythms(history: DataFrame) -> DataFrame:
@@ -68,22 +76,19 @@ def _rhythms(history: DataFrame) -> DataFrame:
     return dayparts.withColumn("share", share).groupBy("locationid").agg(peak.alias("pool"))
 
 
-def _control_series(pickups: DataFrame, zones: DataFrame, rhythms: DataFrame, toll_year: int, least: int) -> DataFrame:
-    """Daily pickups of each pool that is large enough, and of all outside places together for everyone else.
-
-    Locations that adjoin the zone are no controls, as riders who avoid the toll move there.
-    """
+def _control_series(pickups: DataFrame, zones: DataFrame, rhythms: DataFrame) -> DataFrame:
+    """Daily pickups of each pool. Locations that adjoin the zone are left out, as riders who avoid the toll go there."""
     outside = zones.where(~F.col("in_toll_zone")).join(border_locations(zones), "locationid", "left_anti")
-    pools = F.explode(F.array("pool", F.lit(_ALL_PLACES))).alias("pool")
-    members = rhythms.join(outside, "locationid", "left_semi").select("locationid", pools)
-    size = F.sum(F.when(F.year("date") < toll_year, F.col("control_trips"))).over(Window.partitionBy("pool"))
-    series = (
-        pickups.join(members, "locationid")
-        .groupBy("pool", "taxi_type", "date")
-        .agg(F.sum("count").alias("control_trips"))
-        .withColumn("usable", (size >= least) | (F.col("pool") == _ALL_PLACES))
-    )
-    return materialize(series.where("usable").drop("usable"), "controls")
+    pooled = pickups.join(rhythms.join(outside, "locationid", "left_semi"), "locationid")
+    return materialize(pooled.groupBy("pool", "taxi_type", "date").agg(F.sum("count").alias("matched_trips")), "controls")
+
+
+def _pool_weights(matched: DataFrame, toll_year: int) -> DataFrame:
+    """How far each pool is trusted, and the factor ``to_city`` that brings it to the size of all pools together."""
+    history, size = matched.where(F.year("date") < toll_year), F.sum("matched_trips")
+    city_size = history.agg(size).first()[0] or 0
+    weight = size / (size + _TRIPS_TO_TRUST)
+    return history.groupBy("pool").agg(weight.alias("matched_weight"), (city_size / size).alias("to_city"))
 
 
 def _project(days: DataFrame, toll_year: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A forecast of daily pickups per location."""
+"""A forecast of daily pickups per location, from all earlier trips with weights that fade with age."""
 
 from datetime import date, timedelta
 
@@ -10,39 +10,43 @@ from cordon.operators.reports import daily_trips
 from cordon.session import materialize
 
 _YEAR = timedelta(weeks=52)
-_LEVEL_SPAN = timedelta(weeks=8)
+# Days after which a trip counts half: for how busy a place is, and for how its trips spread over the week.
+_LEVEL_HALF_LIFE = 14
+_PATTERN_HALF_LIFE = 180
 # A location's own weekday pattern counts as much as the city's once it has this many trips.
 _TRIPS_TO_TRUST = 500
-# Weeks with less than this share of the recent daily trips hold only stray timestamps.
-_STRAY_SHARE = 0.25
-_SPIKE_FACTOR = 10
+# Its recent share counts as much as its lasting one once it has this many recent trips.
+_RECENT_TRIPS_TO_TRUST = 50
 
 
 def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
     """``forecast_trips`` beside ``actual_trips`` for every location and each of the days from ``start``.
 
-    The forecast is the city's expected daily trips, times the location's share of the past year, times its weekday
-    pattern. Quiet locations borrow that pattern from the city. Only trips picked up before ``start`` inform it.
+    The forecast is the city's expected daily trips, times the location's share, times its weekday pattern. The share
+    is mainly that of the last weeks. Quiet locations lean on their lasting share, and borrow the pattern from the
+    city. Every trip picked up before ``start`` informs it, and no later one.
     """
-    last, day = start + timedelta(days - 1), F.col("date")
-    counts = daily_trips(clean.withColumnRenamed("pickup_loc", "locationid"), "locationid")
-    counts = materialize(counts.where(day.between(start - _YEAR - _LEVEL_SPAN, last)), "daily-pickups")
-
-    history = materialize(_without_spikes(counts.where(day < start)), "history")
-    past_year = history.where(day >= start - _YEAR).withColumn("weekday", weekday(day))
-    total = past_year.agg(F.sum("trip_count")).first()[0] or 1
-    city = past_year.groupBy("weekday").agg((F.sum("trip_count") / total).alias("city_pattern"))
-    own = past_year.groupBy("locationid", "weekday").agg(F.sum("trip_count").alias("own_trips"))
-
-    all_week = F.sum("own_trips").over(Window.partitionBy("locationid"))
-    pattern = (F.col("own_trips") + _TRIPS_TO_TRUST * F.col("city_pattern")) / (all_week + _TRIPS_TO_TRUST)
+    last, day, trips = start + timedelta(days - 1), F.col("date"), F.col("trip_count")
+    counts = materialize(daily_trips(clean.withColumnRenamed("pickup_loc", "locationid"), "locationid"), "daily-pickups")
+
+    history = counts.where(day < start).withColumn("weekday", weekday(day))
+    # Weights fade by whole weeks here, or the weekdays just before the start would seem busier than the others.
+    age = 7 * F.floor((F.datediff(F.lit(start), day) - 1) / 7)
+    recent = F.sum(trips * _faded(age, _LEVEL_HALF_LIFE / 2)).alias("recent")
+    lasting = F.sum(trips * _faded(age, _PATTERN_HALF_LIFE)).alias("lasting")
+    all_recent, all_lasting = (total or 1.0 for total in history.agg(recent, lasting).first())
+    city = history.groupBy("weekday").agg((lasting / all_lasting).alias("city_pattern"))
+
+    own_recent, own_lasting = (F.sum(name).over(Window.partitionBy("locationid")) for name in ("recent", "lasting"))
+    share = _blend(own_recent / all_recent, own_lasting / all_lasting, all_recent)
+    pattern = (F.col("lasting") + _TRIPS_TO_TRUST * F.col("city_pattern")) / (own_lasting + _TRIPS_TO_TRUST)
     weekly_trips = 7 * _expected_city_day(history, start, last)
     forecast = (
         zones.select("locationid", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"))
-        .join(own, ["locationid", "weekday"], "left")
+        .join(history.groupBy("locationid", "weekday").agg(recent, lasting), ["locationid", "weekday"], "left")
         .join(city, "weekday", "left")
         .fillna(0)
-        .select("locationid", "weekday", (weekly_trips * all_week / total * pattern).alias("forecast_trips"))
+        .select("locationid", "weekday", (weekly_trips * share * pattern).alias("forecast_trips"))
     )
     return (
         zones.select("locationid", each_day(start, last).alias("date"))
@@ -53,28 +57,33 @@ def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days:
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Treat a day far above a location's busy days as one of those: a record sent over and over is not demand."""
-    location, trips = Window.partitionBy("locationid"), F.col("trip_count")
-    # A location that is seldom seen has few days to judge by, and the spike may be one of them.
-    seen_share = F.count("*").over(location) / max(history.select("date").distinct().count(), 1)
-    busy_day = F.percentile(trips, 0.9).over(location) * seen_share
-    is_spike = trips > _SPIKE_FACTOR * (busy_day + 1)
-    return history.withColumn("trip_count", F.when(is_spike, busy_day).otherwise(trips))
+def _faded(age: Column, half_life: float) -> Column:
+    return F.pow(0.5, age / half_life)
+
+
+def _blend(recent_share: Column, lasting_share: Column, all_recent: float) -> Column:
+    """A change of share is believed by the recent trips that the location had, or should have had without it."""
+    evidence = F.greatest(recent_share, lasting_share) * all_recent
+    return lasting_share + (recent_share - lasting_share) * evidence / (evidence + _RECENT_TRIPS_TO_TRUST)
 
 
 def _expected_city_day(history: DataFrame, start: date, last: date) -> float:
-    """The mean of the recent weeks, moved by the step from those weeks to the forecast days a year earlier."""
-    city_days = history.groupBy("date").agg(F.sum("trip_count").alias("trips"))
-
-    def mean(first: date, end: date) -> Column:
-        return F.avg(F.when((F.col("date") >= first) & (F.col("date") < end), F.col("trips")))
-
-    then = start - _YEAR
-    recent, recent_then, coming_then = city_days.agg(
-        F.coalesce(mean(start - _LEVEL_SPAN, start), F.avg("trips"), F.lit(0.0)),
-        mean(then - _LEVEL_SPAN, then),
-        mean(then, last - _YEAR + timedelta(1)),
-    ).first()
-    year_ago_is_covered = min(recent_then or 0, coming_then or 0) > _STRAY_SHARE * recent
-    return recent * coming_then / recent_then if year_ago_is_covered else recent
+    """The recent daily mean, moved by the step from those days to the forecast days a year earlier.
+
+    The step counts less the thinner that year's data is beside today's, since a few stray timestamps tell nothing.
+    """
+    city_days, day = history.groupBy("date").agg(F.sum("trip_count").alias("trips")), F.col("date")
+
+    def mean_and_days(weight: Column) -> list[Column]:
+        mean = F.try_divide(F.sum(weight * F.col("trips")), F.sum(weight))
+        return [F.coalesce(figure, F.lit(0.0)) for figure in (mean, F.sum(weight))]
+
+    def before(end: date) -> Column:
+        return F.when(day < end, _faded(F.datediff(F.lit(end), day), _LEVEL_HALF_LIFE))
+
+    coming = F.when(day.between(start - _YEAR, last - _YEAR), 1.0)
+    figures = [figure for weight in (before(start), before(start - _YEAR), coming) for figure in mean_and_days(weight)]
+    recent, recent_days, then, days_then, coming_then, _ = city_days.agg(*figures).first()
+    volume, volume_then = recent * recent_days, min(then, coming_then) * days_then
+    trust = volume_then**2 / (volume_then**2 + (volume / 4) ** 2 + 1)
+    return recent * (coming_then / then) ** trust if then else recent

@@ -76,7 +76,7 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store what clean trips look like and score every trip; an anomaly without a ``fraud_reason`` is a new find."""
     archive = Archive(spark, data_dir)
     norms = anomalies.learn_norms(archive.clean_trips(*anomalies.SOURCE_COLUMNS))
-    stored = OutputFolder(spark, out_dir).write_parquet("models/trip_norms", norms)
+    stored = OutputFolder(spark, out_dir).write_parquet("models/trip_norms", norms, anomalies.NORM_FOLDERS)
     scored = anomalies.score_trips(archive.classified_trips(*anomalies.SOURCE_COLUMNS), stored)
     return scored.select(*schemas.TRIP, "fraud_reason", "anomaly_score", "main_signal", "is_anomaly")
 

@@ -37,13 +37,17 @@ def test_risk_ranks_unpaid_trips_above_paid_ones(spark, data_dir, tmp_path):
     assert (tmp_path / "models" / "unpaid_risk" / "metadata").exists()
 
 
-def test_a_heap_of_unpaid_copies_does_not_spoil_the_risk_model(spark, data_dir):
-    zone_trips = Archive(spark, data_dir).clean_zone_trips("ratecodeid", "payment_type")
-    earlier, later = zone_trips.where("pickup_time < '2025-09-01'"), zone_trips.where("pickup_time >= '2025-09-01'")
-    one = with_zone_flags(classified(spark, [trip(congestion_surcharge=0.0)]), Archive(spark, data_dir).zones())
-    heap = repeat_rows(one.withColumn("times", F.lit(12_000)), "times").select(earlier.columns)
-    scored = predictors.score_unpaid_risk(predictors.fit_unpaid_risk(earlier.union(heap)), later)
-    assert area_under_curve(rows_of(scored.selectExpr("congestion_surcharge <= 0", "risk"))) >= 0.75
+def test_every_copy_of_a_trip_weighs_on_the_predictors(spark):
+    def copies(times, **changes):
+        one = with_zone_flags(classified(spark, [trip(**changes)]), zones(spark, [zone(161), zone(162)]))
+        return repeat_rows(one.withColumn("times", F.lit(times)), "times").drop("copy")
+
+    rows = copies(9000, congestion_surcharge=0.0).union(copies(1000))
+    risk_model, duration_model = predictors.fit_unpaid_risk(rows), predictors.fit_trip_duration(rows)
+    assert predictors.score_unpaid_risk(risk_model, copies(1)).first().risk == pytest.approx(0.9, abs=0.005)
+    for model, imagined in [(risk_model, 2), (duration_model, 1)]:
+        fit = model.stages[-1]
+        assert fit.summary.predictions.agg(F.sum(fit.getWeightCol())).first()[0] == 10_000 + imagined
 
 
 def test_durations_beat_the_median_by_far(spark, data_dir):
@@ -130,11 +134,32 @@ def test_the_forecast_beats_repeating_last_week_and_never_looks_ahead(spark, dat
     assert [row[3] for row in blind] == pytest.approx(predicted)
 
 
-def test_a_heap_of_copies_does_not_move_the_forecast(spark):
-    steady = [trip(datetime(2025, 8, 31) - timedelta(back)) for back in range(420)] * 3
-    heaps = [trip(datetime(2024, 9, 10)), trip(datetime(2025, 8, 12))] * 1000
-    result = forecast.daily_demand_forecast(trips(spark, steady + heaps), zones(spark, [zone(161)]), date(2025, 9, 1))
-    assert [row.forecast_trips for row in result.collect()] == pytest.approx([3.0] * 28)
+def forecast_means(spark, daily_counts: dict[tuple[int, int], int]) -> dict[int, float]:
+    """Each location's mean forecast, from its trips on the day so many days before the forecast begins."""
+    start = datetime(2025, 9, 1)
+    rows = [(place, start - timedelta(back), count) for (place, back), count in daily_counts.items()]
+    history = frame(spark, rows, {"pickup_loc": "bigint", "pickup_time": "timestamp_ntz", "times": "bigint"})
+    places = zones(spark, map(zone, {place for place, _ in daily_counts}))
+    result = forecast.daily_demand_forecast(repeat_rows(history, "times"), places, start.date())
+    return dict(result.groupBy("locationid").avg("forecast_trips").collect())
+
+
+def test_a_location_that_opened_four_weeks_ago_is_forecast_near_its_level(spark):
+    steady, opened = {(161, back): 2000 for back in range(1, 501)}, {(4, back): 500 for back in range(1, 29)}
+    assert forecast_means(spark, steady | opened) == pytest.approx({161: 2000, 4: 500}, rel=0.12)
+
+
+def test_last_years_step_counts_more_the_fuller_that_years_data_is(spark):
+    def expected(level_then: int) -> float:
+        earlier = {(161, back): level_then * (2 if back <= 364 else 1) for back in range(337, 500)}
+        return forecast_means(spark, earlier | {(161, back): 100 for back in range(1, 200)})[161]
+
+    stray, just_under, just_over, full = map(expected, (1, 24, 26, 100))
+    assert stray < 101 < just_under < just_over < just_under + 5 < 190 < full <= 200
+
+
+def test_trips_of_long_ago_still_inform_the_forecast(spark):
+    assert forecast_means(spark, {(161, 1): 7, (4, 600): 7})[4] > 0
 
 
 def test_without_history_the_forecast_is_zero(spark, empty_dir):
@@ -198,6 +223,28 @@ def test_planted_frauds_that_pass_the_rules_get_the_highest_scores(spark):
     assert np.isfinite(absurd.first().anomaly_score)
 
 
+def test_trips_without_enough_peers_are_judged_by_the_wider_group(spark):
+    def ride(miles, **changes):
+        fare = changes.pop("fare", round(3 + 3.5 * miles, 2))
+        amounts = {"fare": fare, "tip_amount": 0.0, "total_amount": fare + 2.5}
+        return trip(seconds=300 * miles, trip_distance=miles, **amounts, **changes)
+
+    random = np.random.default_rng(0)
+    ordinary = [ride(miles, dropoff_loc=at % 100) for at, miles in enumerate(random.uniform(1.8, 3, 300))]
+    ordinary += [ride(miles, pickup_loc=132) for miles in random.uniform(15, 25, 300)]
+    norms = materialize(anomalies.learn_norms(classified(spark, [*ordinary, ride(20, dropoff_loc=7)])), "norms")
+    judged = [
+        (ride(2, fare=900.0, ratecodeid=77), "fare_for_distance"),
+        (ride(20, dropoff_loc=7), "distance_for_route"),
+        (ride(2, fare=1e17), "fare_for_distance"),
+        (ride(2) | {"total_amount": 1e300}, "unexplained_total"),
+        (ride(2, ratecodeid=77, dropoff_loc=999), None),
+    ]
+    rows = classified(spark, [row | {"vendor_id": number} for number, (row, _) in enumerate(judged)])
+    scored = anomalies.score_trips(rows, norms).orderBy("vendor_id").collect()
+    assert [row.main_signal if row.is_anomaly else None for row in scored] == [signal for _, signal in judged]
+
+
 def test_every_trip_is_scored_and_known_frauds_stand_out(spark, data_dir):
     result = rows_of(models.trip_anomaly_scores(spark, data_dir))
     everything = select(data_dir, f"SELECT {', '.join(schemas.TRIP)}, fraud_reason FROM classified")
@@ -237,10 +284,11 @@ def test_the_counterfactual_separates_a_planted_effect_from_trend_and_rain(spark
 
 
 def test_the_counterfactual_covers_every_zone_location_and_counts_its_real_trips(spark, data_dir):
-    actual = "SELECT pickup_loc, pickup_month FROM placed WHERE pickup_month = file_month AND year(file_month) = 2025"
-    counts = Counter(select(data_dir, actual))
+    actual = "SELECT pickup_loc, pickup_month FROM placed WHERE year(pickup_month) = 2025"
+    counts = Counter(select(data_dir, f"{actual} AND pickup_month IN (SELECT file_month FROM trips)"))
     places = select(data_dir, "SELECT locationid FROM taxi_zones WHERE in_toll_zone")
     expected = [(place, month, counts[place, month]) for (place,) in places for month in {month for _, month in counts}]
     result = rows_of(models.toll_counterfactual_demand(spark, data_dir))
     assert_same_rows([row[:3] for row in result], expected)
-    assert all(0 <= low <= middle <= high for *_, middle, low, high, _ in result)
+    assert all(0 <= low <= middle <= high for *_, middle, low, high, _, _ in result)
+    assert all(0 < matched_weight < 1 for *_, matched_weight in result)
