@@ -32,6 +32,9 @@ _HREF_VALUE = r"""(?is)\Ahref\s*+=?\s*+(["']?+)(.*)\1\z"""
 _ESCAPE = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++(?:;|(?!=)))"
 _LAST_CODE_POINT = 0x10FFFF
 _SURROGATES = (0xD800, 0xDFFF)
+# HTML reads references to these control codes as the Windows-1252 characters of the same number.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_1252 = "".join(bytes([ord(control)]).decode("cp1252", "ignore") or control for control in _CONTROLS)
 
 
 def href_attributes(html: Column) -> Column:
@@ -60,4 +63,5 @@ def _numbered_character(name: Column) -> Column:
     decimal = F.when(F.lower(name).startswith("#x"), F.conv(digits, 16, 10)).otherwise(digits)
     code = F.when(F.length(digits) <= len(str(_LAST_CODE_POINT)), decimal.cast("int"))
     exists = code.between(1, _LAST_CODE_POINT) & ~code.between(*_SURROGATES)
-    return F.when(exists, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("�")
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(exists, F.translate(character, _CONTROLS, _WINDOWS_1252)).otherwise("�")

@@ -51,6 +51,11 @@ def fraud_rules(limits: FraudLimits = FraudLimits()) -> list[FraudRule]:
     ]
 
 
+def rules_or_default(rules: Sequence[FraudRule] | None) -> Sequence[FraudRule]:
+    """``None`` stands for the audit's own rules. An empty list flags nothing."""
+    return fraud_rules() if rules is None else rules
+
+
 def trip_metrics(trips: DataFrame) -> DataFrame:
     """Add ``duration_minutes`` and ``speed_mph``. No duration means speed 0; nulls and negatives flow through."""
     timed = with_column_once(trips, "_seconds", seconds_between(F.col("pickup_time"), F.col("dropoff_time")))
@@ -61,7 +66,8 @@ def trip_metrics(trips: DataFrame) -> DataFrame:
 
 def classify_fraud(metrics: DataFrame, rules: Sequence[FraudRule] | None = None) -> DataFrame:
     """Add ``is_fraud`` (0 or 1) and ``fraud_reason``, which names the first rule that fires."""
-    reason = F.coalesce(*[F.when(rule.test, rule.reason) for rule in rules or fraud_rules()])
+    reasons = [F.when(rule.test, rule.reason) for rule in rules_or_default(rules)]
+    reason = F.coalesce(*reasons, F.lit(None).cast("string"))
     return metrics.withColumns({"is_fraud": reason.isNotNull().cast("int"), "fraud_reason": reason})
 
 
@@ -72,7 +78,7 @@ def classify_trips(trips: DataFrame, limits: FraudLimits = FraudLimits()) -> Dat
 
 def fraud_audit(metrics: DataFrame, rules: Sequence[FraudRule] | None = None) -> DataFrame:
     """The measured trips on which any rule fires."""
-    return metrics.where(reduce(or_, (rule.test for rule in rules or fraud_rules())))
+    return metrics.where(reduce(or_, (rule.test for rule in rules_or_default(rules)), F.lit(False)))
 
 
 def flagged() -> Column:

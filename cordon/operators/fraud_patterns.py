@@ -16,7 +16,7 @@ from cordon.operators.zones import touches_zone, with_zone_flags
 
 def rule_overlap(metrics: DataFrame, rules: Sequence[FraudRule] | None = None) -> DataFrame:
     """Trips and fares per combination of rules that fire, which a first-match reason hides."""
-    flags = [rule.fires().alias(rule.reason.lower().replace(" ", "_")) for rule in rules or fraud.fraud_rules()]
+    flags = [rule.fires().alias(rule.reason.lower().replace(" ", "_")) for rule in fraud.rules_or_default(rules)]
     return metrics.groupBy(flags).agg(F.count("*").alias("trip_count"), F.sum("fare").alias("fare_sum"))
 
 
@@ -25,14 +25,15 @@ def vendor_ranking(classified: DataFrame, rules: Sequence[FraudRule] | None = No
 
     Equal shares get equal ranks, and a tie between reasons goes to the earlier rule.
     """
-    reasons = [rule.reason for rule in rules or fraud.fraud_rules()]
+    reasons = [rule.reason for rule in fraud.rules_or_default(rules)]
+    per_reason = F.array(*[F.count_if(F.col("fraud_reason") == reason) for reason in reasons])
     per_vendor = (
         classified.dropna(subset=["pickup_time", "vendor_id"])
         .groupBy(terms.pickup_month().alias("pickup_month"), "vendor_id")
         .agg(
             F.count("*").alias("trip_count"),
             F.count_if(fraud.flagged()).alias("flagged_trips"),
-            F.array(*[F.count_if(F.col("fraud_reason") == reason) for reason in reasons]).alias("per_reason"),
+            per_reason.cast("array<bigint>").alias("per_reason"),
         )
     )
     most_frequent = F.array_position("per_reason", F.array_max("per_reason")).cast("int")

@@ -19,13 +19,17 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
 
 
+def _seal() -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64("payload").cast("string"), F.lit("}"))
+
+
 def _sealed_payload() -> Column:
     """A JSON array of the payload and an object that holds the payload's hash.
 
     Spark's JSON parsers ignore whatever follows the first value. The hash comes out as the second element only if
     the payload is exactly one complete value.
     """
-    return F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), F.xxhash64("payload").cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), "payload", F.lit(","), _seal(), F.lit("]"))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -53,14 +57,13 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     """Add each response's ``verdict`` and, if that is ``usable``, its ``day_count`` and ``null_readings``.
 
     Any other verdict names the first fault: ``http_error``, ``bad_json``, ``missing_series``, ``uneven_series`` or
-    ``bad_value``. Only unusable payloads are parsed a second time, without a schema, to tell these apart.
+    ``bad_value``. Only unusable payloads are parsed again, with every entry taken as text, to tell these apart.
     """
     usable, readings = F.col("series").isNotNull(), F.col("series.readings")
-    untyped = F.try_parse_json(F.when(_succeeded() & ~usable, _sealed_payload()))
     is_object = F.col("payload").rlike(r"\A\s*\{")
-    is_whole = F.try_variant_get("_untyped", f"$[1].{_SEAL}", "bigint") == F.xxhash64("payload")
+    is_whole = F.get(F.from_json(_sealed_payload(), "array<string>", _STRICT_JSON), 1) == _seal()
     day_count, reading_count = (
-        F.array_size(F.try_variant_get("_untyped", f"$[0].daily.{name}", "array<variant>"))
+        F.array_size(F.from_json("payload", f"daily struct<{name}: array<string>>", _STRICT_JSON)["daily"][name])
         for name in ("time", "precipitation_sum")
     )
     verdict = (
@@ -71,7 +74,7 @@ def with_verdict(responses: DataFrame) -> DataFrame:
         .when(day_count != reading_count, "uneven_series")
         .otherwise("bad_value")
     )
-    return with_column_once(parse_responses(responses), "_untyped", untyped).select(
+    return parse_responses(responses).select(
         *responses.columns,
         verdict.alias("verdict"),
         F.array_size(readings).alias("day_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cordon.operators import estimates
 from cordon.settings import SEED
-from cordon.sources.archive import ROW_INDEX, Archive
+from cordon.sources.archive import ROW_PLACE, Archive
 from cordon.sources.outputs import OutputFolder
 
 
@@ -26,5 +26,5 @@ def approx_heavy_unpaid_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_compliance_estimate(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Each service's surcharge compliance in a repeatable 10% sample, with a margin of error."""
-    zone_trips = Archive(spark, data_dir).clean_zone_trips(ROW_INDEX)
-    return estimates.sampled_compliance(zone_trips, ["taxi_type", "pickup_time", ROW_INDEX], seed=seed)
+    zone_trips = Archive(spark, data_dir).clean_zone_trips(ROW_PLACE)
+    return estimates.sampled_compliance(zone_trips, ["taxi_type", "pickup_time", ROW_PLACE], seed=seed)

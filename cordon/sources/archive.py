@@ -14,8 +14,8 @@ from cordon.settings import SERVICES
 from cordon.sources.landing import LandingFolder
 from cordon.sources.readers import read_files, stream_files
 
-# A row's position in its Parquet file, which can be kept like a source column.
-ROW_INDEX = "row_index"
+# A row's Parquet file and its position there, which can be kept like a source column.
+ROW_PLACE = "row_place"
 
 
 class Archive:
@@ -54,8 +54,9 @@ class Archive:
     def trips(self, *keep: str) -> DataFrame:
         """All services' trips in the common schema, followed by the source columns in ``keep``."""
         sources = {service: self.service_rows(service) for service in SERVICES}
-        if ROW_INDEX in keep:
-            sources = {service: rows.select("*", f"_metadata.{ROW_INDEX}") for service, rows in sources.items()}
+        if ROW_PLACE in keep:
+            place = F.struct("_metadata.file_name", "_metadata.row_index").alias(ROW_PLACE)
+            sources = {service: rows.select("*", place) for service, rows in sources.items()}
         return union_services(sources, keep)
 
     def classified_trips(self, *keep: str) -> DataFrame:

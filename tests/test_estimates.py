@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cordon import schemas
 from cordon.operators.estimates import heavy_unpaid_routes
 from cordon.queries import estimates
+from tests.building import add_trips, trip, write_archive, zone
 from tests.comparing import rows_of, select
 
 
@@ -72,3 +73,12 @@ def test_the_sampled_rate_is_near_the_true_one(spark, any_dir):
         assert abs(size - 0.1 * total) <= 1.5 * math.sqrt(total) + 1
         assert abs(rate - 100 * paid / total) <= 250 / math.sqrt(size)
         assert margin == pytest.approx(1.96 * math.sqrt(rate * (100 - rate) / size))
+
+
+def test_copies_at_the_same_position_of_many_files_are_drawn_one_by_one(spark, tmp_path):
+    data_dir = write_archive(tmp_path, places=[zone(161)])
+    for _ in range(200):
+        add_trips(tmp_path, [trip()] * 100)
+    for seed in range(4):
+        size = estimates.sampled_compliance_estimate(spark, data_dir, seed).first().sample_trips
+        assert abs(size - 2000) <= 1.5 * math.sqrt(20_000) + 1

@@ -31,6 +31,7 @@ MARKUP_CASES = {
     """<a href="?a&copy=1&copy &unknown; & &#; &#0;&#xD800;&#99999999999999999999;">""": [
         "?a&copy=1© &unknown; & &#; ���"
     ],
+    """<a href="&#150;&#x80;&#129;&#159;&#160;">""": ["\u2013\u20ac\x81\u0178\xa0"],
     "<p " + 'x="y" ' * 50_000 + "><!--" + "-" * 300_000 + "><a href=last>": ["last"],
     "<a" * 150_000 + "><a href=last>": ["last"],
     "": [],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.functions.clock import slot_start
-from cordon.operators import fraud
+from cordon.operators import fraud, fraud_patterns
 from cordon.operators.trips import normalize_trips, shift_years
 from cordon.operators.zones import zone_trips
 from cordon.settings import FraudLimits
@@ -95,3 +95,12 @@ def test_one_end_in_the_zone_is_enough(spark):
     routes = [(161, 162), (161, None), (None, 4), (1, 2), (1, None), (None, None)]
     rows = trips(spark, [trip(pickup_loc=start, dropoff_loc=end) for start, end in routes])
     assert_same_rows(rows_of(zone_trips(rows).select("pickup_loc", "dropoff_loc")), routes[:3])
+
+
+def test_an_empty_list_of_rules_flags_nothing(spark):
+    metrics = fraud.trip_metrics(trips(spark, [trip(fare=2000.0)]))
+    unflagged = fraud.classify_fraud(metrics, [])
+    assert rows_of(unflagged.select("is_fraud", "fraud_reason")) == [(0, None)]
+    assert fraud.fraud_audit(metrics, []).isEmpty()
+    assert rows_of(fraud_patterns.rule_overlap(metrics, [])) == [(1, 2000.0)]
+    assert fraud_patterns.vendor_ranking(unflagged, []).first().top_reason is None

@@ -73,6 +73,14 @@ def test_the_verdict_names_the_first_fault(spark):
     assert flattened == {at for at, (text, _, verdict) in enumerate(cases) if verdict == "usable" and "[]" not in text}
 
 
+def test_a_repeated_key_does_not_change_the_verdict(spark):
+    cases = [(text, verdict) for verdict, texts in VERDICTS.items() for text in texts if text and text[:2] == '{"']
+    rows = responses(spark, [response(at, '{"a": 1, "a": 2, ' + text[1:]) for at, (text, _) in enumerate(cases)])
+    judged = weather.with_verdict(rows).orderBy("response_id").collect()
+    assert [row.verdict for row in judged] == [verdict for _, verdict in cases]
+    assert {verdict for _, verdict in cases} == set(VERDICTS)
+
+
 def is_usable(text: str) -> bool:
     try:
         # ``int`` refuses NaN and Infinity, which are not JSON.
