@@ -7,16 +7,21 @@ are still using them. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordon.operators.rows import without_keys
 from cordon.schemas import ddl
+from cordon.session import cached
 from cordon.sources.filesystem import Folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 class _Manifest(NamedTuple):
     version: int = 0
@@ -29,17 +34,26 @@ class VersionedTable:
 
     Updates that aren't repeatable in themselves take the number of their streaming ``batch``; a batch that the
     table already holds is skipped. With ``cluster_rows``, rows are regrouped by partition before they are
-    written, which gives few files and still splits a large partition over many tasks.
+    written, which gives few files and still splits a large partition over many tasks. With ``sort_by``, files are
+    sorted by that column and cut into small pages, so that a filter on it skips most of a partition.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layout: Mapping[str, str], partition_by: str, cluster_rows: bool = True
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Mapping[str, str],
+        partition_by: str,
+        cluster_rows: bool = True,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.layout = dict(layout)
         self.partition_by = partition_by
         self.cluster_rows = cluster_rows
+        self.sort_by = sort_by
+        self._newest = _Manifest()
 
     @property
     def version(self) -> int:
@@ -50,12 +64,17 @@ class VersionedTable:
         """The current rows. Later updates don't change what this DataFrame returns."""
         return self._read(self._manifest().folders)
 
+    def partitions(self, values: Iterable[str | None]) -> DataFrame:
+        """The stored rows of the partitions with these values, given as text. No other folder is even listed."""
+        wanted = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in values}
+        return self._read([folder for folder in self._manifest().folders if unquote(folder.rpartition("/")[2]) in wanted])
+
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the other partitions aren't opened."""
         column = F.col(self.partition_by)
         # Values come back as text, because Python can't carry the dates of a wildly set clock.
         values, has_null = rows.agg(F.collect_set(column).cast("array<string>"), F.bool_or(column.isNull())).first()
-        return self.read().where(column.cast("string").isin(values) | (column.isNull() & F.lit(bool(has_null))))
+        return self.partitions([*values, None] if has_null else values)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
@@ -67,11 +86,8 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same keys. The keys must determine the partition."""
-        rows = rows.select(*self.layout).persist()
-        try:
+        with cached(rows.select(*self.layout)) as rows:
             self.replace_partitions(without_keys(self.partitions_of(rows), rows, keys).unionByName(rows), batch)
-        finally:
-            rows.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Replaced partitions and those of failed updates. They may be removed while nothing reads or writes."""
@@ -86,8 +102,16 @@ class VersionedTable:
         return reader.parquet(*map(self.folder.path, folders)).select(*self.layout)
 
     def _manifest(self) -> _Manifest:
-        names = self.folder.names("manifests")
-        return _Manifest(**json.loads(self.folder.read_text(f"manifests/{names[-1]}"))) if names else _Manifest()
+        """Versions have no gaps, so the newest is found by strides from the last one seen, without a listing."""
+        version, stride = self._newest.version, 1
+        while stride:
+            if self.folder.exists(_manifest_name(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version > self._newest.version:
+            self._newest = _Manifest(**json.loads(self.folder.read_text(_manifest_name(version))))
+        return self._newest
 
     def _commit(self, rows: DataFrame, batch: int | None, replace: bool) -> None:
         current = self._manifest()
@@ -106,7 +130,7 @@ class VersionedTable:
             folders=kept + [f"{target}/{partition}" for partition in written],
         )
         self.folder.write_text(f"manifests/_{attempt}", json.dumps(manifest._asdict()))
-        self.folder.rename(f"manifests/_{attempt}", f"manifests/{manifest.version:010d}.json")
+        self.folder.rename(f"manifests/_{attempt}", _manifest_name(manifest.version))
 
     def _write(self, rows: DataFrame, target: str) -> None:
         # Starting from the empty table runs the write in the table's session: a stream's has no adaptive execution.
@@ -114,4 +138,11 @@ class VersionedTable:
         rows = self._read([]).unionByName(typed)
         if self.cluster_rows:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(self.folder.path(target))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.partition_by, self.sort_by)
+        options = _SMALL_PAGES if self.sort_by else {}
+        rows.write.options(**options).partitionBy(self.partition_by).parquet(self.folder.path(target))
+
+
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"

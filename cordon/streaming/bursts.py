@@ -3,46 +3,63 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cordon.functions.clock import minutes, slot_start
-from cordon.functions.hashing import shard
+from cordon.functions.clock import minutes, month_start, slot_start
 from cordon.operators.fraud import flagged_trips
-from cordon.session import materialize
+from cordon.session import cached
 from cordon.sources.versioned import VersionedTable
+from cordon.streaming.history import Days
 from cordon.streaming.job import StreamJob
 
 _PLACE = ["vendor_id", "pickup_loc"]
 _RUN = {
-    "shard": "int",
     "vendor_id": "bigint",
     "pickup_loc": "bigint",
     "first_pickup": "timestamp_ntz",
     "last_pickup": "timestamp_ntz",
     "trip_count": "bigint",
 }
+_CHANGE = {**_RUN, "change": "int", "batch": "bigint"}
+_DATES = {"first_day": "int", "last_day": "int", "last_month": "date"}
 
 
 def fraud_burst_job(classified: DataFrame, root: str, gap_minutes: int = 30, min_trips: int = 3) -> StreamJob:
     """Keep a table of the runs of at least ``min_trips`` flagged trips, each within ``gap_minutes`` of the one before.
 
-    Shorter runs are remembered too, as a late trip may extend or unite them. Trips in one time slot as long as the gap
-    always belong together, so a batch is first reduced to slots and no task sorts a busy place's trips.
+    Shorter runs are remembered too, as a late trip may extend or unite them. Both tables only grow: a ``change`` of 1
+    raises a run, and -1 withdraws one that has become part of a longer one. A batch reads just the runs on the days
+    within its reach. Trips in one time slot as long as the gap always belong together, so a batch is first reduced to
+    slots and no task sorts a busy place's trips.
     """
-    runs = VersionedTable(classified.sparkSession, f"{root}/runs", _RUN, partition_by="shard")
-    alerts = VersionedTable(classified.sparkSession, f"{root}/alerts", _RUN, partition_by="shard")
+    spark, first, last = classified.sparkSession, F.col("first_pickup"), F.col("last_pickup")
+    first_day, last_day = (F.unix_date(time.cast("date")) for time in (first, last))
+    dates = {"first_day": first_day, "last_day": last_day, "last_month": month_start(last)}
+    runs = VersionedTable(spark, f"{root}/runs", _CHANGE | _DATES, partition_by="last_month", sort_by="last_day")
+    alerts = VersionedTable(spark, f"{root}/alerts", _CHANGE, partition_by="batch")
 
     def apply_batch(trips: DataFrame, batch: int) -> None:
-        slots = materialize(_unite(trips, slot_start(F.col("first_pickup"), gap_minutes)), "burst-slots")
-        runs.replace_partitions(_chain(runs.partitions_of(slots).unionByName(slots), gap_minutes), batch)
-        alerts.replace_partitions(runs.partitions_of(slots).where(F.col("trip_count") >= min_trips), batch)
+        with cached(_unite(trips, slot_start(first, gap_minutes))) as slots:
+            reach = F.sequence((first - minutes(gap_minutes)).cast("date"), (last + minutes(gap_minutes)).cast("date"))
+            in_reach = Days(slots, F.explode(reach)).meet(F.col("first_day"), F.col("last_day"))
+            before = _net(runs.read().where(in_reach & (F.col("batch") < batch))).drop("change")
+            after = _chain(before.unionByName(slots), gap_minutes)
+            changes = _net(after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1))))
+            with cached(changes.withColumn("batch", F.lit(batch))) as changes:
+                runs.append(changes.withColumns(dates), batch)
+                alerts.append(changes.where(F.col("trip_count") >= min_trips), batch)
 
     single_trips = flagged_trips(classified).dropna(subset=[*_PLACE, "pickup_time"])
-    runs_of_one = single_trips.select(shard(_PLACE), *_PLACE, "pickup_time", "pickup_time", F.lit(1)).toDF(*_RUN)
-    return StreamJob(runs_of_one, root, apply_batch, read=lambda: alerts.read().drop("shard"))
+    runs_of_one = single_trips.select(*_PLACE, "pickup_time", "pickup_time", F.lit(1)).toDF(*_RUN)
+    return StreamJob(runs_of_one, root, apply_batch, read=lambda: _net(alerts.read()).drop("change"))
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """The changes that don't cancel out."""
+    return changes.groupBy(*_RUN).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def _unite(runs: DataFrame, together: Column) -> DataFrame:
     return (
-        runs.groupBy("shard", *_PLACE, together)
+        runs.groupBy(*_PLACE, together)
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),

@@ -1,5 +1,7 @@
 """Jobs that store single trips. Every table takes each batch once, whatever step a stop interrupted."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,19 @@ from cordon import schemas
 from cordon.functions import terms
 from cordon.operators.fraud import classify_trips, flagged_trips
 from cordon.operators.revenue import RIDE
-from cordon.operators.rows import repeat_rows, split_crowded, without_keys
+from cordon.operators.rows import repeat_rows, without_keys
 from cordon.operators.trips import union_services
-from cordon.session import materialize
+from cordon.session import cached
 from cordon.settings import SERVICES, FraudLimits
 from cordon.sources.landing import LandingFolder
 from cordon.sources.versioned import VersionedTable
+from cordon.streaming.history import Days, narrowed_to
 from cordon.streaming.job import StreamJob
 
+_DATES = {"pickup_day": "int", "pickup_month": "date"}
+# The most selective key goes first, since a join's sort compares that one fastest.
+_PAYMENT_KEYS = ["pickup_time", "total_amount", *(name for name in RIDE if name != "pickup_time")]
+
 
 def ingested_table(spark: SparkSession, root: str, name: str) -> VersionedTable:
     """``processed_trips`` or ``fraud_log`` of the ingest job under ``root``."""
@@ -30,63 +37,72 @@ def ingest_job(landing: LandingFolder, root: str, limits: FraudLimits = FraudLim
 
     def apply_batch(classified: DataFrame, batch: int) -> None:
         processed.append(classified.withColumn("batch", F.lit(batch)), batch)
-        fraud_log.append(flagged_trips(processed.read().where(F.col("batch") == batch)), batch)
+        fraud_log.append(flagged_trips(processed.partitions([str(batch)])), batch)
 
     return StreamJob(classify_trips(trips, limits), root, apply_batch, read=lambda: processed.read().drop("batch"))
 
 
 def dedup_job(trips: DataFrame, root: str) -> StreamJob:
     """Append each different trip once, however late a copy of it comes. The stored trips are the job's memory."""
-    layout = {**schemas.TRIP, "pickup_month": "date"}
-    seen = VersionedTable(trips.sparkSession, f"{root}/distinct_trips", layout, partition_by="pickup_month")
+    seen, keys = _table_by_day(trips.sparkSession, f"{root}/distinct_trips", schemas.TRIP), list(schemas.TRIP)
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        seen.append(without_keys(arrived.distinct(), seen.partitions_of(arrived), list(layout)), batch)
+        with cached(arrived) as arrived:
+            new = arrived.distinct()
+            if seen.version:
+                new = without_keys(new, narrowed_to(_on_days_of(seen, arrived), arrived, keys), keys)
+            seen.append(_dated(new), batch)
 
-    dated = trips.select(*schemas.TRIP, terms.pickup_month().alias("pickup_month"))
-    return StreamJob(dated, root, apply_batch, read=lambda: seen.read().drop("pickup_month"))
+    return StreamJob(trips.select(keys), root, apply_batch, read=lambda: seen.read().drop(*_DATES))
 
 
 def refund_match_job(trips: DataFrame, root: str) -> StreamJob:
     """One row per charge and refund of the same ride with opposite totals, whichever comes first and by any delay.
 
-    Payments go to a ledger by pickup month. Each batch then adds the matches that it completes, in the months that
-    it touches. A match is stored with its number of pairs, and these are spelled out only on reading.
+    Charges and refunds each have a table. A batch joins its charges to all refunds of their days, and its refunds to
+    the earlier charges of theirs. A match is stored with its number of pairs, which are spelled out only on reading.
     """
-    payment = {name: schemas.TRIP[name] for name in (*RIDE, "total_amount", "congestion_surcharge")}
-    entry = {**payment, "source_file": "string", "pickup_month": "date"}
-    match = {**payment, "charge_file": "string", "refund_file": "string", "pairs": "bigint"}
-    spark, numbered = trips.sparkSession, {"batch": "bigint"}
-    ledger = VersionedTable(spark, f"{root}/ledger", entry | numbered, "pickup_month", cluster_rows=False)
-    matches = VersionedTable(spark, f"{root}/matches", match | numbered, "batch", cluster_rows=False)
+    payment, spark = {name: schemas.TRIP[name] for name in (*RIDE, "total_amount")}, trips.sparkSession
+    charge = {**payment, "congestion_surcharge": "double", "charge_file": "string"}
+    match = {**charge, "refund_file": "string", "pairs": "bigint", "batch": "bigint"}
+    charges = _table_by_day(spark, f"{root}/charges", charge | {"batch": "bigint"})
+    refunds = _table_by_day(spark, f"{root}/refunds", payment | {"refund_file": "string", "refunds": "bigint"})
+    matches = VersionedTable(spark, f"{root}/matches", match, "batch", cluster_rows=False)
+    total = F.col("total_amount")
+
+    def pairs(some_charges: DataFrame, some_refunds: DataFrame) -> DataFrame:
+        """Both sides are counted before the join, so a heap of equal rows is one row."""
+        counted = narrowed_to(some_charges, some_refunds, _PAYMENT_KEYS).groupBy(*charge).count()
+        joined = counted.join(some_refunds.drop(*_DATES), _PAYMENT_KEYS)
+        return joined.withColumn("pairs", F.col("count") * F.col("refunds"))
 
     def apply_batch(arrived: DataFrame, batch: int) -> None:
-        ledger.append(arrived.withColumn("batch", F.lit(batch)), batch)
-        matches.append(_completed_matches(ledger.partitions_of(arrived), batch), batch)
+        new_charges = arrived.where(total > 0).withColumnRenamed("source_file", "charge_file")
+        new_refunds = arrived.where(total < 0).groupBy(*RIDE, -total, "source_file").count()
+        with cached(arrived), cached(new_refunds.toDF(*payment, "refund_file", "refunds")) as new_refunds:
+            refunds.append(_dated(new_refunds), batch)
+            completed = pairs(new_charges, _on_days_of(refunds, new_charges))
+            if charges.version:
+                earlier_charges = _on_days_of(charges, new_refunds).where(F.col("batch") < batch)
+                completed = completed.unionByName(pairs(earlier_charges, new_refunds))
+            charges.append(_dated(new_charges).withColumn("batch", F.lit(batch)), batch)
+            matches.append(completed.withColumn("batch", F.lit(batch)), batch)
 
     def read() -> DataFrame:
         return repeat_rows(matches.read().drop("batch"), "pairs").drop("copy")
 
-    payments = trips.dropna(subset=RIDE).where(F.col("total_amount") != 0)
-    return StreamJob(payments.withColumn("pickup_month", terms.pickup_month()).select(*entry), root, apply_batch, read)
+    payments = trips.dropna(subset=RIDE).where(total != 0).select(*payment, "congestion_surcharge", "source_file")
+    return StreamJob(payments, root, apply_batch, read)
 
 
-def _completed_matches(ledger: DataFrame, batch: int) -> DataFrame:
-    """The matches whose later side came in ``batch``. Refunds and heaps of charges are counted before the join."""
-    # The most selective key goes first, since the join's sort compares that one fastest.
-    keys = ["pickup_time", "total_amount", *(name for name in RIDE if name != "pickup_time")]
-    total = F.col("total_amount")
-    refunds = (
-        ledger.where(total < 0)
-        .groupBy(*RIDE, -total, "source_file", "batch")
-        .count()
-        .toDF(*RIDE, "total_amount", "refund_file", "refund_batch", "refunds")
-    )
-    ordinary, crowded = split_crowded(ledger.where(total > 0), keys)
-    charges = ordinary.withColumn("count", F.lit(1)).unionByName(crowded.groupBy(crowded.columns).count())
-    return (
-        charges.withColumnRenamed("source_file", "charge_file")
-        .join(materialize(refunds, "refunds"), keys)
-        .withColumns({"pairs": F.col("count") * F.col("refunds"), "batch": F.greatest("batch", "refund_batch")})
-        .where(F.col("batch") == batch)
-    )
+def _table_by_day(spark: SparkSession, root: str, layout: Mapping[str, str]) -> VersionedTable:
+    return VersionedTable(spark, root, {**layout, **_DATES}, partition_by="pickup_month", sort_by="pickup_day")
+
+
+def _dated(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({"pickup_day": F.unix_date(terms.pickup_date()), "pickup_month": terms.pickup_month()})
+
+
+def _on_days_of(table: VersionedTable, trips: DataFrame) -> DataFrame:
+    days = Days(trips, terms.pickup_date())
+    return table.partitions(days.months).where(days.meet(F.col("pickup_day"), F.col("pickup_day")))

@@ -11,7 +11,10 @@ from cordon.operators.fraud import flagged_trips
 from cordon.operators.rows import ROWS_PER_CHUNK
 from cordon.queries import live, sql
 from cordon.queries.catalog import QUERIES
+from cordon.session import new_work_folder
+from cordon.sources.filesystem import Folder
 from cordon.sources.landing import LandingFolder
+from cordon.sources.versioned import VersionedTable
 from cordon.streaming.trips import ingest_job, ingested_table
 from tests.building import (
     NOON,
@@ -28,6 +31,7 @@ from tests.building import (
     write_archive,
 )
 from tests.comparing import assert_matches_sql, rows_of
+from tests.metering import metered
 from tests.stopping import stop_at_update
 
 
@@ -42,6 +46,7 @@ from tests.stopping import stop_at_update
         ("stream_fraud_bursts", 2),
         ("stream_refund_match", 1),
         ("stream_refund_match", 2),
+        ("stream_refund_match", 3),
     ],
 )
 def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, tmp_path, name, updates_before_stop):
@@ -110,3 +115,43 @@ def test_ingest_appends_each_row_once_to_the_table_and_to_the_fraud_log(spark, t
     processed = ingest_job(landing, root).catch_up()
     assert rows_of(processed) == rows_of(classified(spark, rows).select(processed.columns))
     assert rows_of(ingested_table(spark, root, "fraud_log").read().drop("batch")) == rows_of(flagged_trips(processed))
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_trips", "stream_refund_match", "stream_fraud_bursts"])
+def test_a_small_late_batch_touches_a_small_part_of_the_history(spark, tmp_path, name):
+    def quick_trips(minutes, **changes) -> list[dict]:
+        return [trip(datetime(2025, 1, 1) + timedelta(minutes=at), seconds=5, pickup_loc=at % 97, **changes) for at in minutes]
+
+    archive, out_dir, stored = tmp_path / "archive", str(tmp_path / "out"), 40_000
+    scratch = Folder(spark, new_work_folder(spark, "any").rpartition("/")[0])
+    data_dir, scratch_before = write_archive(archive, quick_trips(range(0, 3 * stored, 3))), scratch.names()
+    QUERIES[name](spark, data_dir, out_dir)
+    one_per_month = range(21_000, 3 * stored, 42_000)
+    add_trips(archive, quick_trips(one_per_month) + quick_trips(one_per_month, total_amount=-25.5))
+    with metered(spark) as rows:
+        result = QUERIES[name](spark, data_dir, out_dir)
+    assert 0 < rows["written"] < 20 and rows["read"] < stored / 10
+    assert scratch.names() == scratch_before
+    assert_matches_sql(result, data_dir, sql.definition(name))
+
+
+def test_a_late_batch_needs_no_more_file_system_calls_than_an_early_one(spark, tmp_path, monkeypatch):
+    def reopened() -> VersionedTable:
+        return ingested_table(spark, str(tmp_path), "processed_trips")
+
+    def counted(method):
+        return lambda *args: calls.append(args) or method(*args)
+
+    table, calls, per_batch = reopened(), [], []
+    for method in ("exists", "names", "read_text"):
+        monkeypatch.setattr(Folder, method, counted(getattr(Folder, method)))
+    monkeypatch.setattr(table, "_write", lambda batch, target: os.makedirs(table.folder.path(f"{target}/batch={batch}")))
+    monkeypatch.setattr(table, "_read", calls.extend)
+    for batch in range(50):
+        calls.clear()
+        table.append(batch, batch)
+        table.partitions([str(batch)])
+        per_batch.append(len(calls))
+        assert not any(call[-1] == "manifests" for call in calls)
+    assert per_batch[49] == per_batch[2]
+    assert reopened().version == 50
