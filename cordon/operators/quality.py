@@ -10,7 +10,8 @@ from cordon import schemas
 from cordon.functions import terms
 from cordon.functions.clock import SECONDS_PER_HOUR, seconds_between
 from cordon.functions.stats import sum_if
-from cordon.operators.rows import running_totals
+from cordon.operators.deliveries import file_names
+from cordon.operators.rows import literal_rows, running_totals
 from cordon.operators.zones import with_zone_flags
 from cordon.session import materialize
 
@@ -75,15 +76,18 @@ def column_profile(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
 def duplicate_trips(trips: DataFrame) -> DataFrame:
     """The trips that occur more than once, with their ``copies``, the number of files that hold them and the first.
 
-    However many copies a trip has, its set of files holds one name per month at most.
+    Each monthly file stands for one bit, so a trip's files are a few numbers and the aggregation needs no sort.
     """
-    files = F.collect_set("source_file")
+    names = sorted(file_names(trips))
+    numbered = literal_rows(trips.sparkSession, enumerate(names), {"file": "int", "source_file": "string"})
+    masks = [F.bit_or(F.expr(f"IF(file DIV 64 = {word}, shiftleft(1L, file), 0)")) for word in range(len(names) // 64 + 1)]
     return (
-        trips.groupBy(*schemas.TRIP)
+        trips.join(numbered, "source_file", "left")
+        .groupBy(*schemas.TRIP)
         .agg(
             F.count("*").alias("copies"),
-            F.size(files).cast("long").alias("file_count"),
-            F.array_min(files).alias("first_file"),
+            sum(map(F.bit_count, masks)).cast("long").alias("file_count"),
+            F.get(F.lit(names).cast("array<string>"), F.min("file")).alias("first_file"),
         )
         .where(F.col("copies") > 1)
     )

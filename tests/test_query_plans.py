@@ -54,6 +54,11 @@ def test_only_the_newest_response_of_each_task_is_shuffled(spark, odd_dir, plan)
     assert text.count("from_json") == 1
 
 
+def test_duplicates_are_found_without_sorting_the_trips(spark, odd_dir, plan):
+    text = plan(QUERIES["duplicate_trips"](spark, odd_dir))
+    assert steps(text, "Exchange") == 1 and not re.search("ObjectHashAggregate|Sort", text)
+
+
 def test_a_stratum_is_cut_down_before_it_is_shuffled(spark, odd_dir, plan):
     assert "row_number(), 20, Partial" in plan(QUERIES["fraud_review_sample"](spark, odd_dir))
 
