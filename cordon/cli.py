@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_audit(spark, args.raw_dir, args.out_dir, settings=_settings(args), resume=args.resume)
+    options = {"settings": _settings(args), "resume": args.resume, "database": args.database}
+    return run_audit(spark, args.raw_dir, args.out_dir, **options)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,7 +106,19 @@ def _limits(args: argparse.Namespace) -> FraudLimits:
 
 
 def _settings(args: argparse.Namespace) -> AuditSettings:
-    return AuditSettings(year=args.year, extra_years=tuple(args.extra_year), limits=_limits(args), seed=args.seed)
+    return AuditSettings(
+        year=args.year,
+        extra_years=tuple(args.extra_year),
+        limits=_limits(args),
+        toll_zone_ids=tuple(args.zone_ids),
+        border_ids=tuple(args.border_ids),
+        top_locations=args.top,
+        seed=args.seed,
+    )
+
+
+def _ids(listed: str) -> list[int]:
+    return [int(number) for number in listed.split(",")]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -120,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--year", type=int, default=AuditSettings.year, help="the audited year")
     settings.add_argument("--extra-year", type=int, action="append", default=[], help="a further year to load")
     settings.add_argument("--seed", type=int, default=AuditSettings.seed, help="seed of the imputation")
+    settings.add_argument("--zone-ids", type=_ids, default=AuditSettings.toll_zone_ids, help="tolled places, as in 4,24")
+    settings.add_argument("--border-ids", type=_ids, default=AuditSettings.border_ids, help="watched border places")
+    settings.add_argument("--top", type=int, default=AuditSettings.top_locations, help="leaking locations to report")
 
     parser = argparse.ArgumentParser(prog="cordon", description="Audit a road toll over taxi trip records.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -133,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
 
     audit = command("audit", _audit, settings, "run all stages", "raw_dir", "out_dir")
     audit.add_argument("--resume", action="store_true", help="keep the trip tables that a stopped run finished")
+    audit.add_argument("--database", help="name the stored tables in this catalog database, for SQL")
     command("sources", _sources, settings, "stage: check the expected files", "raw_dir", "out_dir")
     command("load", _load, settings, "stage: impute and load the trips", "raw_dir", "out_dir")
     command("fraud", _fraud, settings, "stage: classify the loaded trips", "out_dir")

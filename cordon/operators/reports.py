@@ -1,18 +1,60 @@
-"""The audit's standing reports. Each is one aggregation over few groups, so only partial sums are shuffled."""
+"""The audit's standing reports. Each is one aggregation over few groups, so only partial sums are shuffled.
+
+A report takes clean trips, or a summary of them from ``sums_by_hour`` or ``sums_by_route``. Those two serve all
+reports together, so that the trips are scanned twice and not once per report.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon.functions import terms
+from cordon.functions.clock import midnight, minutes
 from cordon.functions.stats import percent
 from cordon.settings import BORDER_IDS, Comparison
 
+_TRIPS = "summed_trips"
+_AVERAGED = ("speed_mph", "congestion_surcharge", "fare", "tip_share")
+
+
+def sums_by_hour(clean: DataFrame, *by: str) -> DataFrame:
+    """What the yearly, speed, tip and daily reports need, per service and hour. ``pickup_time`` is the hour's start."""
+    parts = [total(_measure(name)).alias(f"{name}_{total.__name__}") for name in _AVERAGED for total in (F.sum, F.count)]
+    hours = clean.groupBy(*by, "taxi_type", terms.pickup_date().alias("date"), terms.pickup_hour().alias("hour"))
+    hour_start = midnight(F.col("date")) + minutes(60 * F.col("hour"))
+    return hours.agg(F.count("*").alias(_TRIPS), *parts).withColumn("pickup_time", hour_start).drop("date", "hour")
+
+
+def sums_by_route(clean: DataFrame, *by: str) -> DataFrame:
+    """What the leakage and border reports need, per route and year. Only the sign of the surcharge is kept."""
+    year_start = midnight(F.trunc(terms.pickup_date(), "year")).alias("pickup_time")
+    sign = F.signum("congestion_surcharge").alias("congestion_surcharge")
+    return clean.groupBy(*by, *terms.ROUTE, year_start, sign).agg(F.count("*").alias(_TRIPS))
+
+
+def _measure(name: str) -> Column:
+    if name != "tip_share":
+        return F.col(name)
+    beyond_charges = F.col("total_amount") - F.col("fare") - F.col("congestion_surcharge")
+    return F.when(F.col("total_amount") > 0, F.try_divide(beyond_charges, "fare")).otherwise(0.0)
+
+
+def _trips_per_row(rows: DataFrame) -> Column:
+    return F.col(_TRIPS) if _TRIPS in rows.columns else F.lit(1)
+
+
+def _count(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(_TRIPS), F.lit(0)) if _TRIPS in rows.columns else F.count("*")
+
+
+def _mean(rows: DataFrame, name: str) -> Column:
+    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) if _TRIPS in rows.columns else F.avg(_measure(name))
+
 
 def leakage_stats(zone_trips: DataFrame) -> DataFrame:
     """The trips that owed the surcharge, those that paid it, and their share. No trips give (0, null, null)."""
-    total, compliant = F.count("*"), F.sum(F.when(terms.paid(), 1).otherwise(0))
+    total, compliant = _count(zone_trips), F.sum(F.when(terms.paid(), _trips_per_row(zone_trips)).otherwise(0))
     return zone_trips.agg(
         total.alias("total_zone_trips"),
         compliant.alias("compliant_trips"),
@@ -25,7 +67,7 @@ def top_missing_surcharge_locs(zone_trips: DataFrame, k: int = 3) -> DataFrame:
     return (
         zone_trips.where(terms.unpaid())
         .groupBy("pickup_loc")
-        .agg(F.count("*").alias("missing_count"))
+        .agg(_count(zone_trips).alias("missing_count"))
         .orderBy(F.desc("missing_count"), F.asc_nulls_last("pickup_loc"))
         .limit(k)
     )
@@ -36,7 +78,7 @@ def yearly_comparison(clean: DataFrame, comparison: Comparison = Comparison()) -
     return (
         clean.where(terms.in_comparison(comparison))
         .groupBy(terms.pickup_year().alias("year"), F.month("pickup_time").alias("month"), "taxi_type")
-        .agg(F.count("*").alias("trip_count"))
+        .agg(_count(clean).alias("trip_count"))
     )
 
 
@@ -45,14 +87,14 @@ def border_stats(clean: DataFrame, border_ids: Sequence[int] = BORDER_IDS) -> Da
     return (
         clean.where(F.col("dropoff_loc").isin(*border_ids))
         .groupBy("dropoff_loc", terms.pickup_year().alias("year"))
-        .agg(F.count("*").alias("dropoff_count"))
+        .agg(_count(clean).alias("dropoff_count"))
     )
 
 
 def velocity_heatmap(clean: DataFrame) -> DataFrame:
     """The unweighted mean trip speed per pickup weekday (Sunday 0) and hour."""
     cells = clean.groupBy(terms.pickup_weekday().alias("dow"), terms.pickup_hour().alias("hour"))
-    return cells.agg(F.avg("speed_mph").alias("avg_speed"))
+    return cells.agg(_mean(clean, "speed_mph").alias("avg_speed"))
 
 
 def tip_stats(clean: DataFrame) -> DataFrame:
@@ -61,18 +103,16 @@ def tip_stats(clean: DataFrame) -> DataFrame:
     The implied tip is all that was paid beyond fare and surcharge, as a share of the fare. Trips without a
     positive total count as no tip, and trips whose share can't be computed are left out of its mean.
     """
-    beyond_charges = F.col("total_amount") - F.col("fare") - F.col("congestion_surcharge")
-    tip_share = F.when(F.col("total_amount") > 0, F.try_divide(beyond_charges, "fare")).otherwise(0.0)
     return clean.groupBy(F.month("pickup_time").alias("month")).agg(
-        F.avg("congestion_surcharge").alias("avg_surcharge"),
-        F.avg("fare").alias("avg_fare"),
-        (F.avg(tip_share) * 100).alias("tip_pct"),
+        _mean(clean, "congestion_surcharge").alias("avg_surcharge"),
+        _mean(clean, "fare").alias("avg_fare"),
+        (_mean(clean, "tip_share") * 100).alias("tip_pct"),
     )
 
 
 def daily_trips(clean: DataFrame, *by: str) -> DataFrame:
     """Trips per pickup ``date`` and any further columns. Days without trips are absent."""
-    return clean.groupBy(*by, terms.pickup_date().alias("date")).agg(F.count("*").alias("trip_count"))
+    return clean.groupBy(*by, terms.pickup_date().alias("date")).agg(_count(clean).alias("trip_count"))
 
 
 def long_form(report: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:

@@ -28,12 +28,14 @@ def run_audit(
     pages: DataFrame | None = None,
     responses: DataFrame | None = None,
     resume: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Audit one year of the monthly files in ``raw_dir``, and return the ``row_count`` of each stored ``output``.
 
     Listing ``pages`` and weather ``responses`` default to ``listing_pages.parquet`` and ``weather_responses.parquet``
     in ``raw_dir``; the steps that need them are skipped if they are absent. A rerun replaces every output but the
     imputed month. With ``resume``, trip tables that were finished from the same files and settings are kept too.
+    With a ``database``, SQL can afterwards query each stored table as ``<database>.<table>``.
     """
     settings = settings if year is None else replace(settings, year=year)
     landing, outputs = LandingFolder(spark, raw_dir), OutputFolder(spark, out_dir)
@@ -46,7 +48,10 @@ def run_audit(
     if responses is not None:
         preparation.append(lambda: stages.refresh_weather(responses, outputs, settings))
     run_side_by_side(spark, lambda step: step(), preparation)
-    run_side_by_side(spark, lambda stage: stage(outputs, settings), [stages.build_reports, stages.score_rain])
+    summaries = stages.summarise(stages.stored_clean_trips(outputs))
+    run_side_by_side(spark, lambda stage: stage(outputs, settings, summaries), [stages.build_reports, stages.score_rain])
+    if database is not None:
+        outputs.register_views(database)
 
     results = describe_results(spark, stored_results(outputs, settings))
     return results.where("available").select(F.col("name").alias("output"), "row_count")

@@ -2,17 +2,20 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon import schemas
+from cordon.functions import terms
 from cordon.operators import demand, fraud, listings, reports, weather
 from cordon.operators.imputation import impute_month
 from cordon.operators.rows import union_all
 from cordon.operators.trips import normalize_trips
 from cordon.operators.zones import zone_trips
+from cordon.plans.stores import grouped_by_month
 from cordon.session import materialize, run_side_by_side
 from cordon.settings import AuditSettings, Donor
 from cordon.sources.outputs import OutputFolder
@@ -25,6 +28,8 @@ FRAUD_AUDIT = "fraud_audit"
 FRAUD_LOG = f"{FRAUD_AUDIT}.csv"
 RAIN_SCORE = "rain_elasticity"
 SCORE_LABEL = "Rain Elasticity Score: "
+BY_HOUR = "sums-by-hour"
+BY_ROUTE = "sums-by-route"
 
 
 class TripFiles(Protocol):
@@ -38,33 +43,35 @@ class TripFiles(Protocol):
 
 
 class Report(NamedTuple):
-    """A standing report: the columns that identify its rows, and how it is built from clean trips."""
+    """A standing report: the columns that identify its rows, and how it is built from clean trips or their summary."""
 
     keys: tuple[str, ...]
+    summary: str
     build: Callable[[DataFrame, AuditSettings], DataFrame]
 
 
+SUMMARIES = {BY_HOUR: reports.sums_by_hour, BY_ROUTE: reports.sums_by_route}
 REPORTS = {
     "leakage_stats": Report(
-        keys=(),
-        build=lambda clean, settings: reports.leakage_stats(zone_trips(clean, settings.toll_zone_ids)),
+        (), BY_ROUTE, lambda clean, settings: reports.leakage_stats(zone_trips(clean, settings.toll_zone_ids))
     ),
     "top_missing_surcharge_locs": Report(
-        keys=("pickup_loc",),
-        build=lambda clean, settings: reports.top_missing_surcharge_locs(
+        ("pickup_loc",),
+        BY_ROUTE,
+        lambda clean, settings: reports.top_missing_surcharge_locs(
             zone_trips(clean, settings.toll_zone_ids), settings.top_locations
         ),
     ),
     "yearly_comparison": Report(
-        keys=("year", "month", "taxi_type"),
-        build=lambda clean, settings: reports.yearly_comparison(clean, settings.comparison),
+        ("year", "month", "taxi_type"),
+        BY_HOUR,
+        lambda clean, settings: reports.yearly_comparison(clean, settings.comparison),
     ),
     "border_stats": Report(
-        keys=("dropoff_loc", "year"),
-        build=lambda clean, settings: reports.border_stats(clean, settings.border_ids),
+        ("dropoff_loc", "year"), BY_ROUTE, lambda clean, settings: reports.border_stats(clean, settings.border_ids)
     ),
-    "velocity_heatmap": Report(keys=("dow", "hour"), build=lambda clean, _: reports.velocity_heatmap(clean)),
-    "tip_stats": Report(keys=("month",), build=lambda clean, _: reports.tip_stats(clean)),
+    "velocity_heatmap": Report(("dow", "hour"), BY_HOUR, lambda clean, _: reports.velocity_heatmap(clean)),
+    "tip_stats": Report(("month",), BY_HOUR, lambda clean, _: reports.tip_stats(clean)),
 }
 
 
@@ -127,13 +134,19 @@ def load_trips(files: TripFiles, outputs: OutputFolder, settings: AuditSettings
     return outputs.write_parquet(RAW_TRIPS, trips)
 
 
+def store_processed(trips: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Classify trips that carry ``source_file`` into ``processed_trips``, with one folder per ``pickup_month``."""
+    dated = grouped_by_month(trips.withColumn("pickup_month", terms.pickup_month()), ["pickup_month"])
+    return outputs.write_parquet(PROCESSED_TRIPS, fraud.classify_trips(dated, settings.limits), ["pickup_month"])
+
+
 def check_fraud(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> int:
     """Classify ``raw_trips`` into ``processed_trips``, store the flagged trips, and return how many there are.
 
     The table ``fraud_audit`` holds them with their metrics. The CSV log of that name adds flag and reason, and is
     made from that small table instead of another pass over all trips.
     """
-    processed = outputs.write_parquet(PROCESSED_TRIPS, fraud.classify_trips(outputs.table(RAW_TRIPS), settings.limits))
+    processed = store_processed(outputs.table(RAW_TRIPS), outputs, settings)
     # Few trips are flagged. Without rebalancing, every task of the scan would write a tiny file of them.
     suspicious = fraud.flagged_trips(processed).select(*schemas.MEASURED_TRIP).hint("rebalance")
     suspicious = outputs.write_parquet(FRAUD_AUDIT, suspicious)
@@ -155,11 +168,26 @@ def store_report(
     return outputs.write_parquet(name, REPORTS[name].build(clean, settings))
 
 
-def build_reports(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> dict[str, DataFrame]:
-    """Replace all standing reports from ``processed_trips``. Each reads only the few columns that it needs."""
-    clean = fraud.clean_trips(outputs.table(PROCESSED_TRIPS))
-    stored = run_side_by_side(outputs.spark, lambda name: store_report(name, clean, outputs, settings), REPORTS)
-    return dict(zip(REPORTS, stored, strict=True))
+def summarise(clean: DataFrame, *by: str) -> dict[str, DataFrame]:
+    """The two small tables from which all reports follow. They grow with hours and routes, not with trips."""
+    stored = run_side_by_side(clean.sparkSession, lambda name: materialize(SUMMARIES[name](clean, *by), name), SUMMARIES)
+    return dict(zip(SUMMARIES, stored, strict=True))
+
+
+def stored_clean_trips(outputs: OutputFolder) -> DataFrame:
+    return fraud.clean_trips(outputs.table(PROCESSED_TRIPS))
+
+
+def build_reports(
+    outputs: OutputFolder, settings: AuditSettings = AuditSettings(), summaries: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Replace all standing reports from ``processed_trips``, or from ``summaries`` of it that are at hand."""
+    summaries = summaries or summarise(stored_clean_trips(outputs))
+
+    def store(name: str) -> DataFrame:
+        return store_report(name, summaries[REPORTS[name].summary], outputs, settings)
+
+    return dict(zip(REPORTS, run_side_by_side(outputs.spark, store, REPORTS), strict=True))
 
 
 def report_cells(built: Mapping[str, DataFrame]) -> DataFrame:
@@ -167,19 +195,24 @@ def report_cells(built: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(reports.long_form(report, name, REPORTS[name].keys) for name, report in built.items())
 
 
-def imputation_sensitivity(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame:
-    """Every cell of the standing reports as ``reported``, from the ``real_only`` trips, and the ``shift`` between them.
+def compare_reports(clean: DataFrame, sides: Mapping[str, Column], settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Every cell of the standing reports, with a column for each side: its value over the trips that the side selects.
 
     A side is null where it has no such cell, as when a location makes only one side's top three.
     """
-    clean = fraud.clean_trips(outputs.table(PROCESSED_TRIPS))
+    summaries = summarise(clean.withColumns(dict(sides)), *sides)
 
-    def cells(trips: DataFrame, side: str) -> DataFrame:
-        built = {name: report.build(trips, settings) for name, report in REPORTS.items()}
+    def cells(side: str) -> DataFrame:
+        built = {name: report.build(summaries[report.summary].where(side), settings) for name, report in REPORTS.items()}
         return report_cells(built).withColumnRenamed("value", side)
 
-    real = cells(clean.where(F.col("source_file").isNotNull()), "real_only")
-    both = cells(clean, "reported").join(real, ["report", "row_key", "measure"], "full")
+    return reduce(lambda one, other: one.join(other, ["report", "row_key", "measure"], "full"), map(cells, sides))
+
+
+def imputation_sensitivity(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Every cell of the standing reports as ``reported``, from the ``real_only`` trips, and the ``shift`` between."""
+    sides = {"reported": F.lit(True), "real_only": F.col("source_file").isNotNull()}
+    both = compare_reports(stored_clean_trips(outputs), sides, settings)
     return both.withColumn("shift", F.col("reported") - F.col("real_only"))
 
 
@@ -192,12 +225,15 @@ def refresh_weather(responses: DataFrame, outputs: OutputFolder, settings: Audit
         outputs.write_parquet(weather_table(settings), weather.daily_rain(chosen))
 
 
-def score_rain(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame | None:
+def score_rain(
+    outputs: OutputFolder, settings: AuditSettings = AuditSettings(), summaries: Mapping[str, DataFrame] | None = None
+) -> DataFrame | None:
     """Correlate the daily clean ``processed_trips`` with the weather table, if there is one, and write the score."""
     if not outputs.has_table(weather_table(settings)):
         log.warning("The rain score is skipped, because there is no weather table.")
         return None
-    daily = outputs.write_parquet("daily_trips", reports.daily_trips(fraud.clean_trips(outputs.table(PROCESSED_TRIPS))))
+    clean = summaries[BY_HOUR] if summaries else stored_clean_trips(outputs)
+    daily = outputs.write_parquet("daily_trips", reports.daily_trips(clean))
     pairs = outputs.write_parquet("weather_trips", demand.weather_trips(daily, outputs.table(weather_table(settings))))
     score = demand.rain_elasticity(pairs)
     write_score_text(score, outputs)

@@ -1,5 +1,7 @@
 """Stored tables that are kept current as files and responses come in, come again and are corrected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,21 @@ from cordon.sources.outputs import OutputFolder
 from cordon.sources.versioned import VersionedTable
 
 
-def store_by_pickup_month(classified: DataFrame, outputs: OutputFolder, table: str = "trips_by_month") -> DataFrame:
-    """Replace a store with one folder per ``taxi_type``, ``year`` and ``month`` of pickup, whichever file held a row.
+def grouped_by_month(trips: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Arrange trips for writing into ``folders`` by pickup month.
 
-    Rows in their own file's month already lie together, and are written by the task that read them. Only the few
-    others are shuffled, or every task would leave a tiny file in dozens of months.
+    Rows in their own file's month, and imputed ones, already lie together and are written by the task that read them.
+    Only the few others are shuffled, or every task would leave a tiny file in dozens of months.
     """
+    in_place = terms.in_file_month().eqNullSafe(True) | F.isnull("source_file")
+    return trips.where(in_place).unionByName(trips.where(~in_place).hint("rebalance", *folders))
+
+
+def store_by_pickup_month(classified: DataFrame, outputs: OutputFolder, table: str = "trips_by_month") -> DataFrame:
+    """Replace a store with one folder per ``taxi_type``, ``year`` and ``month`` of pickup, whichever file held a row."""
     folders = ["taxi_type", "year", "month"]
     dated = classified.withColumns({"year": terms.pickup_year(), "month": F.month("pickup_time")})
-    in_place = terms.in_file_month().eqNullSafe(True)
-    strays = dated.where(~in_place).hint("rebalance", *folders)
-    return outputs.write_parquet(table, dated.where(in_place).unionByName(strays), partition_by=folders)
+    return outputs.write_parquet(table, grouped_by_month(dated, folders), partition_by=folders)
 
 
 class MonthStore:

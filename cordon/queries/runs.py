@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cordon import schemas
-from cordon.operators import control_totals, fraud
+from cordon.operators import control_totals
 from cordon.operators.rows import literal_rows
 from cordon.operators.trips import union_services
 from cordon.plans import stages
@@ -25,7 +25,7 @@ DASHBOARD_RESULTS = (
 
 
 def _audited_trips(archive: Archive) -> DataFrame:
-    return union_services({service: archive.scan(service, AUDIT_YEAR) for service in SERVICES})
+    return union_services({service: archive.scan(service, AUDIT_YEAR) for service in SERVICES}, keep=["source_file"])
 
 
 def full_audit_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def fraud_check_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def report_suite_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the six standing reports on the audited year's real trips, and return every cell of them."""
     outputs = OutputFolder(spark, out_dir)
-    outputs.write_parquet(stages.PROCESSED_TRIPS, fraud.classify_trips(_audited_trips(Archive(spark, data_dir))))
+    stages.store_processed(_audited_trips(Archive(spark, data_dir)), outputs)
     return stages.report_cells(stages.build_reports(outputs))
 
 
@@ -88,7 +88,7 @@ def imputation_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | No
 def rain_elasticity_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate the audited year's real daily trips with rain and write the score; no row without weather."""
     archive, outputs = Archive(spark, data_dir), OutputFolder(spark, out_dir)
-    outputs.write_parquet(stages.PROCESSED_TRIPS, fraud.classify_trips(_audited_trips(archive)))
+    stages.store_processed(_audited_trips(archive), outputs)
     stages.refresh_weather(archive.weather_responses(), outputs)
     score = stages.score_rain(outputs)
     return literal_rows(spark, [], {"pair_count": "bigint", "rain_elasticity": "double"}) if score is None else score

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordon import schemas
-from cordon.operators.rows import literal_rows
+from cordon.operators.rows import literal_rows, union_all
 from cordon.sources.filesystem import Folder
-from cordon.sources.readers import read_files, stream_files
+from cordon.sources.readers import read_drifting_files, read_files, stream_files
 
 
 class LandingFolder:
     """Monthly files of all services side by side. A month is one Parquet file, or a folder of parts if it is large.
 
-    Each service is read with its own declared schema, so id widths may differ between files. Other columns are
+    Each month is read in its own column types and cast to those that its service declares. Other columns are
     ignored unless ``further_columns`` gives their types. Every row gets the name of its month as ``source_file``.
     """
 
@@ -35,7 +35,10 @@ class LandingFolder:
             raise FileNotFoundError(f"The landing folder {self.folder.root} does not exist.")
         pattern = f"*{service}*{year}*.parquet" if month is None else schemas.monthly_file_name(service, year, month)
         paths = [self.folder.path(name) for name in self.folder.names() if fnmatchcase(name, pattern)]
-        return read_files(self.spark, self._layout(service), *paths).select(_source_file(service), "*")
+        layout = self._layout(service)
+        typed = [F.expr(f"TRY_CAST({name} AS {sql_type}) AS {name}") for name, sql_type in layout.items()]
+        parts = read_drifting_files(self.spark, layout, *paths)
+        return union_all(part.select(_source_file(service), *typed) for part in parts)
 
     def stream(self, service: str) -> DataFrame:
         """The rows of all of a service's files, as they land."""

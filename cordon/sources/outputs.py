@@ -26,6 +26,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or new_work_folder(spark, "output"))
+        # Knowing what it wrote spares this object a Spark job per read, which would only fetch the schema.
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return self.folder.path(name)
@@ -34,6 +36,7 @@ class OutputFolder:
         """Replace ``<table>.parquet`` and return the stored rows."""
         path = self.path(f"{table}.parquet")
         _writer(df).parquet(path, partitionBy=list(partition_by) or None)
+        self._schemas[f"{table}.parquet"] = df.schema
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def write_csv(self, name: str, df: DataFrame) -> None:
@@ -47,8 +50,16 @@ class OutputFolder:
     def save_table(self, table: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Create or replace a catalog table whose files lie in this folder, or ``append`` to it, for use from SQL."""
         _writer(df).saveAsTable(table, format="parquet", mode=mode, path=self.folder.qualified(f"{table}.parquet"))
+        self._schemas.pop(f"{table}.parquet", None)
         return self.spark.table(table)
 
+    def register_views(self, database: str) -> None:
+        """Give every finished Parquet table a view of its name in the catalog. The files stay where they are."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for table in filter(self.has_table, {name.removesuffix(".parquet") for name in self.folder.names()}):
+            files = _quoted(self.folder.qualified(f"{table}.parquet"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table)} AS FROM parquet.{files} SELECT *")
+
     def has_table(self, table: str) -> bool:
         return self._is_whole(f"{table}.parquet")
 
@@ -56,7 +67,7 @@ class OutputFolder:
         """A Parquet table that an earlier stage must have finished."""
         if not self.has_table(table):
             raise FileNotFoundError(f"{self.folder.root} holds no finished table {table}; run its stage first.")
-        return self.spark.read.parquet(self.path(f"{table}.parquet"))
+        return self.read_result(f"{table}.parquet")
 
     def read_result(self, name: str, schema: StructType | str | None = None) -> DataFrame | None:
         """Load a result in the format that its extension names.
@@ -66,6 +77,7 @@ class OutputFolder:
         """
         if not self._is_whole(name):
             return None
+        schema = schema or self._schemas.get(name)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         match name.rpartition(".")[2]:
             case "parquet":
@@ -89,5 +101,9 @@ class OutputFolder:
         return self.folder.is_file(name) or self.folder.exists(f"{name}/{_SUCCESS}")
 
 
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def _writer(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").options(**_WRITE_OPTIONS)

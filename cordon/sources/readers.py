@@ -1,10 +1,12 @@
-"""Parquet readers with a declared schema, so that no footer has to be opened before a job starts."""
+"""Parquet readers with a declared schema."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cordon.schemas import ddl
+from cordon.session import run_side_by_side
 
 # A backlog is worked off in batches of about this size, so a stop costs one batch and not the whole backlog.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -15,6 +17,23 @@ def read_files(spark: SparkSession, layout: Mapping[str, str], *paths: str) -> D
     return spark.read.schema(ddl(layout)).parquet(*paths)
 
 
+def read_drifting_files(spark: SparkSession, layout: Mapping[str, str], *paths: str) -> list[DataFrame]:
+    """Like ``read_files``, for paths that may each store a column in a type of their own, such as an id as a double.
+
+    There is one DataFrame, at least, for each way of storing; its columns still have to be cast to the layout.
+    """
+
+    def stored_layout(path: str) -> tuple[tuple[str, str], ...]:
+        # A timestamp is read as it was written: a cast would bring the session's time zone in.
+        stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes if kind not in ("timestamp", "void")}
+        return tuple((name, stored.get(name.lower(), kind)) for name, kind in layout.items())
+
+    alike = defaultdict(list)
+    for path, stored in zip(paths, run_side_by_side(spark, stored_layout, paths), strict=True):
+        alike[stored].append(path)
+    return [read_files(spark, dict(stored), *some) for stored, some in alike.items()] or [read_files(spark, layout)]
+
+
 def stream_files(spark: SparkSession, layout: Mapping[str, str], pattern: str) -> DataFrame:
     """The rows of the files or folders that match a glob pattern, as they appear.
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -20,6 +21,7 @@ from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
 from tests.building import arrow, frame, land_files, page, payload, response, trip
 from tests.comparing import assert_same_rows, files_in, rows_of, run_sql, select, tuples
+from tests.metering import metered
 
 DONOR_TRIPS = [trip(datetime(year, 12, 1 + at % 31, at % 24)) for year in (2023, 2024) for at in range(100)]
 YEAR_TRIPS = [
@@ -219,3 +221,36 @@ def test_jobs_over_an_archive_run_from_the_command_line(spark, odd_dir, tmp_path
     assert "2025-03-01" in capsys.readouterr().out
     main(["unpack", odd_dir, str(tmp_path / "raw")])
     assert "green_tripdata_2025-03.parquet" in capsys.readouterr().out
+
+
+def test_all_reports_take_two_scans_and_a_month_can_be_read_alone(spark, tmp_path, outputs):
+    rows = [trip(datetime(2025, month, 1)) for month in (1, 2, 3, 4)] * 500
+    processed = prepare_trips(LandingFolder(spark, land_files(tmp_path / "raw", rows)), outputs)
+    for scans, job in [
+        (2, lambda: stages.build_reports(outputs)),
+        (2, lambda: stages.imputation_sensitivity(outputs).collect()),
+        (0.25, processed.where("pickup_month = '2025-02-01'").collect),
+    ]:
+        with metered(spark) as counted:
+            job()
+        assert counted["read"] == pytest.approx(scans * len(rows), abs=50)
+
+
+def test_a_donor_and_a_month_may_store_their_ids_as_doubles(landing, outputs):
+    expected = rows_of(stages.load_trips(landing, OutputFolder(landing.spark)))
+    for name in ("yellow_tripdata_2023-12.parquet", "yellow_tripdata_2025-01.parquet"):
+        table = pq.read_table(landing.folder.path(name))
+        drifted = [field.with_type(pa.float64()) if field.name.endswith("id") else field for field in table.schema]
+        pq.write_table(table.cast(pa.schema(drifted)), landing.folder.path(name))
+    assert rows_of(stages.load_trips(landing, outputs)) == expected
+    land_files(Path(landing.folder.root), [trip(datetime(2025, 2, 1))])
+    assert rows_of(landing.scan("yellow", 2025).select("ratecodeid")) == [(1,)] * 4
+
+
+def test_places_are_chosen_and_tables_named_for_sql_from_the_command_line(spark, landing, outputs):
+    places = ["--zone-ids", "142,7", "--border-ids", "162", "--top", "0"]
+    main(["audit", landing.folder.root, outputs.folder.root, "--database", "toll", *places])
+    assert rows_of(spark.sql("SELECT total_zone_trips FROM toll.leakage_stats")) == [(2,)]
+    assert rows_of(spark.sql("SELECT DISTINCT dropoff_loc FROM toll.border_stats")) == [(162,)]
+    assert spark.table("toll.top_missing_surcharge_locs").isEmpty()
+    assert rows_of(spark.sql("SELECT sum(is_fraud) FROM toll.processed_trips WHERE pickup_month = '2025-01-01'")) == [(1,)]
