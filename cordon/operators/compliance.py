@@ -7,6 +7,7 @@ from cordon import schemas
 from cordon.functions import terms
 from cordon.functions.stats import percent, sum_if
 from cordon.operators.zones import touches_zone, with_zone_flags
+from cordon.settings import AUDIT_YEAR
 
 
 def daily_compliance(zone_trips: DataFrame, by: str) -> DataFrame:
@@ -138,3 +139,24 @@ def adjusted_compliance(zone_trips: DataFrame) -> DataFrame:
             percent(F.count_if(~refund & terms.paid()), rides).alias("adjusted_rate"),
         )
     )
+
+
+def second_fee_compliance(zone_trips: DataFrame, first_year: int = AUDIT_YEAR) -> DataFrame:
+    """Per service and month from ``first_year`` on, the zone trips that paid the second zone fee, the surcharge or both.
+
+    As with the surcharge, a fee that isn't recorded lowers the rate. ``fee_unknown`` counts those trips.
+    """
+    fee, surcharge = (F.col("cbd_congestion_fee") > 0).eqNullSafe(True), terms.paid().eqNullSafe(True)
+    return (
+        zone_trips.where(terms.pickup_year() >= first_year)
+        .groupBy("taxi_type", terms.pickup_month().alias("pickup_month"))
+        .agg(
+            F.count("*").alias("zone_trips"),
+            F.count_if(fee & surcharge).alias("paid_both"),
+            F.count_if(fee & ~surcharge).alias("fee_only"),
+            F.count_if(~fee & surcharge).alias("surcharge_only"),
+            F.count_if(~fee & ~surcharge).alias("paid_neither"),
+            F.count_if(F.isnull("cbd_congestion_fee")).alias("fee_unknown"),
+            percent(F.count_if(fee), F.count("*")).alias("fee_rate"),
+        )
+    )

@@ -28,6 +28,13 @@ def rows_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     return deliveries.join(materialize(versions, "versions"), DELIVERY, "left_semi")
 
 
+def first_and_newest(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of each file's first and newest version, with ``is_first`` and ``is_newest``. Most are both."""
+    newest = rows_of_versions(deliveries, newest_versions(deliveries)).drop("delivered_at")
+    first = landed.withColumns({"is_first": F.lit(True), "is_newest": ~F.col("source_file").isin(file_names(deliveries))})
+    return first.unionByName(newest.withColumns({"is_first": F.lit(False), "is_newest": F.lit(True)}))
+
+
 def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """How many rows each delivery kept, added and removed against the previous version of its file.
 

@@ -55,3 +55,8 @@ def surcharge_overcollection(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the reported leakage is only repeated rows, refunds and unrecorded surcharges."""
     return compliance.adjusted_compliance(Archive(spark, data_dir).clean_zone_trips())
+
+
+def second_fee_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether toll-zone trips also pay the second zone fee, and how that overlaps with paying the surcharge."""
+    return compliance.second_fee_compliance(Archive(spark, data_dir).clean_zone_trips("cbd_congestion_fee"))

@@ -3,10 +3,13 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from cordon.functions.stats import cents
 from cordon.operators import compliance, demand, fraud_patterns, quality, reports, revenue, traffic
 from cordon.operators.occupancy import daily_occupancy
-from tests.building import NOON, classified, frame, trip, trips, zone, zones
+from cordon.queries import upkeep
+from tests.building import NOON, classified, frame, trip, trips, write_archive, zone, zones
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -116,3 +119,57 @@ def test_the_median_of_an_even_number_lies_between_the_middle_two(spark):
         rows_of(traffic.route_flow_matrix(classified(spark, rows), zones(spark, [zone(161), zone(162)]))),
         [(161, 162, "Middle", "Middle", 5, 5 / 6, 15.0), (161, 999, "Middle", None, 1, 1 / 6, None)],
     )
+
+
+def test_halves_of_a_cent_go_away_from_zero_as_written(spark):
+    halves = spark.range(-100_000, 100_000).selectExpr("id", "CAST(CAST((id + 0.5) / 100 AS STRING) AS DOUBLE) AS dollars")
+    assert halves.withColumn("cents", cents(F.col("dollars"))).where("cents <> id + int(id >= 0)").isEmpty()
+    halved = [(1.005, 1.01), (-1.005, -1.01)]
+    rows = [trip(fare=fare, total_amount=total, congestion_surcharge=None, tip_amount=None) for fare, total in halved]
+    assert rows_of(revenue.total_reconciliation(trips(spark, rows))) == [("yellow", 2, "balanced", 2, 0)]
+    outliers = revenue.route_fare_outliers(trips(spark, [trip(fare=8.16)] * 7 + [trip(fare=8.165)]))
+    assert rows_of(outliers.select("fare", "fence_cents")) == [(8.165, 816)]
+
+
+def test_no_amount_is_too_large_to_reconcile(spark):
+    amounts = [(1e17, 25.5), (20.0, 1e300), (1e300, 1e300), (-9e16, 9e16), (1e15, 5.5)]
+    rows = trips(spark, [trip(vendor_id=at, fare=fare, total_amount=total) for at, (fare, total) in enumerate(amounts)])
+    assert rows_of(revenue.total_reconciliation(rows).select("vendor_id", "verdict", "gap_cents")) == [
+        (0, "under", None),
+        (1, "over", None),
+        (2, "balanced", 0),
+        (3, "over", None),
+        (4, "under", -(10**17)),
+    ]
+    outliers = revenue.route_fare_outliers(rows.union(trips(spark, [trip()] * 12)))
+    assert rows_of(outliers.select("fare", "fence_cents")) == [(1e15, 2000), (1e17, 2000), (1e300, 2000)]
+
+
+def test_copies_are_traced_through_more_files_than_a_number_has_bits(spark):
+    rows = [trip(source_file=f"file-{number:03d}", vendor_id=number % 64) for number in [*range(130), 129]]
+    found = quality.duplicate_trips(trips(spark, rows)).where("vendor_id < 3")
+    assert rows_of(found.select("copies", "file_count", "first_file")) == [
+        (2, 2, "file-002"),
+        (3, 3, "file-000"),
+        (4, 3, "file-001"),
+    ]
+
+
+def test_the_second_fee_is_set_against_the_surcharge(spark):
+    paid = [(0.75, 2.5), (0.75, 2.5), (0.75, None), (None, 2.5), (-0.75, 0.0)]
+    rows = [trip(cbd_congestion_fee=fee, congestion_surcharge=surcharge) for fee, surcharge in paid]
+    result = compliance.second_fee_compliance(trips(spark, [*rows, trip(datetime(2024, 12, 31)), trip(None)]))
+    assert rows_of(result) == [("yellow", date(2025, 1, 1), 5, 2, 1, 1, 1, 1, 60.0)]
+
+
+def test_only_the_newest_version_of_a_file_revises_the_reports(spark, tmp_path):
+    unpaid, december = trip(congestion_surcharge=0.0), trip(datetime(2025, 12, 1))
+    landed = [trip(), unpaid, trip(datetime(2025, 2, 1)), trip(taxi_type="green"), trip(datetime(2024, 1, 1))]
+    versions = [(1, unpaid), (2, trip()), (2, trip()), (2, trip(fare=2000.0)), (1, december)]
+    data_dir = write_archive(tmp_path, landed, [row | {"delivered_at": datetime(2026, 1, day)} for day, row in versions])
+    cells = {row[:3]: row[3:] for row in upkeep.report_revision_after_redelivery(spark, data_dir).collect()}
+    assert cells["leakage_stats", "", "total_zone_trips"] == (4, 5, 1)
+    assert cells["leakage_stats", "", "compliance_rate"] == (75, 100, 25)
+    assert cells["top_missing_surcharge_locs", "161", "missing_count"] == (1, None, None)
+    assert cells["yearly_comparison", "2025|1|yellow", "trip_count"] == (2, 2, 0)
+    assert cells["tip_stats", "12", "avg_fare"] == (None, 20, None)
