@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter
+from functools import cache
 from math import log10
 
 import numpy as np
@@ -22,7 +23,7 @@ END = b""
 class PlainModel:
     """The same smoothing on dictionaries. ``stored`` stands for what happens to a probability when it is kept."""
 
-    def __init__(self, texts, order, stored=lambda p: PROBABILITIES[quantise(p)]):
+    def __init__(self, texts, order, stored=cache(lambda p: float(PROBABILITIES[quantise(p)]))):
         self.order, self.stored = order, stored
         self.unigrams = Counter(token for text in texts for token in self.tokens(text))
         self.ngrams = Counter(ngram for text in texts for history in self.histories(text) for ngram in history)
