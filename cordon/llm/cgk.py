@@ -83,9 +83,9 @@ def closest_occurrence(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int,
     # A cell holds distance * scale + start, so that one minimum carries both.
     scale = len(text) + 1
     row, insertions = np.arange(scale), np.arange(scale) * scale
-    for mismatches in (pattern[:, None] != text) * scale:
+    for symbol in pattern:
         below = row + scale
-        np.minimum(below[1:], row[:-1] + mismatches, out=below[1:])
+        np.minimum(below[1:], row[:-1] + (text != symbol) * scale, out=below[1:])
         row = np.minimum.accumulate(below - insertions) + insertions
     end = int(np.argmin(row // scale))
     return *divmod(int(row[end]), scale), end

@@ -32,6 +32,7 @@ _NOT_TEXT = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 _SHORT_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _DECOMPRESSOR_BYTES = 2**27
+_LAYER_GROWTH = 32
 
 Span = tuple[int, int]
 
@@ -64,13 +65,17 @@ def unwrap(text: str, budget: int) -> Iterator[Layer]:
     """The text itself and every layer inside it, breadth first, until no decoder gives anything new.
 
     A layer with the content and place of an earlier one is a cycle, or a second way to the same text, and is dropped.
-    Compressed data may expand to ``budget`` bytes in all; what would exceed that becomes an incomplete layer.
+    Compressed data may expand to ``budget`` bytes in all, and all layers together to twice that plus 32 times the
+    text. What would exceed either becomes an incomplete layer.
     """
     inflater, worklist, seen = _Inflater(budget), deque([Layer(text)]), set()
+    room = _LAYER_GROWTH * len(text) + 2 * budget
     while worklist:
         layer = worklist.popleft()
+        room -= len(layer.text)
+        layer.complete &= room >= 0
         yield layer
-        for inner in (*_unescaped(layer), *_binary_runs(layer, inflater)):
+        for inner in (*_unescaped(layer), *_binary_runs(layer, inflater)) if layer.complete else ():
             digest = xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
             identity = (digest, inner.original_span(0, len(inner.text)))
             if identity not in seen:
@@ -151,6 +156,10 @@ def _opened(layer: Layer, data: bytes, run: Span, name: str, digit_bits: int, in
         yield layer.inner(text, to_parent, name)
 
 
+def _xz(data: bytes, limit: int) -> bytes:
+    return lzma.LZMADecompressor(memlimit=_DECOMPRESSOR_BYTES).decompress(data, limit)
+
+
 def _zstd(data: bytes, limit: int) -> bytes:
     return zstandard.ZstdDecompressor(max_window_size=_DECOMPRESSOR_BYTES).stream_reader(io.BytesIO(data)).read(limit)
 
@@ -160,7 +169,7 @@ _FORMATS = (
     ("gzip", (b"\x1f\x8b\x08",), lambda data, limit: zlib.decompressobj(31).decompress(data, limit)),
     ("zlib", (b"x\x01", b"x^", b"x\x9c", b"x\xda"), lambda data, limit: zlib.decompressobj().decompress(data, limit)),
     ("bzip2", (b"BZh",), lambda data, limit: bz2.BZ2Decompressor().decompress(data, limit)),
-    ("xz", (b"\xfd7zXZ",), lambda data, limit: lzma.LZMADecompressor(memlimit=_DECOMPRESSOR_BYTES).decompress(data, limit)),
+    ("xz", (b"\xfd7zXZ",), _xz),
     ("zstd", (b"\x28\xb5\x2f\xfd",), _zstd),
 )
 _MAGIC = tuple(magic for _, magics, _ in _FORMATS for magic in magics)

@@ -80,6 +80,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
     matches = find_benchmark_passages(docs, benchmark, tolerance)
     items = matches.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
     found = items.groupBy("key").agg(F.count("*").alias("n_items"), F.min("edits").alias("least_edits"))
+    found = frames.broadcast_if_small(frames.store(found, "contaminated"))
     rows = frames.id_and_text(docs, frames.row_key().alias("key")).drop("text").join(found, "key", "left")
     n_items = F.coalesce("n_items", F.lit(0))
     return rows.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "least_edits")
@@ -206,7 +207,8 @@ class _Index:
         heads = arrays.run_heads(passages) | arrays.run_heads(rows)
         heads[1:] |= lows[1:] > highs[:-1]
         firsts, counts = arrays.runs(heads)
-        return zip(*(part.tolist() for part in (passages[firsts], rows[firsts], lows[firsts], highs[firsts + counts - 1])))
+        stretches = passages[firsts], rows[firsts], lows[firsts], highs[firsts + counts - 1]
+        return zip(*(column.tolist() for column in stretches))
 
 
 def _window_keys(

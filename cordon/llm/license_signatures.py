@@ -28,6 +28,8 @@ _DENIAL = (90, 0.0)
 
 _LICENSE = "licen[cs]e"
 _V = "(?:version |ver |v ?)?"
+_APACHE = f"(?:apache (?:software )?{_LICENSE}|{_LICENSE} (?:identifier )?apache)"
+_CDDL = f"common development and distribution {_LICENSE}"
 _UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
 
 
@@ -137,11 +139,11 @@ _VERSIONS = [
     *_gnu("lgpl", "2.0 2.1 3.0", "public+general", f"(?:gnu )?(?:lesser|library) general public {_LICENSE}"),
     *_gnu("gpl", "1.0 2.0 3.0", "public+general", f"(?:gnu )?general public {_LICENSE}"),
     *_versions("gfdl", "1.1 1.2 1.3", ("licen+documentation", f"gnu free documentation {_LICENSE}"), ("fdl", "g?fdl")),
-    *_versions("apache", "1.0 1.1 2.0", ("apache+licen", f"(?:apache (?:software )?{_LICENSE}|{_LICENSE} (?:identifier )?apache)")),
+    *_versions("apache", "1.0 1.1 2.0", ("apache+licen", _APACHE)),
     *_versions("mpl", "1.0 1.1 2.0", ("mozilla", f"mozilla public {_LICENSE}"), (" mpl", "mpl")),
     *_versions("epl", "1.0 2.0", ("public+eclipse", f"eclipse public {_LICENSE}"), (" epl", "epl")),
     *_versions("eupl", "1.1 1.2", ("public+european", f"european union public {_LICENSE}"), ("eupl", "eupl")),
-    *_versions("cddl", "1.0 1.1", ("licen+development", f"common development and distribution {_LICENSE}"), ("cddl", "cddl")),
+    *_versions("cddl", "1.0 1.1", ("licen+development", _CDDL), ("cddl", "cddl")),
     *_versions("artistic", "1.0 2.0", ("licen+artistic", f"artistic {_LICENSE}")),
     *_versions("afl", "2.1 3.0", ("licen+academic", f"academic free {_LICENSE}")),
     *_versions("osl", "2.1 3.0", ("licen+open software", f"open software {_LICENSE}")),
@@ -187,7 +189,7 @@ _NAMES = _rules(
     ("epl", "public+eclipse", f"eclipse public {_LICENSE}"),
     ("edl", "licen+eclipse", f"eclipse distribution {_LICENSE}"),
     ("eupl", "public+european", f"european union public {_LICENSE}"),
-    ("cddl", "licen+development", f"common development and distribution {_LICENSE}"),
+    ("cddl", "licen+development", _CDDL),
     ("cpl-1.0", "public+common", f"common public {_LICENSE}"),
     ("cpal-1.0", "public+attribution", f"common public attribution {_LICENSE}"),
     ("ipl-1.0", "public+ibm", f"ibm public {_LICENSE}"),

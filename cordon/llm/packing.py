@@ -71,7 +71,8 @@ def pack_documents(
                 yield pa.record_batch({**columns, "ids": packed})
 
     texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
-    tokenised = texts.mapInArrow(tokenise, "pool long, draw long, doc_id long, ids binary")
+    # Storing the ids fixes the pools of repeated rows, which a retried task might otherwise draw differently.
+    tokenised = frames.store(texts.mapInArrow(tokenise, "pool long, draw long, doc_id long, ids binary"), "tokens")
     return tokenised.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, sorted(tiers), ranks), _PIECES)
 
 

@@ -58,7 +58,9 @@ class Reference:
     word_shares: np.ndarray
 
 
-def learn_references(docs: DataFrame, common_words: int = 20, limits: QualityLimits = QualityLimits()) -> list[Reference]:
+def learn_references(
+    docs: DataFrame, common_words: int = 20, limits: QualityLimits = QualityLimits()
+) -> list[Reference]:
     """The reference of each value of ``lang``, counted over all its documents that pass the length and repeat rules.
 
     A character class gets its median share, which neither junk nor a heap of copies can move far. A null ``lang`` is
@@ -238,7 +240,7 @@ def _counts_by_language(rows: pa.RecordBatch, classes: np.ndarray, limits: Quali
 
 
 def _reference(language: str | None, bins: Sequence) -> Reference:
-    classes, words, (everything,) = ([one for one in bins if one.kind == kind] for kind in ("class", "word", "all words"))
+    classes, words, (total,) = ([one for one in bins if one.kind == kind] for kind in ("class", "word", "all words"))
     n_classes, word_counts = len(CHARACTER_CLASSES), [one.n for one in words]
     texts = np.bincount([one.key for one in classes], [one.n for one in classes], n_classes * _SHARE_STEPS)
     up_to = texts.reshape(n_classes, _SHARE_STEPS).cumsum(axis=1)
@@ -248,5 +250,5 @@ def _reference(language: str | None, bins: Sequence) -> Reference:
         language,
         medians / medians.sum(),
         np.array([one.key for one in words], np.int64).view(np.uint64),
-        np.array([*word_counts, everything.n - sum(word_counts)]) / max(everything.n, 1),
+        np.array([*word_counts, total.n - sum(word_counts)]) / max(total.n, 1),
     )

@@ -67,8 +67,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, budget: i
     """Add ``secrets``: each finding's ``kind``, ``start``, ``end`` and the ``encodings`` that hid it.
 
     Findings are ordered by start, then by rule. One in a decoded layer has the span that encodes it, and is left out
-    if a finding of its kind under fewer layers has that span. Compressed data that would take a document beyond
-    ``budget`` unpacked bytes can't be cleared, so it is reported as ``unreadable``.
+    if a finding of its kind under fewer layers has that span. A bomb, which unpacks to more than ``budget`` bytes or
+    is nested almost without end, can't be cleared and is reported as ``unreadable``.
 
     Each row is scanned on its own and keeps its other columns. A null or empty text has no findings.
     """
@@ -119,7 +119,8 @@ def find_secrets(text: str, rules: Sequence[SecretRule] = RULES, budget: int = U
 
 def _suspects(texts: pa.Array, rules: Sequence[SecretRule]) -> Iterator[tuple[int, str]]:
     """The rows in which some rule or decoder has a match, found in one pass of an automaton."""
-    patterns = [*(rule.pattern for rule in rules), decoding.PERCENT_ESCAPE, decoding.UNICODE_ESCAPE, decoding.BASE64_RUN]
+    encoded = [decoding.PERCENT_ESCAPE, decoding.UNICODE_ESCAPE, decoding.BASE64_RUN]
+    patterns = [rule.pattern for rule in rules] + encoded
     suspect = pc.match_substring_regex(texts, "|".join(patterns).replace("(?P<value>", "(?:"))
     return zip(np.flatnonzero(suspect.to_numpy(zero_copy_only=False)).tolist(), texts.filter(suspect).to_pylist())
 

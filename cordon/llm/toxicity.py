@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cordon.llm import arrays, blocks, frames
+from cordon.llm import arrays, frames
 from cordon.llm.texts import plain_words
 
 
@@ -51,7 +51,8 @@ class SubwordBags:
         lengths = words.ends[firsts] - words.starts[firsts] + 2
         starts = arrays.offsets_of(lengths)
         spelled = np.full(starts[-1], ord(" "), np.uint8)
-        spelled[arrays.ranges(starts[:-1] + 1, lengths - 2)] = words.data[arrays.ranges(words.starts[firsts], lengths - 2)]
+        letters = words.data[arrays.ranges(words.starts[firsts], lengths - 2)]
+        spelled[arrays.ranges(starts[:-1] + 1, lengths - 2)] = letters
         characters = np.append(np.flatnonzero(spelled & 0xC0 != 0x80), len(spelled))
         starts = np.searchsorted(characters, starts)
         sizes = np.array(ngram_sizes)
@@ -117,7 +118,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
     texts = docs.select("doc_id", frames.valid_text().alias("text"))
     texts = texts.withColumns({"draw": F.xxhash64(F.lit(training.seed), "text"), "size": F.octet_length("text")})
-    drawn = frames.store(texts.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label")), "draws")
+    drawn = texts.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label"))
+    drawn = frames.store(drawn, "draws")
     chosen = pa.concat_tables([_least_draws(drawn.where(F.col("label") == label), training) for label in (0, 1)])
     chosen = F.broadcast(docs.sparkSession.createDataFrame(chosen, drawn.schema))
     sample = texts.join(chosen, ["draw", "size"]).select("draw", "text", "label").distinct().toArrow().sort_by("draw")
@@ -130,7 +132,7 @@ def score_texts(docs: DataFrame, model: SubwordModel) -> DataFrame:
     Nothing but the text enters a score. The model, of at most ``Training.buckets`` embeddings, is broadcast.
     """
     shared = frames.broadcast_value(docs.sparkSession, model)
-    score = frames.text_udf(lambda texts: pa.array(shared.value.probabilities(texts)), "double", blocks.BLOCK_BYTES // 2)
+    score = frames.text_udf(lambda texts: pa.array(shared.value.probabilities(texts)), "double")
     return docs.withColumn("score", score(frames.valid_text()))
 
 

@@ -43,7 +43,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     return [
         (1, one), (1, one), (2, one), (None, one), (3, None), (3, None), (4, ""), (5, " \t\r\n\x0b\x0c"),
         (6, other), (6, f"{other} tail"), (None, third), (None, third), (None, None), (-7, "word"),
-        (8, "a\x00b İK ß 漢字 🙂 é " * 12), (9, "la " * 300), (10, "a" * 500), (11, "a" * 60),
+        (8, "a\x00b İK\u00a0ß 漢字 🙂 é " * 12), (9, "la " * 300), (10, "a" * 500), (11, "a" * 60),
         (2**62, f"{other}\n{other}"),
     ]
 

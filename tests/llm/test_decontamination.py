@@ -68,10 +68,12 @@ def test_odd_rows_and_very_long_texts_on_both_sides(spark):
     writer = Writer(2)
     item, long_item = writer.text(30), writer.text(1280)
     items = benchmark_of(spark, [(1, item), (1, item), (None, long_item), (3, None), (4, ""), (5, "word")])
-    tainted = [(70, f"{writer.text(200_000)} {item}"), (None, item), (None, item), (71, " ".join(long_item.split()[64:128]))]
+    second_passage = " ".join(long_item.split()[64:128])
+    tainted = [(70, f"{writer.text(200_000)} {item}"), (None, item), (None, item), (71, second_passage)]
     docs = with_clashing_columns(frame(spark, odd_rows() + tainted), "item_id", "contaminated")
     matches = find_benchmark_passages(docs, items).select("doc_id", "item_id", "item_word", "start", "end")
-    assert bag(matches.collect()) == bag([(70, 1, 0, 200_000, 200_030), *[(None, 1, 0, 0, 30)] * 2, (71, None, 64, 0, 64)])
+    expected = [(70, 1, 0, 200_000, 200_030), *[(None, 1, 0, 0, 30)] * 2, (71, None, 64, 0, 64)]
+    assert bag(matches.collect()) == bag(expected)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text").collect()) == bag(odd_rows())
 

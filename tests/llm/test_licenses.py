@@ -66,17 +66,18 @@ def test_known_notices_get_their_labels(spark):
 
 
 def test_scan_matches_the_plain_version(spark):
-    chance, pieces = random.Random(0), [*NOTICES, *" ".join(NOTICES).split(), "MİT license", "émit license", "mit license"]
+    chance = random.Random(0)
+    pieces = [*NOTICES, *" ".join(NOTICES).split(), "MİT license", "émit license", "mit\u00a0license"]
     rows = [(number, " ".join(chance.choices(pieces, k=25))) for number in range(60)] + odd_rows()
     docs = with_clashing_columns(frame(spark, rows), "words", "matches", "n_words")
     assert bag(scan_licenses(docs).collect()) == bag(plain_scan(*row) for row in rows)
 
 
 def test_priority_containment_and_rule_order(spark):
-    patterns = [("inner", "b c", 1), ("outer", "a b c", 1), ("twin", "a b c", 1), ("aside", "c d", 1), ("top", "d e", 2)]
+    patterns = [("inner", "b c", 1), ("outer", "a b c", 1), ("twin", "a b c", 1), ("next", "c d", 1), ("top", "d e", 2)]
     rules = [Signature(label, (pattern[0],), pattern, priority, 1.0) for label, pattern, priority in patterns]
     found = scan_licenses(frame(spark, [(1, "a b c d"), (2, "b c d e")]), rules).orderBy("doc_id").collect()
-    assert [[one.label for one in row.detections] for row in found] == [["outer", "aside"], ["inner", "top"]]
+    assert [[one.label for one in row.detections] for row in found] == [["outer", "next"], ["inner", "top"]]
 
 
 def test_a_very_long_text_of_nothing_but_notices(spark):

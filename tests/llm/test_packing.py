@@ -15,7 +15,7 @@ from cordon.llm.packing import TIERS, Piece, assemble_sequences, fill_tiers, pac
 from cordon.llm.queries import tokenizer_path
 from tests.llm.corpora import Writer, bag, frame, odd_rows, overlapping_rows, with_clashing_columns
 
-TRICKY = ["it's", "'ll", " ", "\n", "\x0b", "\x1c", " ", "́", "ΟΔΟΣ", "İ", "12", "?!", "<|endoftext|>", "🙂", "e"]
+TRICKY = [*" \n\x0b\x1c\xa0\u0301İe🙂", "it's", "'ll", "ΟΔΟΣ", "12", "?!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -56,7 +56,8 @@ def test_a_step_group_has_one_tier_and_similar_costs():
 
 def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark):
     rows = overlapping_rows(1) + odd_rows() + [(50, Writer(2).text(30_000))]
-    packed = pack_documents(with_clashing_columns(frame(spark, rows), "ids", "pool"), tokenizer_path(), 2, pool_bytes=10**5)
+    docs = with_clashing_columns(frame(spark, rows), "ids", "pool")
+    packed = pack_documents(docs, tokenizer_path(), 2, pool_bytes=10**5)
     pieces, tokenizer = packed.orderBy("sequence_id", "offset").collect(), Tokenizer.from_file(tokenizer_path())
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
     assert bag(
@@ -77,7 +78,8 @@ def test_every_id_lies_in_exactly_one_piece_of_a_full_sequence(spark):
 
 def test_packing_ignores_the_order_of_rows(spark):
     rows = overlapping_rows(2, 60)
-    one, other = (pack_documents(docs, tokenizer_path(), 2) for docs in (frame(spark, rows), frame(spark, rows[::-1], 1)))
+    orders = frame(spark, rows), frame(spark, rows[::-1], 1)
+    one, other = (pack_documents(docs, tokenizer_path(), 2) for docs in orders)
     assert bag(one.collect()) == bag(other.collect())
 
 

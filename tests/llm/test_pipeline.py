@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cordon.llm.queries import tokenizer_path
-from tests.llm.corpora import Writer, bag, frame, odd_rows, with_clashing_columns
+from tests.llm.corpora import Writer, frame, odd_rows, with_clashing_columns
 
 
 def write_corpus(spark, folder, rows, items) -> str:
@@ -49,7 +49,7 @@ def test_each_filtering_stage_takes_odd_rows_and_returns_their_columns(spark, tm
         "decontamination": 3,
         "secret_scan": 3,
     }
-    assert bag(results["secret_scan"].where("doc_id = 10").select("text", "n_chars").collect()) == bag([("[SECRET]", 8)])
+    assert results["secret_scan"].where("doc_id = 10").select("text", "n_chars").collect() == [("[SECRET]", 8)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "rejected")]])

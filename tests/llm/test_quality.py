@@ -67,4 +67,4 @@ def test_dropping_leaves_the_columns_alone(spark, references):
 
 @pytest.mark.parametrize("rows", [[], [(1, "too short for any reference")]])
 def test_a_table_may_give_no_reference(spark, rows):
-    assert [(row.kept, row.reference) for row in judge_quality(frame(spark, rows)).collect()] == [(False, None)] * len(rows)
+    assert judge_quality(frame(spark, rows)).select("kept", "reference").collect() == [(False, None)] * len(rows)

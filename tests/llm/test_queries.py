@@ -43,7 +43,8 @@ def test_quality_rules_count_exactly_and_agree_with_the_labels(spark, data_dir,
     assert list(result[0].asDict())[:8] == [*COUNTS, "kept"]
     assert bag(row[:7] for row in result) == bag(plain_counts(*row) for row in documents)
     labels = dict(table(data_dir, "labels", "doc_id", "quality"))
-    assert np.mean([row.kept == labels[row.doc_id] for row in result if row.doc_id in labels and not row.base_failed]) > 0.99
+    judged = [row for row in result if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.99
 
 
 def test_license_labels(spark, data_dir, documents):
@@ -52,7 +53,8 @@ def test_license_labels(spark, data_dir, documents):
         labels = [",".join(sorted({label for *_, label, _ in found})) for found in (phrases, evidence)]
         return doc_id, n_words, len(phrases), starts[0], starts[-1], *labels, max([0, *(one[-1] for one in evidence)])
 
-    assert bag(queries.license_labels(spark, data_dir).collect()) == bag(expected(*plain_scan(*row)) for row in documents)
+    result = queries.license_labels(spark, data_dir).collect()
+    assert bag(result) == bag(expected(*plain_scan(*row)) for row in documents)
 
 
 def test_suffix_array_dedup(spark, data_dir, documents):
@@ -85,9 +87,11 @@ def test_benchmark_contamination_flags_the_documents_that_quote_an_item(spark, d
 
 
 def test_toxicity_scores_are_right_on_held_out_documents(spark, data_dir, documents):
-    result, labels = queries.toxicity_scores(spark, data_dir).collect(), dict(table(data_dir, "labels", "doc_id", "toxic"))
+    result = queries.toxicity_scores(spark, data_dir).collect()
+    labels = dict(table(data_dir, "labels", "doc_id", "toxic"))
     assert bag(row[:2] for row in result) == bag((doc_id, fold(doc_id, 5) == 0) for doc_id, _ in documents)
-    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in labels]).T
+    held_out = [row for row in result if row.held_out and row.doc_id in labels]
+    truth, predicted = np.array([(labels[row.doc_id], row.predicted) for row in held_out]).T
     assert predicted[truth == 1].mean() >= 0.75 and predicted[truth == 0].mean() <= 0.05
 
 
@@ -104,7 +108,8 @@ def test_near_duplicates(spark, data_dir, documents):
     sets = {doc_id: set(map(hash, shingles(text, 2))) for doc_id, text in documents}
     least = {doc_id: doc_id for doc_id in sets}
     for one, other in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
-        if 5 * len(sets[one]) >= 4 * len(sets[other]) > 0 and 9 * len(sets[one] & sets[other]) >= 4 * (len(sets[one]) + len(sets[other])):
+        smaller, larger = sets[one], sets[other]
+        if 5 * len(smaller) >= 4 * len(larger) > 0 and 9 * len(smaller & larger) >= 4 * (len(smaller) + len(larger)):
             names = {least[one], least[other]}
             least = {doc_id: min(names) if name in names else name for doc_id, name in least.items()}
     expected = [(doc_id, len(sets[doc_id]), name, doc_id == name) for doc_id, name in least.items()]

@@ -37,7 +37,7 @@ WRAPPERS = {
 }
 PIECES = [
     SECRET, ACCESS_KEY, ACCESS_KEY[:17], "token:short", "API_KEY'= '", "apikey:", "toKen=abcdefghijkl", "secret=", " ",
-    "0123456789abcde", "f", "é🙂", "\n", "%", "%41", "\\u00", "\\ud800", "&#65;", "&amp;", "​", "H4sI", "eJw", "=",
+    "0123456789abcde", "f", "é🙂", "\n", "%", "%41", "\\u00", "\\ud800", "&#65;", "&amp;", "\u200b", "H4sI", "eJw", "=",
 ]
 
 
@@ -46,7 +46,8 @@ def plain_findings(text):
     found = [(*match.span(), 0) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 12]
     found += [(*match.span(), 1) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [(*match.span(), 2) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
-    return [(("assign", "access", "hex")[kind], start, end) for start, end, kind in sorted(found, key=lambda one: one[::2])]
+    found.sort(key=lambda one: one[::2])
+    return [(("assign", "access", "hex")[kind], start, end) for start, end, kind in found]
 
 
 @settings(deadline=None, max_examples=80)
@@ -63,7 +64,7 @@ def test_a_secret_is_found_under_any_stack_of_encodings(stack):
     "before, encoded, after",
     [
         ("a%20b?", "token%253Dabcdefghijk%2541", "&x=%C3%A9"),
-        ("&lt; ", "ｔｏｋｅｎ​=abc­defghijk&#x6c;", " &gt;"),
+        ("&lt; ", "ｔｏｋｅｎ\u200b=abc\u00addefghijk&#x6c;", " &gt;"),
         ("id/" + b64(b"some text "[:9] + b"   "), b64(f"{ACCESS_KEY}X".encode()), b64(b" and more")),
     ],
 )
@@ -82,6 +83,7 @@ def test_a_compression_bomb_is_reported_and_damaged_data_is_not():
     packed = gzip.compress(b" " * 10**6 + SECRET.encode())
     assert [finding.kind for finding in find_secrets(b64(packed))] == ["assign"]
     assert [finding.kind for finding in find_secrets(b64(packed), budget=10**5)] == [UNREADABLE]
+    assert [finding.kind for finding in find_secrets("%" + "25" * 50_000, budget=10**5)] == [UNREADABLE]
     assert find_secrets(b64(packed[:3] + b"\xff" * 40)) == []
 
 

@@ -15,7 +15,8 @@ MISSPELLED = ["grumblewik", "snarrfblatt", "QUIXWOMBATZ"]
 def examples(seed, count, insults):
     writer, labels = Writer(seed), np.arange(count) % 4 == 0
     slurs = [" ".join(writer.random.choices(insults, k=2 * toxic)) for toxic in labels.tolist()]
-    return [f"{writer.text(30)} {slur} {writer.text(writer.random.randrange(50))}" for slur in slurs], labels.astype(int)
+    texts = [f"{writer.text(30)} {slur} {writer.text(writer.random.randrange(50))}" for slur in slurs]
+    return texts, labels.astype(int)
 
 
 def labels_of(spark, rows):
@@ -52,7 +53,8 @@ def test_the_sample_keeps_its_bounds_and_ignores_order_and_repeats(spark, monkey
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels, _: (texts.to_pylist(), labels.tolist()))
     texts, labels = examples(5, 80, INSULTS)
     rows, known = list(enumerate(texts)), labels_of(spark, list(enumerate(labels.tolist())))
-    sample, again = (train_classifier(frame(spark, some), known, Training(max_rows=10)) for some in (rows, rows[::-1] * 2))
+    ten = Training(max_rows=10)
+    sample, again = (train_classifier(frame(spark, some), known, ten) for some in (rows, rows[::-1] * 2))
     assert sample == again and sorted(sample[1]) == [0] * 5 + [1] * 5
     assert 0 < len("".join(train_classifier(frame(spark, rows), known, Training(max_bytes=3000))[0]).encode()) <= 3000
 
