@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--year", type=int, default=AuditSettings.year, help="the audited year")
     settings.add_argument("--extra-year", type=int, action="append", default=[], help="a further year to load")
     settings.add_argument("--seed", type=int, default=AuditSettings.seed, help="seed of the imputation")
-    settings.add_argument("--zone-ids", type=_ids, default=AuditSettings.toll_zone_ids, help="tolled places, as in 4,24")
+    settings.add_argument("--zone-ids", type=_ids, default=AuditSettings.toll_zone_ids, help="toll zone, as in 4,24")
     settings.add_argument("--border-ids", type=_ids, default=AuditSettings.border_ids, help="watched border places")
     settings.add_argument("--top", type=int, default=AuditSettings.top_locations, help="leaking locations to report")
 

@@ -77,10 +77,11 @@ def _rhythms(history: DataFrame) -> DataFrame:
 
 
 def _control_series(pickups: DataFrame, zones: DataFrame, rhythms: DataFrame) -> DataFrame:
-    """Daily pickups of each pool. Locations that adjoin the zone are left out, as riders who avoid the toll go there."""
+    """Daily pickups of each pool. Places that adjoin the zone are left out, as riders who avoid the toll go there."""
     outside = zones.where(~F.col("in_toll_zone")).join(border_locations(zones), "locationid", "left_anti")
     pooled = pickups.join(rhythms.join(outside, "locationid", "left_semi"), "locationid")
-    return materialize(pooled.groupBy("pool", "taxi_type", "date").agg(F.sum("count").alias("matched_trips")), "controls")
+    series = pooled.groupBy("pool", "taxi_type", "date").agg(F.sum("count").alias("matched_trips"))
+    return materialize(series, "controls")
 
 
 def _pool_weights(matched: DataFrame, toll_year: int) -> DataFrame:

@@ -10,8 +10,9 @@ from cordon.operators.reports import daily_trips
 from cordon.session import materialize
 
 _YEAR = timedelta(weeks=52)
-# Days after which a trip counts half: for how busy a place is, and for how its trips spread over the week.
+# Days after which a trip counts half: for the city's level, a location's recent share, and its weekday pattern.
 _LEVEL_HALF_LIFE = 14
+_SHARE_HALF_LIFE = 7
 _PATTERN_HALF_LIFE = 180
 # A location's own weekday pattern counts as much as the city's once it has this many trips.
 _TRIPS_TO_TRUST = 500
@@ -27,12 +28,12 @@ def daily_demand_forecast(clean: DataFrame, zones: DataFrame, start: date, days:
     city. Every trip picked up before ``start`` informs it, and no later one.
     """
     last, day, trips = start + timedelta(days - 1), F.col("date"), F.col("trip_count")
-    counts = materialize(daily_trips(clean.withColumnRenamed("pickup_loc", "locationid"), "locationid"), "daily-pickups")
+    counts = materialize(daily_trips(clean.withColumnRenamed("pickup_loc", "locationid"), "locationid"), "pickups")
 
     history = counts.where(day < start).withColumn("weekday", weekday(day))
     # Weights fade by whole weeks here, or the weekdays just before the start would seem busier than the others.
     age = 7 * F.floor((F.datediff(F.lit(start), day) - 1) / 7)
-    recent = F.sum(trips * _faded(age, _LEVEL_HALF_LIFE / 2)).alias("recent")
+    recent = F.sum(trips * _faded(age, _SHARE_HALF_LIFE)).alias("recent")
     lasting = F.sum(trips * _faded(age, _PATTERN_HALF_LIFE)).alias("lasting")
     all_recent, all_lasting = (total or 1.0 for total in history.agg(recent, lasting).first())
     city = history.groupBy("weekday").agg((lasting / all_lasting).alias("city_pattern"))

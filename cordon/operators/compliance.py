@@ -142,7 +142,7 @@ def adjusted_compliance(zone_trips: DataFrame) -> DataFrame:
 
 
 def second_fee_compliance(zone_trips: DataFrame, first_year: int = AUDIT_YEAR) -> DataFrame:
-    """Per service and month from ``first_year`` on, the zone trips that paid the second zone fee, the surcharge or both.
+    """Per service and month from ``first_year`` on, the zone trips that paid the second fee, the surcharge or both.
 
     As with the surcharge, a fee that isn't recorded lowers the rate. ``fee_unknown`` counts those trips.
     """

@@ -31,7 +31,8 @@ def rows_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
 def first_and_newest(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rows of each file's first and newest version, with ``is_first`` and ``is_newest``. Most are both."""
     newest = rows_of_versions(deliveries, newest_versions(deliveries)).drop("delivered_at")
-    first = landed.withColumns({"is_first": F.lit(True), "is_newest": ~F.col("source_file").isin(file_names(deliveries))})
+    is_replaced = F.col("source_file").isin(file_names(deliveries))
+    first = landed.withColumns({"is_first": F.lit(True), "is_newest": ~is_replaced})
     return first.unionByName(newest.withColumns({"is_first": F.lit(False), "is_newest": F.lit(True)}))
 
 

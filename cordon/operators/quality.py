@@ -80,7 +80,8 @@ def duplicate_trips(trips: DataFrame) -> DataFrame:
     """
     names = sorted(file_names(trips))
     numbered = literal_rows(trips.sparkSession, enumerate(names), {"file": "int", "source_file": "string"})
-    masks = [F.bit_or(F.expr(f"IF(file DIV 64 = {word}, shiftleft(1L, file), 0)")) for word in range(len(names) // 64 + 1)]
+    words = range(len(names) // 64 + 1)
+    masks = [F.bit_or(F.expr(f"IF(file DIV 64 = {word}, shiftleft(1L, file % 64), 0)")) for word in words]
     return (
         trips.join(numbered, "source_file", "left")
         .groupBy(*schemas.TRIP)

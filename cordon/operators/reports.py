@@ -20,7 +20,8 @@ _AVERAGED = ("speed_mph", "congestion_surcharge", "fare", "tip_share")
 
 def sums_by_hour(clean: DataFrame, *by: str) -> DataFrame:
     """What the yearly, speed, tip and daily reports need, per service and hour. ``pickup_time`` is the hour's start."""
-    parts = [total(_measure(name)).alias(f"{name}_{total.__name__}") for name in _AVERAGED for total in (F.sum, F.count)]
+    parts = [F.sum(_measure(name)).alias(f"{name}_sum") for name in _AVERAGED]
+    parts += [F.count(_measure(name)).alias(f"{name}_count") for name in _AVERAGED]
     hours = clean.groupBy(*by, "taxi_type", terms.pickup_date().alias("date"), terms.pickup_hour().alias("hour"))
     hour_start = midnight(F.col("date")) + minutes(60 * F.col("hour"))
     return hours.agg(F.count("*").alias(_TRIPS), *parts).withColumn("pickup_time", hour_start).drop("date", "hour")
@@ -49,7 +50,9 @@ def _count(rows: DataFrame) -> Column:
 
 
 def _mean(rows: DataFrame, name: str) -> Column:
-    return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) if _TRIPS in rows.columns else F.avg(_measure(name))
+    if _TRIPS in rows.columns:
+        return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+    return F.avg(_measure(name))
 
 
 def leakage_stats(zone_trips: DataFrame) -> DataFrame:

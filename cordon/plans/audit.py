@@ -49,7 +49,7 @@ def run_audit(
         preparation.append(lambda: stages.refresh_weather(responses, outputs, settings))
     run_side_by_side(spark, lambda step: step(), preparation)
     summaries = stages.summarise(stages.stored_clean_trips(outputs))
-    run_side_by_side(spark, lambda stage: stage(outputs, settings, summaries), [stages.build_reports, stages.score_rain])
+    run_side_by_side(spark, lambda step: step(outputs, settings, summaries), [stages.build_reports, stages.score_rain])
     if database is not None:
         outputs.register_views(database)
 

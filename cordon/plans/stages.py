@@ -170,8 +170,11 @@ def store_report(
 
 def summarise(clean: DataFrame, *by: str) -> dict[str, DataFrame]:
     """The two small tables from which all reports follow. They grow with hours and routes, not with trips."""
-    stored = run_side_by_side(clean.sparkSession, lambda name: materialize(SUMMARIES[name](clean, *by), name), SUMMARIES)
-    return dict(zip(SUMMARIES, stored, strict=True))
+
+    def store(name: str) -> DataFrame:
+        return materialize(SUMMARIES[name](clean, *by), name)
+
+    return dict(zip(SUMMARIES, run_side_by_side(clean.sparkSession, store, SUMMARIES), strict=True))
 
 
 def stored_clean_trips(outputs: OutputFolder) -> DataFrame:
@@ -195,7 +198,9 @@ def report_cells(built: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(reports.long_form(report, name, REPORTS[name].keys) for name, report in built.items())
 
 
-def compare_reports(clean: DataFrame, sides: Mapping[str, Column], settings: AuditSettings = AuditSettings()) -> DataFrame:
+def compare_reports(
+    clean: DataFrame, sides: Mapping[str, Column], settings: AuditSettings = AuditSettings()
+) -> DataFrame:
     """Every cell of the standing reports, with a column for each side: its value over the trips that the side selects.
 
     A side is null where it has no such cell, as when a location makes only one side's top three.
@@ -203,7 +208,8 @@ def compare_reports(clean: DataFrame, sides: Mapping[str, Column], settings: Aud
     summaries = summarise(clean.withColumns(dict(sides)), *sides)
 
     def cells(side: str) -> DataFrame:
-        built = {name: report.build(summaries[report.summary].where(side), settings) for name, report in REPORTS.items()}
+        own = {name: summary.where(side) for name, summary in summaries.items()}
+        built = {name: report.build(own[report.summary], settings) for name, report in REPORTS.items()}
         return report_cells(built).withColumnRenamed("value", side)
 
     return reduce(lambda one, other: one.join(other, ["report", "row_key", "measure"], "full"), map(cells, sides))

@@ -27,7 +27,7 @@ def grouped_by_month(trips: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 
 def store_by_pickup_month(classified: DataFrame, outputs: OutputFolder, table: str = "trips_by_month") -> DataFrame:
-    """Replace a store with one folder per ``taxi_type``, ``year`` and ``month`` of pickup, whichever file held a row."""
+    """Replace a store with a folder per ``taxi_type``, ``year`` and ``month`` of pickup, whichever file held a row."""
     folders = ["taxi_type", "year", "month"]
     dated = classified.withColumns({"year": terms.pickup_year(), "month": F.month("pickup_time")})
     return outputs.write_parquet(table, grouped_by_month(dated, folders), partition_by=folders)

@@ -57,8 +57,8 @@ class OutputFolder:
         """Give every finished Parquet table a view of its name in the catalog. The files stay where they are."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
         for table in filter(self.has_table, {name.removesuffix(".parquet") for name in self.folder.names()}):
-            files = _quoted(self.folder.qualified(f"{table}.parquet"))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(table)} AS FROM parquet.{files} SELECT *")
+            view, files = f"{_quoted(database)}.{_quoted(table)}", _quoted(self.folder.qualified(f"{table}.parquet"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
 
     def has_table(self, table: str) -> bool:
         return self._is_whole(f"{table}.parquet")

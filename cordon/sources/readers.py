@@ -25,7 +25,8 @@ def read_drifting_files(spark: SparkSession, layout: Mapping[str, str], *paths:
 
     def stored_layout(path: str) -> tuple[tuple[str, str], ...]:
         # A timestamp is read as it was written: a cast would bring the session's time zone in.
-        stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes if kind not in ("timestamp", "void")}
+        types = spark.read.parquet(path).dtypes
+        stored = {name.lower(): kind for name, kind in types if kind not in ("timestamp", "void")}
         return tuple((name, stored.get(name.lower(), kind)) for name, kind in layout.items())
 
     alike = defaultdict(list)

@@ -67,7 +67,7 @@ class VersionedTable:
     def partitions(self, values: Iterable[str | None]) -> DataFrame:
         """The stored rows of the partitions with these values, given as text. No other folder is even listed."""
         wanted = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in values}
-        return self._read([folder for folder in self._manifest().folders if unquote(folder.rpartition("/")[2]) in wanted])
+        return self._read([name for name in self._manifest().folders if unquote(name.rpartition("/")[2]) in wanted])
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into; the other partitions aren't opened."""

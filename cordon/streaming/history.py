@@ -24,7 +24,8 @@ class Days:
         self.months = {month for _, month in found}
         numbers = sorted(number for number, _ in found if number is not None)
         # Only the widest gaps are left out, which keeps the filter short.
-        gaps = sorted((pair for pair in zip(numbers, numbers[1:]) if pair[1] > pair[0] + 1), key=lambda at: at[0] - at[1])
+        gaps = [(before, after) for before, after in zip(numbers, numbers[1:]) if after > before + 1]
+        gaps.sort(key=lambda gap: gap[0] - gap[1])
         edges = sorted([*numbers[:1], *(edge for gap in gaps[: _MOST_RANGES - 1] for edge in gap), *numbers[-1:]])
         self._ranges = list(zip(edges[::2], edges[1::2]))
 

@@ -253,4 +253,5 @@ def test_places_are_chosen_and_tables_named_for_sql_from_the_command_line(spark,
     assert rows_of(spark.sql("SELECT total_zone_trips FROM toll.leakage_stats")) == [(2,)]
     assert rows_of(spark.sql("SELECT DISTINCT dropoff_loc FROM toll.border_stats")) == [(162,)]
     assert spark.table("toll.top_missing_surcharge_locs").isEmpty()
-    assert rows_of(spark.sql("SELECT sum(is_fraud) FROM toll.processed_trips WHERE pickup_month = '2025-01-01'")) == [(1,)]
+    flagged = "SELECT sum(is_fraud) FROM toll.processed_trips WHERE pickup_month = '2025-01-01'"
+    assert rows_of(spark.sql(flagged)) == [(1,)]

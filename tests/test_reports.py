@@ -122,7 +122,7 @@ def test_the_median_of_an_even_number_lies_between_the_middle_two(spark):
 
 
 def test_halves_of_a_cent_go_away_from_zero_as_written(spark):
-    halves = spark.range(-100_000, 100_000).selectExpr("id", "CAST(CAST((id + 0.5) / 100 AS STRING) AS DOUBLE) AS dollars")
+    halves = spark.range(-100_000, 100_000).selectExpr("id", "double(string((id + 0.5) / 100)) AS dollars")
     assert halves.withColumn("cents", cents(F.col("dollars"))).where("cents <> id + int(id >= 0)").isEmpty()
     halved = [(1.005, 1.01), (-1.005, -1.01)]
     rows = [trip(fare=fare, total_amount=total, congestion_surcharge=None, tip_amount=None) for fare, total in halved]
@@ -166,7 +166,8 @@ def test_only_the_newest_version_of_a_file_revises_the_reports(spark, tmp_path):
     unpaid, december = trip(congestion_surcharge=0.0), trip(datetime(2025, 12, 1))
     landed = [trip(), unpaid, trip(datetime(2025, 2, 1)), trip(taxi_type="green"), trip(datetime(2024, 1, 1))]
     versions = [(1, unpaid), (2, trip()), (2, trip()), (2, trip(fare=2000.0)), (1, december)]
-    data_dir = write_archive(tmp_path, landed, [row | {"delivered_at": datetime(2026, 1, day)} for day, row in versions])
+    redelivered = [row | {"delivered_at": datetime(2026, 1, day)} for day, row in versions]
+    data_dir = write_archive(tmp_path, landed, redelivered)
     cells = {row[:3]: row[3:] for row in upkeep.report_revision_after_redelivery(spark, data_dir).collect()}
     assert cells["leakage_stats", "", "total_zone_trips"] == (4, 5, 1)
     assert cells["leakage_stats", "", "compliance_rate"] == (75, 100, 25)

@@ -120,7 +120,8 @@ def test_ingest_appends_each_row_once_to_the_table_and_to_the_fraud_log(spark, t
 @pytest.mark.parametrize("name", ["stream_dedup_trips", "stream_refund_match", "stream_fraud_bursts"])
 def test_a_small_late_batch_touches_a_small_part_of_the_history(spark, tmp_path, name):
     def quick_trips(minutes, **changes) -> list[dict]:
-        return [trip(datetime(2025, 1, 1) + timedelta(minutes=at), seconds=5, pickup_loc=at % 97, **changes) for at in minutes]
+        start = datetime(2025, 1, 1)
+        return [trip(start + timedelta(minutes=at), seconds=5, pickup_loc=at % 97, **changes) for at in minutes]
 
     archive, out_dir, stored = tmp_path / "archive", str(tmp_path / "out"), 40_000
     scratch = Folder(spark, new_work_folder(spark, "any").rpartition("/")[0])
@@ -145,7 +146,7 @@ def test_a_late_batch_needs_no_more_file_system_calls_than_an_early_one(spark, t
     table, calls, per_batch = reopened(), [], []
     for method in ("exists", "names", "read_text"):
         monkeypatch.setattr(Folder, method, counted(getattr(Folder, method)))
-    monkeypatch.setattr(table, "_write", lambda batch, target: os.makedirs(table.folder.path(f"{target}/batch={batch}")))
+    monkeypatch.setattr(table, "_write", lambda batch, to: os.makedirs(table.folder.path(f"{to}/batch={batch}")))
     monkeypatch.setattr(table, "_read", calls.extend)
     for batch in range(50):
         calls.clear()
