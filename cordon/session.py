@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The library needs no special settings and changes none on a session it is given."""
+    """Start or join a session. The library needs no special settings, and leaves those of a session as they were."""
     builder = SparkSession.builder.appName("cordon").config(map={**_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
