@@ -17,6 +17,7 @@ LAST_ID = 2**63 - 1
 BROADCAST_ROWS = 1_000_000
 SLICE_BYTES = 2**20
 ROW_BYTES = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes wide, and a reader holds a whole row group.
 _WIDE_ROWS = {
     "parquet.block.size": str(8 * 2**20),
@@ -116,11 +117,13 @@ def store_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished jobs now. It does so only after a garbage collection."""
-    spark._jvm.System.gc()
-
-
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.options(**_WIDE_ROWS).parquet(path)
+    """The job's shuffle files go as soon as it ends. Spark would otherwise keep them until a garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**_WIDE_ROWS).parquet(path)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cordon.llm import arrays, blocks
 from cordon.llm.array_files import map_arrays, write_arrays
-from cordon.llm.frames import id_and_text, release_shuffles, store, store_briefly
+from cordon.llm.frames import id_and_text, store, store_briefly
 from cordon.llm.ngram_trie import PROBABILITIES, ZERO_CODE, build_levels, descend, quantise
+from cordon.operators.rows import union_all
 from cordon.session import new_work_folder
 
 MOST_CROWDED_CONTEXTS = 2**18
@@ -181,8 +182,7 @@ def _build_shards(
     every_shard = source.sparkSession.range(model.n_shards).toDF("bucket")
     shards = blocks.deal(source, ask).unionByName(every_shard, allowMissingColumns=True).groupBy("bucket")
     facts = shards.applyInArrow(write_shard, "kind string, key long, number long")
-    sums = facts.groupBy("kind", "key").agg(F.sum("number").alias("number")).toArrow()
-    release_shuffles(source.sparkSession)
+    sums = store(facts.groupBy("kind", "key").agg(F.sum("number").alias("number")), "facts").toArrow()
     kinds, keys, numbers = (column.to_numpy() for column in sums.columns)
 
     def of_kind(kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -259,9 +259,7 @@ def _encode(model: LanguageModel, texts: DataFrame) -> DataFrame:
 
     found = texts.join(blocks.poll(texts, ask, np.uint64, look_up, "found"), "block")
     schema = f"block long, rows array<struct<{_PER_DOCUMENT}>>, numbers binary, id_gaps binary, unigrams binary"
-    coded = store(blocks.map_blocks(found, encode, schema), "tokens")
-    release_shuffles(texts.sparkSession)
-    return coded
+    return store(blocks.map_blocks(found, encode, schema), "tokens")
 
 
 def _fit_ngrams(
@@ -317,9 +315,9 @@ def _look_up_ngrams(model: LanguageModel, coded: DataFrame, order: int) -> DataF
         answers["backoff"][spread] = model.crowded[f"backoffs{order}"][which]
         return answers
 
-    found = store(blocks.poll(coded, ask, entry_type, look_up, f"found{order}"), "ngrams")
-    release_shuffles(coded.sparkSession)
-    return found
+    # Longer n-grams are asked for in more waves, so that no shuffle is larger than that of the pairs.
+    waves = [coded.where(F.pmod(F.xxhash64("block"), F.lit(order - 1)) == wave) for wave in range(order - 1)]
+    return union_all(store(blocks.poll(wave, ask, entry_type, look_up, f"found{order}"), "ngrams") for wave in waves)
 
 
 def _score(model: LanguageModel, coded: DataFrame) -> DataFrame:

@@ -64,7 +64,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = rows.join(rows.groupBy("group").agg(F.min("key").alias("keeper")), "group")
     keeps = F.col("key") == F.col("keeper")
     surplus = store(rows.where(~keeps | (F.col("count") > 1)).select("key", keeps.alias("keeps")), "surplus")
-    frames.release_shuffles(docs.sparkSession)
     kept, repeated_keepers = frames.filter_by_key(docs, surplus, "left_anti"), surplus.where("keeps")
     if repeated_keepers.isEmpty():
         return kept
@@ -84,7 +83,6 @@ def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     search = _Search(texts, nodes, similarity)
     components = store(connected_components(search.links_within_tiles()), "components")
-    frames.release_shuffles(docs.sparkSession)
     merged = store(connected_components(search.links_across(components)), "components")
 
     rows = _relabelled(rows.withColumn("node", F.coalesce("first", "node")), components)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cordon.llm import arrays, blocks
-from cordon.llm.frames import id_and_text, release_shuffles, store
+from cordon.llm.frames import id_and_text, store
 from cordon.llm.suffix_sort import SuffixSorter
 
 _IN_ONE_BLOCK, _SHARED, _CROWDED = range(3)
@@ -58,7 +58,6 @@ def remove_repeated_bytes(
         return candidates.entries(), candidates.buckets
 
     seeds = store(blocks.poll(corpus, ask_seeds, _SEED_ENTRY, count_seeds, "seeds"), "seeds")
-    release_shuffles(docs.sparkSession)
     corpus = corpus.join(seeds, "block", "left")
     marks = blocks.poll(corpus, ask_suffixes, layout.entry_type, lambda _, sent: _mark_bucket(sent, length), "marks")
     marked = corpus.join(marks, "block", "left")
