@@ -29,4 +29,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
 
 
 def _locate(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and the path of an address as Hadoop writes it."""
+    if uri.startswith(("file:", "/")):
+        return pafs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     return pafs.FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)

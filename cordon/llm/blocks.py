@@ -3,22 +3,25 @@
 Documents are stored once in *blocks* of a few megabytes. A block reduces its keys to distinct entries and sends them
 to hash buckets, as one compressed row per bucket: a *parcel*. Spark groups the parcels by bucket, and joins the
 buckets' answers back to the blocks. A key reaches its bucket once per block however often it occurs, and an answer
-needs no address, because it comes back in the order of asking.
+needs no address, because it comes back in the order of asking. Where buckets outnumber a block's keys, this turns
+into an ordinary shuffle of one row per key.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cordon.llm.arrays import offsets_of, run_heads, runs, slices
+from cordon.llm.arrays import binaries, offsets_of, run_heads, runs, slices
 from cordon.llm.frames import LAST_ID, text_weights
 from cordon.llm.texts import Texts
 
 BLOCK_BYTES = 4 * 2**20
+_LEAST_COMPRESSED = 256
 
 # Takes the columns of a block; gives its entries and the bucket of each.
 Ask = Callable[[dict], tuple[np.ndarray, np.ndarray]]
@@ -80,7 +83,7 @@ def deal(blocks: DataFrame, ask: Ask) -> DataFrame:
         return {
             "bucket": buckets[order[firsts]].astype(np.int64),
             "block": np.full(len(firsts), block["block"]),
-            "parcel": _parcels(entries.take(order), sizes),
+            "parcel": pack_parcels(entries.take(order), sizes),
         }
 
     return map_blocks(blocks, parcels_of, "bucket long, block long, parcel binary")
@@ -95,11 +98,9 @@ def poll(
     """
 
     def reply(parcels: pa.Table) -> pa.Table:
-        entries = [unpack(parcel.as_py(), entry_type) for parcel in parcels["parcel"]]
-        sizes = np.array([len(part) for part in entries])
-        entries = _joined(entries, entry_type)
+        entries, sizes = unpack_parcels(parcels["parcel"].combine_chunks(), entry_type)
         answers = answer(parcels["bucket"][0].as_py(), entries)
-        return parcels.drop_columns("parcel").append_column("parcel", _parcels(answers, sizes))
+        return parcels.drop_columns("parcel").append_column("parcel", pack_parcels(answers, sizes))
 
     replies = deal(blocks, ask).groupBy("bucket").applyInArrow(reply, "bucket long, block long, parcel binary")
     return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel"))).parcel.alias(name))
@@ -109,7 +110,7 @@ def in_asked_order(parcels: Sequence[bytes] | None, buckets: np.ndarray, answer_
     """The answers to the entries that a block sent to ``buckets``."""
     places = np.empty(len(buckets), np.int64)
     places[np.argsort(buckets, kind="stable")] = np.arange(len(buckets))
-    return unpack_all(parcels or [], answer_type).take(places)
+    return unpack_parcels(pa.array(parcels or [], pa.binary()), answer_type)[0].take(places)
 
 
 def records(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -120,24 +121,34 @@ def records(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress an array byte plane by byte plane, so that the upper bytes of small or sorted numbers cost nothing."""
+    """Compress an array byte plane by byte plane, so that the upper bytes of small or sorted numbers cost nothing.
+
+    A very short array stays as it is, and its length tells it apart.
+    """
+    if values.nbytes < _LEAST_COMPRESSED:
+        return values.tobytes()
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
-    return zstandard.compress(np.ascontiguousarray(planes).ravel(), 1)
+    return zstandard.compress(np.ascontiguousarray(planes).ravel(), 1).ljust(_LEAST_COMPRESSED, b"\0")
 
 
 def unpack(packed: bytes, value_type: np.dtype) -> np.ndarray:
+    if len(packed) < _LEAST_COMPRESSED:
+        return np.frombuffer(packed, value_type)
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(value_type).itemsize, -1)
     return planes.T.ravel().view(value_type)
 
 
-def unpack_all(parcels: Sequence[bytes], value_type: np.dtype) -> np.ndarray:
-    return _joined([unpack(parcel, value_type) for parcel in parcels], value_type)
-
-
-def _joined(parts: Sequence[np.ndarray], value_type: np.dtype) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)]).view(value_type)
+def pack_parcels(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """``pack`` for each segment. The more buckets there are, the shorter parcels get, so those need no Python call."""
+    n_bytes, offsets = sizes * values.itemsize, offsets_of(sizes)
+    large = n_bytes >= _LEAST_COMPRESSED
+    compressed = pa.array([pack(values[offsets[at] : offsets[at + 1]]) for at in np.flatnonzero(large)], pa.binary())
+    return pc.replace_with_mask(binaries(values, n_bytes), pa.array(large), compressed)
 
 
-def _parcels(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = offsets_of(sizes).tolist()
-    return pa.array([pack(values[low:high]) for low, high in zip(offsets, offsets[1:])], pa.binary())
+def unpack_parcels(parcels: pa.Array, value_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all parcels end to end, and how many each one has."""
+    large = pc.greater_equal(pc.binary_length(parcels), _LEAST_COMPRESSED)
+    opened = pa.array((unpack(parcel.as_py(), value_type).tobytes() for parcel in parcels.filter(large)), pa.binary())
+    plain = Texts.of(pc.replace_with_mask(parcels, large, opened))
+    return plain.data.view(value_type), plain.sizes // np.dtype(value_type).itemsize

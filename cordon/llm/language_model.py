@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordon.llm import arrays, blocks
@@ -26,6 +26,7 @@ from cordon.llm.frames import id_and_text, store, store_briefly
 from cordon.llm.ngram_trie import PROBABILITIES, ZERO_CODE, build_levels, descend, quantise
 from cordon.operators.rows import union_all
 from cordon.session import new_work_folder
+from cordon.sources.filesystem import Folder
 
 MOST_CROWDED_CONTEXTS = 2**18
 _UNKNOWN = 0
@@ -49,7 +50,8 @@ class LanguageModel:
     crowded: dict[str, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, folder: str) -> "LanguageModel":
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        folder = Folder(spark, folder).qualified("")
         stored = {name: values.copy() for name, values in map_arrays(f"{folder}/header.arrow").items()}
         return cls(folder, *stored.pop("sizes").tolist(), stored)
 
@@ -95,8 +97,9 @@ def fit_and_score(
     """
     if order < 2 or not 0 < discount < 1 or strength < 0:
         raise ValueError("The order must be at least 2, the discount between 0 and 1, and the strength not negative.")
+    spark = docs.sparkSession
     with _text_blocks(docs, training, block_bytes) as texts:
-        folder = folder or new_work_folder(docs.sparkSession, "language-model")
+        folder = Folder(spark, folder or new_work_folder(spark, "language-model")).qualified("")
         model = LanguageModel(folder, order, blocks.bucket_count(texts, 2 * block_bytes))
         # There are fewer tokens than bytes, which bounds the number of contexts above this count.
         crowded_count = max(block_bytes // 8, blocks.total_bytes(texts) // MOST_CROWDED_CONTEXTS)
@@ -171,8 +174,9 @@ def _build_shards(
     """
 
     def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = [parcel for batch in batches for parcel in batch["parcel"].drop_null().to_pylist()]
-        stored, facts = build(key[0].as_py(), blocks.unpack_all(parcels, entry_type)) if parcels else ({}, {})
+        parcels = pa.concat_arrays([batch["parcel"].drop_null() for batch in batches])
+        entries = blocks.unpack_parcels(parcels, entry_type)[0]
+        stored, facts = build(key[0].as_py(), entries) if len(entries) else ({}, {})
         write_arrays(model.shard_path(order, key[0].as_py()), stored)
         for kind, (keys, numbers) in facts.items():
             keys, numbers = np.asarray(keys, np.uint64).view(np.int64), np.asarray(numbers, np.int64)

@@ -65,7 +65,7 @@ def pack_documents(
             for part in arrays.slices(frames.text_weights(batch["text"]), blocks.BLOCK_BYTES):
                 ids, counts = encoder.value.encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
-                packed = pa.array(map(blocks.pack, np.split(ids, np.cumsum(counts + 1)[:-1])), pa.binary())
+                packed = blocks.pack_parcels(ids, counts + 1)
                 pools = arrays.bucket_of(draws[part], n_pools).astype(np.int64)
                 columns = {"pool": pools, "draw": draws[part].view(np.int64), "doc_id": batch["doc_id"][part]}
                 yield pa.record_batch({**columns, "ids": packed})

@@ -115,11 +115,11 @@ def test_scores_match_brute_force(spark, order, block_bytes):
 
 
 def test_a_stored_model_scores_new_and_very_long_texts(spark, tmp_path):
-    rows = overlapping_rows(8, 30)
-    fit_and_score(frame(spark, rows), F.lit(True), order=2, folder=str(tmp_path))
+    rows, folder = overlapping_rows(8, 30), str(tmp_path / "my model")
+    fit_and_score(frame(spark, rows), F.lit(True), order=2, folder=folder)
     seen = rows[0][1]
     others = [(1, seen), (2, " ".join(reversed(seen.split()))), (3, Writer(1).text(20_000))]
-    scores = score_documents(frame(spark, others), LanguageModel.load(str(tmp_path)), block_bytes=2**15)
+    scores = score_documents(frame(spark, others), LanguageModel.load(spark, folder), block_bytes=2**15)
     assert_scored_like(scores, others, PlainModel([text for _, text in rows], 2))
 
 

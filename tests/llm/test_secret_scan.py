@@ -83,7 +83,7 @@ def test_a_compression_bomb_is_reported_and_damaged_data_is_not():
     packed = gzip.compress(b" " * 10**6 + SECRET.encode())
     assert [finding.kind for finding in find_secrets(b64(packed))] == ["assign"]
     assert [finding.kind for finding in find_secrets(b64(packed), budget=10**5)] == [UNREADABLE]
-    assert [finding.kind for finding in find_secrets("%" + "25" * 50_000, budget=10**5)] == [UNREADABLE]
+    assert [finding.kind for finding in find_secrets("&" + "amp;" * 25_000, budget=10**5)] == [UNREADABLE]
     assert find_secrets(b64(packed[:3] + b"\xff" * 40)) == []
 
 
