@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from cordon.functions import terms
 from cordon.functions.clock import each_day, is_weekend, month_start
-from cordon.functions.stats import Z_95, percent_change
+from cordon.functions.stats import Z_95, percent_change, sum_if
 from cordon.operators.zones import border_locations
 from cordon.session import materialize
 from cordon.settings import AUDIT_YEAR
 
 WET_DAY_MM = 1
 _HOURS_PER_DAYPART = 6
-# Matched places count as much as all outside places together once they had this many pickups before the toll.
-_TRIPS_TO_TRUST = 200
+# By about this share, one kind of place drifts from the whole city in a year even where the counts don't show it.
+_USUAL_DRIFT = 0.07
 
 
 def toll_counterfactual_demand(
@@ -85,11 +85,16 @@ def _control_series(pickups: DataFrame, zones: DataFrame, rhythms: DataFrame) ->
 
 
 def _pool_weights(matched: DataFrame, toll_year: int) -> DataFrame:
-    """How far each pool is trusted, and the factor ``to_city`` that brings it to the size of all pools together."""
-    history, size = matched.where(F.year("date") < toll_year), F.sum("matched_trips")
-    city_size = history.agg(size).first()[0] or 0
-    weight = size / (size + _TRIPS_TO_TRUST)
-    return history.groupBy("pool").agg(weight.alias("matched_weight"), (city_size / size).alias("to_city"))
+    """How far each pool is trusted, and the factor ``to_city`` that brings it to the size of all pools together.
+
+    The weight sets a pool's sampling variance against the bias that the whole city would bring in its place, which is
+    the larger the more their growth differs.
+    """
+    before, after = (sum_if(F.year("date") == year, F.col("matched_trips")) + 1 for year in (toll_year - 1, toll_year))
+    city_before, city_after = matched.agg(before, after).first()
+    squared_bias = _USUAL_DRIFT**2 + F.log(after / before * city_before / city_after) ** 2
+    weight = squared_bias / (squared_bias + 1 / before + 1 / after)
+    return matched.groupBy("pool").agg(weight.alias("matched_weight"), (city_before / before).alias("to_city"))
 
 
 def _project(days: DataFrame, toll_year: int) -> DataFrame:
