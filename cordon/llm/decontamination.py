@@ -176,7 +176,8 @@ class _Index:
         edits = self._tolerance.edits(int(self._sizes[passages].max()))
         hasher = WalkHasher.for_recall(width, edits, self._tolerance.recall, self._tolerance.seed)
         starts = np.unique(np.concatenate((self._offsets[passages], self._offsets[passages + 1] - width)))
-        keys = np.concatenate([keys.T for _, keys in _window_keys(hasher, self._symbols, starts, width)]).ravel()
+        hashed = _window_keys(hasher, self._symbols, starts, starts + width, width)
+        keys = np.concatenate([keys.T for _, keys in hashed]).ravel()
         order = np.argsort(keys)
         self._has_key[_slots(keys)] = True
         owner = (np.searchsorted(self._offsets, starts, side="right") - 1).astype(np.int32)
@@ -184,14 +185,16 @@ class _Index:
 
     def _collisions(self, words: Spans, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """``passage * len(symbols) + start`` for the windows that share a key with a passage."""
-        known_pairs = np.append(0, np.cumsum(self._has_pair[_pair_slots(symbols)], dtype=np.uint8)).astype(np.uint8)
+        is_known = np.pad(self._has_pair[_pair_slots(symbols)], (1, PASSAGE_WORDS))
+        # The sums wrap around, but no window has enough pairs for their differences to be wrong.
+        known_before = np.cumsum(is_known, dtype=np.uint8)
         for size in self._classes:
-            if size.width > len(symbols):
-                continue
-            in_window = known_pairs[size.width - 1 :] - known_pairs[: len(symbols) - size.width + 1]
-            starts = np.flatnonzero(in_window >= max(size.width - 1 - 2 * size.edits, 0))
-            starts = starts[starts + size.width <= words.offsets[np.searchsorted(words.offsets, starts, side="right")]]
-            for hashed, keys in _window_keys(size.hasher, symbols, starts, size.width):
+            needed = max(size.width - 1 - 2 * size.edits, 0)
+            in_window = known_before[size.width - 1 :][: len(symbols)] - known_before[: len(symbols)]
+            starts = np.flatnonzero(in_window >= needed)
+            ends = np.minimum(starts + size.width, words.offsets[np.searchsorted(words.offsets, starts, side="right")])
+            enough = known_before[ends - 1] - known_before[starts] >= needed
+            for hashed, keys in _window_keys(size.hasher, symbols, starts[enough], ends[enough], size.width):
                 hopeful = np.flatnonzero(self._has_key[_slots(keys)])
                 low, high = (np.searchsorted(size.keys, keys.ravel()[hopeful], side) for side in ("left", "right"))
                 passages = size.passages[arrays.ranges(low, high - low)].astype(np.int64)
@@ -212,8 +215,11 @@ class _Index:
 
 
 def _window_keys(
-    hasher: WalkHasher, symbols: np.ndarray, starts: np.ndarray, width: int
+    hasher: WalkHasher, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and keys of a few windows at a time. One that its text's end cuts short is filled up."""
     for low in range(0, len(starts), _WINDOWS_PER_CALL):
-        part = starts[low : low + _WINDOWS_PER_CALL]
-        yield part, hasher.keys(symbols[part[:, None] + np.arange(width)].astype(np.uint32))
+        part = slice(low, low + _WINDOWS_PER_CALL)
+        places = starts[part, None] + np.arange(width)
+        windows = np.where(places < ends[part, None], symbols.take(places, mode="clip"), 1)
+        yield starts[part], hasher.keys(windows.astype(np.uint32))

@@ -115,6 +115,39 @@ _WORDINGS = _rules(
     ("cc0-1.0", "commons+publicdomain", "creativecommons org publicdomain zero 1 0"),
     ("cc0-1.0", "right+waived", "has waived all copyright and related or neighbou?ring rights"),
     ("gfdl", "licen+documentation", "a copy of the license is included in the section entitled gnu free documentation"),
+    ("gpl", "licen+take away", "licenses for most software (?:and other practical works )?are designed to take away"
+     " your freedom to share and change (?:it|the works) by contrast the gnu general public license is"),
+    ("agpl-3.0", "licen+network server", "copyleft license for software and other kinds of works specifically designed"
+     " to ensure cooperation with the community in the case of network server software"),
+    ("apache-2.0", "licen+compliance", "you may not use this file except in compliance with the license you may obtain"
+     " a copy of the license at https? www apache org"),
+    ("apache-1.1", "apache+developed by", "this product includes software developed by the apache software foundation"),
+    ("openssl", "software+openssl", "this product includes software developed by the openssl project"),
+    ("php", "software+php", "this product includes php software freely available from"),
+    ("bsd-3-clause-clear", "licen+patent", "no express or implied licenses to any party s patent rights are granted"),
+    ("x11", "software+x consortium", "the name of the x consortium shall not be used in advertising"),
+    ("ncsa", "software+deal with", "to deal with the software without restriction including without limitation"),
+    ("tcl", "permi+authors hereby", "the authors hereby grant permission to use copy modify distribute and license"),
+    ("ofl", "software+font", "neither the font software nor any of its individual components"),
+    ("lppl", "public+latex", "may be distributed and or modified under the conditions of the latex project public"),
+    ("epl", "public+accompanying", "accompanying materials are made available under the terms of the eclipse public"
+     " license which"),
+    ("eupl", "eupl+commission", "as soon they will be approved by the european commission subsequent versions of the"
+     " eupl"),
+    ("cecill", "licen+french law", "governed by the cecill (?:[bc] )?license under french law"),
+    ("sqlite-blessing", "right+blessing", "disclaims copyright to this source code in place of a legal notice here is"
+     " a blessing"),
+    ("ogl-uk", "public+sector", "contains public sector information licensed under"),
+    ("us-government", "right+government", "work of the (?:u s|us|united states) government and is not subject to"
+     " copyright"),
+    ("ietf-trust", "right+ietf", "ietf trust and the persons identified as the document authors all rights reserved"),
+    ("verbatim", "permi+verbatim", "verbatim copying and distribution of this entire article (?:is|are) permitted"),
+    ("personal-use", "permi+personal", "personal use of this material is permitted"),
+    ("personal-use", "permi+classroom", "permission to make digital or hard copies of (?:all or part|part or all) of"
+     " this work for personal or classroom use"),
+    ("proprietary", "redistribut+broadcast", "may not be published broadcast rewritten or redistributed"),
+    ("proprietary", "permi+prohibited", "reproduction (?:in whole or in part )?without (?:prior )?(?:written )?"
+     "permission is (?:strictly )?prohibited"),
     ("proprietary", "permi+reproduced", "no part of this (?:[^ ]+ ){1,3}may be reproduced (?:[^ ]+ ){0,40}?permission"),
 )
 
@@ -131,6 +164,11 @@ _VARIANTS = _rules(
     ("classpath-exception", "exception+classpath", "classpath exception"),
     ("llvm-exception", "exception+llvm", "llvm exceptions?"),
     ("gcc-exception", "exception+gcc", "gcc runtime library exception"),
+    ("autoconf-exception", "exception+autoconf", "autoconf (?:configure script )?exception"),
+    ("bison-exception", "exception+bison", "bison (?:parser skeleton )?exception"),
+    ("font-exception", "exception+font", "(?:gpl|with) font exception"),
+    ("openjdk-assembly-exception", "exception+openjdk", "openjdk assembly exception"),
+    ("universal-foss-exception", "exception+foss", "universal foss exception"),
     ("commons-clause", "commons+clause", f"commons clause {_LICENSE} condition"),
 )
 
@@ -204,6 +242,81 @@ _NAMES = _rules(
     ("cecill", "licen+cecill", f"cecill (?:[bc] )?{_LICENSE}|{_LICENSE} (?:de logiciel libre )?cecill"),
     ("sleepycat", "licen+sleepycat", f"sleepycat {_LICENSE}"),
     ("ofl", "licen+font", f"open font {_LICENSE}"),
+    ("aal", "licen+assurance", f"attribution assurance {_LICENSE}"),
+    ("afl", "licen+academic", f"academic free {_LICENSE}"),
+    ("aladdin", "public+aladdin", f"aladdin free public {_LICENSE}"),
+    ("apl-1.0", "public+adaptive", f"adaptive public {_LICENSE}"),
+    ("arphic", "public+arphic", f"arphic public {_LICENSE}"),
+    ("bitstream-vera", "licen+bitstream", f"bitstream vera (?:fonts? )?{_LICENSE}"),
+    ("bittorrent", "licen+bittorrent", f"bittorrent open source {_LICENSE}"),
+    ("bzip2", "licen+bzip2", f"bzip2 (?:and libbzip2 )?{_LICENSE}"),
+    ("cal-1.0", "licen+autonomy", f"cryptographic autonomy {_LICENSE}"),
+    ("cern-ohl", "licen+cern", f"cern open hardware {_LICENSE}"),
+    ("cnri-python", "licen+cnri", f"cnri (?:python|open source) {_LICENSE}"),
+    ("condor-1.1", "public+condor", f"condor public {_LICENSE}"),
+    ("cpol", "licen+code project", f"code project open {_LICENSE}"),
+    ("curl", "licen+curl", f"(?:lib)?curl {_LICENSE}|license identifier curl"),
+    ("design-science", "licen+design science", f"design science {_LICENSE}"),
+    ("ecl", "licen+educational", f"educational community {_LICENSE}"),
+    ("efl", "licen+eiffel", f"eiffel forum {_LICENSE}"),
+    ("entessa", "public+entessa", f"entessa public {_LICENSE}"),
+    ("eudatagrid", "licen+datagrid", f"eu datagrid software {_LICENSE}"),
+    ("fair-source", "licen+fair source", f"fair source {_LICENSE}"),
+    ("frameworx-1.0", "licen+frameworx", f"frameworx open {_LICENSE}"),
+    ("freeimage", "public+freeimage", f"freeimage public {_LICENSE}"),
+    ("gsoap", "public+gsoap", f"gsoap public {_LICENSE}"),
+    ("hippocratic", "licen+hippocratic", f"hippocratic {_LICENSE}"),
+    ("hpnd", "permi+historical", "historical permission notice and disclaimer"),
+    ("icu", "licen+icu", f"icu {_LICENSE}"),
+    ("ijg", "licen+jpeg", f"independent jpeg group (?:s )?{_LICENSE}"),
+    ("imagemagick", "licen+imagemagick", f"imagemagick {_LICENSE}"),
+    ("info-zip", "licen+info zip", f"info zip {_LICENSE}"),
+    ("intel", "licen+intel", f"intel open source {_LICENSE}"),
+    ("interbase-1.0", "public+interbase", f"interbase public {_LICENSE}"),
+    ("ipa", "licen+ipa font", f"ipa font {_LICENSE}"),
+    ("lal", "licen+art", f"licence art libre|free art {_LICENSE}"),
+    ("liliq", "licen+libre du", "licence libre du qu[éÉe]bec"),
+    ("lpl", "public+lucent", f"lucent public {_LICENSE}"),
+    ("miros", "licen+miros", f"miros {_LICENSE}"),
+    ("motosoto", "licen+motosoto", f"motosoto (?:open source )?{_LICENSE}"),
+    ("ms-lpl", "public+microsoft", f"microsoft limited public {_LICENSE}"),
+    ("ms-rsl", "licen+microsoft", f"microsoft reference source {_LICENSE}"),
+    ("ngpl", "public+nethack", f"nethack general public {_LICENSE}"),
+    ("nlod", "licen+norwegian", f"norwegian {_LICENSE} for open government data"),
+    ("nokia", "licen+nokia", f"nokia open source {_LICENSE}"),
+    ("nposl-3.0", "licen+non profit", f"non profit open software {_LICENSE}"),
+    ("npsl", "public+nmap", f"nmap public source {_LICENSE}"),
+    ("ntp", "licen+ntp", f"ntp {_LICENSE}"),
+    ("oclc-2.0", "public+oclc", f"oclc research public {_LICENSE}"),
+    ("ogl-canada", "licen+canada", f"open government {_LICENSE} canada"),
+    ("ogtsl", "licen+test suite", f"open group test suite {_LICENSE}"),
+    ("opl-uk", "licen+parliament", f"open parliament {_LICENSE}"),
+    ("opubl-1.0", "public+open publication", f"open publication {_LICENSE}"),
+    ("osl", "licen+open software", f"open software {_LICENSE}"),
+    ("parity", "public+parity", f"parity public {_LICENSE}"),
+    ("prosperity", "public+prosperity", f"prosperity public {_LICENSE}"),
+    ("rpl", "public+reciprocal", f"reciprocal public {_LICENSE}"),
+    ("rpsl-1.0", "public+realnetworks", f"realnetworks public source {_LICENSE}"),
+    ("rsal", "licen+redis source", f"redis source available {_LICENSE}"),
+    ("rscpl", "public+ricoh", f"ricoh source code public {_LICENSE}"),
+    ("ruby", "licen+ruby", f"ruby (?:s )?{_LICENSE}"),
+    ("sendmail", "licen+sendmail", f"sendmail (?:open source )?{_LICENSE}"),
+    ("sgi-b", "licen+sgi", f"sgi free software {_LICENSE} b"),
+    ("shl", "licen+solderpad", f"solderpad hardware {_LICENSE}"),
+    ("simpl-2.0", "public+simple", f"simple public {_LICENSE}"),
+    ("sissl", "licen+sun industry", f"sun industry standards source {_LICENSE}"),
+    ("spl-1.0", "public+sun public", f"sun public {_LICENSE}"),
+    ("sugarcrm", "public+sugarcrm", f"sugarcrm public {_LICENSE}"),
+    ("tapr-ohl", "licen+tapr", f"tapr open hardware {_LICENSE}"),
+    ("ubuntu-font", "licen+ubuntu", f"ubuntu font {_LICENSE}"),
+    ("vsl-1.0", "licen+vovida", f"vovida software {_LICENSE}"),
+    ("watcom-1.0", "public+watcom", f"open watcom public {_LICENSE}"),
+    ("wxwindows", "licen+wxwi", f"wxwi(?:ndows|dgets) (?:library )?{_LICENSE}"),
+    ("xfree86", "licen+xfree86", f"xfree86 (?:1 1 )?{_LICENSE}"),
+    ("ypl", "public+yahoo", f"yahoo public {_LICENSE}"),
+    ("zend-2.0", "licen+zend", f"zend (?:engine )?{_LICENSE}"),
+    ("zimbra", "public+zimbra", f"zimbra public {_LICENSE}"),
+    ("zpl", "public+zope", f"zope public {_LICENSE}"),
     ("sspl-1.0", "public+server side", f"server side public {_LICENSE}"),
     ("busl-1.1", "licen+business", f"business source {_LICENSE}"),
     ("elastic", "licen+elastic", f"elastic {_LICENSE}"),

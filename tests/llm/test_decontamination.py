@@ -82,3 +82,9 @@ def test_odd_rows_and_very_long_texts_on_both_sides(spark):
 def test_either_table_may_be_empty(spark, rows, items):
     flags = flag_contaminated(frame(spark, rows), benchmark_of(spark, items))
     assert bag(flags.collect()) == bag((doc_id, False, 0, None) for doc_id, _ in rows)
+
+
+def test_a_document_that_is_shorter_than_its_item_is_found(spark):
+    words = Writer(3).words(32)
+    rows = [(at, " ".join(words[:at] + words[at + 1 :])) for at in range(32)]
+    assert drop_contaminated(frame(spark, rows), benchmark_of(spark, [(1, " ".join(words))])).isEmpty()

@@ -3,6 +3,9 @@
 import random
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from cordon.llm.license_signatures import PHRASES, SIGNATURES, Signature
 from cordon.llm.licenses import scan_licenses
 from tests.llm.corpora import bag, frame, odd_rows, with_clashing_columns
@@ -93,4 +96,16 @@ def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
 
 
 def test_there_are_hundreds_of_different_signatures():
-    assert len({rule.pattern for rule in SIGNATURES}) == len(SIGNATURES) > 200
+    assert len({rule.pattern for rule in SIGNATURES}) == len(SIGNATURES) > 300
+
+
+def test_keywords_never_hide_a_match():
+    for rule in SIGNATURES:
+        without_lookahead = re.sub(r"\(\?![^)]*\)", "", rule.pattern)
+
+        @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+        @given(st.from_regex(without_lookahead.replace("[^ ]+", "x"), fullmatch=True))
+        def has_keywords(keywords, match):
+            assert all(keyword in f" {match} " for keyword in keywords)
+
+        has_keywords(rule.keywords)
