@@ -125,7 +125,8 @@ _WORDINGS = _rules(
     ("openssl", "software+openssl", "this product includes software developed by the openssl project"),
     ("php", "software+php", "this product includes php software freely available from"),
     ("bsd-3-clause-clear", "licen+patent", "no express or implied licenses to any party s patent rights are granted"),
-    ("x11", "software+x consortium", "the name of the x consortium shall not be used in advertising"),
+    ("x11", "software+x consortium", "the name of the x consortium shall not be used in advertising or otherwise to"
+     " promote the sale use or other dealings in this software"),
     ("ncsa", "software+deal with", "to deal with the software without restriction including without limitation"),
     ("tcl", "permi+authors hereby", "the authors hereby grant permission to use copy modify distribute and license"),
     ("ofl", "software+font", "neither the font software nor any of its individual components"),
