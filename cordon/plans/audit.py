@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cordon.operators.rows import literal_rows, union_all
 from cordon.plans import stages
-from cordon.session import run_side_by_side
+from cordon.session import run_together
 from cordon.settings import AuditSettings
 from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
@@ -47,9 +47,8 @@ def run_audit(
         preparation.append(lambda: stages.check_sources(pages, landing, outputs, settings))
     if responses is not None:
         preparation.append(lambda: stages.refresh_weather(responses, outputs, settings))
-    run_side_by_side(spark, lambda step: step(), preparation)
-    summaries = stages.summarise(stages.stored_clean_trips(outputs))
-    run_side_by_side(spark, lambda step: step(outputs, settings, summaries), [stages.build_reports, stages.score_rain])
+    processed, *_ = run_together(spark, *preparation)
+    run_together(spark, lambda: _report(outputs, settings), lambda: stages.log_fraud(processed, outputs, settings))
     if database is not None:
         outputs.register_views(database)
 
@@ -57,6 +56,15 @@ def run_audit(
     return results.where("available").select(F.col("name").alias("output"), "row_count")
 
 
+def _report(outputs: OutputFolder, settings: AuditSettings) -> None:
+    summaries = stages.summarise(stages.stored_clean_trips(outputs))
+    run_together(
+        outputs.spark,
+        lambda: stages.score_rain(outputs, settings, summaries),
+        lambda: stages.build_reports(outputs, settings, summaries),
+    )
+
+
 def prepare_trips(
     landing: LandingFolder, outputs: OutputFolder, settings: AuditSettings = AuditSettings(), resume: bool = False
 ) -> DataFrame:
@@ -72,7 +80,7 @@ def prepare_trips(
         outputs.set_stamp(table, stamp)
 
     ensure(stages.RAW_TRIPS, lambda: stages.load_trips(landing, outputs, settings))
-    ensure(stages.PROCESSED_TRIPS, lambda: stages.check_fraud(outputs, settings))
+    ensure(stages.PROCESSED_TRIPS, lambda: stages.store_processed(outputs.table(stages.RAW_TRIPS), outputs, settings))
     return outputs.table(stages.PROCESSED_TRIPS)
 
 

@@ -16,7 +16,7 @@ from cordon.operators.rows import union_all
 from cordon.operators.trips import normalize_trips
 from cordon.operators.zones import zone_trips
 from cordon.plans.stores import grouped_by_month
-from cordon.session import materialize, run_side_by_side
+from cordon.session import materialize, run_side_by_side, run_together
 from cordon.settings import AuditSettings, Donor
 from cordon.sources.outputs import OutputFolder
 
@@ -126,8 +126,12 @@ def load_trips(files: TripFiles, outputs: OutputFolder, settings: AuditSettings
 
     One further column, ``source_file``, traces a real row to its file and is null for imputed rows.
     """
-    parts = [(service, files.scan(service, year)) for service in settings.services for year in settings.loaded_years]
-    imputed = impute_missing_month(files, outputs, settings)
+    years = [(service, year) for service in settings.services for year in settings.loaded_years]
+    parts, imputed = run_together(
+        outputs.spark,
+        lambda: [(service, files.scan(service, year)) for service, year in years],
+        lambda: impute_missing_month(files, outputs, settings),
+    )
     if imputed is not None:
         parts.append((settings.imputed_service, imputed.withColumn("source_file", F.lit(None).cast("string"))))
     trips = union_all(normalize_trips(rows, service, keep=["source_file"]) for service, rows in parts)
@@ -141,12 +145,16 @@ def store_processed(trips: DataFrame, outputs: OutputFolder, settings: AuditSett
 
 
 def check_fraud(outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> int:
-    """Classify ``raw_trips`` into ``processed_trips``, store the flagged trips, and return how many there are.
+    """Classify ``raw_trips`` into ``processed_trips``, store the flagged trips, and return how many there are."""
+    return log_fraud(store_processed(outputs.table(RAW_TRIPS), outputs, settings), outputs, settings)
+
+
+def log_fraud(processed: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> int:
+    """Store the flagged trips, and return how many there are.
 
     The table ``fraud_audit`` holds them with their metrics. The CSV log of that name adds flag and reason, and is
     made from that small table instead of another pass over all trips.
     """
-    processed = store_processed(outputs.table(RAW_TRIPS), outputs, settings)
     # Few trips are flagged. Without rebalancing, every task of the scan would write a tiny file of them.
     suspicious = fraud.flagged_trips(processed).select(*schemas.MEASURED_TRIP).hint("rebalance")
     suspicious = outputs.write_parquet(FRAUD_AUDIT, suspicious)
@@ -240,10 +248,13 @@ def score_rain(
         return None
     clean = summaries[BY_HOUR] if summaries else stored_clean_trips(outputs)
     daily = outputs.write_parquet("daily_trips", reports.daily_trips(clean))
-    pairs = outputs.write_parquet("weather_trips", demand.weather_trips(daily, outputs.table(weather_table(settings))))
-    score = demand.rain_elasticity(pairs)
-    write_score_text(score, outputs)
-    return score
+    pairs = demand.weather_trips(daily, outputs.table(weather_table(settings)))
+    stored, _ = run_together(
+        outputs.spark,
+        lambda: outputs.write_parquet("weather_trips", pairs),
+        lambda: write_score_text(demand.rain_elasticity(pairs), outputs),
+    )
+    return demand.rain_elasticity(stored)
 
 
 def write_score_text(score: DataFrame, outputs: OutputFolder) -> None:

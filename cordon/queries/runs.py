@@ -8,7 +8,7 @@ from cordon.operators.rows import literal_rows
 from cordon.operators.trips import union_services
 from cordon.plans import stages
 from cordon.plans.audit import describe_results, run_audit
-from cordon.session import new_work_folder
+from cordon.session import new_work_folder, run_together
 from cordon.settings import AUDIT_YEAR, SERVICES, AuditSettings
 from cordon.sources.archive import Archive
 from cordon.sources.outputs import OutputFolder
@@ -88,8 +88,11 @@ def imputation_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | No
 def rain_elasticity_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate the audited year's real daily trips with rain and write the score; no row without weather."""
     archive, outputs = Archive(spark, data_dir), OutputFolder(spark, out_dir)
-    stages.store_processed(_audited_trips(archive), outputs)
-    stages.refresh_weather(archive.weather_responses(), outputs)
+    run_together(
+        spark,
+        lambda: stages.store_processed(_audited_trips(archive), outputs),
+        lambda: stages.refresh_weather(archive.weather_responses(), outputs),
+    )
     score = stages.score_rain(outputs)
     return literal_rows(spark, [], {"pair_count": "bigint", "rain_elasticity": "double"}) if score is None else score
 

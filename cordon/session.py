@@ -70,3 +70,8 @@ def run_side_by_side(spark: SparkSession, job: Callable[[Item], Result], items:
     with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """``run_side_by_side`` for jobs of different kinds."""
+    return run_side_by_side(spark, lambda job: job(), jobs)
