@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cordon.functions import terms
 from cordon.operators.graph import page_rank, shortest_paths
+from cordon.operators.rows import running_totals
 from cordon.operators.zones import touches_zone, with_both_ends, with_zone_flags
 from cordon.session import materialize
 from cordon.settings import Comparison
@@ -54,14 +55,18 @@ def _middle_minutes(routed: DataFrame) -> DataFrame:
 
 
 def _exact_medians(routed: DataFrame, routes: DataFrame) -> DataFrame:
+    """A minute may hold millions of distinct durations, so they are counted up in blocks of a hundredth of a second."""
     minutes = F.col("duration_minutes")
-    up_to = F.col("shorter") + F.sum("count").over(Window.partitionBy(terms.ROUTE).orderBy(minutes))
-    return (
+    durations = (
         routed.join(routes, terms.ROUTE)
         .where(F.col("minute").between(F.col("first_minute"), F.col("last_minute")) | F.isnull("timed"))
         .groupBy(*terms.ROUTE, "trip_count", "timed", "shorter", minutes)
         .count()
-        .withColumn("up_to", up_to)
+    )
+    durations, block = materialize(durations, "middle-durations"), F.coalesce(F.floor(6000 * minutes), F.lit(0))
+    return (
+        running_totals(durations, terms.ROUTE, "duration_minutes", block, {"up_to": "count"})
+        .withColumn("up_to", F.col("shorter") + F.col("up_to"))
         .groupBy(*terms.ROUTE, "trip_count")
         .agg(((_at_lower_middle(minutes) + _at_upper_middle(minutes)) / 2).alias("median_minutes"))
     )

@@ -1,5 +1,6 @@
 """Counting the rows that Spark's tasks read from and write to files."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,18 +11,19 @@ from pyspark.sql import SparkSession
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Counter]:
     """After the block, the counter has the rows that its stages have ``read`` and ``written``."""
-    context, rows = spark.sparkContext._jsc.sc(), Counter()
+    context, tracker, rows = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
 
-    def next_stage() -> int:
-        marker = f"meter-{id(rows)}"
+    def newest_stage() -> int:
+        marker = uuid.uuid4().hex
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", marker)
         spark.range(1, numPartitions=1).collect()
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(marker))).stageIds) + 1
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(marker))).stageIds)
 
-    first = next_stage()
+    first = newest_stage() + 1
     yield rows
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage() - 1)):
+    # In a long session, Spark soon forgets the stages that it skipped.
+    for number in filter(tracker.getStageInfo, range(first, newest_stage())):
+        stage = context.statusStore().lastStageAttempt(number)
         rows.update(read=stage.inputRecords(), written=stage.outputRecords())
