@@ -118,8 +118,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     labels = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("long").alias("label"))
     texts = docs.select("doc_id", frames.valid_text().alias("text"))
     texts = texts.withColumns({"draw": F.xxhash64(F.lit(training.seed), "text"), "size": F.octet_length("text")})
-    drawn = texts.join(labels, "doc_id").groupBy("draw", "size").agg(F.max("label").alias("label"))
-    drawn = frames.store(drawn, "draws")
+    drawn = texts.join(frames.store(labels, "labels"), "doc_id")
+    drawn = frames.store(drawn.groupBy("draw", "size").agg(F.max("label").alias("label")), "draws")
     chosen = pa.concat_tables([_least_draws(drawn.where(F.col("label") == label), training) for label in (0, 1)])
     chosen = F.broadcast(docs.sparkSession.createDataFrame(chosen, drawn.schema))
     sample = texts.join(chosen, ["draw", "size"]).select("draw", "text", "label").distinct().toArrow().sort_by("draw")

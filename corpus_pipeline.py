@@ -40,8 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of up to 4096 tokens."""
-    return pack_documents(docs, tokenizer_path(), END_ID)
+    """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    return pack_documents(docs, tokenizer_path(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -35,7 +35,7 @@ NOTICES = {
     "Tous droits réservés. ALL RIGHTS RESERVED": ["all-rights-reserved"] * 2,
     "This file is not licensed under the Apache License.": [],
     "It is compatible with the GPL.": [],
-    "Submit licenses at the summit; a driver's license will do.": [],
+    "Submit licenses at the summit; a fishing license will do.": [],
 }
 
 
