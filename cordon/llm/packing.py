@@ -61,7 +61,7 @@ def pack_documents(
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            draws = _draws(batch["digest"].to_numpy().view(np.uint64))
+            draws = _draws(batch)
             for part in arrays.slices(frames.text_weights(batch["text"]), blocks.BLOCK_BYTES):
                 ids, counts = encoder.value.encode(batch["text"][part])
                 ids = np.insert(ids, np.cumsum(counts), end_id)
@@ -70,7 +70,7 @@ def pack_documents(
                 columns = {"pool": pools, "draw": draws[part].view(np.int64), "doc_id": batch["doc_id"][part]}
                 yield pa.record_batch({**columns, "ids": packed})
 
-    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumns({"digest": F.xxhash64("doc_id", "text"), "position": F.monotonically_increasing_id()})
     # Storing the ids fixes the pools of repeated rows, which a retried task might otherwise draw differently.
     tokenised = frames.store(texts.mapInArrow(tokenise, "pool long, draw long, doc_id long, ids binary"), "tokens")
     return tokenised.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, sorted(tiers), ranks), _PIECES)
@@ -119,12 +119,11 @@ def step_groups(tiers: np.ndarray, costs: np.ndarray, ranks: int) -> tuple[np.nd
     return groups, places
 
 
-def _draws(digests: np.ndarray) -> np.ndarray:
-    """A random number per row. Repeats of a row are numbered first, so that a heap of them doesn't fill one pool."""
-    order = np.argsort(digests)
-    repeats = np.empty(len(digests), np.uint64)
-    repeats[order] = arrays.ranges(0, arrays.runs(arrays.run_heads(digests[order]))[1])
-    return arrays.mix(digests + repeats)
+def _draws(rows: pa.RecordBatch) -> np.ndarray:
+    """A random number per row from its content. Repeated rows add their position, lest a heap of them fill one pool."""
+    digests, positions = (rows[name].to_numpy().view(np.uint64) for name in ("digest", "position"))
+    row = arrays.distinct(digests)[1]
+    return arrays.mix(digests + positions * (np.bincount(row)[row] > 1))
 
 
 def _pack_pool(pool: pa.Table, tiers: Sequence[int], ranks: int) -> pa.Table:
