@@ -3,8 +3,8 @@
 Documents with the same shingle set are one *node*. Nodes that agree in a band of their sketches share a *bucket*,
 which may be of any size, so buckets are cut into *tiles* and searched twice:
 
-1. Within each small tile, just enough of the closest pairs are verified to connect it. That is linear work, and joins
-   almost every group however large, because each band cuts a group differently.
+1. Each small tile proposes just enough of its closest pairs to connect it, and two per node are verified. That is
+   linear work, and joins almost every group however large, because each band cuts a group differently.
 2. Where a bucket still spans several components, all pairs across components are examined, tile against tile. The
    bucket's largest component is not compared with itself.
 
@@ -26,6 +26,7 @@ from cordon.llm.texts import Texts
 from cordon.operators.graph import connected_components
 
 _MEMBERS_PER_GROUP = 20_000
+_PAIR = ("src", "src_key", "dst", "dst_key")
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     id is null if it has no other. Repeated rows each get their result.
     """
     rows = _with_groups(docs, similarity)
-    least = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("least"))
-    named = rows.join(least, "group", "left")
-    return named.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+    named = rows.join(_per_shared_group(rows, F.min("doc_id").alias("least")), "group", "left")
+    return named.select("doc_id", "size", F.coalesce("least", "doc_id")).toDF("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each group, one with its least id, and all its columns. Texts without words all stay."""
-    rows = _with_groups(docs, similarity).where(F.col("group").isNotNull()).groupBy("group", "key").count()
-    rows = rows.join(rows.groupBy("group").agg(F.min("key").alias("keeper")), "group")
-    keeps = F.col("key") == F.col("keeper")
-    surplus = store(rows.where(~keeps | (F.col("count") > 1)).select("key", keeps.alias("keeps")), "surplus")
+    rows = _with_groups(docs, similarity)
+    rows = rows.join(_per_shared_group(rows, F.min("key").alias("keeper")), "group")
+    copies = rows.groupBy("key", (F.col("key") == F.col("keeper")).alias("keeps")).count()
+    surplus = store(copies.where("NOT keeps OR count > 1"), "surplus")
     kept, repeated_keepers = frames.filter_by_key(docs, surplus, "left_anti"), surplus.where("keeps")
     if repeated_keepers.isEmpty():
         return kept
@@ -72,6 +72,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(repeats.dropDuplicates([key]).drop(key))
 
 
+def _per_shared_group(rows: DataFrame, aggregate: Column) -> DataFrame:
+    """An aggregate for each group of several rows. It is stored, so that a join can split a large group over tasks."""
+    groups = rows.dropna(subset="group").groupBy("group").agg(aggregate, F.count("*").alias("n"))
+    return broadcast_if_small(store(groups.where("n > 1").drop("n"), "groups"))
+
+
 def _with_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, ``key``, set ``size`` and ``group``, which is null for an empty set."""
     texts = frames.id_and_text(docs, frames.row_key().alias("key"))
@@ -119,15 +125,19 @@ class _Search:
     def __init__(self, texts: DataFrame, nodes: DataFrame, similarity: Similarity):
         self._texts, self._nodes, self._similarity = texts, nodes, similarity
         members = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        self._members = store(members.join(shared, "bucket"), "members")
+        shared = store(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+        self._members = store(members.join(broadcast_if_small(shared), "bucket"), "members")
         cores = texts.sparkSession.sparkContext.defaultParallelism
         self._n_groups = max(4 * cores, self._members.count() // _MEMBERS_PER_GROUP)
 
     def links_within_tiles(self) -> DataFrame:
+        """Every band proposes a node other partners. Its closest one and a random one are enough to join a group."""
         tile = _tile_among(F.ceil(F.col("n") / self._similarity.first_tile))
         placed = self._members.withColumns({"component": F.col("node"), "tile": tile, "partner": tile})
-        return self._verified(self._plausible(placed, spanning=True))
+        ends = self._plausible(placed, spanning=True).withColumn("node", F.explode(F.array("src", "dst")))
+        draw = F.xxhash64("node", "src", "dst")
+        choices = [F.max_by(F.struct(*_PAIR), order) for order in (F.struct("closeness", draw), draw)]
+        return self._verified(ends.groupBy("node").agg(F.array(*choices).alias("pairs")).select(F.inline("pairs")))
 
     def links_across(self, components: DataFrame) -> DataFrame:
         """The tiles of a bucket's lesser components come first, and each meets every tile of the bucket."""
@@ -166,7 +176,8 @@ class _Search:
         sets = store(texts.withColumn("set", frames.text_udf(hashes_of, "array<long>")("text")).drop("text"), "sets")
         shingles = sets.select("node", "component", "size", F.explode("set").alias("shingle"))
         shared = shingles.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared"))
-        counts = shingles.join(shared.where("shared"), "shingle", "left_semi").groupBy("node", "size").count()
+        shared = store(shared.where("shared").select("shingle"), "shared-shingles")
+        counts = shingles.join(shared, "shingle", "left_semi").groupBy("node", "size").count()
         hopeful = counts.where(100 * F.col("count") >= self._similarity.percent * F.col("size"))
         return members.join(hopeful, "node", "left_semi")
 
@@ -180,17 +191,17 @@ class _Search:
             nodes = members["node"].to_numpy()
             if spanning:
                 chosen = _spanning_forest(nodes[ones], nodes[others], closeness)
-                ones, others = ones[chosen], others[chosen]
+                ones, others, closeness = ones[chosen], others[chosen], closeness[chosen]
             ends = np.where(nodes[ones] < nodes[others], (ones, others), (others, ones))
             sides = [members.select(["component", "key"]).take(side).columns for side in ends]
-            return pa.table([*sides[0], *sides[1]], ["src", "src_key", "dst", "dst_key"])
+            return pa.table([*sides[0], *sides[1], closeness], [*_PAIR, "closeness"])
 
         cell = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner")).alias("cell")
         members = placed.select("node", "component", cell, F.signum(F.col("tile") - F.col("partner")).alias("side"))
         members = members.join(self._nodes.select("node", "key", "size", "bitmap"), "node")
         groups = members.withColumn("group", F.pmod("cell", F.lit(self._n_groups))).groupBy("group")
-        key_type = self._nodes.schema["key"].dataType.simpleString()
-        return groups.applyInArrow(pairs_of, f"src long, src_key {key_type}, dst long, dst_key {key_type}").distinct()
+        key = self._nodes.schema["key"].dataType.simpleString()
+        return groups.applyInArrow(pairs_of, f"src long, src_key {key}, dst long, dst_key {key}, closeness double")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         width, percent = self._similarity.width, self._similarity.percent
@@ -199,7 +210,7 @@ class _Search:
             texts = zip(ones.cast(pa.binary()).to_pylist(), others.cast(pa.binary()).to_pylist())
             return pa.array([_is_similar(one, other, width, percent) for one, other in texts], pa.bool_())
 
-        pairs = store(pairs, "pairs")
+        pairs = store(pairs.select(*_PAIR).distinct(), "pairs")
         ends = self._with_texts(pairs.withColumn("key", F.explode(F.array("src_key", "dst_key"))))
         texts = ends.groupBy(*pairs.columns).agg(F.min("text").alias("one"), F.max("text").alias("other"))
         return texts.where(frames.text_udf(are_similar, "boolean")("one", "other")).select("src", "dst")
@@ -231,7 +242,8 @@ def _plausible_pairs(members: pa.Table, percent: int) -> Iterator[tuple[np.ndarr
         matrix, line = sketches.bitmap_matrix(bitmaps, np.flatnonzero(wide_enough), n_bytes), np.cumsum(wide_enough) - 1
         active, step = np.flatnonzero(bitmaps.sizes == n_bytes), 1
         while len(active := active[active + step < len(cell)]):
-            active = active[(cell[active + step] == cell[active]) & (100 * size[active] >= percent * size[active + step])]
+            active = active[cell[active + step] == cell[active]]
+            active = active[100 * size[active] >= percent * size[active + step]]
             ones = active[(component[active] != component[active + step]) & (side[active] == -side[active + step])]
             apart = np.bitwise_count(matrix[line[ones]] ^ matrix[line[ones + step]]).sum(axis=1, dtype=np.int64)
             total = size[ones] + size[ones + step]
