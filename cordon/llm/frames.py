@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -117,13 +117,23 @@ def store_briefly(df: DataFrame, label: str) -> Iterator[DataFrame]:
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def small_arrow_batches(spark: SparkSession, batch_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, jobs hand Python about so many bytes at a time. Both sides hold several copies of a batch."""
+    return _with_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
     """The job's shuffle files go as soon as it ends. Spark would otherwise keep them until a garbage collection."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _with_setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         df.write.options(**_WIDE_ROWS).parquet(path)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,6 +24,7 @@ from cordon.llm.tokenizing import Encoder
 
 TIERS = (512, 1024, 2048, 4096)
 POOL_BYTES = 8 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, ids binary, "
     "sequence_id long, offset long, tier long, step_group long, rank long"
@@ -72,7 +73,8 @@ def pack_documents(
 
     texts = texts.withColumns({"digest": F.xxhash64("doc_id", "text"), "position": F.monotonically_increasing_id()})
     # Storing the ids fixes the pools of repeated rows, which a retried task might otherwise draw differently.
-    tokenised = frames.store(texts.mapInArrow(tokenise, "pool long, draw long, doc_id long, ids binary"), "tokens")
+    with frames.small_arrow_batches(docs.sparkSession, _BATCH_BYTES):
+        tokenised = frames.store(texts.mapInArrow(tokenise, "pool long, draw long, doc_id long, ids binary"), "tokens")
     return tokenised.groupBy("pool").applyInArrow(lambda pool: _pack_pool(pool, sorted(tiers), ranks), _PIECES)
 
 

@@ -1,6 +1,7 @@
 """Token ids of many texts from a ``tokenizers`` file, with each distinct word encoded only once."""
 
 import json
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -53,25 +54,24 @@ class Encoder:
         self._learn(words, new, hashes[new])
         known = np.searchsorted(self._hashes, hashes[firsts])
         starts, counts = self._starts[known][word], self._counts[known][word].astype(np.int64)
-        return self._ids[arrays.ranges(starts, counts)], arrays.segment_sums(counts, words.counts)
+        return np.asarray(self._ids)[arrays.ranges(starts, counts)], arrays.segment_sums(counts, words.counts)
 
     def _forget(self) -> None:
-        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self._hashes, self._ids = np.empty(0, np.uint64), array("I")
         self._starts, self._counts = np.empty(0, np.uint32), np.empty(0, np.uint32)
 
     def _learn(self, words: Spans, new: np.ndarray, hashes: np.ndarray) -> None:
         data = words.data.tobytes()
         spelled = [data[start:end].decode() for start, end in zip(words.starts[new].tolist(), words.ends[new].tolist())]
-        ids, counts = [self._ids], [np.empty(0, np.int64)]
+        first_new_id, counts = len(self._ids), [np.empty(0, np.int64)]
         for low in range(0, len(spelled), _WORDS_PER_CALL):
             part = spelled[low : low + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
+            self._ids.fromlist(encoded.ids)
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
         counts, places = np.concatenate(counts), np.searchsorted(self._hashes, hashes)
-        self._starts = np.insert(self._starts, places, len(self._ids) + arrays.offsets_of(counts)[:-1])
+        self._starts = np.insert(self._starts, places, first_new_id + arrays.offsets_of(counts)[:-1])
         self._hashes, self._counts = np.insert(self._hashes, places, hashes), np.insert(self._counts, places, counts)
-        self._ids = np.concatenate(ids)
 
 
 def _discards_white_space(definition: dict) -> bool:
