@@ -24,6 +24,17 @@ def payment_unknown() -> Column:
     return F.col("congestion_surcharge").isNull()
 
 
+def payment_status(charge: Column) -> Column:
+    """Whether a charge is ``paid``, ``unpaid`` or ``unknown``, in the same sense as the surcharge."""
+    return F.when(charge > 0, "paid").when(charge <= 0, "unpaid").otherwise("unknown")
+
+
+def tip_share() -> Column:
+    """All that was paid beyond fare and surcharge, as a share of the fare; 0 without a positive total."""
+    beyond_charges = F.col("total_amount") - F.col("fare") - F.col("congestion_surcharge")
+    return F.when(F.col("total_amount") > 0, F.try_divide(beyond_charges, "fare")).otherwise(0.0)
+
+
 def pickup_date() -> Column:
     return F.col("pickup_time").cast("date")
 

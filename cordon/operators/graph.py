@@ -6,7 +6,7 @@ folder, so plans stay short and a lost executor costs one pass at most.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordon.functions.stats import sum_if
@@ -50,6 +50,58 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, by: Sequence[str] = ())
     return paths.drop("improved")
 
 
+def through_loads(edges: DataFrame, flows: DataFrame, loads: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How much of the ``loads`` that flow from ``src`` to ``dst`` passes through each ``node`` between the two.
+
+    A flow is split equally among all chains with the fewest edges; without a chain it adds nothing. Flows are cut in
+    two at the nodes that they pass, the longest first, until only single edges are left. So no chain is ever listed,
+    and the passes grow with the logarithm of the longest one. The columns ``by`` tell flows on one graph apart.
+    """
+
+    def leg(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("src"), F.col(end).alias("dst"))
+
+    # What passes through a node is kept as a flow from that node to itself, which is never cut again.
+    cut = F.array(leg("src", "via"), leg("via", "via"), leg("via", "dst"))
+    legs = F.when(F.isnull("via"), F.array(leg("src", "dst"))).otherwise(cut)
+    flows = flows.where(F.col("src") != F.col("dst"))
+    for waypoints in reversed(_waypoints(edges)):
+        flows = (
+            flows.join(waypoints, ["src", "dst"], "left")
+            .select(*by, *loads, F.coalesce("share", F.lit(1.0)).alias("share"), F.inline(legs))
+            .groupBy(*by, "src", "dst")
+            .agg(*[F.sum(F.col(load) * F.col("share")).alias(load) for load in loads])
+        )
+    passing = flows.where(F.col("src") == F.col("dst"))
+    return passing.select(*by, F.col("src").alias("node"), *[F.col(load).cast("double") for load in loads])
+
+
+def _waypoints(edges: DataFrame) -> list[DataFrame]:
+    """For a reach of 1, 2, 4, ... edges, the pairs that lie further apart than that but at most twice as far.
+
+    Each pair has a row per node ``via`` that its shortest chains pass after ``reach`` edges, with their ``share``.
+    """
+    apart, pair = F.col("src") != F.col("dst"), Window.partitionBy("src", "dst")
+    steps, ways = F.col("steps"), F.col("ways")
+    direct = edges.where(apart).select("src", "dst", F.lit(1).alias("steps"), F.lit(1.0).alias("ways"))
+    chains, found, reach = materialize(direct.distinct(), "chains"), [], 1
+    while not (heads := chains.where(steps == reach)).isEmpty():
+        waypoints = (
+            heads.select("src", F.col("dst").alias("via"), ways.alias("head_ways"))
+            .join(chains.withColumnRenamed("src", "via"), "via")
+            .where(apart)
+            .join(chains.select("src", "dst"), ["src", "dst"], "left_anti")
+            .select("src", "via", "dst", (steps + reach).alias("steps"), (ways * F.col("head_ways")).alias("ways"))
+            .withColumn("fewest", F.min(steps).over(pair))
+            .where(steps == F.col("fewest"))
+            .select("src", "via", "dst", steps, ways, (ways / F.sum(ways).over(pair)).alias("share"))
+        )
+        found.append(materialize(waypoints, "waypoints"))
+        longer = found[-1].groupBy("src", "dst", "steps").agg(F.sum(ways).alias("ways"))
+        chains, reach = materialize(chains.unionByName(longer), "chains"), 2 * reach
+    return found
+
+
 def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank of every ``node``, as ``rank``, in each of the graphs that the columns ``by`` tell apart.
 

@@ -35,10 +35,7 @@ def sums_by_route(clean: DataFrame, *by: str) -> DataFrame:
 
 
 def _measure(name: str) -> Column:
-    if name != "tip_share":
-        return F.col(name)
-    beyond_charges = F.col("total_amount") - F.col("fare") - F.col("congestion_surcharge")
-    return F.when(F.col("total_amount") > 0, F.try_divide(beyond_charges, "fare")).otherwise(0.0)
+    return terms.tip_share() if name == "tip_share" else F.col(name)
 
 
 def _trips_per_row(rows: DataFrame) -> Column:

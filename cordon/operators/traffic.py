@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordon.functions import terms
-from cordon.operators.graph import page_rank, shortest_paths
+from cordon.operators.graph import page_rank, shortest_paths, through_loads
 from cordon.operators.rows import running_totals
-from cordon.operators.zones import touches_zone, with_both_ends, with_zone_flags
+from cordon.operators.zones import neighbor_pairs, touches_zone, with_both_ends, with_zone_flags
 from cordon.session import materialize
 from cordon.settings import Comparison
 
@@ -110,3 +110,27 @@ def location_flow_rank(clean: DataFrame, years: Sequence[int] = Comparison().yea
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(routes, by=["year"]).withColumnsRenamed({"node": "locationid", "rank": "flow_rank"})
+
+
+def through_traffic_load(clean: DataFrame, zones: DataFrame, years: Sequence[int] = Comparison().years) -> DataFrame:
+    """Per year and location, the trips that pass through it if each takes the fewest steps from neighbor to neighbor.
+
+    ``unaudited_trips`` have neither end in the toll zone, and ``unaudited_unpaid_trips`` paid no surcharge either.
+    Trips are counted per route first, so the graph work depends on the locations alone.
+    """
+    routes = (
+        clean.where(terms.pickup_year().isin(*years))
+        .groupBy(terms.pickup_year().alias("year"), *terms.ROUTE)
+        .agg(F.count("*").alias("trips"), F.count_if(terms.unpaid()).alias("unpaid"))
+    )
+    loads = {
+        "through_trips": F.col("trips"),
+        "unaudited_trips": F.when(~touches_zone(), F.col("trips")),
+        "unaudited_unpaid_trips": F.when(~touches_zone(), F.col("unpaid")),
+    }
+    ends = {"pickup_loc": "src", "dropoff_loc": "dst"}
+    flows = with_zone_flags(routes, zones).withColumns(loads).withColumnsRenamed(ends)
+    edges = neighbor_pairs(zones).withColumnsRenamed({"locationid": "src", "neighbor": "dst"})
+    passing = through_loads(edges, flows, list(loads), by=["year"]).withColumnRenamed("node", "locationid")
+    places = zones.select(F.explode(F.lit(list(years))).alias("year"), "locationid", "in_toll_zone")
+    return places.join(passing, ["year", "locationid"], "left").fillna(0.0, list(loads))

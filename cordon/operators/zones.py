@@ -13,7 +13,21 @@ from cordon.settings import TOLL_ZONE_IDS
 
 def zone_trips(trips: DataFrame, zone_ids: Sequence[int] = TOLL_ZONE_IDS) -> DataFrame:
     """The trips that start or end at one of the ids; the other end may be null."""
-    return trips.where(F.col("pickup_loc").isin(*zone_ids) | F.col("dropoff_loc").isin(*zone_ids))
+    return trips.where(has_end_among(zone_ids))
+
+
+def has_end_among(ids: Sequence[int]) -> Column:
+    return F.col("pickup_loc").isin(*ids) | F.col("dropoff_loc").isin(*ids)
+
+
+def location_ids(zones: DataFrame) -> list[int]:
+    """The ids in some rows of the lookup, for use as a setting."""
+    return sorted(zones.agg(F.collect_set("locationid")).first()[0])
+
+
+def exempt_locations(zones: DataFrame, ids: Sequence[int]) -> DataFrame:
+    """The lookup with some locations taken out of the toll zone."""
+    return zones.withColumn("in_toll_zone", F.col("in_toll_zone") & ~F.col("locationid").isin(*ids))
 
 
 def with_both_ends(trips: DataFrame, zones: DataFrame, column: str, suffix: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cordon.operators import demand, weather
+from cordon.functions import terms
+from cordon.operators import demand, pricing, weather
+from cordon.operators.zones import zone_trips
 from cordon.settings import AUDIT_YEAR
 from cordon.sources.archive import Archive
 
@@ -24,3 +26,11 @@ def wet_dry_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     rain = weather.heaviest_rain(weather.site_response(archive.weather_responses()))
     return demand.wet_dry_hourly_demand(archive.clean_trips(), rain)
+
+
+def rain_pricing_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and toll revenue if the surcharge rose on rainy days, under several assumed responses to the price."""
+    archive = Archive(spark, data_dir)
+    rain = weather.heaviest_rain(weather.site_response(archive.weather_responses()))
+    audited = archive.clean_trips().where(terms.pickup_year() == AUDIT_YEAR)
+    return pricing.rain_pricing_scenarios(zone_trips(audited), rain)

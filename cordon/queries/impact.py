@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cordon.operators import impact
+from cordon.operators import impact, intervals
+from cordon.settings import SEED, AuditSettings
 from cordon.sources.archive import Archive
 
 
@@ -34,3 +35,8 @@ def toll_speed_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toll's effect on speed: the change on routes inside the zone, less the change on routes outside it."""
     archive = Archive(spark, data_dir)
     return impact.toll_speed_effect(archive.clean_trips(), archive.zones())
+
+
+def toll_effect_intervals(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The before-and-after changes with 95% intervals, to tell which of them exceed day-to-day noise."""
+    return intervals.toll_effect_intervals(Archive(spark, data_dir).clean_trips(), AuditSettings(seed=seed))

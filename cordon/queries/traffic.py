@@ -33,6 +33,12 @@ def location_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.location_flow_rank(Archive(spark, data_dir).clean_trips())
 
 
+def through_traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic that passes through each location, with the toll-zone crossings that neither start nor end there."""
+    archive = Archive(spark, data_dir)
+    return traffic.through_traffic_load(archive.clean_trips(), archive.zones())
+
+
 def balance_december_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed December's mix of routes, which predates the toll, rescaled to November's pickups and drop-offs."""
     archive, settings = Archive(spark, data_dir), AuditSettings()
