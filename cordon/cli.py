@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cordon.arguments import audit_command, audit_parser, limits_of, limits_parser, settings_of, settings_parser
 from cordon.operators.control_totals import real_and_imputed, reasons_per_file
 from cordon.plans import stages
-from cordon.plans.audit import describe_results, run_audit
+from cordon.plans.audit import describe_results
+from cordon.plans.quarantine import quarantine_files
 from cordon.plans.stores import MonthlyReport
+from cordon.plans.views import AUDIT_DATABASE, register_tables
 from cordon.queries.catalog import QUERIES
 from cordon.session import build_session
-from cordon.settings import AuditSettings, FraudLimits
 from cordon.sources.archive import Archive
 from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
@@ -36,9 +38,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"settings": _settings(args), "resume": args.resume, "database": args.database}
-    return run_audit(spark, args.raw_dir, args.out_dir, **options)
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return quarantine_files(LandingFolder(spark, args.raw_dir), OutputFolder(spark, args.out_dir))
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    stored = stages.load_all_files(LandingFolder(spark, args.raw_dir), OutputFolder(spark, args.out_dir))
+    return stored.groupBy("source_file").count().orderBy("source_file")
+
+
+def _register(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    print(f"Tables in {args.database}: {', '.join(register_tables(spark, args.out_dir, args.database))}")
+    return spark.sql(args.sql) if args.sql else None
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,31 +57,31 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     pages = landing.listing_pages()
     if pages is None:
         raise SystemExit(f"{args.raw_dir} holds no listing pages.")
-    return stages.check_sources(pages, landing, OutputFolder(spark, args.out_dir), _settings(args))
+    return stages.check_sources(pages, landing, OutputFolder(spark, args.out_dir), settings_of(args))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     landing, outputs = LandingFolder(spark, args.raw_dir), OutputFolder(spark, args.out_dir)
-    return real_and_imputed(stages.load_trips(landing, outputs, _settings(args)))
+    return real_and_imputed(stages.load_trips(landing, outputs, settings_of(args)))
 
 
 def _fraud(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"{stages.check_fraud(OutputFolder(spark, args.out_dir), _settings(args))} flagged trips")
+    print(f"{stages.check_fraud(OutputFolder(spark, args.out_dir), settings_of(args))} flagged trips")
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return describe_results(spark, stages.build_reports(OutputFolder(spark, args.out_dir), _settings(args)))
+    return describe_results(spark, stages.build_reports(OutputFolder(spark, args.out_dir), settings_of(args)))
 
 
 def _rain(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     responses, outputs = LandingFolder(spark, args.raw_dir).weather_responses(), OutputFolder(spark, args.out_dir)
     if responses is not None:
-        stages.refresh_weather(responses, outputs, _settings(args))
-    return stages.score_rain(outputs, _settings(args))
+        stages.refresh_weather(responses, outputs, settings_of(args))
+    return stages.score_rain(outputs, settings_of(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = ingest_job(LandingFolder(spark, args.raw_dir), args.out_dir, _limits(args))
+    job = ingest_job(LandingFolder(spark, args.raw_dir), args.out_dir, limits_of(args))
     if args.every:
         job.start(args.every).awaitTermination()
     return reasons_per_file(job.catch_up())
@@ -78,7 +89,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     archive = Archive(spark, args.data_dir)
-    report = MonthlyReport(spark, args.out_dir, archive.zones(), _limits(args))
+    report = MonthlyReport(spark, args.out_dir, archive.zones(), limits_of(args))
     report.update(archive.trips("source_file"))
     return report.read().orderBy("pickup_month", "taxi_type")
 
@@ -101,66 +112,39 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return OutputFolder(spark, args.out_dir).write_parquet(f"answers/{args.name}", result) if args.out_dir else result
 
 
-def _limits(args: argparse.Namespace) -> FraudLimits:
-    return FraudLimits(args.max_speed, args.min_minutes, args.max_fare)
-
-
-def _settings(args: argparse.Namespace) -> AuditSettings:
-    return AuditSettings(
-        year=args.year,
-        extra_years=tuple(args.extra_year),
-        limits=_limits(args),
-        toll_zone_ids=tuple(args.zone_ids),
-        border_ids=tuple(args.border_ids),
-        top_locations=args.top,
-        seed=args.seed,
-    )
-
-
-def _ids(listed: str) -> list[int]:
-    return [int(number) for number in listed.split(",")]
-
-
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     session.add_argument("--rows", type=int, default=50, help="result rows to print")
-    limits = argparse.ArgumentParser(add_help=False, parents=[session])
-    limits.add_argument("--max-speed", type=float, default=FraudLimits.max_speed_mph, metavar="MPH")
-    limits.add_argument("--min-minutes", type=float, default=FraudLimits.min_duration_minutes, metavar="MINUTES")
-    limits.add_argument("--max-fare", type=float, default=FraudLimits.max_fare, metavar="DOLLARS")
-    settings = argparse.ArgumentParser(add_help=False, parents=[limits])
-    settings.add_argument("--year", type=int, default=AuditSettings.year, help="the audited year")
-    settings.add_argument("--extra-year", type=int, action="append", default=[], help="a further year to load")
-    settings.add_argument("--seed", type=int, default=AuditSettings.seed, help="seed of the imputation")
-    settings.add_argument("--zone-ids", type=_ids, default=AuditSettings.toll_zone_ids, help="toll zone, as in 4,24")
-    settings.add_argument("--border-ids", type=_ids, default=AuditSettings.border_ids, help="watched border places")
-    settings.add_argument("--top", type=int, default=AuditSettings.top_locations, help="leaking locations to report")
+    limits, settings = [limits_parser()], [settings_parser()]
 
     parser = argparse.ArgumentParser(prog="cordon", description="Audit a road toll over taxi trip records.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name, run, options, summary, *positional) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=[options], help=summary, description=summary)
+        subparser = commands.add_parser(name, parents=[session, *options], help=summary, description=summary)
         subparser.set_defaults(run=run)
         for argument in positional:
             subparser.add_argument(argument)
         return subparser
 
-    audit = command("audit", _audit, settings, "run all stages", "raw_dir", "out_dir")
-    audit.add_argument("--resume", action="store_true", help="keep the trip tables that a stopped run finished")
-    audit.add_argument("--database", help="name the stored tables in this catalog database, for SQL")
+    command("audit", audit_command, [audit_parser()], "run all stages")
+    command("validate", _validate, [], "set unusable landed files aside", "raw_dir", "out_dir")
+    command("consolidate", _consolidate, [], "store all landed files as one table", "raw_dir", "out_dir")
+    register = command("register", _register, [], "name a finished audit's tables for SQL", "out_dir")
+    register.add_argument("--database", default=AUDIT_DATABASE, help="the catalog database that gets the names")
+    register.add_argument("--sql", help="a statement to run on them")
     command("sources", _sources, settings, "stage: check the expected files", "raw_dir", "out_dir")
     command("load", _load, settings, "stage: impute and load the trips", "raw_dir", "out_dir")
     command("fraud", _fraud, settings, "stage: classify the loaded trips", "out_dir")
     command("reports", _reports, settings, "stage: build the standing reports", "out_dir")
     command("rain", _rain, settings, "stage: score the link between rain and demand", "raw_dir", "out_dir")
-    command("show", _show, session, "print a stored result, such as tip_stats.parquet", "out_dir", "name")
+    command("show", _show, [], "print a stored result, such as tip_stats.parquet", "out_dir", "name")
     ingest = command("ingest", _ingest, limits, "classify newly landed files as a stream", "raw_dir", "out_dir")
     ingest.add_argument("--every", metavar="INTERVAL", help="keep running and poll at this interval, as in '5 minutes'")
     command("monthly", _monthly, limits, "add an archive's new files to the monthly report", "data_dir", "out_dir")
-    command("unpack", _unpack, session, "restore an archive's monthly files", "data_dir", "raw_dir")
-    query = command("query", _query, session, "run a named query over an archive")
+    command("unpack", _unpack, [], "restore an archive's monthly files", "data_dir", "raw_dir")
+    query = command("query", _query, [], "run a named query over an archive")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--out-dir", help="keep the query's tables here, and its whole answer under answers/")

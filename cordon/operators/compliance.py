@@ -142,21 +142,21 @@ def adjusted_compliance(zone_trips: DataFrame) -> DataFrame:
 
 
 def second_fee_compliance(zone_trips: DataFrame, first_year: int = AUDIT_YEAR) -> DataFrame:
-    """Per service and month from ``first_year`` on, the zone trips that paid the second fee, the surcharge or both.
+    """Per service and month from ``first_year`` on, the zone trips by their status under second fee and surcharge.
 
-    As with the surcharge, a fee that isn't recorded lowers the rate. ``fee_unknown`` counts those trips.
+    ``fee_compliance_rate`` is that of the whole month. As with the surcharge, a fee that isn't recorded lowers it.
     """
-    fee, surcharge = (F.col("cbd_congestion_fee") > 0).eqNullSafe(True), terms.paid().eqNullSafe(True)
+    fee, trips = F.col("cbd_congestion_fee"), F.col("trip_count")
+    month = Window.partitionBy("taxi_type", "pickup_month")
+    paying = F.when(F.col("fee_status") == "paid", trips).otherwise(0)
     return (
         zone_trips.where(terms.pickup_year() >= first_year)
-        .groupBy("taxi_type", terms.pickup_month().alias("pickup_month"))
-        .agg(
-            F.count("*").alias("zone_trips"),
-            F.count_if(fee & surcharge).alias("paid_both"),
-            F.count_if(fee & ~surcharge).alias("fee_only"),
-            F.count_if(~fee & surcharge).alias("surcharge_only"),
-            F.count_if(~fee & ~surcharge).alias("paid_neither"),
-            F.count_if(F.isnull("cbd_congestion_fee")).alias("fee_unknown"),
-            percent(F.count_if(fee), F.count("*")).alias("fee_rate"),
+        .groupBy(
+            "taxi_type",
+            terms.pickup_month().alias("pickup_month"),
+            terms.payment_status(fee).alias("fee_status"),
+            terms.payment_status(F.col("congestion_surcharge")).alias("surcharge_status"),
         )
+        .agg(F.count("*").alias("trip_count"), F.sum(fee).alias("fee_sum"))
+        .withColumn("fee_compliance_rate", percent(F.sum(paying).over(month), F.sum(trips).over(month)))
     )

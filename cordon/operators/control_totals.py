@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cordon.functions import terms
 from cordon.operators.fraud import flagged
@@ -65,3 +66,18 @@ def arrivals_per_month(stored: DataFrame) -> DataFrame:
         F.count_if(terms.file_month() < terms.pickup_month()).alias("early_trips"),
         F.count_distinct("source_file").alias("file_count"),
     )
+
+
+def column_totals(table: DataFrame, name: str) -> DataFrame:
+    """Per column of a table, in one pass: its rows, its nulls and, if it holds numbers, their sum."""
+    columns = [
+        F.struct(
+            F.lit(field.name),
+            F.count("*"),
+            F.count_if(F.isnull(field.name)),
+            F.sum((F.col(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)).cast("double")),
+        )
+        for field in table.schema
+    ]
+    totals = table.agg(F.array(*columns).alias("columns")).select(F.lit(name), F.inline("columns"))
+    return totals.toDF("table_name", "column_name", "row_count", "null_count", "value_sum")

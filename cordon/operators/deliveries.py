@@ -29,11 +29,15 @@ def rows_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def first_and_newest(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of each file's first and newest version, with ``is_first`` and ``is_newest``. Most are both."""
+    """The rows of each file's first and newest version, with ``is_first`` and ``is_newest``. Most are both.
+
+    ``had_landed`` is false for a file that is known from the deliveries alone.
+    """
+    file, yes = F.col("source_file"), F.lit(True)
+    first = landed.withColumns({"is_first": yes, "is_newest": ~file.isin(file_names(deliveries)), "had_landed": yes})
     newest = rows_of_versions(deliveries, newest_versions(deliveries)).drop("delivered_at")
-    is_replaced = F.col("source_file").isin(file_names(deliveries))
-    first = landed.withColumns({"is_first": F.lit(True), "is_newest": ~is_replaced})
-    return first.unionByName(newest.withColumns({"is_first": F.lit(False), "is_newest": F.lit(True)}))
+    marks = {"is_first": ~yes, "is_newest": yes, "had_landed": file.isin(file_names(landed))}
+    return first.unionByName(newest.withColumns(marks))
 
 
 def redelivery_diff(landed: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cordon.operators.rows import literal_rows, union_all
 from cordon.plans import stages
+from cordon.plans.views import register_tables
 from cordon.session import run_together
 from cordon.settings import AuditSettings
 from cordon.sources.landing import LandingFolder
@@ -50,7 +51,7 @@ def run_audit(
     processed, *_ = run_together(spark, *preparation)
     run_together(spark, lambda: _report(outputs, settings), lambda: stages.log_fraud(processed, outputs, settings))
     if database is not None:
-        outputs.register_views(database)
+        register_tables(spark, out_dir, database)
 
     results = describe_results(spark, stored_results(outputs, settings))
     return results.where("available").select(F.col("name").alias("output"), "row_count")

@@ -5,9 +5,30 @@ from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.operators import quality, weather
+from cordon.operators.rows import literal_rows
+from cordon.session import run_side_by_side
+from cordon.settings import SERVICES
+from cordon.sources.inspection import USABLE, inspect_file
+from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
 
 
+def quarantine_files(landing: LandingFolder, outputs: OutputFolder) -> DataFrame:
+    """Store every landed trip file's verdict as ``validated_files``, and set the unusable files aside.
+
+    The next check of the sources then asks for them again. Usable files stay as they are. No file is moved until all
+    are judged and the verdicts are stored, so a run that stops midway can simply be repeated.
+    """
+    spark, services = landing.spark, {name: service for service in SERVICES for name in landing.months(service)}
+    judged = run_side_by_side(spark, lambda name: inspect_file(landing.folder, name, services[name]), services)
+    layout = {"source_file": "string", "verdict": "string", "row_count": "bigint"}
+    stored = outputs.write_parquet("validated_files", literal_rows(spark, judged, layout))
+    for name, verdict, _ in judged:
+        if verdict != USABLE:
+            landing.set_aside(name, verdict)
+    return stored
+
+
 def quarantine_trips(trips: DataFrame, zones: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Store every trip with its verdict and source file, and return them as stored.
 

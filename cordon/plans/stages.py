@@ -1,8 +1,9 @@
 """The stages of an audit. They hand over through stored tables, so each also runs on its own."""
 
+import json
 import logging
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.functions import terms
-from cordon.operators import demand, fraud, listings, reports, weather
+from cordon.operators import deliveries, demand, fraud, listings, reports, weather
 from cordon.operators.imputation import impute_month
 from cordon.operators.rows import union_all
 from cordon.operators.trips import normalize_trips
 from cordon.operators.zones import zone_trips
 from cordon.plans.stores import grouped_by_month
 from cordon.session import materialize, run_side_by_side, run_together
-from cordon.settings import AuditSettings, Donor
+from cordon.settings import SERVICES, AuditSettings, Donor
+from cordon.sources.landing import LandingFolder
 from cordon.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -30,6 +32,8 @@ RAIN_SCORE = "rain_elasticity"
 SCORE_LABEL = "Rain Elasticity Score: "
 BY_HOUR = "sums-by-hour"
 BY_ROUTE = "sums-by-route"
+# Smaller differences between two figures come from the order in which their trips were added up.
+_ROUNDING_NOISE = 1e-9
 
 
 class TripFiles(Protocol):
@@ -138,6 +142,21 @@ def load_trips(files: TripFiles, outputs: OutputFolder, settings: AuditSettings
     return outputs.write_parquet(RAW_TRIPS, trips)
 
 
+def load_all_files(landing: LandingFolder, outputs: OutputFolder) -> DataFrame:
+    """Replace ``all_trips`` with the rows of every landed file, in all published columns. Nothing is shuffled.
+
+    Files may differ in the types, case and order of their columns. What a file or a service lacks is null.
+    """
+
+    def rows_of(service: str) -> DataFrame:
+        rows, renamed = landing.scan(service), schemas.column_mapping(service).values()
+        return normalize_trips(rows, service, keep=[name for name in rows.columns if name not in renamed])
+
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    trips = reduce(unite, run_side_by_side(outputs.spark, rows_of, SERVICES))
+    return outputs.write_parquet("all_trips", trips.select(*schemas.FULL_TRIP_COLUMNS, *landing.further_columns))
+
+
 def store_processed(trips: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> DataFrame:
     """Classify trips that carry ``source_file`` into ``processed_trips``, with one folder per ``pickup_month``."""
     dated = grouped_by_month(trips.withColumn("pickup_month", terms.pickup_month()), ["pickup_month"])
@@ -198,7 +217,15 @@ def build_reports(
     def store(name: str) -> DataFrame:
         return store_report(name, summaries[REPORTS[name].summary], outputs, settings)
 
-    return dict(zip(REPORTS, run_side_by_side(outputs.spark, store, REPORTS), strict=True))
+    built = dict(zip(REPORTS, run_side_by_side(outputs.spark, store, REPORTS), strict=True))
+    outputs.set_stamp("leakage_stats", json.dumps(settings.toll_zone_ids))
+    return built
+
+
+def reported_zone(outputs: OutputFolder) -> list[int] | None:
+    """The ids of the toll zone for which the stored reports were built; ``None`` if they haven't been."""
+    stamp = outputs.stamp("leakage_stats")
+    return [int(location) for location in json.loads(stamp)] if stamp else None
 
 
 def report_cells(built: Mapping[str, DataFrame]) -> DataFrame:
@@ -230,6 +257,20 @@ def imputation_sensitivity(outputs: OutputFolder, settings: AuditSettings = Audi
     return both.withColumn("shift", F.col("reported") - F.col("real_only"))
 
 
+def report_revisions(landed: DataFrame, delivered: DataFrame, settings: AuditSettings = AuditSettings()) -> DataFrame:
+    """Every cell of the standing reports before and after republished files replace the landed ones.
+
+    ``change`` is due to those corrections alone; ``value_with_new`` also counts months that had not landed before.
+    """
+    clean = fraud.clean_trips(fraud.classify_trips(deliveries.first_and_newest(landed, delivered), settings.limits))
+    first, newest = F.col("is_first"), F.col("is_newest")
+    sides = {"value_before": first, "value_after": newest & F.col("had_landed"), "value_with_new": newest}
+    moved = F.col("value_after") - F.col("value_before")
+    change = F.when(F.abs(moved) < _ROUNDING_NOISE, 0.0).otherwise(moved).alias("change")
+    cells = compare_reports(clean, sides, settings)
+    return cells.select("report", "row_key", "measure", "value_before", "value_after", change, "value_with_new")
+
+
 def refresh_weather(responses: DataFrame, outputs: OutputFolder, settings: AuditSettings = AuditSettings()) -> None:
     """Replace the daily weather table from the newest usable response. Without one, the earlier table stays."""
     chosen = materialize(weather.site_response(responses, settings.weather_site, settings.year), "weather-response")
@@ -242,12 +283,12 @@ def refresh_weather(responses: DataFrame, outputs: OutputFolder, settings: Audit
 def score_rain(
     outputs: OutputFolder, settings: AuditSettings = AuditSettings(), summaries: Mapping[str, DataFrame] | None = None
 ) -> DataFrame | None:
-    """Correlate the daily clean ``processed_trips`` with the weather table, if there is one, and write the score."""
+    """Store the clean trips per day. If there is a weather table, correlate them with it and write the score."""
+    clean = summaries[BY_HOUR] if summaries else stored_clean_trips(outputs)
+    daily = outputs.write_parquet("daily_trips", reports.daily_trips(clean))
     if not outputs.has_table(weather_table(settings)):
         log.warning("The rain score is skipped, because there is no weather table.")
         return None
-    clean = summaries[BY_HOUR] if summaries else stored_clean_trips(outputs)
-    daily = outputs.write_parquet("daily_trips", reports.daily_trips(clean))
     pairs = demand.weather_trips(daily, outputs.table(weather_table(settings)))
     stored, _ = run_together(
         outputs.spark,

@@ -1,15 +1,19 @@
 """The audit and each of its stages, run over the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cordon import schemas
-from cordon.operators import control_totals
-from cordon.operators.rows import literal_rows
+from cordon.arguments import audit_command, audit_parser
+from cordon.operators import control_totals, zones
+from cordon.operators.rows import literal_rows, union_all
 from cordon.operators.trips import union_services
 from cordon.plans import stages
 from cordon.plans.audit import describe_results, run_audit
+from cordon.plans.views import AUDIT_DATABASE, named_tables
 from cordon.session import new_work_folder, run_together
-from cordon.settings import AUDIT_YEAR, SERVICES, AuditSettings
+from cordon.settings import AUDIT_YEAR, BORDER_IDS, SERVICES, AuditSettings
 from cordon.sources.archive import Archive
 from cordon.sources.outputs import OutputFolder
 
@@ -41,6 +45,33 @@ def full_audit_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def audit_catalog_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = AUDIT_DATABASE
+) -> DataFrame:
+    """Audit the year's real trips, name the tables for SQL, and total every column as queried by those names."""
+    archive, settings = Archive(spark, data_dir), AuditSettings(donors=())
+    raw_dir = archive.unpack(only=settings.expected_files).folder.root
+    out_dir = out_dir or new_work_folder(spark, "audit")
+    run_audit(spark, raw_dir, out_dir, settings=settings, responses=archive.weather_responses(), database=database)
+    return union_all(
+        control_totals.column_totals(table.drop("source_file", "pickup_month"), name)
+        for name, table in named_tables(spark, database).items()
+    )
+
+
+def configured_audit_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exempt: Sequence[int] = BORDER_IDS, top: int = 10
+) -> DataFrame:
+    """Audit a toll zone redrawn without its edge locations, by command-line arguments, and return every report cell."""
+    archive, outputs = Archive(spark, data_dir), OutputFolder(spark, out_dir)
+    redrawn = zones.exempt_locations(archive.zones(), exempt)
+    places = {"zone": redrawn.where("in_toll_zone"), "border": zones.border_locations(redrawn)}
+    options = [f"--{kind}-ids={','.join(map(str, zones.location_ids(some)))}" for kind, some in places.items()]
+    folders = [archive.unpack(only=AuditSettings(donors=()).expected_files).folder.root, outputs.folder.root]
+    audit_command(spark, audit_parser().parse_args([*folders, *options, f"--top={top}", "--no-impute"]))
+    return stages.report_cells({name: outputs.table(name) for name in stages.REPORTS})
+
+
 def source_ingestion_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell for each expected monthly file whether it is present, or to be downloaded, imputed or waited for."""
     archive = Archive(spark, data_dir)

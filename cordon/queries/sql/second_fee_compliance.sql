@@ -1,10 +1,12 @@
 WITH payments AS (
-  SELECT *, coalesce(cbd_congestion_fee, 0) > 0 AS fee, coalesce(congestion_surcharge, 0) > 0 AS surcharge
+  SELECT *,
+         if(cbd_congestion_fee IS NULL, 'unknown', if(cbd_congestion_fee > 0, 'paid', 'unpaid')) AS fee_status,
+         if(congestion_surcharge IS NULL, 'unknown', if(congestion_surcharge > 0, 'paid', 'unpaid'))
+           AS surcharge_status,
+         avg(if(cbd_congestion_fee > 0, 100, 0)) OVER (PARTITION BY taxi_type, pickup_month) AS fee_compliance_rate
   FROM tolled WHERE pickup_date >= '2025-01-01'
 )
-SELECT taxi_type, pickup_month, count(*) AS zone_trips,
-       count(*) FILTER (fee AND surcharge) AS paid_both, count(*) FILTER (fee > surcharge) AS fee_only,
-       count(*) FILTER (surcharge > fee) AS surcharge_only, count(*) FILTER (NOT (fee OR surcharge)) AS paid_neither,
-       count(*) - count(cbd_congestion_fee) AS fee_unknown, 100 * avg(fee::INTEGER) AS fee_rate
+SELECT taxi_type, pickup_month, fee_status, surcharge_status, count(*) AS trip_count,
+       sum(cbd_congestion_fee) AS fee_sum, fee_compliance_rate
 FROM payments
 GROUP BY ALL

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon.operators import control_totals, deliveries, fraud
+from cordon.operators import control_totals, deliveries
 from cordon.operators.trips import normalize_trips
-from cordon.plans.stages import compare_reports
+from cordon.plans.stages import report_revisions
 from cordon.plans.stores import DailyWeatherStore, MonthStore, store_by_pickup_month
 from cordon.settings import AUDIT_YEAR
 from cordon.sources.archive import Archive
@@ -30,13 +30,10 @@ def redelivery_diff(spark: SparkSession, data_dir: str, service: str = "yellow")
 
 
 def report_revision_after_redelivery(spark: SparkSession, data_dir: str, service: str = "yellow") -> DataFrame:
-    """How each figure of the audited year's reports moves once late and republished files replace the first ones."""
+    """How each figure of the audited year's reports moves with republished files, and then with new months too."""
     archive, audited = Archive(spark, data_dir), F.col("source_file").contains(str(AUDIT_YEAR))
     delivered = normalize_trips(archive.redeliveries(service), service, keep=deliveries.DELIVERY)
-    versions = deliveries.first_and_newest(archive.trips("source_file").where(audited), delivered.where(audited))
-    sides = {"first_reported": F.col("is_first"), "revised": F.col("is_newest")}
-    cells = compare_reports(fraud.clean_trips(fraud.classify_trips(versions)), sides)
-    return cells.withColumn("revision", F.col("revised") - F.col("first_reported"))
+    return report_revisions(archive.trips("source_file").where(audited), delivered.where(audited))
 
 
 def upsert_daily_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,12 @@ TRIP = {
 }
 MEASURED_TRIP = {**TRIP, "duration_minutes": "double", "speed_mph": "double"}
 CLASSIFIED_TRIP = {**MEASURED_TRIP, "is_fraud": "int", "fraud_reason": "string"}
+# Every published column of every service, under the common names where there are any.
+FULL_TRIP_COLUMNS = (
+    "source_file", "taxi_type", "vendor_id", "pickup_time", "dropoff_time", "pickup_loc", "dropoff_loc",
+    "passenger_count", "trip_distance", "ratecodeid", "store_and_fwd_flag", "payment_type", "trip_type",
+    "fare", "extra", "tip_amount", "tolls_amount", "total_amount", "congestion_surcharge", "cbd_congestion_fee",
+)
 
 LISTING_PAGE = {
     "page_id": "bigint",

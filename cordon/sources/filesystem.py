@@ -1,5 +1,7 @@
 """File operations through the session's Hadoop file systems, so that any path Spark can read will do."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -37,19 +39,24 @@ class Folder:
         path = self._at(name)
         return self._fs.getContentSummary(path).getLength(), self._fs.getFileStatus(path).getModificationTime()
 
+    def opened(self, name: str) -> closing:
+        """A file's Hadoop input stream, for the length of a block."""
+        return closing(self._fs.open(self._at(name)))
+
+    def created(self, name: str) -> closing:
+        """The Hadoop output stream of a new or replaced file, for the length of a block."""
+        return closing(self._fs.create(self._at(name)))
+
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
+        with self.opened(name) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._fs.create(self._at(name))
-        try:
+        with self.created(name) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+
+    def make_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._at(name))
 
     def rename(self, old: str, new: str) -> None:
         """Move a file or folder into place. An existing target is an error and stays as it is."""

@@ -12,6 +12,8 @@ from cordon.operators.rows import literal_rows, union_all
 from cordon.sources.filesystem import Folder
 from cordon.sources.readers import read_drifting_files, read_files, stream_files
 
+QUARANTINE = "_quarantine"
+
 
 class LandingFolder:
     """Monthly files of all services side by side. A month is one Parquet file, or a folder of parts if it is large.
@@ -25,16 +27,22 @@ class LandingFolder:
         self.folder = Folder(spark, root)
         self.further_columns = dict(further_columns or {})
 
-    def scan(self, service: str, year: int, month: int | None = None) -> DataFrame:
-        """The rows of the files named ``*<service>*<year>*.parquet``, or of one month. No file gives no rows.
+    def months(self, service: str, year: int | None = None, month: int | None = None) -> list[str]:
+        """The landed names that match ``*<service>*<year>*.parquet``: those of all years, of one, or of one month.
 
-        Files are chosen by name alone, so rows with stray timestamps stay and other files are never opened. An absent
-        folder is an error, lest a mistyped path replace every output with an empty one.
+        An absent folder is an error, lest a mistyped path replace every output with an empty one.
         """
         if not self.folder.exists():
             raise FileNotFoundError(f"The landing folder {self.folder.root} does not exist.")
-        pattern = f"*{service}*{year}*.parquet" if month is None else schemas.monthly_file_name(service, year, month)
-        paths = [self.folder.path(name) for name in self.folder.names() if fnmatchcase(name, pattern)]
+        pattern = schemas.monthly_file_name(service, year, month) if month else f"*{service}*{year or ''}*.parquet"
+        return [name for name in self.folder.names() if fnmatchcase(name, pattern)]
+
+    def scan(self, service: str, year: int | None = None, month: int | None = None) -> DataFrame:
+        """The rows of the files that :meth:`months` names. No file gives no rows.
+
+        Files are chosen by name alone, so rows with stray timestamps stay and other files are never opened.
+        """
+        paths = [self.folder.path(name) for name in self.months(service, year, month)]
         layout = self._layout(service)
         typed = [F.expr(f"TRY_CAST({name} AS {sql_type}) AS {name}") for name, sql_type in layout.items()]
         parts = read_drifting_files(self.spark, layout, *paths)
@@ -75,6 +83,12 @@ class LandingFolder:
         for partition in self.folder.names(staging):
             self.folder.rename(f"{staging}/{partition}", partition.removeprefix("source_file="))
 
+    def set_aside(self, name: str, verdict: str) -> None:
+        """Keep a file under ``_quarantine/<verdict>``, where it doesn't count as landed, beside any earlier ones."""
+        shelf = f"{QUARANTINE}/{verdict}/{uuid.uuid4().hex}"
+        self.folder.make_folder(shelf)
+        self.folder.rename(name, f"{shelf}/{name}")
+
     def _table(self, name: str, layout: Mapping[str, str]) -> DataFrame | None:
         return read_files(self.spark, layout, self.folder.path(name)) if self.folder.exists(name) else None
 

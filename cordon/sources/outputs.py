@@ -36,6 +36,9 @@ class OutputFolder:
         """Replace ``<table>.parquet`` and return the stored rows."""
         path = self.path(f"{table}.parquet")
         _writer(df).parquet(path, partitionBy=list(partition_by) or None)
+        if partition_by and not self.folder.names(f"{table}.parquet"):
+            # No rows make no partition, and a later session would find no file to learn the columns from.
+            _writer(df.limit(0)).parquet(path)
         self._schemas[f"{table}.parquet"] = df.schema
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
@@ -53,12 +56,9 @@ class OutputFolder:
         self._schemas.pop(f"{table}.parquet", None)
         return self.spark.table(table)
 
-    def register_views(self, database: str) -> None:
-        """Give every finished Parquet table a view of its name in the catalog. The files stay where they are."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for table in filter(self.has_table, {name.removesuffix(".parquet") for name in self.folder.names()}):
-            view, files = f"{_quoted(database)}.{_quoted(table)}", _quoted(self.folder.qualified(f"{table}.parquet"))
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+    def table_names(self) -> list[str]:
+        """The finished Parquet tables that lie directly in the folder."""
+        return sorted(filter(self.has_table, {name.removesuffix(".parquet") for name in self.folder.names()}))
 
     def has_table(self, table: str) -> bool:
         return self._is_whole(f"{table}.parquet")
@@ -101,9 +101,5 @@ class OutputFolder:
         return self.folder.is_file(name) or self.folder.exists(f"{name}/{_SUCCESS}")
 
 
-def _quoted(name: str) -> str:
-    return "`{}`".format(name.replace("`", "``"))
-
-
 def _writer(df: DataFrame) -> DataFrameWriter:
     return df.write.mode("overwrite").options(**_WRITE_OPTIONS)

@@ -159,7 +159,12 @@ def test_the_second_fee_is_set_against_the_surcharge(spark):
     paid = [(0.75, 2.5), (0.75, 2.5), (0.75, None), (None, 2.5), (-0.75, 0.0)]
     rows = [trip(cbd_congestion_fee=fee, congestion_surcharge=surcharge) for fee, surcharge in paid]
     result = compliance.second_fee_compliance(trips(spark, [*rows, trip(datetime(2024, 12, 31)), trip(None)]))
-    assert rows_of(result) == [("yellow", date(2025, 1, 1), 5, 2, 1, 1, 1, 1, 60.0)]
+    assert rows_of(result) == [
+        ("yellow", date(2025, 1, 1), "paid", "paid", 2, 1.5, 60.0),
+        ("yellow", date(2025, 1, 1), "paid", "unknown", 1, 0.75, 60.0),
+        ("yellow", date(2025, 1, 1), "unknown", "paid", 1, None, 60.0),
+        ("yellow", date(2025, 1, 1), "unpaid", "unpaid", 1, -0.75, 60.0),
+    ]
 
 
 def test_only_the_newest_version_of_a_file_revises_the_reports(spark, tmp_path):
@@ -169,8 +174,8 @@ def test_only_the_newest_version_of_a_file_revises_the_reports(spark, tmp_path):
     redelivered = [row | {"delivered_at": datetime(2026, 1, day)} for day, row in versions]
     data_dir = write_archive(tmp_path, landed, redelivered)
     cells = {row[:3]: row[3:] for row in upkeep.report_revision_after_redelivery(spark, data_dir).collect()}
-    assert cells["leakage_stats", "", "total_zone_trips"] == (4, 5, 1)
-    assert cells["leakage_stats", "", "compliance_rate"] == (75, 100, 25)
-    assert cells["top_missing_surcharge_locs", "161", "missing_count"] == (1, None, None)
-    assert cells["yearly_comparison", "2025|1|yellow", "trip_count"] == (2, 2, 0)
-    assert cells["tip_stats", "12", "avg_fare"] == (None, 20, None)
+    assert cells["leakage_stats", "", "total_zone_trips"] == (4, 4, 0, 5)
+    assert cells["leakage_stats", "", "compliance_rate"] == (75, 100, 25, 100)
+    assert cells["top_missing_surcharge_locs", "161", "missing_count"] == (1, None, None, None)
+    assert cells["yearly_comparison", "2025|1|yellow", "trip_count"] == (2, 2, 0, 2)
+    assert cells["tip_stats", "12", "avg_fare"] == (None, None, None, 20)
