@@ -4,6 +4,7 @@ Trips have no id, and a hash of their content would keep or drop all copies of a
 counted and numbered first, at the price of one shuffle, and each gets a draw of its own.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +12,12 @@ from pyspark.sql import functions as F
 
 from cordon.functions.hashing import uniform_draw
 from cordon.operators.rows import number_copies
+from cordon.session import materialize
 from cordon.settings import SEED
 
+# A stratum's shortlist is too short with a chance below exp(-_MARGIN), which is about 1e-22.
+_MARGIN = 50
+
 
 def with_draw(df: DataFrame, seed: int = SEED) -> DataFrame:
     """Give every row, and every copy of it, its own ``draw`` in [0, 1)."""
@@ -36,11 +41,18 @@ def sample_fraction(
 def sample_per_stratum(df: DataFrame, strata: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all if it has fewer; ``weight`` is how many rows each one stands for.
 
-    Spark applies the rank limit inside every task first, so a large stratum sends only ``size`` rows per task on.
+    The least draws win. Only a shortlist of little more than ``size`` rows is ranked, so no task gets a whole large
+    stratum (Meng, "Scalable Simple Random Sampling and Stratified Sampling", 2013).
     """
-    by_draw = Window.partitionBy(*strata).orderBy("draw", *df.columns)
-    drawn = with_draw(df, seed).withColumn("_rank", F.row_number().over(by_draw)).where(F.col("_rank") <= size)
-    stratum = F.struct(*strata).alias("_stratum")
-    weight = F.col("count") / F.least("count", F.lit(size))
-    weights = df.groupBy(*strata).count().select(stratum, weight.alias("weight"))
-    return drawn.select(*df.columns, stratum).join(weights, "_stratum").drop("_stratum")
+    stratum, rows = F.struct(*strata).alias("_stratum"), F.col("_rows")
+    sizes = materialize(df.groupBy(*strata).agg(F.count("*").alias("_rows")).select(stratum, rows), "strata")
+    shortlist = size + _MARGIN + math.sqrt(_MARGIN**2 + 2 * _MARGIN * size)
+    return (
+        with_draw(df, seed)
+        .select("*", stratum)
+        .join(sizes, "_stratum")
+        .where(F.col("draw") * rows < shortlist)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*strata).orderBy("draw", *df.columns)))
+        .where(F.col("_rank") <= size)
+        .select(*df.columns, (rows / F.least(rows, F.lit(size))).alias("weight"))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cordon import schemas
 from cordon.operators.rows import repeat_rows, running_totals, split_crowded
-from cordon.operators.sampling import sample_fraction, sample_per_stratum
+from cordon.operators.sampling import sample_fraction, sample_per_stratum, with_draw
 from cordon.queries import fraud, runs
 from cordon.queries import trips as trip_queries
 from tests.building import frame, odd_trips, trips
@@ -81,6 +81,15 @@ def test_each_copy_has_the_same_chance_as_a_unique_row(spark):
     assert abs(copies - 1000) < 5 * math.sqrt(500)
 
 
+def test_a_large_sample_holds_the_least_draws_of_each_stratum(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id < 5 THEN 1 WHEN id < 2000 THEN 2 END AS stratum")
+    drawn, expected = sorted(with_draw(rows).collect(), key=lambda row: row.draw), []
+    for stratum, count in Counter(row.stratum for row in drawn).items():
+        winners = [row.id for row in drawn if row.stratum == stratum][:1500]
+        expected += [(winner, stratum, count / len(winners)) for winner in winners]
+    assert rows_of(sample_per_stratum(rows, ["stratum"], 1500)) == sorted(expected)
+
+
 def test_a_heap_of_copies_is_spelled_out_by_many_tasks(spark):
     counts = {"single": 1, "full chunk": 10, "one more": 11, "heap": 1005}
     rows = repeat_rows(frame(spark, counts.items(), {"name": "string", "times": "bigint"}), "times", chunk=10)
