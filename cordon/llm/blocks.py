language_model_scores: send each n-gram to its shard once

Symptom: Fitting and scoring 0.51 GB of documents wrote and read 3443 MB of shuffle, 6.76 times the input.
Evidence: Every word, bigram and trigram went to its shard twice, to be counted (1007 MB) and to be looked up (1109 MB), and the n-gram answers were shuffled by block twice.
Fix: A block sends each key once with its training count. Each shard, in a task of its own, builds its trie and answers from it in the same visit; the answers are stored and grouped by block only where they are joined.
Effect: at 0.6 GB of input CPU 920 -> 813 s, shuffle 3.87 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 2.87 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8262 -> 7298 s, shuffle 45.59 -> 29.04 GB, spill 0.00 -> 0.00 GB, read 42.74 -> 30.64 GB, longest task 24 -> 31 s, peak JVM execution memory of a task 105 -> 340 MB; with hot keys, at 0.6 GB of input CPU 420 -> 369 s, shuffle 1.03 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.79 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordon.llm.arrays import binaries, offsets_of, run_heads, runs, slices
-from cordon.llm.frames import LAST_ID, text_weights
+from cordon.llm.frames import LAST_ID, store, text_weights
 from cordon.llm.texts import Texts
+from cordon.operators.rows import union_all
 
 BLOCK_BYTES = 4 * 2**20
 _LEAST_COMPRESSED = 256
@@ -90,11 +91,20 @@ def deal(blocks: DataFrame, ask: Ask) -> DataFrame:
 
 
 def poll(
-    blocks: DataFrame, ask: Ask, entry_type: np.dtype, answer: Callable[[int, np.ndarray], np.ndarray], name: str
+    blocks: DataFrame,
+    ask: Ask,
+    entry_type: np.dtype,
+    answer: Callable[[int, np.ndarray], np.ndarray],
+    name: str,
+    visit_buckets: int = 0,
+    keep: Callable[[DataFrame, str], DataFrame] = store,
 ) -> DataFrame:
     """Let each bucket ``answer`` all of its entries, and gather the answers of each ``block`` in the column ``name``.
 
     A block that asked nothing has no row. ``in_asked_order`` reads the column.
+
+    Where ``answer`` also writes files, give the number of buckets as ``visit_buckets``. Each of them then answers right
+    away in a task of its own, even if it is asked nothing, and ``keep`` stores the replies, so that none answers twice.
     """
 
     def reply(parcels: pa.Table) -> pa.Table:
@@ -102,7 +112,16 @@ def poll(
         answers = answer(parcels["bucket"][0].as_py(), entries)
         return parcels.drop_columns("parcel").append_column("parcel", pack_parcels(answers, sizes))
 
-    replies = deal(blocks, ask).groupBy("bucket").applyInArrow(reply, "bucket long, block long, parcel binary")
+    def replies_to(parcels: DataFrame) -> DataFrame:
+        return parcels.groupBy("bucket").applyInArrow(reply, parcels.schema)
+
+    asked = deal(blocks, ask)
+    if visit_buckets:
+        blanks = blocks.sparkSession.range(visit_buckets).selectExpr("id AS bucket", "NULL AS block", "X'' AS parcel")
+        asked = union_all([asked, blanks]).withColumn("bucket", F.col("bucket").cast("int"))
+        replies = keep(replies_to(asked.repartitionById(visit_buckets, "bucket")), name).where(F.isnotnull("block"))
+    else:
+        replies = replies_to(asked)
     return replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel"))).parcel.alias(name))
 
 

@@ -9,11 +9,15 @@ interpolated with absolute discounting, down to an add-one unigram model::
 Every n-gram is kept. Both terms are stored in one byte, in the shard of the context ``h``. No task or broadcast holds
 the whole model: blocks of documents send their distinct n-grams to the shards and combine the answers. The n-grams
 of a context that is too frequent for one shard are spread over all, and its totals are kept in the model's header.
+
+While a model is fitted, a block sends each word and n-gram only once, with its count in the training rows, which may
+be 0. The shard is built from those counts and then answers the same entries.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +66,9 @@ class LanguageModel:
     def shard_path(self, order: int, shard: int) -> str:
         return f"{self.folder}/order-{order}/shard-{shard}.arrow"
 
+    def facts_path(self, order: int, shard: int) -> str:
+        return f"{self.folder}/order-{order}/facts-{shard}.arrow"
+
     def ngram_type(self, order: int, *more: tuple) -> np.dtype:
         return np.dtype([*((f"word{at}", np.min_scalar_type(self.greatest_id)) for at in range(order)), *more])
 
@@ -103,19 +110,18 @@ def fit_and_score(
         model = LanguageModel(folder, order, blocks.bucket_count(texts, 2 * block_bytes))
         # There are fewer tokens than bytes, which bounds the number of contexts above this count.
         crowded_count = max(block_bytes // 8, blocks.total_bytes(texts) // MOST_CROWDED_CONTEXTS)
-        _fit_vocabulary(model, texts, crowded_count)
-        coded = _encode(model, texts)
-    for size in range(2, order + 1):
-        _fit_ngrams(model, coded, size, discount, strength, crowded_count)
+        with _fit_vocabulary(model, texts, crowded_count) as words:
+            coded = _encode(model, texts, words)
+    answers = [_fit_ngrams(model, coded, size, discount, strength, crowded_count) for size in range(2, order + 1)]
     model.save()
-    return model, _score(model, coded)
+    return model, _score(model, coded, answers)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Score other documents with a stored model. The result is that of ``fit_and_score``."""
     with _text_blocks(docs, F.lit(False), block_bytes) as texts:
-        coded = _encode(model, texts)
-    return _score(model, coded)
+        coded = _encode(model, texts, _ask_for_words(model, texts))
+    return _score(model, coded, [_ask_for_ngrams(model, coded, size) for size in range(2, model.order + 1)])
 
 
 def _text_blocks(docs: DataFrame, training: Column, block_bytes: int) -> AbstractContextManager[DataFrame]:
@@ -144,12 +150,12 @@ class _Tokens:
         self.lengths = np.array([row["n_tokens"] for row in block["rows"]])
         self.trained = np.array([row["trained"] for row in block["rows"]])
 
-    def ngrams(self, order: int, rows: np.ndarray | bool = True) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The tokens of ``rows`` that end an n-gram, the distinct n-grams, and which of them each token ends.
+    def ngrams(self, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The tokens that end an n-gram, the distinct n-grams, and which of them each token ends.
 
         The end token before a text doubles as its start marker; for the first text, index -1 is the block's last end.
         """
-        counts = np.maximum(self.lengths - (order - 2), 0) * rows
+        counts = np.maximum(self.lengths - (order - 2), 0)
         last = arrays.ranges(arrays.offsets_of(self.lengths)[:-1] + order - 2, counts)
         columns = [self.numbers[last - back] for back in reversed(range(order))]
         which = columns[0]
@@ -157,6 +163,12 @@ class _Tokens:
             firsts, which = arrays.distinct(which * len(self.ids) + column)
         return last, [self.ids[column[firsts]] for column in columns], which
 
+    def counted_ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct n-grams of all rows, and how often each occurs in the training rows."""
+        last, ngrams, which = self.ngrams(order)
+        trained = np.repeat(self.trained, self.lengths)[last]
+        return ngrams, np.bincount(which[trained], minlength=len(ngrams[0]))
+
 
 def _hash_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     hashes = arrays.mix(ngrams[0])
@@ -165,27 +177,66 @@ def _hash_of(ngrams: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def _build_shards(
-    model: LanguageModel, source: DataFrame, order: int, ask: blocks.Ask, entry_type: np.dtype, build: Callable
-) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
-    """Let ``build`` turn each shard's entries into its arrays and its facts, as ``{kind: (keys, numbers)}``.
+def _look_up_words(model: LanguageModel, shard: int, hashes: np.ndarray) -> np.ndarray:
+    """The id and the count that a stored shard has for each word."""
+    answers = np.zeros(len(hashes), _WORD_FOUND)
+    if stored := map_arrays(model.shard_path(1, shard)):
+        known, at = arrays.find(stored["hashes"], hashes)
+        answers["id"][known], answers["count"][known] = stored["ids"][at], stored["counts"][at]
+    return answers
+
 
-    The result gives the ascending keys of a kind with their numbers, summed over all shards.
+def _look_up_ngrams(model: LanguageModel, order: int, shard: int, entries: np.ndarray) -> np.ndarray:
+    """The share and the back-off weight that a stored shard has for each n-gram."""
+    answers = blocks.records(_NGRAM_FOUND, share=np.full(len(entries), ZERO_CODE), backoff=quantise(1.0))
+    if stored := map_arrays(model.shard_path(order, shard)):
+        ngrams = [entries[name] for name in entries.dtype.names[:order]]
+        (in_context, contexts), (seen, leaves) = descend(stored, ngrams)[-2:]
+        answers["backoff"][in_context] = stored["backoffs"][contexts]
+        answers["share"][seen] = stored["shares"][leaves]
+    return answers
+
+
+def _build_shards(
+    model: LanguageModel,
+    source: DataFrame,
+    order: int,
+    ask: blocks.Ask,
+    entry_type: np.dtype,
+    build: Callable,
+    look_up: Callable[[int, np.ndarray], np.ndarray],
+    keep: Callable[[DataFrame, str], DataFrame] = store,
+) -> tuple[DataFrame, Callable[[str], tuple[np.ndarray, np.ndarray]]]:
+    """Let ``build`` turn each shard's counted entries into its arrays and its facts, as ``{kind: (keys, numbers)}``.
+
+    Returns what ``look_up`` then finds for all entries of each block, and a function that gives the ascending keys of
+    a kind with their numbers, summed over all shards.
     """
 
-    def write_shard(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = pa.concat_arrays([batch["parcel"].drop_null() for batch in batches])
-        entries = blocks.unpack_parcels(parcels, entry_type)[0]
-        stored, facts = build(key[0].as_py(), entries) if len(entries) else ({}, {})
-        write_arrays(model.shard_path(order, key[0].as_py()), stored)
+    def write_shard(shard: int, counted: np.ndarray) -> None:
+        stored, facts = build(shard, counted) if len(counted) else ({}, {})
+        write_arrays(model.shard_path(order, shard), stored)
+        columns = {}
         for kind, (keys, numbers) in facts.items():
-            keys, numbers = np.asarray(keys, np.uint64).view(np.int64), np.asarray(numbers, np.int64)
-            yield pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "number": numbers})
+            columns[f"{kind}.keys"] = np.asarray(keys, np.uint64).view(np.int64)
+            columns[f"{kind}.numbers"] = np.asarray(numbers, np.int64)
+        write_arrays(model.facts_path(order, shard), columns)
+
+    def build_and_answer(shard: int, entries: np.ndarray) -> np.ndarray:
+        write_shard(shard, entries[entries["count"] > 0])
+        # In halves, because a search takes more memory per entry than building does.
+        return np.concatenate([look_up(shard, part) for part in np.array_split(entries, 2)])
+
+    def read_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            columns = map_arrays(model.facts_path(order, shard))
+            for kind in {name.partition(".")[0] for name in columns}:
+                keys, numbers = columns[f"{kind}.keys"], columns[f"{kind}.numbers"]
+                yield pa.record_batch({"kind": pa.repeat(kind, len(keys)), "key": keys, "number": numbers})
 
     # Even a shard that gets no parcel has a file, so that a missing file is always an error.
-    every_shard = source.sparkSession.range(model.n_shards).toDF("bucket")
-    shards = blocks.deal(source, ask).unionByName(every_shard, allowMissingColumns=True).groupBy("bucket")
-    facts = shards.applyInArrow(write_shard, "kind string, key long, number long")
+    answers = blocks.poll(source, ask, entry_type, build_and_answer, f"found{order}", model.n_shards, keep)
+    facts = source.sparkSession.range(model.n_shards).mapInArrow(read_facts, "kind string, key long, number long")
     sums = store(facts.groupBy("kind", "key").agg(F.sum("number").alias("number")), "facts").toArrow()
     kinds, keys, numbers = (column.to_numpy() for column in sums.columns)
 
@@ -194,18 +245,21 @@ def _build_shards(
         chosen = chosen[np.argsort(keys[chosen].view(np.uint64))]
         return keys[chosen].view(np.uint64), numbers[chosen]
 
-    return of_kind
+    return answers, of_kind
 
 
-def _fit_vocabulary(model: LanguageModel, texts: DataFrame, crowded_count: int) -> None:
-    """Count the words and number them. Shards take turns from their most frequent word on, so common ids are small."""
+@contextmanager
+def _fit_vocabulary(model: LanguageModel, texts: DataFrame, crowded_count: int) -> Iterator[DataFrame]:
+    """Count the words and number them. Gives what ``_ask_for_words`` would, from a table that is removed afterwards.
+
+    Shards take turns from their most frequent word on, so common ids are small.
+    """
 
     def count(block: dict) -> tuple[np.ndarray, np.ndarray]:
         words = _Words(block, model.n_shards)
         trained = np.repeat(words.rows["trained"].to_numpy(zero_copy_only=False), words.lengths)
-        counts = np.bincount(words.numbers[trained])
-        seen = np.flatnonzero(counts)
-        return blocks.records(_WORD_COUNT, hash=words.hashes[seen], count=counts[seen]), words.shards[seen]
+        counts = np.bincount(words.numbers[trained], minlength=len(words.hashes))
+        return blocks.records(_WORD_COUNT, hash=words.hashes, count=counts), words.shards
 
     def build(shard: int, entries: np.ndarray) -> tuple[dict, dict]:
         firsts, word = arrays.distinct(entries["hash"])
@@ -220,30 +274,37 @@ def _fit_vocabulary(model: LanguageModel, texts: DataFrame, crowded_count: int)
         }
         return {"hashes": entries["hash"][firsts], "ids": ids, "counts": counts}, facts
 
-    facts = _build_shards(model, texts, 1, count, _WORD_COUNT, build)
-    id_widths, types = facts("types by id width")
-    model.n_tokens, model.n_types = int(facts("tokens")[1].sum()), int(types.sum())
-    model.greatest_id = 2 ** int(id_widths.max(initial=0)) - 1
-    model.crowded["contexts2"], model.crowded["counts2"] = facts("crowded")
+    def look_up(shard: int, entries: np.ndarray) -> np.ndarray:
+        return _look_up_words(model, shard, entries["hash"])
 
+    def keep_briefly(replies: DataFrame, label: str) -> DataFrame:
+        return tables.enter_context(store_briefly(replies, label))
+
+    with ExitStack() as tables:
+        answers, facts = _build_shards(model, texts, 1, count, _WORD_COUNT, build, look_up, keep_briefly)
+        id_widths, types = facts("types by id width")
+        model.n_tokens, model.n_types = int(facts("tokens")[1].sum()), int(types.sum())
+        model.greatest_id = 2 ** int(id_widths.max(initial=0)) - 1
+        model.crowded["contexts2"], model.crowded["counts2"] = facts("crowded")
+        yield answers
 
-def _encode(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """Replace the texts of each block by vocabulary ids, and score them under the unigram model."""
+
+def _ask_for_words(model: LanguageModel, texts: DataFrame) -> DataFrame:
+    """For each block, the id and the count of its distinct words."""
 
     def ask(block: dict) -> tuple[np.ndarray, np.ndarray]:
         words = _Words(block, model.n_shards)
         return words.hashes, words.shards
 
-    def look_up(shard: int, hashes: np.ndarray) -> np.ndarray:
-        answers = np.zeros(len(hashes), _WORD_FOUND)
-        if stored := map_arrays(model.shard_path(1, shard)):
-            known, at = arrays.find(stored["hashes"], hashes)
-            answers["id"][known], answers["count"][known] = stored["ids"][at], stored["counts"][at]
-        return answers
+    return blocks.poll(texts, ask, np.uint64, partial(_look_up_words, model), "found1")
+
+
+def _encode(model: LanguageModel, texts: DataFrame, answers: DataFrame) -> DataFrame:
+    """Replace the texts of each block by vocabulary ids, and score them under the unigram model."""
 
     def encode(block: dict) -> dict:
         words = _Words(block, model.n_shards)
-        found = blocks.in_asked_order(block["found"], words.shards, _WORD_FOUND)
+        found = blocks.in_asked_order(block["found1"], words.shards, _WORD_FOUND)
         probabilities = model.unigram_probabilities(found["count"])
         rows = arrays.structs(
             doc_id=words.rows["doc_id"],
@@ -261,21 +322,21 @@ def _encode(model: LanguageModel, texts: DataFrame) -> DataFrame:
             "unigrams": [blocks.pack(quantise(probabilities[firsts]))],
         }
 
-    found = texts.join(blocks.poll(texts, ask, np.uint64, look_up, "found"), "block")
+    found = texts.join(answers, "block")
     schema = f"block long, rows array<struct<{_PER_DOCUMENT}>>, numbers binary, id_gaps binary, unigrams binary"
     return store(blocks.map_blocks(found, encode, schema), "tokens")
 
 
 def _fit_ngrams(
     model: LanguageModel, coded: DataFrame, order: int, discount: float, strength: float, crowded_count: int
-) -> None:
+) -> DataFrame:
+    """Count and store the n-grams of one order, and return what ``_ask_for_ngrams`` would."""
     entry_type = model.ngram_type(order, ("count", np.uint32))
     crowded_counts = model.crowded[f"counts{order}"]
 
     def count(block: dict) -> tuple[np.ndarray, np.ndarray]:
-        tokens = _Tokens(block)
-        _, ngrams, which = tokens.ngrams(order, tokens.trained)
-        fields = dict(zip(entry_type.names, [*ngrams, np.bincount(which)]))
+        ngrams, counts = _Tokens(block).counted_ngrams(order)
+        fields = dict(zip(entry_type.names, [*ngrams, counts]))
         return blocks.records(entry_type, **fields), model.shards_of(ngrams)
 
     def backoff_codes(followers: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -295,12 +356,14 @@ def _fit_ngrams(
         crowded_keys = _hash_of([column[firsts[crowded]] for column in ngrams])
         return stored, {"followers": (which, followers[spread]), "crowded": (crowded_keys, counts[crowded])}
 
-    facts = _build_shards(model, coded, order, count, entry_type, build)
+    look_up = partial(_look_up_ngrams, model, order)
+    answers, facts = _build_shards(model, coded, order, count, entry_type, build, look_up)
     model.crowded[f"backoffs{order}"] = backoff_codes(facts("followers")[1], crowded_counts)
     model.crowded[f"contexts{order + 1}"], model.crowded[f"counts{order + 1}"] = facts("crowded")
+    return answers
 
 
-def _look_up_ngrams(model: LanguageModel, coded: DataFrame, order: int) -> DataFrame:
+def _ask_for_ngrams(model: LanguageModel, coded: DataFrame, order: int) -> DataFrame:
     """For each block, the share and the back-off weight of its distinct n-grams."""
     entry_type = model.ngram_type(order)
 
@@ -308,23 +371,13 @@ def _look_up_ngrams(model: LanguageModel, coded: DataFrame, order: int) -> DataF
         ngrams = _Tokens(block).ngrams(order)[1]
         return blocks.records(entry_type, **dict(zip(entry_type.names, ngrams))), model.shards_of(ngrams)
 
-    def look_up(shard: int, entries: np.ndarray) -> np.ndarray:
-        ngrams = [entries[name] for name in entry_type.names]
-        answers = blocks.records(_NGRAM_FOUND, share=np.full(len(entries), ZERO_CODE), backoff=quantise(1.0))
-        if stored := map_arrays(model.shard_path(order, shard)):
-            (in_context, contexts), (seen, leaves) = descend(stored, ngrams)[-2:]
-            answers["backoff"][in_context] = stored["backoffs"][contexts]
-            answers["share"][seen] = stored["shares"][leaves]
-        spread, which = model.find_crowded(ngrams)
-        answers["backoff"][spread] = model.crowded[f"backoffs{order}"][which]
-        return answers
-
+    look_up = partial(_look_up_ngrams, model, order)
     # Longer n-grams are asked for in more waves, so that no shuffle is larger than that of the pairs.
     waves = [coded.where(F.pmod(F.xxhash64("block"), F.lit(order - 1)) == wave) for wave in range(order - 1)]
     return union_all(store(blocks.poll(wave, ask, entry_type, look_up, f"found{order}"), "ngrams") for wave in waves)
 
 
-def _score(model: LanguageModel, coded: DataFrame) -> DataFrame:
+def _score(model: LanguageModel, coded: DataFrame, answers: Sequence[DataFrame]) -> DataFrame:
     orders = range(2, model.order + 1)
 
     def interpolate(block: dict) -> dict:
@@ -332,13 +385,17 @@ def _score(model: LanguageModel, coded: DataFrame) -> DataFrame:
         probabilities = PROBABILITIES[blocks.unpack(block["unigrams"], np.uint8)][tokens.numbers]
         for order in orders:
             last, ngrams, which = tokens.ngrams(order)
-            found = blocks.in_asked_order(block[f"found{order}"], model.shards_of(ngrams), _NGRAM_FOUND).take(which)
+            found = blocks.in_asked_order(block[f"found{order}"], model.shards_of(ngrams), _NGRAM_FOUND)
+            # A shard sees only some followers of a crowded context, so that weight comes from the header.
+            spread, contexts = model.find_crowded(ngrams)
+            found["backoff"][spread] = model.crowded[f"backoffs{order}"][contexts]
+            found = found.take(which)
             probabilities[last] = PROBABILITIES[found["share"]] + PROBABILITIES[found["backoff"]] * probabilities[last]
         rows = {name: [row[name] for row in block["rows"]] for name in block["rows"][0]}
         scores = arrays.segment_sums(np.log10(probabilities), tokens.lengths)
         return {**rows, "doc_id": pa.array(rows["doc_id"], pa.int64()), "score": scores}
 
     answered = coded
-    for order in orders:
-        answered = answered.join(_look_up_ngrams(model, coded, order), "block", "left")
+    for of_order in answers:
+        answered = answered.join(of_order, "block", "left")
     return blocks.map_blocks(answered, interpolate, f"{_PER_DOCUMENT}, score: double")

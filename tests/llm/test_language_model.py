@@ -16,6 +16,7 @@ from cordon.llm.elias_fano import EliasFano
 from cordon.llm.language_model import LanguageModel, fit_and_score, score_documents
 from cordon.llm.ngram_trie import PROBABILITIES, build_levels, descend, quantise
 from tests.llm.corpora import Writer, frame, odd_rows, overlapping_rows, with_clashing_columns
+from tests.metering import metered
 
 END = b""
 
@@ -123,6 +124,34 @@ def test_a_stored_model_scores_new_and_very_long_texts(spark, tmp_path):
     assert_scored_like(scores, others, PlainModel([text for _, text in rows], 2))
 
 
+def test_fitting_and_scoring_shuffle_little_more_than_scoring_alone(spark):
+    writer = Writer(4)
+    docs = frame(spark, [(number, writer.text(1000)) for number in range(150)])
+    with metered(spark) as fitting:
+        model, scores = fit_and_score(docs, F.col("doc_id") % 4 != 0)
+        scores.collect()
+    with metered(spark) as scoring:
+        score_documents(docs, model).collect()
+    assert fitting["shuffled"] < 1.1 * scoring["shuffled"]
+
+
+def test_odd_rows_that_are_held_out_leave_no_trace_in_the_stored_model(spark, tmp_path):
+    training, folder = overlapping_rows(5, 40), str(tmp_path / "model")
+    rows = training + odd_rows()
+    chosen = F.col("doc_id").isin([doc_id for doc_id, _ in training])
+    model, scores = fit_and_score(frame(spark, rows), chosen, folder=folder, block_bytes=160)
+    plain = PlainModel([text for _, text in training], 3)
+    assert len(model.crowded["contexts2"]) > 0
+    assert_scored_like(scores, rows, plain)
+    assert_scored_like(score_documents(frame(spark, rows), LanguageModel.load(spark, folder)), rows, plain)
+
+
+def test_a_shard_that_was_asked_nothing_while_fitting_answers_later(spark):
+    model, _ = fit_and_score(frame(spark, [(1, None)]), F.lit(True), order=2)
+    others = [(2, Writer(2).text(300)), (3, "")]
+    assert_scored_like(score_documents(frame(spark, others), model), others, PlainModel([None], 2))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never seen"), (2, None)]])
 def test_without_training_rows_every_score_is_zero(spark, rows):
     _, scores = fit_and_score(frame(spark, rows), F.lit(None).cast("boolean"))

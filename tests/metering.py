@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read from and write to files."""
+"""Counting the rows that Spark's tasks read from and write to files, and the bytes that they shuffle."""
 
 import uuid
 from collections import Counter
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def metered(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the counter has the rows that its stages have ``read`` and ``written``."""
+    """After the block, the counter has its stages' rows ``read`` and ``written``, and their bytes ``shuffled``."""
     context, tracker, rows = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
 
     def newest_stage() -> int:
@@ -26,4 +26,4 @@ def metered(spark: SparkSession) -> Iterator[Counter]:
     # In a long session, Spark soon forgets the stages that it skipped.
     for number in filter(tracker.getStageInfo, range(first, newest_stage())):
         stage = context.statusStore().lastStageAttempt(number)
-        rows.update(read=stage.inputRecords(), written=stage.outputRecords())
+        rows.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteBytes())
