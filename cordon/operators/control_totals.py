@@ -68,8 +68,11 @@ def arrivals_per_month(stored: DataFrame) -> DataFrame:
     )
 
 
-def column_totals(table: DataFrame, name: str) -> DataFrame:
-    """Per column of a table, in one pass: its rows, its nulls and, if it holds numbers, their sum."""
+def column_totals(table: DataFrame, name: str, share_scan: bool = False) -> DataFrame:
+    """Per column of a table, in one pass: its rows, its nulls and, if it holds numbers, their sum.
+
+    With ``share_scan`` the totals are a scalar subquery, and Spark merges those over the same rows into one scan.
+    """
     columns = [
         F.struct(
             F.lit(field.name),
@@ -79,5 +82,8 @@ def column_totals(table: DataFrame, name: str) -> DataFrame:
         )
         for field in table.schema
     ]
-    totals = table.agg(F.array(*columns).alias("columns")).select(F.lit(name), F.inline("columns"))
+    row = table.agg(F.array(*columns).alias("columns"))
+    if share_scan:
+        row = table.sparkSession.range(1, numPartitions=1).select(row.scalar().alias("columns"))
+    totals = row.select(F.lit(name), F.inline_outer("columns"))
     return totals.toDF("table_name", "column_name", "row_count", "null_count", "value_sum")

@@ -13,6 +13,8 @@ from cordon.sources.outputs import OutputFolder
 AUDIT_DATABASE = "toll_audit"
 TRIP_TABLES = (stages.RAW_TRIPS, "trips_with_metrics", stages.FRAUD_AUDIT, stages.PROCESSED_TRIPS, "zone_trips")
 AUDIT_TABLES = (*TRIP_TABLES, *stages.REPORTS, "daily_trips", "weather_trips")
+# Views of the same stored rows, which differ only in their columns.
+SAME_ROWS = ("trips_with_metrics", stages.PROCESSED_TRIPS)
 
 
 def register_tables(spark: SparkSession, out_dir: str, database: str = AUDIT_DATABASE) -> list[str]:

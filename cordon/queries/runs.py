@@ -11,7 +11,7 @@ from cordon.operators.rows import literal_rows, union_all
 from cordon.operators.trips import union_services
 from cordon.plans import stages
 from cordon.plans.audit import describe_results, run_audit
-from cordon.plans.views import AUDIT_DATABASE, named_tables
+from cordon.plans.views import AUDIT_DATABASE, SAME_ROWS, named_tables
 from cordon.session import new_work_folder, run_together
 from cordon.settings import AUDIT_YEAR, BORDER_IDS, SERVICES, AuditSettings
 from cordon.sources.archive import Archive
@@ -54,7 +54,7 @@ def audit_catalog_run(
     out_dir = out_dir or new_work_folder(spark, "audit")
     run_audit(spark, raw_dir, out_dir, settings=settings, responses=archive.weather_responses(), database=database)
     return union_all(
-        control_totals.column_totals(table.drop("source_file", "pickup_month"), name)
+        control_totals.column_totals(table.drop("source_file", "pickup_month"), name, share_scan=name in SAME_ROWS)
         for name, table in named_tables(spark, database).items()
     )
 

@@ -8,11 +8,15 @@ import pytest
 
 from cordon.arguments import settings_of, settings_parser
 from cordon.cli import main
+from cordon.operators.control_totals import column_totals
+from cordon.operators.rows import union_all
 from cordon.plans.views import AUDIT_TABLES, named_tables, register_tables
 from cordon.queries import runs, sql
+from cordon.session import materialize
 from cordon.settings import AuditSettings
 from tests.building import land_files, payload, response, trip, write_archive, zone
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.metering import metered
 
 TRIPS = [
     *[trip(congestion_surcharge=0.0, dropoff_loc=142)] * 2,
@@ -45,6 +49,33 @@ def test_the_named_tables_hold_what_their_statements_give(spark, tmp_path, empty
     assert dict(emptied.collect()) == {name: int(name == "leakage_stats") for name in AUDIT_TABLES[:-1]}
 
 
+def test_the_totals_of_trips_with_metrics_take_no_scan_of_their_own(spark, tmp_path):
+    trips = [trip()] * 1000
+    totals = runs.audit_catalog_run(spark, write_archive(tmp_path, trips), database="shared")
+    with metered(spark) as counted:
+        totals.collect()
+    # One scan each for raw_trips, processed_trips and zone_trips.
+    assert counted["read"] == pytest.approx(3 * len(trips), abs=50)
+
+
+def test_views_of_one_table_keep_their_own_totals_with_null_repeated_or_no_rows(spark):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (5, None)]
+    table = materialize(spark.createDataFrame(rows, "id long, label string"), "rows")
+    views = {"all": table, "ids": table.select("id"), "some": table.where("label = 'b'"), "none": table.where("id < 0")}
+    assert_same_rows(
+        rows_of(union_all(column_totals(view, name, share_scan=True) for name, view in views.items())),
+        [
+            ("all", "id", 4, 1, 7.0),
+            ("all", "label", 4, 1, None),
+            ("ids", "id", 4, 1, 7.0),
+            ("none", "id", 0, 0, None),
+            ("none", "label", 0, 0, None),
+            ("some", "id", 1, 1, None),
+            ("some", "label", 1, 0, None),
+        ],
+    )
+
+
 def test_a_mistyped_folder_changes_no_name(spark, tmp_path):
     with pytest.raises(SystemExit, match="no finished table"):
         main(["register", str(tmp_path / "absent")])
